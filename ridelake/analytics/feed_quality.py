@@ -145,6 +145,23 @@ def outages(responses: DataFrame) -> DataFrame:
     )
 
 
+def poll_coverage(clusters: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each cluster that is meant to be polled, its responses and the last usable one."""
+    good = F.col("routes").isNotNull()
+    polls = (
+        responses.select("request_key", "response_id", "call_timestamp", arrivals.route_count().alias("routes"))
+        .distinct()
+        .groupBy("request_key")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(good).alias("good_responses"),
+            F.max(F.when(good, F.col("call_timestamp"))).alias("last_good_poll"),
+        )
+    )
+    covered = clusters.join(polls, "request_key", "left").fillna(0)
+    return covered.withColumnRenamed("request_key", "cluster_id")
+
+
 def daily_run_sketches(log: DataFrame) -> DataFrame:
     """Per cluster and poll date, the ``sightings`` and a HyperLogLog ``sketch`` of vehicle runs."""
     run = F.concat_ws(":", "service_day", "trip_id")

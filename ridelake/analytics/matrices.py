@@ -10,7 +10,6 @@ from ridelake.functions.values import or_zero, to_number
 from ridelake.models import sheets
 from ridelake.models.sheets import SHEET
 from ridelake.operators.balancing import balance_matrices
-from ridelake.operators.sequences import THROUGH, Sum, scan
 from ridelake.workspace import pin
 
 
@@ -24,13 +23,13 @@ def margin_mismatches(sheet_rows: DataFrame, tolerance: float = 0.5) -> DataFram
     difference = F.round(F.abs(F.col("printed_total") - F.col("cell_sum")), 3)
     return (
         sheets.body_rows(sheet_rows, lookups.SHEET_LAYOUTS, once=True)
-        .where((F.size("margin_titles") == 1) & ~sheets.is_total_row())
+        .where((F.size("margin_places") == 1) & ~sheets.is_total_row())
         .select(
             *SHEET,
             "row_idx",
             F.col("label").alias("cluster_name"),
             cell_sum.alias("cell_sum"),
-            to_number(sheets.cell_under(F.get("margin_titles", 0))).alias("printed_total"),
+            to_number(sheets.margin_cell(0)).alias("printed_total"),
         )
         .where(F.coalesce(difference > tolerance, F.lit(True)))
     )
@@ -88,29 +87,18 @@ def _stop_rows(sheet_rows: DataFrame) -> DataFrame:
 
     ``onward`` lists the passengers for each later stop. Labels play no part, as they may repeat.
     """
-    rows = (
+    later_columns = F.expr("slice(value_columns, int(row_number) + 1, size(value_columns))")
+    onward = F.transform(later_columns, lambda column: _count(F.get("cells", column["place"])))
+    return (
         sheets.body_rows(sheet_rows, ["MD"], once=True)
-        .where(~sheets.covers_all("line_direction"))
+        .where(~sheets.covers_all("line_direction") & F.expr("row_number <= size(value_columns)"))
         .select(
             *SHEET,
-            "row_idx",
-            "label",
-            F.transform("value_columns", lambda it: _count(F.get("cells", it["place"]))).alias("counts"),
-            _count(sheets.cell_under(lookups.BOARDINGS_TITLE)).alias("counted_on"),
-            _count(sheets.cell_under(lookups.ALIGHTINGS_TITLE)).alias("counted_off"),
-        )
-    )
-    numbering = {"number": Sum(F.lit(1), THROUGH)}
-    return (
-        scan(rows, SHEET, ["row_idx"], numbering, sized_by=sheet_rows)
-        .where("number <= size(counts)")
-        .selectExpr(
-            *SHEET,
-            "int(number) AS from_position",
+            F.col("row_number").cast("int").alias("from_position"),
             "label",
-            "slice(counts, int(number) + 1, size(counts)) AS onward",
-            "counted_on",
-            "counted_off",
+            onward.alias("onward"),
+            _count(sheets.margin_cell(0)).alias("counted_on"),
+            _count(sheets.margin_cell(1)).alias("counted_off"),
         )
     )
 

@@ -9,19 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.dates import HALF_HOUR_SECONDS, HOUR_SECONDS, is_weekend
-from ridelake.models.passages import PASSAGE
+from ridelake.functions.dates import HALF_HOUR_SECONDS, is_weekend
+from ridelake.models.passages import PASSAGE, is_plausible
 from ridelake.operators.regression import fit_effects, repeatable_sum
 from ridelake.workspace import pin
 
-# Announced delays beyond this are feed glitches, typically off by a whole day.
-_PLAUSIBLE_SECONDS = 2 * HOUR_SECONDS
-
 
 def final_delays(passages: DataFrame, test_days: int = 7) -> DataFrame:
     """Correct the first announced delay of each recent passage that was seen more than once."""
     first = F.col("first_delay")
-    plausible = first.between(-_PLAUSIBLE_SECONDS, _PLAUSIBLE_SECONDS)
+    plausible = is_plausible("first_delay")
     lead = F.expr("service_day + scheduled_arrival - unix_seconds(first_seen)")
     features = {
         "score": F.when(plausible, first).otherwise(0).cast("double"),
@@ -39,12 +36,13 @@ def final_delays(passages: DataFrame, test_days: int = 7) -> DataFrame:
         return repeatable_sum(error) / (F.count("*") + prior_passages)
 
     model = fit_effects(
-        training.where(plausible & F.col("delay").between(-_PLAUSIBLE_SECONDS, _PLAUSIBLE_SECONDS)),
+        training.where(plausible & is_plausible("delay")),
         [
             (["delay_class"], correction(400, 5)),
-            (["delay_class", "lead_class"], correction(120, 10)),
             (["weekend", "half_hour"], correction(90, 20)),
+            (["line_id"], correction(90, 20)),
             (["pattern_id", "stop_id"], correction(90, 10)),
+            (["delay_class", "lead_class"], correction(120, 10)),
         ],
     )
     return model.apply(test).selectExpr(*PASSAGE, "first_delay", "delay", "score AS predicted_delay")

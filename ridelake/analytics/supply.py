@@ -45,6 +45,22 @@ def weekly_rollup(services: DataFrame, dim_line: DataFrame, dim_calendar: DataFr
     )
 
 
+def service_calendar(trips: DataFrame, dates: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """The date dimension's days with service, and how many services, routes and trips run."""
+    running = (
+        trips.groupBy("route_id", "service_id")
+        .count()
+        .join(dates, "service_id")
+        .groupBy("service_date")
+        .agg(
+            F.count_distinct("service_id").alias("service_count"),
+            F.count_distinct("route_id").alias("route_count"),
+            F.sum("count").alias("trip_count"),
+        )
+    )
+    return dim_calendar.join(running, F.expr("date_actual = service_date")).drop("service_date")
+
+
 def commercial_speed(
     stop_times: DataFrame, trips: DataFrame, dates: DataFrame, line_stops: DataFrame
 ) -> DataFrame:

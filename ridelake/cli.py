@@ -37,6 +37,7 @@ _OPTIONS = {
     "output_dir": {"--output-dir": {"required": True, "help": "where the job stores its tables"}},
     "catalog_prefix": {"--catalog-prefix": {"help": "register tables as PREFIX_layer.table"}},
     "clock_unit": {"--clock-unit": {"choices": ["hhmmss", "seconds"], "help": "unit of durations"}},
+    "history_dir": {"--history-dir": {"help": "arrival table to read in place of realtime_log"}},
     "network": {"--network": {"help": "text that marks the cluster codes to poll"}},
     "schema": {"--schema": {"help": "columns and types, as in 'id string, lat double'"}},
     "table": {"--table": {"help": "name of the database table"}},

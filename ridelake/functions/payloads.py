@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridelake.functions.values import bind
+
 HTTP_OK = 200
 
 _STRICT_JSON = {
@@ -29,8 +31,7 @@ def parse_complete(text: Column, schema: str) -> Column:
         well_formed = parsed["flawed"].isNull() | F.try_parse_json(parsed["flawed"]).isNotNull()
         return F.when(parsed["closed"] & well_formed, parsed["value"])
 
-    # The lambda variable holds the parsed envelope, so that its three uses cost one parse.
-    return F.get(F.transform(F.array(envelope), unwrap), 0)
+    return bind(envelope, unwrap)
 
 
 def payload(schema: str) -> Column:

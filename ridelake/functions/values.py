@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column
@@ -13,7 +13,7 @@ _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 def lookup(key: Column, table: Mapping, default=None) -> Column:
     """The value that a code list gives ``key``, or ``default`` for an unknown or null key."""
-    entries = ", ".join(map(_sql_literal, chain.from_iterable(table.items())))
+    entries = ", ".join(map(sql_literal, chain.from_iterable(table.items())))
     return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(default))
 
 
@@ -31,6 +31,11 @@ def all_matches(rules: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in rules.items())))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where a costly ``value`` is computed once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def to_boolean(text: Column) -> Column:
     """Read true/t/yes/y/1 and false/f/no/n/0, trimmed and in any case. Other text is null."""
     return text.try_cast("boolean")
@@ -41,6 +46,11 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def plain_name(text: Column) -> Column:
+    """A French name in capitals, without accents or outer blanks."""
+    return F.translate(F.upper(F.trim(text)), "ÀÂÄÇÉÈÊËÎÏÔÖÙÛÜŸ", "AAACEEEEIIOOUUUY")
+
+
 def or_zero(value: Column | str) -> Column:
     """``value``, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))
@@ -52,10 +62,10 @@ def zip_shortest(first: Column, second: Column) -> Column:
     return F.slice(F.arrays_zip(first, second), F.lit(1), length)
 
 
-def _sql_literal(value: str | int | tuple) -> str:
+def sql_literal(value: str | int | tuple) -> str:
     """A constant as SQL text, so that a whole code list reaches Spark in one call."""
     if isinstance(value, tuple):
-        return f"array({', '.join(map(_sql_literal, value))})"
+        return f"array({', '.join(map(sql_literal, value))})"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(value)

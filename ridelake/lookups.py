@@ -65,11 +65,9 @@ PURPOSES = {
     "MOTIFOD8": "Autres Motifs",
 }
 
-# Fixed texts of the workbooks: the contents sheet, the mark of a total row, the on-board counts.
+# The name of a workbook's contents sheet, and the word that marks a row of totals.
 CONTENTS_SHEET = "SOMMAIRE"
 TOTAL_MARK = "Total"
-BOARDINGS_TITLE = "Montées"
-ALIGHTINGS_TITLE = "Descentes"
 
 
 class SheetLayout(NamedTuple):
@@ -92,5 +90,5 @@ SHEET_LAYOUTS = {
     "DMOD": SheetLayout(4, ("Montée par mode amont", "Descente par mode aval"), ("Total général",)),
 }
 
-# An origin-destination matrix of one direction has these margins in place of its total.
-DIRECTED_MARGIN_TITLES = (BOARDINGS_TITLE, ALIGHTINGS_TITLE, "Charge")
+# In place of a total, a matrix of one direction has the boardings, alightings and load on board.
+DIRECTED_MARGIN_TITLES = ("Montées", "Descentes", "Charge")

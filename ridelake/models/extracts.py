@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.payloads import payload
-from ridelake.functions.values import lookup, or_zero, zip_shortest
+from ridelake.functions.values import bind, lookup, or_zero, zip_shortest
 from ridelake.schemas import PAYLOADS
 from ridelake.sources.api import REQUEST, latest_attempts
 
@@ -78,8 +78,7 @@ def line_schedules(responses: DataFrame) -> DataFrame:
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """For each response of a crawl, whether it is ``ok`` and the ``row_count`` it extracts to."""
     endpoint = F.col("endpoint")
-    occupancy = F.transform(F.array(payload(PAYLOADS["occupancy"])), _occupancy_rows)
-    rows = F.when(endpoint == "occupancy", F.get(occupancy, 0))
+    rows = F.when(endpoint == "occupancy", bind(payload(PAYLOADS["occupancy"]), _occupancy_rows))
     for name in ("lines", "cities", "clusters", "stops"):
         rows = rows.when(endpoint == name, F.array_size(payload(PAYLOADS[name])))
     return responses.withColumn("rows", rows.cast("long")).select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridelake import lookups
 from ridelake.functions.geo import position
 from ridelake.functions.ids import local_code, network_code
-from ridelake.functions.values import lookup, to_boolean
+from ridelake.functions.values import first_match, lookup, plain_name, to_boolean
 from ridelake.operators.skew import splittable
 
 _CLUSTER_COLUMNS = [
@@ -99,6 +99,28 @@ def stop_hierarchy(
     )
 
 
+def dropped_stops(line_stops: DataFrame, cities: DataFrame) -> DataFrame:
+    """The stops that the dimension leaves out, once for each ``city`` text given for them.
+
+    ``suggested_city_code`` names the city that would match but for accents and outer blanks.
+    """
+    coded = cities.dropna(subset=["ref_insee", "commune"])
+    stops = line_stops.dropna(subset="id").groupBy(F.col("id").alias("stop_id"), "city")
+    stops = stops.agg(F.count_distinct("line_id").alias("line_count"))
+    placed = stops.join(coded, F.upper("city") == F.upper("commune"), "semi")
+    spellings = coded.groupBy(plain_name(F.col("commune")).alias("spelling")).agg(
+        F.min("ref_insee").alias("suggested_city_code")
+    )
+    reasons = {"no_city": F.isnull("city"), "unknown_city": F.isnull("suggested_city_code")}
+    return (
+        stops.join(placed, "stop_id", "anti")
+        .withColumn("spelling", plain_name(F.col("city")))
+        .join(splittable(spellings), "spelling", "left")
+        .withColumn("reason", first_match(reasons, otherwise="misspelt_city"))
+        .select("stop_id", "city", "line_count", "reason", "suggested_city_code")
+    )
+
+
 def dim_cluster(hierarchy: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Each cluster once for every city that its stops lie in."""
     return hierarchy.select(*_CLUSTER_COLUMNS).distinct().select("*", _load_time(loaded_at))

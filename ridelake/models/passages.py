@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.dates import date_from_epoch
+from ridelake.functions.dates import HOUR_SECONDS, date_from_epoch
 from ridelake.functions.ids import line_of_pattern
 
 PASSAGE = ["cluster_id", "pattern_id", "stop_id", "trip_id", "service_day", "scheduled_arrival"]
@@ -29,6 +29,11 @@ def live_readings(log: DataFrame) -> DataFrame:
     )
 
 
+def is_plausible(delay: str) -> Column:
+    """Whether a delay is within two hours. Longer ones are feed glitches, mostly of a whole day."""
+    return F.col(delay).between(-2 * HOUR_SECONDS, 2 * HOUR_SECONDS)
+
+
 def passage_delays(log: DataFrame) -> DataFrame:
     """Each passage with its first and latest live reading, and the number of ``polls`` with one.
 

@@ -3,12 +3,13 @@
 A workbook describes one line. Its contents sheet names the sheets to read. A sheet's name gives its
 *typology*, which fixes its layout, and the direction, time band and trip purpose that it covers.
 
-Sheets are never gathered into one row or task: each row is joined to its sheet's header.
+One shuffle brings a sheet's rows and its contents entries together, and every one of them learns
+the sheet's header and state there. A sheet too large for one task is split over several.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ridelake import lookups
 from ridelake.functions.ids import file_stem
-from ridelake.functions.values import first_match, lookup
+from ridelake.functions.values import bind, first_match, lookup
 from ridelake.lookups import ALL, SHEET_LAYOUTS
-from ridelake.operators.skew import splittable, spread
+from ridelake.operators.sequences import THROUGH, WHOLE, Greatest, Sum, scan
 
 SHEET = ["path", "sheet"]
 LEVELS = ["line_direction", "timelaps", "goal"]
@@ -27,39 +28,28 @@ LEVELS = ["line_direction", "timelaps", "goal"]
 
 def catalog(sheet_rows: DataFrame) -> DataFrame:
     """Each entry of every contents list, with what its name means and whether it can be read."""
-    headers = _headers(sheet_rows)
-    unlabelled = _with_blank_labels(sheet_rows, headers).withColumn("blank_label", F.lit(True))
-    faults = {
-        "skipped": ~F.col("typology").isin(*SHEET_LAYOUTS),
-        "no_header": F.col("has_margins").isNull(),
-        "no_label_column": F.col("label_at").isNull(),
-        "no_margin": ~F.col("has_margins"),
-        "blank_label": F.col("blank_label"),
-    }
     return (
-        _classified(_contents(sheet_rows))
-        .join(headers.select(*SHEET, "label_at", "has_margins"), SHEET, "left")
-        .join(unlabelled, SHEET, "left")
-        .withColumn("status", first_match(faults, otherwise="ok"))
-        .select("path", "list_position", "sheet", "line", "typology", *LEVELS, "status")
+        _inspected(sheet_rows, SHEET_LAYOUTS)
+        .where("is_entry")
+        .withColumns(_meaning_of_name())
+        .selectExpr("path", "row_idx AS list_position", "sheet", "line", "typology", *LEVELS, "status")
     )
 
 
-def body_rows(sheet_rows: DataFrame, typologies: Iterable[str], once: bool = False) -> DataFrame:
+def body_rows(sheet_rows: DataFrame, typologies: Collection[str], once: bool = False) -> DataFrame:
     """The rows below the header in the sound, listed sheets of some typologies.
 
-    Each has its ``label`` and ``cells``, and its sheet's ``line``, ``typology``, levels, ``titles``,
-    ``margin_titles`` and ``value_columns`` (their ``place`` and ``title``). A sheet is read as often
-    as it is listed, unless ``once`` is set.
+    Each has its ``row_number`` from 1, ``label`` and ``cells``, and its sheet's ``line``,
+    ``typology``, levels, ``value_columns`` (their ``place`` and ``title``) and ``margin_places``.
+    A sheet is read as often as it is listed, unless ``once`` is set.
     """
-    wanted = reduce(or_, (F.col("sheet").startswith(typology) for typology in typologies))
-    rows = sheet_rows.where(wanted)
-    headers = _headers(rows).where("has_margins AND label_at IS NOT NULL")
-    listed = _contents(sheet_rows).select(*SHEET)
-    sound = headers.join(_with_blank_labels(rows, headers), SHEET, "anti")
-    sheets = splittable(sound.join(listed, SHEET, "semi" if once else "inner"))
-    labelled = spread(_below_header(rows)).join(sheets, SHEET)
-    return labelled.withColumn("label", F.get("cells", "label_at"))
+    rows = (
+        _inspected(sheet_rows, typologies)
+        .where(F.expr("is_body AND listings > 0 AND status = 'ok'") & _typology().isin(*typologies))
+        .withColumns({**_meaning_of_name(), "label": F.get("cells", "header.label_place")})
+        .select("*", "header.value_columns", "header.margin_places")
+    )
+    return rows if once else rows.selectExpr("*", "explode(sequence(1, listings)) AS listing")
 
 
 def is_total_row() -> Column:
@@ -67,9 +57,9 @@ def is_total_row() -> Column:
     return F.col("label").contains(lookups.TOTAL_MARK)
 
 
-def cell_under(title: Column | str) -> Column:
-    """A body row's cell in the first column with that title."""
-    return F.get("cells", F.array_position("titles", title).cast("int") - 1)
+def margin_cell(number: int) -> Column:
+    """A body row's cell under the margin with that number, from 0, in its sheet's layout."""
+    return F.get("cells", F.get("margin_places", number))
 
 
 def covers_all(*levels: str) -> Column:
@@ -77,16 +67,72 @@ def covers_all(*levels: str) -> Column:
     return F.expr(" AND ".join(f"{level} = '{ALL}'" for level in levels))
 
 
-def _contents(sheet_rows: DataFrame) -> DataFrame:
-    entries = sheet_rows.where(F.col("sheet") == lookups.CONTENTS_SHEET)
-    return entries.selectExpr("path", "row_idx AS list_position", "get(cells, 0) AS sheet").dropna()
+def _inspected(sheet_rows: DataFrame, typologies: Collection[str]) -> DataFrame:
+    """Contents entries and sheet rows, each with the ``header`` and ``status`` of its sheet."""
+    is_entry = F.col("sheet") == lookups.CONTENTS_SHEET
+    wanted = reduce(or_, (F.col("sheet").startswith(typology) for typology in typologies))
+    below_header = F.when(~is_entry, F.col("row_idx") - _layout("header_row"))
+    rows = sheet_rows.where(is_entry | wanted).where(is_entry | (below_header >= 0))
+    filed = rows.select(
+        "path",
+        F.when(is_entry, F.get("cells", 0)).otherwise(F.col("sheet")).alias("sheet"),
+        "row_idx",
+        "cells",
+        is_entry.alias("is_entry"),
+        (below_header > 0).alias("is_body"),
+    ).dropna(subset="sheet")
+
+    unlabelled = F.expr("is_body AND get(cells, header.label_place) IS NULL")
+    faults = {
+        "skipped": ~_typology().isin(*SHEET_LAYOUTS),
+        "no_header": F.col("header").isNull(),
+        "no_label_column": F.col("header.label_place").isNull(),
+        "no_margin": F.array_contains("header.margin_places", -1),
+        "blank_label": F.col("blank_label"),
+    }
+    return scan(
+        filed,
+        SHEET,
+        ["row_idx"],
+        {
+            "header": Greatest(F.when(~F.col("is_body"), _read_header()), WHOLE),
+            "listings": Sum(F.col("is_entry").cast("int"), WHOLE),
+            "row_number": Sum(F.col("is_body").cast("int"), THROUGH),
+        },
+        {"blank_label": Greatest(unlabelled, WHOLE)},
+    ).withColumn("status", first_match(faults, otherwise="ok"))
+
+
+def _read_header() -> Column:
+    """What the ``cells`` of a header row say about its sheet. A missing margin has place -1."""
 
+    def places(titles: Column) -> Column:
+        return F.transform(titles, lambda title: F.array_position("cells", title).cast("int") - 1)
 
-def _typology() -> Column:
-    return F.substring_index("sheet", "-", 1)
+    directed = (_typology() == "MD") & (_direction() != ALL)
+    margins = F.when(directed, F.lit(list(lookups.DIRECTED_MARGIN_TITLES)))
+    layout = F.struct(
+        F.array_min(F.array_remove(places(_layout("label_titles")), -1)).alias("label_place"),
+        margins.otherwise(_layout("margin_titles")).alias("margins"),
+    )
+
+    def describe(found: Column) -> Column:
+        columns = F.expr("transform(cells, (title, place) -> struct(place AS place, title AS title))")
+        values = F.filter(
+            columns,
+            lambda column: (column["place"] != found["label_place"])
+            & ~F.array_contains(found["margins"], column["title"]),
+        )
+        return F.struct(
+            found["label_place"].alias("label_place"),
+            places(found["margins"]).alias("margin_places"),
+            values.alias("value_columns"),
+        )
+
+    return bind(layout, describe)
 
 
-def _classified(sheets: DataFrame) -> DataFrame:
+def _meaning_of_name() -> dict[str, Column]:
     """Decode names like ``MD-S1-PPM``. A last third code overrides a second one of its kind."""
     codes = F.split("sheet", "-")
     second, third = F.get(codes, 1), F.when(F.size(codes) == 3, F.get(codes, 2))
@@ -94,53 +140,23 @@ def _classified(sheets: DataFrame) -> DataFrame:
     def labelled(labels: dict[str, str]) -> Column:
         return F.coalesce(lookup(third, labels), lookup(second, labels, ALL))
 
-    return sheets.withColumns(
-        {
-            "line": file_stem(F.col("path")),
-            "typology": _typology(),
-            "line_direction": F.when(second.isin(*lookups.DIRECTIONS), second).otherwise(ALL),
-            "timelaps": labelled(lookups.TIME_BANDS),
-            "goal": labelled(lookups.PURPOSES),
-        }
-    )
-
-
-def _layout(part: str) -> Column:
-    return lookup(_typology(), {name: getattr(kind, part) for name, kind in SHEET_LAYOUTS.items()})
+    return {
+        "line": file_stem(F.col("path")),
+        "typology": _typology(),
+        "line_direction": _direction(),
+        "timelaps": labelled(lookups.TIME_BANDS),
+        "goal": labelled(lookups.PURPOSES),
+    }
 
 
-def _below_header(sheet_rows: DataFrame) -> DataFrame:
-    return sheet_rows.where(F.col("row_idx") > _layout("header_row"))
+def _typology() -> Column:
+    return F.substring_index("sheet", "-", 1)
 
 
-def _headers(sheet_rows: DataFrame) -> DataFrame:
-    row_idx = F.col("row_idx")
-    # The first condition adds nothing to the second, but it can be pushed down to the files.
-    candidate = row_idx.isin(*sorted({layout.header_row for layout in SHEET_LAYOUTS.values()}))
-    headers = sheet_rows.where(candidate & (row_idx == _layout("header_row")))
-    directed = (F.col("typology") == "MD") & ~covers_all("line_direction")
-    margins = F.when(directed, F.lit(list(lookups.DIRECTED_MARGIN_TITLES)))
-    labels = F.filter("titles", lambda title: F.array_contains(_layout("label_titles"), title))
-    value_columns = """filter(
-        transform(titles, (title, place) -> struct(place AS place, title AS title)),
-        it -> it.place != label_at AND NOT array_contains(margin_titles, it.title))"""
-    return (
-        _classified(headers.selectExpr(*SHEET, "cells AS titles"))
-        .withColumns(
-            {
-                "margin_titles": margins.otherwise(_layout("margin_titles")),
-                "label_at": F.array_position("titles", F.get(labels, 0)).cast("int") - 1,
-            }
-        )
-        .selectExpr(
-            "*",
-            "size(array_except(margin_titles, titles)) = 0 AS has_margins",
-            f"{value_columns} AS value_columns",
-        )
-    )
+def _direction() -> Column:
+    code = F.split_part("sheet", F.lit("-"), F.lit(2))
+    return F.when(code.isin(*lookups.DIRECTIONS), code).otherwise(ALL)
 
 
-def _with_blank_labels(sheet_rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """The sheets in which some row below the header has no label."""
-    rows = _below_header(sheet_rows).join(headers.select(*SHEET, "label_at"), SHEET)
-    return rows.where(F.get("cells", "label_at").isNull()).select(*SHEET).distinct()
+def _layout(part: str) -> Column:
+    return lookup(_typology(), {name: getattr(kind, part) for name, kind in SHEET_LAYOUTS.items()})

@@ -35,7 +35,7 @@ def calls(stop_times: DataFrame) -> DataFrame:
 
 def along_trips(rows: DataFrame, distinct: bool = True, **folds: Fold) -> DataFrame:
     """Add running values along each trip, by default counting repeated rows once."""
-    return scan(rows, ["trip_id"], ["stop_sequence"], folds, distinct)
+    return scan(rows, ["trip_id"], ["stop_sequence"], folds, distinct=distinct)
 
 
 def call_timings(stop_times: DataFrame, unit: str = "hhmmss", distinct: bool = False) -> DataFrame:

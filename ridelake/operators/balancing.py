@@ -45,7 +45,9 @@ def _balance_in_tasks(cells: DataFrame, keys: Sequence[str], iterations: int) ->
         return matrix.append_column("balanced", pa.array(values))
 
     schema = StructType([*cells.schema, StructField("balanced", DoubleType())])
-    return cells.groupBy(*keys).applyInArrow(balance, schema)
+    # The cells are small but slow to fit, so they get a task for every core.
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, cells.rdd.getNumPartitions())
+    return cells.repartition(tasks, *keys).groupBy(*keys).applyInArrow(balance, schema)
 
 
 def _balance_by_joins(cells: DataFrame, keys: Sequence[str], iterations: int) -> DataFrame:

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.values import or_zero
 from ridelake.operators.graphs import STEPS_PER_SAVE
 from ridelake.operators.skew import JoinSide, splittable
 from ridelake.workspace import pin
 
+# Unsaved rings are carried through every shuffle, so only a few are found at a time.
+_RINGS_PER_SAVE = 3
+
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``. ``edges`` has a positive ``weight``."""
@@ -32,57 +36,72 @@ def betweenness(edges: DataFrame, max_sources: int = 2048) -> DataFrame:
 
     This is Brandes' method, run from all sources at once and one distance at a time. Graphs of up
     to ``max_sources`` nodes get exact values. Larger ones get an unbiased estimate from that many
-    sources, picked by hash, so the work stays linear in the graph. The default keeps the standard
-    error of every node near or below 0.007.
+    sources, picked by hash, so the work stays linear in the graph. A path counts for more the
+    further the node is from its source, so that the neighbours of a picked source are not inflated
+    (Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality").
     """
-    links = JoinSide(edges.selectExpr("src AS node", "dst AS neighbour"))
-    nodes = links.rows.select("node").distinct()
+    names = edges.select(F.col("src").alias("name")).distinct()
+    nodes = pin(names.withColumn("node", F.monotonically_increasing_id()))
+    links = edges.join(nodes.toDF("src", "node"), "src").join(nodes.toDF("dst", "next"), "dst")
+    # A move that stays put carries a row forward, so that a step reads its input only once.
+    stays = nodes.selectExpr("node", "node AS next", "true AS stays")
+    moves = JoinSide(stays.union(links.selectExpr("node", "next", "false")))
+
+    sources = nodes.orderBy(F.xxhash64("name"), "name").limit(max_sources)
+    totals = _sum_dependencies(moves, _count_paths(moves, sources))
     node_count = nodes.count()
-    sources = nodes.orderBy(F.xxhash64("node"), "node").limit(max_sources)
-    dependency = _accumulate(links, _count_paths(links, sources))
     pairs = max(min(node_count, max_sources) * (node_count - 1), 1)
-    return dependency.join(nodes, "node", "right").select(
-        "node", F.coalesce(F.col("dependency") / pairs, F.lit(0.0)).alias("betweenness")
+    return nodes.join(totals, "node", "left").select(
+        F.col("name").alias("node"), (or_zero("credit") / pairs).alias("betweenness")
     )
 
 
-def _count_paths(links: JoinSide, sources: DataFrame) -> list[DataFrame]:
-    """For each distance, the (``source``, ``node``) pairs that far apart and their ``paths``."""
-    rings = []
-    ring = pin(sources.selectExpr("node AS source", "node", "1D AS paths"))
-    while not rings or not ring.isEmpty():
-        rings.append(ring)
-        visits = links.joined_to(ring, "node").selectExpr(
-            "source", "neighbour AS node", "paths", "false AS known"
-        )
+def _count_paths(moves: JoinSide, sources: DataFrame) -> list[DataFrame]:
+    """For each ``distance`` from 0, the ``source`` and ``node`` that far apart and their ``paths``."""
+    found = pin(
+        sources.selectExpr("node AS source", "node", "0 AS distance", "1D AS paths", "false AS known")
+    )
+    rings = [found]
+    while not found.where("NOT known").isEmpty():
         # In an undirected graph, a neighbour that is not new lies in one of the last two rings.
-        for recent in rings[-2:]:
-            visits = visits.union(recent.withColumn("known", F.lit(True)))
-        ring = pin(
-            visits.groupBy("source", "node")
-            .agg(F.sum("paths").alias("paths"), F.max("known").alias("known"))
-            .where("NOT known")
-            .drop("known")
-        )
+        found = found.where(F.col("distance") >= len(rings) - 2)
+        for _ in range(_RINGS_PER_SAVE):
+            found = (
+                moves.joined_to(found, "node")
+                .where("stays OR NOT known")
+                .groupBy("source", F.expr("next AS node"))
+                .agg(
+                    F.expr("min(if(stays, distance, distance + 1)) AS distance"),
+                    F.expr("coalesce(max(if(stays, paths, NULL)), sum(paths)) AS paths"),
+                    F.expr("max(stays) AS known"),
+                )
+            )
+        found = pin(found)
+        rings += [found.where(f"distance = {len(rings) + step}") for step in range(_RINGS_PER_SAVE)]
     return rings
 
 
-def _accumulate(links: JoinSide, rings: list[DataFrame]) -> DataFrame:
-    """Walk the rings inwards, and sum over the sources how much they depend on each ``node``."""
-    settled = [rings[-1].withColumn("beyond", F.lit(0.0))]
-    for ring in reversed(rings[1:-1]):
-        credits = links.joined_to(settled[-1], "node").selectExpr(
-            "source", "neighbour AS node", "0D AS paths", "1 / paths + beyond AS beyond"
-        )
-        settled.append(
-            pin(
-                credits.union(ring.withColumn("beyond", F.lit(0.0)))
-                .groupBy("source", "node")
-                .agg(F.sum("paths").alias("paths"), F.sum("beyond").alias("beyond"))
-                .where("paths > 0")
+def _sum_dependencies(moves: JoinSide, rings: list[DataFrame]) -> DataFrame:
+    """Pass ``credit`` inwards ring by ring. Rows without a source hold each node's running total."""
+    columns = ["source", "node", "distance", "paths", "0D AS credit"]
+    settled = rings[-1].selectExpr(*columns)
+    for step, ring in enumerate(reversed(rings[:-1]), 1):
+        passed_on = moves.joined_to(settled, "node").where("stays OR source IS NOT NULL")
+        settled = (
+            passed_on.selectExpr(
+                "if(stays, NULL, source) AS source",
+                "next AS node",
+                "0 AS distance",
+                "0D AS paths",
+                """CASE WHEN source IS NULL THEN credit
+                    WHEN stays THEN 2 * distance * paths * credit
+                    ELSE credit + 1 / (distance * paths) END AS credit""",
             )
+            .union(ring.selectExpr(*columns))
+            .groupBy("source", "node")
+            .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("distance", "paths", "credit")))
+            .where("paths > 0 OR source IS NULL")
         )
-    everything = settled[0]
-    for part in settled[1:]:
-        everything = everything.union(part)
-    return everything.groupBy("node").agg(F.expr("sum(paths * beyond) AS dependency"))
+        if step % STEPS_PER_SAVE == 0:
+            settled = pin(settled)
+    return settled.where("source IS NULL")

@@ -11,6 +11,8 @@ from ridelake.workspace import LoopState, pin
 # How many steps of an iteration are planned together before the state is stored again.
 STEPS_PER_SAVE = 6
 
+_WALK_STEPS = 4
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, without loops. Other columns are copied to both."""
@@ -23,17 +25,18 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node connected to it, for nodes with a neighbour.
 
-    At each pass every node merges into the lowest-hashing of itself and its neighbours. The graph
-    shrinks by a constant factor whatever its shape, so even a long chain takes a logarithmic
-    number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    At each pass every node walks a few steps towards ever lower-hashing neighbours and merges into
+    the node it ends on. The graph shrinks by a constant factor whatever its shape, so even a long
+    chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
+    component analysis").
     """
     merges: list[DataFrame] = []
-    remaining = pin(both_ways(edges.select("src", "dst")).distinct())
-    while not merges or not remaining.isEmpty():
-        leaders = _leaders(remaining, seed=len(merges))
+    remaining = LoopState(both_ways(edges.select("src", "dst")).distinct())
+    while not merges or not remaining.rows.isEmpty():
+        leaders = pin(_leaders(remaining.rows, seed=len(merges)))
         merges.append(leaders)
-        remaining = pin(
-            remaining.join(leaders.toDF("src", "new_src"), "src")
+        remaining.advance(
+            remaining.rows.join(leaders.toDF("src", "new_src"), "src")
             .join(leaders.toDF("dst", "new_dst"), "dst")
             .selectExpr("new_src AS src", "new_dst AS dst")
             .where("src != dst")
@@ -83,5 +86,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("src", "dst")
     ]
-    lowest = F.min(F.least(*ends))["node"]
-    return splittable(edges.groupBy(F.col("src").alias("node")).agg(lowest.alias("leader")))
+    lowest = splittable(edges.groupBy("src").agg(F.min(F.least(*ends))["node"]))
+    leaders = lowest.toDF("node", "leader")
+    for _ in range(_WALK_STEPS - 1):
+        leaders = leaders.join(lowest.toDF("leader", "next"), "leader").selectExpr("node", "next AS leader")
+    return leaders

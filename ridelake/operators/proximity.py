@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import METRES_PER_DEGREE, metres_between
 from ridelake.operators.graphs import with_component
+from ridelake.operators.merge import union_by_name
 from ridelake.operators.skew import splittable
 from ridelake.workspace import pin
 
 _EARTH_RADIUS = math.degrees(METRES_PER_DEGREE)
+# Allowances for rounding: on the width of a cell, and on distances to its walls.
 _MARGIN = 1.001
+_TOLERANCE_METRES = 0.001
 _CELL = ["_x", "_y", "_z"]
 
 
@@ -37,19 +40,38 @@ def pairs_within(points: DataFrame, others: DataFrame, metres: float) -> DataFra
     )
 
 
-def nearest_within(points: DataFrame, targets: DataFrame, metres: float) -> DataFrame:
+def nearest_within(
+    points: DataFrame, targets: DataFrame, metres: float, max_cell_sites: int = 512
+) -> DataFrame:
     """Add to each point the number of targets ``in_reach``, the ``nearest_id`` and its ``metres``.
 
     Both tables have a ``position``, and targets have an ``id``, whose least wins a tie. Rows that
-    share a position are searched for, and found, as one.
+    share a position are treated as one site. A point is compared only with the sites of sparse
+    cells: a crowded cell is counted whole where it lies within reach, and is otherwise halved.
     """
     sites = targets.groupBy(F.col("position").alias("other_position")).agg(
         F.count("*").alias("targets"), F.min("id").alias("nearest_id")
     )
+    side = 2 * metres * _MARGIN
+    visits = _with_cells_around(points.select("position").distinct(), side)
+    visits = visits.withColumn("counted", F.lit(False))
+    findings = []
+    while True:
+        celled = _with_cell(sites, "other_position", side)
+        cells = celled.groupBy(*_CELL).agg(F.count("*").alias("sites"), F.sum("targets").alias("targets"))
+        crowded = splittable(cells.where(F.col("sites") > max_cell_sites))
+        if side < _TOLERANCE_METRES or crowded.isEmpty():
+            findings.append(_compare(visits, celled, metres))
+            break
+        findings.append(_compare(visits.join(crowded, _CELL, "anti"), celled, metres))
+        wholesale, visits = _narrow_down(visits.join(crowded, _CELL), side, metres)
+        findings.append(wholesale)
+        side /= 2
+
     found = (
-        pairs_within(points.select("position").distinct(), sites, metres)
+        union_by_name(findings)
         .groupBy("position")
-        .agg(F.sum("targets").alias("in_reach"), F.min(F.struct("metres", "nearest_id")).alias("hit"))
+        .agg(F.sum("targets").alias("in_reach"), F.min("hit").alias("hit"))
         .select("position", "in_reach", "hit.nearest_id", "hit.metres")
     )
     return points.join(splittable(found), "position", "left").fillna(0, "in_reach")
@@ -86,6 +108,38 @@ def proximity_groups(points: DataFrame, metres: float) -> DataFrame:
     return with_component(members, "head", edges).selectExpr("id", "component AS group_id")
 
 
+def _compare(visits: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
+    """The sites in reach of each visit's point, within the cell that it visits."""
+    return (
+        visits.join(sites, _CELL)
+        .withColumn("metres", _distance())
+        .where(F.col("metres") <= metres)
+        .selectExpr("position", "if(counted, 0, targets) AS targets", "(metres, nearest_id) AS hit")
+    )
+
+
+def _narrow_down(visits: DataFrame, side: float, metres: float) -> tuple[DataFrame, DataFrame]:
+    """The cells that count whole, and visits to the eighths of those that need a closer look."""
+    offsets = [F.abs(axis - F.col(name) - 0.5) for name, axis in zip(_CELL, _in_space("position", side))]
+    closest = side * F.sqrt(sum(F.greatest(offset - 0.5, F.lit(0)) ** 2 for offset in offsets))
+    farthest = side * F.sqrt(sum((offset + 0.5) ** 2 for offset in offsets)) + _TOLERANCE_METRES
+    chord = 2 * _EARTH_RADIUS * math.sin(metres / _EARTH_RADIUS / 2)
+    judged = pin(
+        visits.where(closest <= chord + _TOLERANCE_METRES).withColumns(
+            {
+                "inside": farthest <= chord,
+                "may_hold_nearest": closest <= F.min(farthest).over(Window.partitionBy("position")),
+            }
+        )
+    )
+    finer = judged.where("may_hold_nearest OR NOT inside").selectExpr(
+        "position", *_CELL, "counted OR inside AS counted"
+    )
+    for name in _CELL:
+        finer = finer.withColumn(name, F.expr(f"explode(array(2 * {name}, 2 * {name} + 1))"))
+    return judged.where("inside AND NOT counted").select("position", "targets"), finer
+
+
 def _distance() -> Column:
     return metres_between(F.col("position"), F.col("other_position"))
 

@@ -118,26 +118,32 @@ def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    folds: Mapping[str, Fold],
+    *passes: Mapping[str, Fold],
     distinct: bool = False,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column for each fold, computed along ``order`` within the groups of ``keys``.
 
-    Rows that tie in ``order`` follow one another in no set order. With ``distinct``, repeated rows
-    are dropped first, within the same shuffle. Group sizes are measured at once on ``rows``, or on
-    ``sized_by``: a table that is cheaper to read and whose groups are no smaller.
+    A pass may use the columns of earlier passes. Rows that tie in ``order`` follow one another in
+    no set order. With ``distinct``, repeated rows are dropped first, within the same shuffle.
+
+    Group sizes are measured at once on ``rows``, or on ``sized_by``: a table that is cheaper to
+    read and whose groups are no smaller.
     """
     is_hot = hot_groups(rows if sized_by is None else sized_by, keys)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     if distinct:
         ordinary = ordinary.repartition(*keys).distinct()
     group = Window.partitionBy(*keys).orderBy(*order)
-    scanned = ordinary.withColumns({name: fold.over(group) for name, fold in folds.items()})
+    for folds in passes:
+        ordinary = ordinary.withColumns({name: fold.over(group) for name, fold in folds.items()})
     if is_hot is None:
-        return scanned
+        return ordinary
+
     hot = rows.where(is_hot).distinct() if distinct else rows.where(is_hot)
-    return scanned.unionByName(_scan_in_blocks(hot, keys, order, folds))
+    for folds in passes:
+        hot = _scan_in_blocks(hot, keys, order, folds)
+    return ordinary.unionByName(hot)
 
 
 def _scan_in_blocks(

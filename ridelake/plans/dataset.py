@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.models import network, passages, ridership, services, timetable
-from ridelake.session import allow_skew_splitting
 from ridelake.sources.tables import read_table
 
 
@@ -19,7 +18,6 @@ class Dataset:
     """Lazy access to a data folder. A table is opened only when a job asks for it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        allow_skew_splitting(spark)
         self.spark = spark
         self.folder = folder
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.analytics import feed_quality, prediction, punctuality
+from ridelake.models.arrivals import polled_clusters
 from ridelake.models.passages import live_readings
 from ridelake.operators.skew import spread
 from ridelake.plans.dataset import Dataset
@@ -69,6 +70,13 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.outages(spread(Dataset(spark, data_dir).poll_responses))
 
 
+def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each main-network cluster was polled, to reveal those the poll never reaches."""
+    data = Dataset(spark, data_dir)
+    clusters = polled_clusters(data.line_clusters)
+    return feed_quality.poll_coverage(clusters, spread(data.poll_responses))
+
+
 def approx_vehicle_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -174,6 +174,12 @@ def demand_versus_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passenger_delay_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each line's lateness by its counted riders, to show where delays cost the most time."""
+    data = Dataset(spark, data_dir)
+    return demand.passenger_delay(data.flows, data.passages, data.lines)
+
+
 def _store_per_line(
     warehouse: Warehouse, name: str, rows: DataFrame, reloaded: DataFrame | None = None
 ) -> DataFrame:

@@ -27,6 +27,12 @@ def stop_call_timings_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each trip's end stops, number of calls, and dwell, total and mean leg time in seconds."""
+    stop_times = Dataset(spark, data_dir).stop_times
+    return services.trip_summary(timetable.call_timings(stop_times, "seconds", distinct=True))
+
+
 def timetable_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +55,12 @@ def route_stop_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable_audit.stop_patterns(data.stop_times, data.trips)
 
 
+def service_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days with service, with all their calendar attributes and how much runs on each."""
+    data = Dataset(spark, data_dir)
+    return supply.service_calendar(data.trips, data.service_dates, dim_calendar(spark))
+
+
 def line_daily_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count trips, offered places and bike-friendly trips per line and day."""
     data = Dataset(spark, data_dir)

@@ -109,6 +109,12 @@ def warehouse_key_checks(
     return _check_keys(Warehouse(spark, output_dir), dim_line=data.dim_line, dim_stop=data.dim_stop)
 
 
+def dropped_stops_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why stops are missing from the stop dimension, and suggest the city that was meant."""
+    data = Dataset(spark, data_dir)
+    return network.dropped_stops(data.line_stops, data.cities)
+
+
 def dim_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the stop dimension: each stop with its accessibility, cluster and city."""
     warehouse = Warehouse(spark, output_dir)

@@ -1,4 +1,4 @@
-"""Spark session settings that the jobs are tuned for."""
+"""Spark session settings that the jobs are tuned for. Results do not depend on them."""
 
 from __future__ import annotations
 
@@ -6,17 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Lets adaptive execution split a hot join key even when that costs the next step a shuffle.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.ui.enabled": "false",
+    # Split a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows often fan out into dates or cells, so small partitions are still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Let the steps of an iteration share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -26,9 +30,3 @@ def build_session(
     """Start or join a session. Master, memory and partition counts are left to the deployment."""
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
-
-
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Turn on splitting of hot join keys in a session built elsewhere, unless its owner chose."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")

@@ -17,6 +17,11 @@ class Folder:
         self._location = self._to_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute location, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def child(self, name: str) -> Folder:
         """The folder of that name inside this one."""
         return Folder(self._spark, f"{self.path}/{name}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ridelake.schemas import RAW_TABLES
 
@@ -12,9 +13,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Exactly the declared columns. The schema also keeps a partition value like ``03`` as text."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.schema(declared).parquet(path)
+    return rows if rows.columns == declared.names else rows.select(*declared.names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name])
 
 
 def stream_table(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelake.functions.values import sql_literal
 from ridelake.sources.folders import Folder
-from ridelake.sources.tables import table_path
+from ridelake.sources.tables import read_parquet, table_path
 from ridelake.workspace import new_folder
 
 
@@ -38,10 +39,8 @@ class Warehouse:
         return f"{self.root}/csv/{table}.csv"
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
-        """A stored table. The schema keeps partition values such as ``03`` from becoming numbers."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        """A stored table under the given schema."""
+        return read_parquet(self.spark, self.path(name), schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored table."""
@@ -90,10 +89,12 @@ class Warehouse:
 
     def _register(self, name: str, schema: StructType, partition_by: str | None) -> None:
         table = f"{self._catalog_prefix}_{name}"
-        catalog = self.spark.catalog
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [table.split(".")[0]])
-        if not catalog.tableExists(table):
-            catalog.createTable(table, self.path(name), "parquet", schema)
+        location = sql_literal(Folder(self.spark, self.path(name)).uri)
+        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rpartition('.')[0]}")
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()})
+            USING parquet {partitioning} LOCATION {location}""")
         if partition_by:
-            catalog.recoverPartitions(table)
-        catalog.refreshTable(table)
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridelake.functions.dates import DAY_SECONDS, period_number
-from ridelake.session import allow_skew_splitting
 from ridelake.sources.versioned import VersionedTable
 
 POLL_INTERVAL = "30 minutes"
@@ -44,7 +43,6 @@ class MaintainedTable(ABC):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        allow_skew_splitting(spark)
         self._spark = spark
         self._root = root
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plans.sql import statement
 from ridelake.schemas import RAW_TABLES
@@ -49,6 +50,27 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def table(spark: SparkSession, name: str, *rows: dict | tuple) -> DataFrame:
+    """A few rows of a raw table."""
+    return spark.createDataFrame(arrow_table(name, rows), RAW_TABLES[name])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a data folder."""
     connection = duckdb.connect()
