@@ -79,12 +79,15 @@ def nearest_accessible(dim_stop: DataFrame, metres: float = 1000) -> DataFrame:
     )
 
 
-def city_coverage(cities: DataFrame, dim_stop: DataFrame, bridge: DataFrame) -> DataFrame:
+def city_coverage(
+    cities: DataFrame, dim_stop: DataFrame, line_stops: DataFrame, dim_line: DataFrame
+) -> DataFrame:
     """Stops, lines, wheelchair access and stop density of every municipality, served or not."""
     counts = ["stop_count", "accessible_stops", "line_count"]
+    pairs = line_stops.selectExpr("line_id", "id AS stop_id").distinct()
     served = (
         _stop_cities(dim_stop)
-        .join(bridge.distinct(), "stop_id", "left")
+        .join(pairs.join(dim_line, "line_id", "semi"), "stop_id", "left")
         .groupBy("city_code")
         .agg(*_stop_counts(), F.count_distinct("line_id").alias("line_count"))
     )

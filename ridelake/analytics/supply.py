@@ -13,10 +13,10 @@ from ridelake.operators.sequences import Previous
 from ridelake.operators.skew import splittable
 
 
-def daily_by_line(services: DataFrame, dim_line: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+def daily_by_line(line_days: DataFrame, dim_line: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Trips, places and bike-friendly trips per line and day, and the change over a week."""
     week_before = Window.partitionBy("line_id").orderBy(F.unix_date("date_actual")).rangeBetween(-7, -7)
-    return _line_days(services, dim_line, dim_calendar).select(
+    return _with_dimensions(line_days, dim_line, dim_calendar).select(
         "line_id",
         "service_date_id",
         F.col("weekend_indr").alias("weekend"),
@@ -27,11 +27,11 @@ def daily_by_line(services: DataFrame, dim_line: DataFrame, dim_calendar: DataFr
     )
 
 
-def weekly_rollup(services: DataFrame, dim_line: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+def weekly_rollup(line_days: DataFrame, dim_line: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Runs, lines and places by ISO week, network and mode, with subtotals at each ``depth``."""
     levels = ["iso_week", "reseau_name", "transport_mode"]
     return (
-        _line_days(services, dim_line, dim_calendar)
+        _with_dimensions(line_days, dim_line, dim_calendar)
         .withColumn("iso_week", iso_week(F.col("date_actual")))
         .rollup(*levels)
         .agg(
@@ -120,19 +120,14 @@ def peak_vehicles(stop_times: DataFrame, trips: DataFrame, dates: DataFrame) ->
     )
 
 
-def _line_days(services: DataFrame, dim_line: DataFrame, dim_calendar: DataFrame) -> DataFrame:
-    """The service fact by line and day, counting each trip once, with both dimensions attached."""
+def _with_dimensions(line_days: DataFrame, dim_line: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     lines = dim_line.groupBy("line_id").agg(
         F.max("reseau_name").alias("reseau_name"),
         F.coalesce(F.max("transport_mode"), F.lit("UNKNOWN")).alias("transport_mode"),
         F.max("transport_capacity").alias("capacity"),
     )
     return (
-        services.select("line_id", "service_date_id", "trip_id", "top_bikes_allowed")
-        .distinct()
-        .groupBy("line_id", "service_date_id")
-        .agg(F.count("*").alias("trip_count"), F.expr("count_if(top_bikes_allowed = 1) AS bike_trips"))
-        .join(lines, "line_id")
+        line_days.join(lines, "line_id")
         .join(dim_calendar.withColumnRenamed("id", "service_date_id"), "service_date_id")
         .withColumn("places", F.col("trip_count") * F.col("capacity"))
     )

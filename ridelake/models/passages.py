@@ -68,13 +68,24 @@ def merge_spans(spans: DataFrame, *measures: Column) -> DataFrame:
 
     The outcome is the same however the spans are repeated or were merged before.
     """
-    merged = spans.groupBy(*PASSAGE).agg(
-        F.expr("min(struct(first_seen, -bigint(first_delay) AS advance)) AS first"),
-        F.expr("max(struct(last_seen, delay)) AS last"),
+    first_seen, last_seen = F.min("first_seen"), F.max("last_seen")
+    first_delay = _shifted(first_seen) - F.min(_shifted("first_seen") - F.col("first_delay"))
+    last_delay = F.max(_shifted("last_seen") + F.col("delay")) - _shifted(last_seen)
+    return spans.groupBy(*PASSAGE).agg(
+        first_seen.alias("first_seen"),
+        first_delay.cast("int").alias("first_delay"),
+        last_seen.alias("last_seen"),
+        last_delay.cast("int").alias("delay"),
         *measures,
     )
-    ends = ["first.first_seen", "int(-first.advance) AS first_delay", "last.*"]
-    return merged.selectExpr("*", *ends).drop("first", "last")
+
+
+def _shifted(moment: Column | str) -> Column:
+    """A time as a number with room below it for a delay.
+
+    Spark aggregates such numbers in a hash table, whereas pairs would make it sort the history.
+    """
+    return F.unix_micros(moment).cast("decimal(19, 0)") * 2**32
 
 
 def _line_id() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.dates import date_key
@@ -22,10 +22,8 @@ def trip_summary(timings: DataFrame) -> DataFrame:
     The origin is the call numbered 1, so it is null for a trip without one. Start and end times are
     compared as text, which needs padded hours to be chronological.
     """
-    origin = F.max(F.when(F.col("stop_sequence") == _ORIGIN_SEQUENCE, F.col("stop_id")))
     return timings.groupBy("trip_id").agg(
-        stop_code(origin).alias("origin_code"),
-        stop_code(F.max_by("stop_id", "stop_sequence")).alias("end_code"),
+        *_end_codes(),
         F.min("departure_time").alias("departure_time"),
         F.max("arrival_time").alias("arrival_time"),
         F.count_distinct("stop_sequence").alias("nb_stops"),
@@ -39,7 +37,7 @@ def trip_summary(timings: DataFrame) -> DataFrame:
 class ServiceSources:
     """The timetable, the extracts that translate its codes, and the dimensions it must match."""
 
-    timings: DataFrame
+    stop_times: DataFrame
     trips: DataFrame
     service_dates: DataFrame
     lines: DataFrame
@@ -48,20 +46,15 @@ class ServiceSources:
     dim_stop: DataFrame
 
 
-def fact_services(sources: ServiceSources) -> DataFrame:
+def fact_services(timings: DataFrame, sources: ServiceSources) -> DataFrame:
     """One row per trip, service date, pair of end stops and line.
 
     Stop codes and line names carry no network, so a trip comes once for each stop or line that
     shares them. Every lookup is made distinct before it is joined, and dates are joined last, so
     the full fact is produced once and never shuffled.
     """
-    stops = _stops_by_code(sources)
     return (
-        trip_summary(sources.timings)
-        .join(sources.trips, "trip_id")
-        .join(stops.toDF("origin_code", "departure_stop_id"), "origin_code")
-        .join(stops.toDF("end_code", "arrival_stop_id"), "end_code")
-        .join(_lines_by_route(sources), "route_id")
+        _with_network_ids(trip_summary(timings), sources)
         .join(_dates_by_service(sources), "service_id")
         .select(
             "service_date_id",
@@ -81,6 +74,24 @@ def fact_services(sources: ServiceSources) -> DataFrame:
     )
 
 
+def trips_by_line_and_day(sources: ServiceSources) -> DataFrame:
+    """The distinct trips that the fact has per line and date, and those that take bikes.
+
+    Trips are counted per service before the dates are joined, so the fact itself is never built.
+    """
+    return (
+        _with_network_ids(_trip_ends(sources), sources)
+        .groupBy("line_id", "service_id", "bikes_allowed")
+        .agg(F.count_distinct("trip_id").alias("trips"))
+        .join(_dates_by_service(sources), "service_id")
+        .groupBy("line_id", "service_date_id")
+        .agg(
+            F.sum("trips").alias("trip_count"),
+            F.expr("sum(if(bikes_allowed = 1, trips, 0)) AS bike_trips"),
+        )
+    )
+
+
 def dropped_trips(sources: ServiceSources) -> DataFrame:
     """The trips without a row in the fact, each with the first ``reason`` why."""
     codes = sources.line_stops.select("code", F.lit(False).alias("listed"))
@@ -99,7 +110,7 @@ def dropped_trips(sources: ServiceSources) -> DataFrame:
     }
     reason = first_match({name: F.expr(condition) for name, condition in reasons.items()})
     return (
-        trip_summary(sources.timings)
+        _trip_ends(sources)
         .join(sources.trips, "trip_id", "full")
         .join(codes.toDF("origin_code", "origin_listed"), "origin_code", "left")
         .join(codes.toDF("end_code", "end_listed"), "end_code", "left")
@@ -110,6 +121,26 @@ def dropped_trips(sources: ServiceSources) -> DataFrame:
     )
 
 
+def _end_codes() -> list[Column]:
+    origin = F.max(F.when(F.col("stop_sequence") == _ORIGIN_SEQUENCE, F.col("stop_id")))
+    end = F.max_by("stop_id", "stop_sequence")
+    return [stop_code(origin).alias("origin_code"), stop_code(end).alias("end_code")]
+
+
+def _trip_ends(sources: ServiceSources) -> DataFrame:
+    return sources.stop_times.groupBy("trip_id").agg(*_end_codes())
+
+
+def _with_network_ids(trip_ends: DataFrame, sources: ServiceSources) -> DataFrame:
+    stops = _stops_by_code(sources)
+    return (
+        trip_ends.join(sources.trips, "trip_id")
+        .join(stops.toDF("origin_code", "departure_stop_id"), "origin_code")
+        .join(stops.toDF("end_code", "arrival_stop_id"), "end_code")
+        .join(_lines_by_route(sources), "route_id")
+    )
+
+
 def _stops_by_code(sources: ServiceSources) -> DataFrame:
     known = sources.line_stops.join(sources.dim_stop.selectExpr("stop_id AS id"), "id", "semi")
     return known.select("code", "id").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -14,11 +14,13 @@ from ridelake.operators.graphs import STEPS_PER_SAVE
 from ridelake.operators.skew import hot_groups
 from ridelake.workspace import pin
 
+_CELLS_PER_BATCH = 20_000
+
 
 def balance_matrices(cells: DataFrame, keys: Sequence[str], iterations: int) -> DataFrame:
     """Add ``balanced``: each cell after scaling rows, then columns, to their targets that often.
 
-    ``cells`` has the ``keys`` of a matrix, ``row`` and ``col`` (small whole numbers), a positive
+    ``cells`` has the ``keys`` of a matrix, ``row`` and ``col``, a positive
     ``value``, ``row_target`` and ``col_target``. A row or column that sums to 0 stays 0.
 
     A matrix that fits a task is balanced there, after one shuffle. Larger ones are balanced by joins.
@@ -34,20 +36,24 @@ def balance_matrices(cells: DataFrame, keys: Sequence[str], iterations: int) ->
 
 
 def _balance_in_tasks(cells: DataFrame, keys: Sequence[str], iterations: int) -> DataFrame:
-    def balance(matrix: pa.Table) -> pa.Table:
-        values = matrix["value"].to_numpy()
+    """Matrices are dealt into batches of a set size, and a batch is scaled as one array."""
+
+    def balance(batch: pd.DataFrame) -> pd.DataFrame:
+        values = batch["value"].to_numpy()
         axes = [
-            (matrix[axis].to_numpy(), matrix[f"{axis}_target"].to_numpy()) for axis in ("row", "col")
+            (batch.groupby([*keys, axis]).ngroup().to_numpy(), batch[f"{axis}_target"].to_numpy())
+            for axis in ("row", "col")
         ]
         for places, targets in axes * iterations:
             sums = np.bincount(places, values)[places]
             values = targets * np.divide(values, sums, out=np.zeros_like(sums), where=sums > 0)
-        return matrix.append_column("balanced", pa.array(values))
+        return batch.drop(columns="batch").assign(balanced=values)
 
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    batches = F.lit(max(cores, cells.count() // _CELLS_PER_BATCH))
+    dealt = cells.withColumn("batch", F.pmod(F.xxhash64(*keys), batches))
     schema = StructType([*cells.schema, StructField("balanced", DoubleType())])
-    # The cells are small but slow to fit, so they get a task for every core.
-    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, cells.rdd.getNumPartitions())
-    return cells.repartition(tasks, *keys).groupBy(*keys).applyInArrow(balance, schema)
+    return dealt.groupBy("batch").applyInPandas(balance, schema)
 
 
 def _balance_by_joins(cells: DataFrame, keys: Sequence[str], iterations: int) -> DataFrame:

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.values import or_zero
 from ridelake.operators.graphs import STEPS_PER_SAVE
+from ridelake.operators.merge import union_by_name
 from ridelake.operators.skew import JoinSide, splittable
 from ridelake.workspace import pin
 
 # Unsaved rings are carried through every shuffle, so only a few are found at a time.
-_RINGS_PER_SAVE = 3
+_RINGS_PER_SAVE = 4
+
+# The first sample of sources, and the standard errors that the final one must reach.
+_FIRST_SOURCES = 1024
+_USUAL_ERROR = 0.005
+_WORST_ERROR = 0.01
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -31,14 +39,17 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return scores.withColumnRenamed("src", "node")
 
 
-def betweenness(edges: DataFrame, max_sources: int = 2048) -> DataFrame:
+def betweenness(edges: DataFrame, max_sources: int | None = None) -> DataFrame:
     """Each ``node`` with its ``betweenness``: the share of ordered pairs' shortest paths it is on.
 
-    This is Brandes' method, run from all sources at once and one distance at a time. Graphs of up
-    to ``max_sources`` nodes get exact values. Larger ones get an unbiased estimate from that many
-    sources, picked by hash, so the work stays linear in the graph. A path counts for more the
-    further the node is from its source, so that the neighbours of a picked source are not inflated
-    (Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality").
+    This is Brandes' method, run from many sources at once and one distance at a time. Sources are
+    picked by hash, and more are added until the standard error is at most 0.005 for 99% of the
+    nodes and 0.01 for all, or ``max_sources`` is reached. That number does not grow with the graph,
+    so the work is linear in it. A graph of up to a thousand nodes gets exact values.
+
+    A path counts for more the further the node is from its source, so that the neighbours of a
+    picked source are not inflated (Geisberger, Sanders and Schultes, "Better approximation of
+    betweenness centrality").
     """
     names = edges.select(F.col("src").alias("name")).distinct()
     nodes = pin(names.withColumn("node", F.monotonically_increasing_id()))
@@ -47,13 +58,31 @@ def betweenness(edges: DataFrame, max_sources: int = 2048) -> DataFrame:
     stays = nodes.selectExpr("node", "node AS next", "true AS stays")
     moves = JoinSide(stays.union(links.selectExpr("node", "next", "false")))
 
-    sources = nodes.orderBy(F.xxhash64("name"), "name").limit(max_sources)
-    totals = _sum_dependencies(moves, _count_paths(moves, sources))
-    node_count = nodes.count()
-    pairs = max(min(node_count, max_sources) * (node_count - 1), 1)
-    return nodes.join(totals, "node", "left").select(
-        F.col("name").alias("node"), (or_zero("credit") / pairs).alias("betweenness")
-    )
+    node_count = max(nodes.count(), 2)
+    most = min(node_count, max_sources or node_count)
+    batches, used, wanted = [], 0, min(_FIRST_SOURCES, most)
+    while used < wanted:
+        sources = nodes.orderBy(F.xxhash64("name"), "name").limit(wanted).offset(used)
+        batches.append(pin(_sum_dependencies(moves, _count_paths(moves, sources))))
+        totals = union_by_name(batches).groupBy("node").agg(*_sums("credit", "square"))
+        used = wanted
+        if used < most and (needed := _sources_needed(totals, used, node_count)) > used:
+            wanted = min(math.ceil(1.25 * needed), most)
+
+    share = or_zero("credit") / (used * (node_count - 1))
+    return nodes.join(totals, "node", "left").select("name", share).toDF("node", "betweenness")
+
+
+def _sources_needed(totals: DataFrame, used: int, node_count: int) -> float:
+    """The sample size that meets the error targets, going by the spread among the sources so far."""
+    variance = F.expr(f"(square - credit * credit / {used}) / {used - 1}") / (node_count - 1.0) ** 2
+    usual, worst = totals.agg(F.percentile_approx(variance, 0.99), F.max(variance)).first()
+    with_replacement = max(usual / _USUAL_ERROR**2, worst / _WORST_ERROR**2)
+    return with_replacement / (1 + with_replacement / node_count)
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _count_paths(moves: JoinSide, sources: DataFrame) -> list[DataFrame]:
@@ -82,8 +111,12 @@ def _count_paths(moves: JoinSide, sources: DataFrame) -> list[DataFrame]:
 
 
 def _sum_dependencies(moves: JoinSide, rings: list[DataFrame]) -> DataFrame:
-    """Pass ``credit`` inwards ring by ring. Rows without a source hold each node's running total."""
-    columns = ["source", "node", "distance", "paths", "0D AS credit"]
+    """For each ``node``, the sources' dependencies on it summed as ``credit``, and their ``square``.
+
+    Credit is passed inwards ring by ring. Rows without a source hold the running totals.
+    """
+    columns = ["source", "node", "distance", "paths", "0D AS credit", "0D AS square"]
+    dependency = "2 * distance * paths * credit"
     settled = rings[-1].selectExpr(*columns)
     for step, ring in enumerate(reversed(rings[:-1]), 1):
         passed_on = moves.joined_to(settled, "node").where("stays OR source IS NOT NULL")
@@ -93,13 +126,13 @@ def _sum_dependencies(moves: JoinSide, rings: list[DataFrame]) -> DataFrame:
                 "next AS node",
                 "0 AS distance",
                 "0D AS paths",
-                """CASE WHEN source IS NULL THEN credit
-                    WHEN stays THEN 2 * distance * paths * credit
+                f"""CASE WHEN source IS NULL THEN credit WHEN stays THEN {dependency}
                     ELSE credit + 1 / (distance * paths) END AS credit""",
+                f"if(stays, square + pow({dependency}, 2), 0) AS square",
             )
             .union(ring.selectExpr(*columns))
             .groupBy("source", "node")
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("distance", "paths", "credit")))
+            .agg(*_sums("distance", "paths", "credit", "square"))
             .where("paths > 0 OR source IS NULL")
         )
         if step % STEPS_PER_SAVE == 0:

@@ -45,9 +45,11 @@ class Dataset:
         return network.stop_hierarchy(self.line_stops, self.stops, self.line_clusters, self.cities)
 
     @cached_property
-    def bridge(self) -> DataFrame:
-        """The bridge between lines and stops."""
-        return network.stop_line_bridge(self.line_stops, self.dim_line, self.dim_stop)
+    def known_stops(self) -> DataFrame:
+        """The stop dimension for uses that ignore repeats: copies in its sources don't multiply."""
+        return network.stop_hierarchy(
+            self.line_stops, self.stops.distinct(), self.line_clusters, self.cities.distinct()
+        )
 
     @cached_property
     def service_dates(self) -> DataFrame:
@@ -55,10 +57,17 @@ class Dataset:
         return timetable.service_dates(self.calendar_dates)
 
     @cached_property
-    def fact_services(self) -> DataFrame:
-        """The service fact."""
-        timings = timetable.call_timings(self.stop_times)
-        return services.fact_services(self.service_sources(timings, self.dim_line, self.dim_stop))
+    def service_sources(self) -> services.ServiceSources:
+        """The inputs of the service fact."""
+        return services.ServiceSources(
+            self.stop_times,
+            self.trips,
+            self.service_dates,
+            self.lines,
+            self.line_stops,
+            self.dim_line,
+            self.known_stops,
+        )
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -69,11 +78,3 @@ class Dataset:
     def passages(self) -> DataFrame:
         """The passages of the arrival history with their delays."""
         return passages.passage_delays(self.log)
-
-    def service_sources(
-        self, timings: DataFrame, dim_line: DataFrame, dim_stop: DataFrame
-    ) -> services.ServiceSources:
-        """The inputs of the service fact: this folder's raw tables and the given models."""
-        return services.ServiceSources(
-            timings, self.trips, self.service_dates, self.lines, self.line_stops, dim_line, dim_stop
-        )

@@ -25,13 +25,13 @@ def walkable_stop_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_accessible_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closest wheelchair-accessible stop, within a kilometre, for each stop that isn't."""
-    return geography.nearest_accessible(Dataset(spark, data_dir).dim_stop)
+    return geography.nearest_accessible(Dataset(spark, data_dir).known_stops)
 
 
 def city_stop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stops, lines and accessible stops of every municipality, unserved ones included."""
     data = Dataset(spark, data_dir)
-    return geography.city_coverage(data.cities, data.dim_stop, data.bridge)
+    return geography.city_coverage(data.cities, data.known_stops, data.line_stops, data.dim_line)
 
 
 def line_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.analytics import demand, matrices
+from ridelake.analytics import assignment, demand, journeys, matrices
 from ridelake.analytics import ridership as reports
 from ridelake.functions.ids import file_stem
 from ridelake.models import ridership, sheets
@@ -180,6 +180,29 @@ def passenger_delay_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.passenger_delay(data.flows, data.passages, data.lines)
 
 
+def passenger_journey_assignment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Chain counted rides into journeys and load them onto a weekday's trips until crowding settles.
+
+    Returns the load after every call of the counted lines. The journeys are stored as
+    ``assignment.journeys``, and those that no vehicle serves as ``assignment.unserved``.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    chained = journeys.chain(data.flows, survey_by_line(spark, data_dir), data.lines, data.line_clusters)
+    wanted = warehouse.replace(
+        "assignment.journeys", chained.withColumn("journey", F.monotonically_increasing_id())
+    )
+    counted_lines = wanted.selectExpr("explode(array(first_line, second_line)) AS line").distinct()
+    calls = assignment.weekday_calls(
+        data.stop_times, data.trips, data.service_dates, data.line_stops, data.dim_line
+    )
+    calls = pin(calls.join(counted_lines, "line", "semi"))
+    options = pin(assignment.itineraries(wanted, calls))
+    warehouse.replace("assignment.unserved", wanted.join(options, "journey", "anti"))
+    return warehouse.replace("assignment.vehicle_loads", assignment.settle(options, calls))
+
+
 def _store_per_line(
     warehouse: Warehouse, name: str, rows: DataFrame, reloaded: DataFrame | None = None
 ) -> DataFrame:

@@ -56,7 +56,7 @@ def stream_city_delays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Place live arrivals through the stop dimension, and keep hourly delay figures per city."""
-    dim_stop = Dataset(spark, data_dir).dim_stop
+    dim_stop = Dataset(spark, data_dir).known_stops
     table = CityDelays(spark, _root(spark, output_dir, "city_delays"), dim_stop)
     return table.follow(stream_table(spark, data_dir, "realtime_log"), interval)
 

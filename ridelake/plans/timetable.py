@@ -44,9 +44,7 @@ def timetable_violations(
 
 def dropped_trips_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why timetabled trips are missing from the service fact."""
-    data = Dataset(spark, data_dir)
-    timings = timetable.call_timings(data.stop_times)
-    return services.dropped_trips(data.service_sources(timings, data.dim_line, data.dim_stop))
+    return services.dropped_trips(Dataset(spark, data_dir).service_sources)
 
 
 def route_stop_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +62,15 @@ def service_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_daily_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count trips, offered places and bike-friendly trips per line and day."""
     data = Dataset(spark, data_dir)
-    return supply.daily_by_line(data.fact_services, data.dim_line, dim_calendar(spark))
+    line_days = services.trips_by_line_and_day(data.service_sources)
+    return supply.daily_by_line(line_days, data.dim_line, dim_calendar(spark))
 
 
 def network_supply_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the weekly supply by network and transport mode, with subtotals and a grand total."""
     data = Dataset(spark, data_dir)
-    return supply.weekly_rollup(data.fact_services, data.dim_line, dim_calendar(spark))
+    line_days = services.trips_by_line_and_day(data.service_sources)
+    return supply.weekly_rollup(line_days, data.dim_line, dim_calendar(spark))
 
 
 def route_commercial_speed(spark: SparkSession, data_dir: str) -> DataFrame:

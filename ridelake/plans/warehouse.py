@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -54,13 +55,13 @@ def build_warehouse(
     )
     hierarchy, lines = tables["staging.stg_stop_hierarchy"], tables["core.dim_line"]
     stops = tables["core.dim_stop"] = warehouse.replace("core.dim_stop", hierarchy)
-    sources = data.service_sources(tables["staging.stg_trip_indic"], lines, stops)
+    sources = replace(data.service_sources, dim_line=lines, dim_stop=stops)
     tables |= _store_all(
         warehouse,
         {
             "core.dim_cluster": network.dim_cluster(hierarchy, now),
             "core.fact_relation_stop_line": network.stop_line_bridge(data.line_stops, lines, stops),
-            "core.fact_services": services.fact_services(sources),
+            "core.fact_services": services.fact_services(tables["staging.stg_trip_indic"], sources),
         },
     )
     _check_keys(warehouse, dim_line=lines, dim_stop=stops)
@@ -124,7 +125,7 @@ def dim_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def dim_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cluster dimension: each group of same-named stops with the cities they lie in."""
-    clusters = network.dim_cluster(Dataset(spark, data_dir).dim_stop)
+    clusters = network.dim_cluster(Dataset(spark, data_dir).known_stops)
     return Warehouse(spark, output_dir).replace("core.dim_cluster", clusters)
 
 
@@ -147,7 +148,8 @@ def stg_trip_indic(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fact_services(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the main fact: every trip on every service date, with its line, end stops and timings."""
-    fact = Dataset(spark, data_dir).fact_services
+    data = Dataset(spark, data_dir)
+    fact = services.fact_services(timetable.call_timings(data.stop_times), data.service_sources)
     return Warehouse(spark, output_dir).replace("core.fact_services", fact)
 
 
@@ -155,7 +157,8 @@ def fact_relation_stop_line(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the bridge between lines and the stops they serve."""
-    bridge = Dataset(spark, data_dir).bridge
+    data = Dataset(spark, data_dir)
+    bridge = network.stop_line_bridge(data.line_stops, data.dim_line, data.dim_stop)
     return Warehouse(spark, output_dir).replace("core.fact_relation_stop_line", bridge)
 
 

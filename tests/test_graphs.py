@@ -40,6 +40,20 @@ def test_betweenness_from_some_sources_is_close_and_keeps_zeros(spark):
     assert {estimates[node] for node in exact if exact[node] == 0} == {0.0}
 
 
+def test_betweenness_adds_sources_where_they_disagree(spark):
+    # Two stars joined by a bridge. In a tree, a node is on the paths between its branches.
+    sizes, bridge = (500, 1500), [0, 1, 2, 3, 4, 5]
+    leaves = [(bridge[-side], 1000 * (side + 1) + leaf) for side in (0, 1) for leaf in range(sizes[side])]
+    table = graphs.both_ways(spark.createDataFrame([*pairwise(bridge), *leaves], "src int, dst int"))
+    others = sum(sizes) + len(bridge) - 1
+    exact = {leaf: 0.0 for _, leaf in leaves}
+    for node in bridge:
+        left, right = sizes[0] + node, others - sizes[0] - node
+        within_branches = (left**2 if node > 0 else left) + (right**2 if node < 5 else right)
+        exact[node] = (others**2 - within_branches) / others / (others + 1)
+    assert dict(rows_of(centrality.betweenness(table))) == pytest.approx(exact, abs=0.035)
+
+
 def cluster_links(data_dir):
     _, rows = run_sql(
         """SELECT a.code, b.code, count(DISTINCT line_id)
