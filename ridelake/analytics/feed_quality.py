@@ -149,7 +149,8 @@ def poll_coverage(clusters: DataFrame, responses: DataFrame) -> DataFrame:
     """For each cluster that is meant to be polled, its responses and the last usable one."""
     good = F.col("routes").isNotNull()
     polls = (
-        responses.select("request_key", "response_id", "call_timestamp", arrivals.route_count().alias("routes"))
+        responses.withColumn("routes", arrivals.route_count())
+        .select("request_key", "response_id", "call_timestamp", "routes")
         .distinct()
         .groupBy("request_key")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.ids import file_stem
 from ridelake.operators.checks import profile_columns
 from ridelake.schemas import CSV_TABLES, RAW_TABLES
-from ridelake.sources.csv_files import read_csv, write_csv
+from ridelake.sources.csv_files import infer_types, read_csv, write_csv
 from ridelake.sources.warehouse import Warehouse
 from ridelake.sources.workbooks import Decoder, decode_excel, read_workbooks
 from ridelake.workspace import concurrently
@@ -40,9 +40,13 @@ def load_csv_tables(
 def merge_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Merge the CSV files that a path or glob matches, aligning their columns by header name."""
+    """Merge the CSV files that a path or glob matches, aligning their columns by header name.
+
+    The rows are stored as ``raw.merged`` and as CSV. Without a ``schema``, types are inferred.
+    """
     warehouse = Warehouse(spark, output_dir)
-    merged = warehouse.replace("raw.merged", read_csv(spark, data_dir, schema))
+    rows = read_csv(spark, data_dir, schema)
+    merged = warehouse.replace("raw.merged", rows if schema else infer_types(rows))
     write_csv(merged, warehouse.csv_path("merged"))
     return merged
 

@@ -189,15 +189,17 @@ def passenger_journey_assignment(
     ``assignment.journeys``, and those that no vehicle serves as ``assignment.unserved``.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    chained = journeys.chain(data.flows, survey_by_line(spark, data_dir), data.lines, data.line_clusters)
-    wanted = warehouse.replace(
-        "assignment.journeys", chained.withColumn("journey", F.monotonically_increasing_id())
+    counted_lines = data.sheet_rows.select(file_stem(F.col("path")).alias("route_id")).distinct()
+    trips = data.trips.join(counted_lines, "route_id", "semi")
+    chained, calls = concurrently(
+        spark,
+        lambda: journeys.chain(data.flows, survey_by_line(spark, data_dir), data.lines, data.line_clusters),
+        lambda: assignment.weekday_calls(
+            data.stop_times, trips, data.service_dates, data.line_stops, data.dim_line
+        ),
     )
-    counted_lines = wanted.selectExpr("explode(array(first_line, second_line)) AS line").distinct()
-    calls = assignment.weekday_calls(
-        data.stop_times, data.trips, data.service_dates, data.line_stops, data.dim_line
-    )
-    calls = pin(calls.join(counted_lines, "line", "semi"))
+    numbered = chained.withColumn("journey", F.monotonically_increasing_id())
+    wanted = warehouse.replace("assignment.journeys", numbered)
     options = pin(assignment.itineraries(wanted, calls))
     warehouse.replace("assignment.unserved", wanted.join(options, "journey", "anti"))
     return warehouse.replace("assignment.vehicle_loads", assignment.settle(options, calls))

@@ -116,11 +116,16 @@ def dropped_stops_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.dropped_stops(data.line_stops, data.cities)
 
 
+def stg_stop_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage each stop with its cluster and city, for inspection before the dimensions are replaced."""
+    hierarchy = Dataset(spark, data_dir).dim_stop
+    return Warehouse(spark, output_dir).replace("staging.stg_stop_hierarchy", hierarchy)
+
+
 def dim_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the stop dimension: each stop with its accessibility, cluster and city."""
     warehouse = Warehouse(spark, output_dir)
-    staged = warehouse.replace("staging.stg_stop_hierarchy", Dataset(spark, data_dir).dim_stop)
-    return warehouse.replace("core.dim_stop", staged)
+    return warehouse.replace("core.dim_stop", stg_stop_hierarchy(spark, data_dir, warehouse.root))
 
 
 def dim_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

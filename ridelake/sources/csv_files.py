@@ -5,10 +5,11 @@ from __future__ import annotations
 import csv
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ridelake.functions.values import first_match
 from ridelake.operators.merge import union_by_name
 from ridelake.sources.folders import Folder
 
@@ -17,12 +18,22 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 # A file with quoted line breaks is read by one task, so written files are kept to a modest size.
 _MAX_ROWS_PER_FILE = 2_000_000
 
+# How the values of each inferred type are written.
+_TYPE_FORMS = {
+    "bigint": r"-?(0|[1-9]\d*)",
+    "double": r"-?(0|[1-9]\d{0,14})(\.\d+)?(E-?\d+)?",
+    "boolean": r"(?i)true|false",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d[T ].+",
+}
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV files. Nulls and empty text become empty fields; blanks are kept."""
     rows.write.mode(mode).options(
         **_DIALECT,
         emptyValue="",
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_MAX_ROWS_PER_FILE,
@@ -56,6 +67,20 @@ def read_csv(
     )
 
 
+def infer_types(texts: DataFrame) -> DataFrame:
+    """Give each text column the first type that fits all its values, after one pass over them.
+
+    Codes with leading zeros stay text, and so does a column without values.
+    """
+    columns = {name: texts[f"`{name}`"] for name in texts.columns}
+    choices = [
+        first_match({kind: _all_fit(column, kind) for kind in _TYPE_FORMS}, otherwise="string")
+        for column in columns.values()
+    ]
+    kinds = dict(zip(columns, texts.agg(*choices).first()))
+    return texts.select(*(column.cast(kinds[name]).alias(name) for name, column in columns.items()))
+
+
 def load_or_build(
     spark: SparkSession, path: str, schema: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
@@ -69,6 +94,11 @@ def load_or_build(
     return built
 
 
+def _all_fit(text: Column, kind: str) -> Column:
+    fits = text.rlike(rf"\A({_TYPE_FORMS[kind]})\z") & text.try_cast(kind).isNotNull()
+    return F.bool_and(F.when(text.isNotNull(), fits))
+
+
 def _files_by_header(spark: SparkSession, pattern: str) -> DataFrame:
     lines = spark.read.text(pattern, lineSep="\n").where("_metadata.file_block_start = 0")
     numbered = lines.select(

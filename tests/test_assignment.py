@@ -70,21 +70,20 @@ def test_riders_who_change_take_the_next_onward_vehicle(spark, tmp_path):
 
 
 def test_loads_settle_where_choice_and_crowding_agree(spark):
-    ride_seconds = {"fast": 600, "slow": 1500}
+    ride_seconds, steps = {"fast": 600, "slow": 1500}, {"fast": [0, 1], "slow": [2, 3]}
     calls = spark.createDataFrame(
         [
-            (None, "L", trip, at, "C", at * seconds, at * seconds, at * seconds, 40)
+            (None, "L", trip, at, "C", at * seconds, at * seconds, steps[trip][at], at * seconds, 40)
             for trip, seconds in ride_seconds.items()
             for at in (0, 1)
         ],
         """service_date date, line string, trip_id string, stop_sequence int, cluster_code string,
-        arrival int, departure int, seconds int, capacity int""",
+        arrival int, departure int, call int, seconds int, capacity int""",
     )
     choices = [(1, 30.0, "fast"), (1, 30.0, "slow"), (2, 100.0, "fast")]
     options = spark.createDataFrame(
-        [(*journey, ride_seconds[trip], [(trip, 0), (trip, 1)]) for *journey, trip in choices],
-        """journey int, passengers double, seconds int,
-        steps array<struct<trip_id: string, stop_sequence: int>>""",
+        [(*journey, ride_seconds[trip], steps[trip]) for *journey, trip in choices],
+        "journey int, passengers double, seconds int, steps array<int>",
     )
     settled = assignment.settle(options, calls, tolerance=0.001)
     loads = dict(settled.where("stop_sequence = 0").select("trip_id", "on_board").collect())

@@ -165,7 +165,8 @@ def test_corrected_delays_beat_the_first_announcement(spark):
     result = realtime.predict_final_delay(spark, data_dir)
     assert_rows(result.select(*PASSAGE), recent_passages(data_dir, min_polls=2))
     rows = result.toPandas().query("abs(first_delay) <= 1800 and abs(delay) <= 1800")
-    error, naive_error = ((rows[guess] - rows.delay).abs().mean() for guess in ("predicted_delay", "first_delay"))
+    error = (rows.predicted_delay - rows.delay).abs().mean()
+    naive_error = (rows.first_delay - rows.delay).abs().mean()
     assert error < 0.8 * naive_error
 
 

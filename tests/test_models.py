@@ -85,7 +85,8 @@ def test_every_trip_is_in_the_fact_or_has_a_reason(spark, tmp_path):
 
 
 def test_line_dimension_defaults_and_overrides(spark):
-    lines = table(spark, "transit_lines", {"id": "SEM:A", "type": "TRAM"}, {"id": "XXX:1", "type": "tram"}, {})
+    rows = [{"id": "SEM:A", "type": "TRAM"}, {"id": "XXX:1", "type": "tram"}, {}]
+    lines = table(spark, "transit_lines", *rows)
     derived = ["reseau_code", "reseau_name", "transport_capacity"]
     assert_rows(
         network.dim_line(lines).select(derived),
@@ -215,18 +216,19 @@ def test_ragged_and_empty_occupancy(spark):
         listed={"timeSlots": ["a"], "occupancy": []},
         array=[],
     )
-    assert_rows(
-        extracts.stop_occupancy(responses).drop("stop_id"),
-        [("a", 0.5, "short"), ("b", None, "short"), ("a", 1.0, "long"), ("b", 2.0, "long"), ("b", 3.0, "long")],
-    )
+    short = [("a", 0.5, "short"), ("b", None, "short")]
+    long = [("a", 1.0, "long"), ("b", 2.0, "long"), ("b", 3.0, "long")]
+    assert_rows(extracts.stop_occupancy(responses).drop("stop_id"), short + long)
+    rowless = [(key, True, 0) for key in ("unslotted", "empty", "listed")]
     assert_rows(
         extracts.request_outcomes(responses).drop("endpoint"),
-        [("ragged", True, 5), ("array", False, 0), *((key, True, 0) for key in ("unslotted", "empty", "listed"))],
+        [("ragged", True, 5), ("array", False, 0), *rowless],
     )
 
 
 def test_schedule_members_of_every_kind(spark):
-    responses = crawl(spark, "schedules", a={"x": {"y": None}, "": None}, b=[[1, 2], "1", -1.5, False, None], c=3)
+    bodies = {"a": {"x": {"y": None}, "": None}, "b": [[1, 2], "1", -1.5, False, None], "c": 3}
+    responses = crawl(spark, "schedules", **bodies)
     assert_rows(
         extracts.line_schedules(responses),
         [
@@ -272,4 +274,5 @@ def test_dates_with_the_same_services_share_a_typical_date(spark):
     running, copies = timetable.typical_days(trips, dates, ["route_id"])
     typical = F.dayofmonth("typical_date")
     assert_rows(running.select(typical, "service_id"), [(1, "A"), (2, "A"), (2, "B"), (5, "B")])
-    assert_rows(copies.select(typical, F.dayofmonth("service_date")), [(1, 1), (1, 3), (2, 2), (2, 4), (5, 5)])
+    stands_for = copies.select(typical, F.dayofmonth("service_date"))
+    assert_rows(stands_for, [(1, 1), (1, 3), (2, 2), (2, 4), (5, 5)])

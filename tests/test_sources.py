@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelake import workspace
 from ridelake.sources import api, workbooks
-from ridelake.sources.csv_files import load_or_build, read_csv, write_csv
+from ridelake.sources.csv_files import infer_types, load_or_build, read_csv, write_csv
 from ridelake.sources.database import embedded_database
 from ridelake.sources.versioned import VersionedTable
 from ridelake.sources.warehouse import Warehouse
@@ -55,6 +55,28 @@ def test_csv_files_are_aligned_by_header(spark, tmp_path, multi_line):
     assert_rows(typed, [(None, 3)])
 
 
+def test_inferred_types_spare_codes(spark):
+    columns = {
+        "bigint": ["-3", None, "10"],
+        "double": ["1", "2.5", "1.0E-7"],
+        "boolean": ["True", "false", None],
+        "date": ["2022-01-10", None, None],
+        "timestamp": ["2022-01-10T08:00:00Z", None, None],
+        "string.code": ["12", "007", "3"],
+        "string.day": ["2022-02-30", None, None],
+        "string.none": [None, None, None],
+    }
+    schema = ", ".join(f"`{name}` string" for name in columns)
+    typed = infer_types(spark.createDataFrame(list(zip(*columns.values())), schema))
+    assert typed.dtypes == [(name, name.split(".")[0]) for name in columns]
+
+
+def test_csv_keeps_timestamps_to_the_microsecond(spark, tmp_path):
+    moments = spark.sql("SELECT timestamp_micros(1641776523456789) AS moment")
+    write_csv(moments, str(tmp_path / "out"))
+    assert_rows(read_csv(spark, str(tmp_path / "out"), "moment timestamp"), rows_of(moments))
+
+
 def test_a_saved_extract_is_reused_unless_it_is_empty(spark, tmp_path):
     def load(size):
         return load_or_build(spark, str(tmp_path / "ids"), "id bigint", lambda: spark.range(size)).count()

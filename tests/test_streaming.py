@@ -66,9 +66,17 @@ def at(minutes):
 
 
 def reading(minutes, delay, cluster="A"):
-    passage = {"pattern_id": "N:1:0", "stop_id": "S", "trip_id": "T", "service_day": 0, "scheduled_arrival": 0}
-    seen = at(minutes).replace(tzinfo=timezone.utc)
-    return {**passage, "cluster_id": cluster, "realtime": True, "call_timestamp": seen, "arrival_delay": delay}
+    return {
+        "call_timestamp": at(minutes).replace(tzinfo=timezone.utc),
+        "cluster_id": cluster,
+        "pattern_id": "N:1:0",
+        "stop_id": "S",
+        "trip_id": "T",
+        "service_day": 0,
+        "scheduled_arrival": 0,
+        "realtime": True,
+        "arrival_delay": delay,
+    }
 
 
 def absorb(spark, maintained, batch_id, *readings):
@@ -111,4 +119,5 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(delays.read().select("first_seen", "first_delay", "last_seen", "delay"), [(at(0), 70, at(30), 9)])
+    span = delays.read().select("first_seen", "first_delay", "last_seen", "delay")
+    assert_rows(span, [(at(0), 70, at(30), 9)])
