@@ -33,9 +33,9 @@ class Fold(ABC):
     def aggregate(self, value: Column) -> Column:
         """The aggregate function."""
 
-    @abstractmethod
-    def resume(self, block: WindowSpec, carried: Column) -> Column:
-        """The result within one block, given what the other blocks contribute."""
+    def combine(self, own: Column, carried: Column) -> Column:
+        """Merge the aggregate over a block's rows with that over the earlier blocks."""
+        return F.coalesce(own, carried)
 
     def over(self, rows: WindowSpec) -> Column:
         """The result within an ordered window."""
@@ -46,10 +46,14 @@ class Fold(ABC):
         return self.aggregate(self.value)
 
     def carry(self, summary: Column, blocks: WindowSpec) -> Column:
-        """What the other blocks of the group contribute to a block."""
+        """The aggregate of all blocks if the frame is the whole group, else of the earlier ones."""
         frame = WHOLE if self.frame == WHOLE else BEFORE
         return self.aggregate(summary).over(blocks.rowsBetween(*frame))
 
+    def resume(self, block: WindowSpec, carried: Column) -> Column:
+        """The result within one block, given what was carried to it."""
+        return carried if self.frame == WHOLE else self.combine(self.over(block), carried)
+
 
 class Sum(Fold):
     """The sum of the frame. ``Sum(lit(1), THROUGH)`` numbers the rows."""
@@ -57,8 +61,7 @@ class Sum(Fold):
     def aggregate(self, value: Column) -> Column:
         return F.sum(value)
 
-    def resume(self, block: WindowSpec, carried: Column) -> Column:
-        own = self.over(block)
+    def combine(self, own: Column, carried: Column) -> Column:
         return F.coalesce(own + carried, own, carried)
 
 
@@ -68,8 +71,8 @@ class Least(Fold):
     def aggregate(self, value: Column) -> Column:
         return F.min(value)
 
-    def resume(self, block: WindowSpec, carried: Column) -> Column:
-        return F.least(self.over(block), carried)
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.least(own, carried)
 
 
 class Greatest(Fold):
@@ -78,15 +81,12 @@ class Greatest(Fold):
     def aggregate(self, value: Column) -> Column:
         return F.max(value)
 
-    def resume(self, block: WindowSpec, carried: Column) -> Column:
-        return F.greatest(self.over(block), carried)
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.greatest(own, carried)
 
 
 class LastKnown(Fold):
-    """The value of the nearest earlier row that has one."""
-
-    def __init__(self, value: Column | str):
-        super().__init__(value, BEFORE)
+    """The last non-null value of the frame."""
 
     def aggregate(self, value: Column) -> Column:
         return F.last(value, ignorenulls=True)
@@ -94,9 +94,6 @@ class LastKnown(Fold):
     def summary(self, place: Column) -> Column:
         return F.max_by(self.value, F.when(self.value.isNotNull(), place))
 
-    def resume(self, block: WindowSpec, carried: Column) -> Column:
-        return F.coalesce(self.over(block), carried)
-
 
 class Previous(Fold):
     """The value of the row just before, even if it is null."""

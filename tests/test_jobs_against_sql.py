@@ -26,6 +26,7 @@ WITH_ORDERED_GROUPS = [
     "segment_delay_gain",
     "survey_sheet_catalog",
     "survey_load_profile",
+    "survey_by_line",
 ]
 WITH_CALENDAR_LOGIC = ["passage_delays", "compact_realtime_log", "feed_outages", "stream_city_delays"]
 ALL_PAIRS_OR_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")

@@ -49,6 +49,8 @@ def expected_scan(rows):
                 min(known, default=None),
                 max((value for value in values if value is not None), default=None),
                 at + 1,
+                sum(known) if known else None,
+                len(group),
                 len(group),
             )
 
@@ -63,6 +65,8 @@ def test_scan_gives_the_same_values_however_groups_are_cut(spark, limit, distinc
         "least": Least("value", BEFORE),
         "greatest": Greatest("value", WHOLE),
         "number": Sum(F.lit(1), THROUGH),
+        "so_far": Sum("value", BEFORE),
+        "rows": Sum(F.lit(1), WHOLE),
     }
     table = spark.createDataFrame(rows, "key string, step int, value int")
     with settings(spark, {MAX_GROUP_ROWS: limit, "spark.sql.adaptive.coalescePartitions.enabled": False}):
