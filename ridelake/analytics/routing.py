@@ -118,7 +118,10 @@ def _board(improved: DataFrame, calls: DataFrame, dates: DataFrame) -> DataFrame
 
 
 def _ride(boardings: DataFrame, calls: DataFrame) -> DataFrame:
-    later = boardings.join(calls, "trip_id").where("stop_sequence > boarded_call")
-    return later.where("arrival >= boarded_at").selectExpr(
-        "service_date", "cluster_code", "arrival AS arrival_seconds"
+    """The arrivals that each boarding leads to, up to the call where a better one takes over."""
+    return (
+        boardings.join(calls, "trip_id")
+        .where("stop_sequence > boarded_call AND arrival >= boarded_at")
+        .where("beaten_from IS NULL OR stop_sequence <= beaten_from")
+        .selectExpr("service_date", "cluster_code", "arrival AS arrival_seconds")
     )

@@ -124,7 +124,7 @@ def _narrow_down(visits: DataFrame, side: float, metres: float) -> tuple[DataFra
     closest = side * F.sqrt(sum(F.greatest(offset - 0.5, F.lit(0)) ** 2 for offset in offsets))
     farthest = side * F.sqrt(sum((offset + 0.5) ** 2 for offset in offsets)) + _TOLERANCE_METRES
     chord = 2 * _EARTH_RADIUS * math.sin(metres / _EARTH_RADIUS / 2)
-    judged = pin(
+    rated = pin(
         visits.where(closest <= chord + _TOLERANCE_METRES).withColumns(
             {
                 "inside": farthest <= chord,
@@ -132,12 +132,12 @@ def _narrow_down(visits: DataFrame, side: float, metres: float) -> tuple[DataFra
             }
         )
     )
-    finer = judged.where("may_hold_nearest OR NOT inside").selectExpr(
+    finer = rated.where("may_hold_nearest OR NOT inside").selectExpr(
         "position", *_CELL, "counted OR inside AS counted"
     )
     for name in _CELL:
         finer = finer.withColumn(name, F.expr(f"explode(array(2 * {name}, 2 * {name} + 1))"))
-    return judged.where("inside AND NOT counted").select("position", "targets"), finer
+    return rated.where("inside AND NOT counted").select("position", "targets"), finer
 
 
 def _distance() -> Column:

@@ -26,11 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 100 * 2**30
 ) -> DataFrame:
-    """A raw table as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(RAW_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A raw table as a stream that picks up files as they land, and works off a backlog in parts."""
+    reader = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # A plain path must be a folder, whereas a glob may also match a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

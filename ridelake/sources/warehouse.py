@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.functions.values import sql_literal
@@ -51,12 +48,18 @@ class Warehouse:
     ) -> DataFrame:
         """Replace only the partitions that ``rows`` brings, and return the stored table.
 
-        ``reloaded`` may list the partition values whose source was read again. Those that ``rows``
-        no longer has anything for are left empty.
+        ``reloaded`` may list the partition values whose source was read again. A stored partition
+        that ``rows`` no longer has anything for is then replaced too, by a single row of nulls,
+        as Spark cannot write an empty one. The returned table leaves such rows out.
         """
-        if reloaded is not None and Folder(self.spark, self.path(name)).names():
-            self._write_empty(name, rows, reloaded.join(rows, partition_by, "anti"))
-        return self._write(name, rows, "overwrite", partition_by)
+        if reloaded is None:
+            return self._write(name, rows, "overwrite", partition_by)
+        if Folder(self.spark, self.path(name)).names():
+            stored = self.read(name, rows.schema).select(partition_by).distinct()
+            emptied = stored.intersect(reloaded).subtract(rows.select(partition_by).distinct())
+            rows = rows.unionByName(emptied, allowMissingColumns=True)
+        values = rows.drop(partition_by).columns
+        return self._write(name, rows, "overwrite", partition_by).dropna("all", subset=values)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` to a table that is created if absent, and return the stored table."""
@@ -79,14 +82,6 @@ class Warehouse:
             self._register(name, stored.schema, partition_by)
         return stored
 
-    def _write_empty(self, name: str, rows: DataFrame, partitions: DataFrame) -> None:
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder")
-        stale = stored.select(*partitions.columns, folder).distinct().join(partitions, partitions.columns)
-        nothing = rows.drop(*partitions.columns).limit(0)
-        for partition in stale.collect():
-            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{unquote(partition.folder)}")
-
     def _register(self, name: str, schema: StructType, partition_by: str | None) -> None:
         table = f"{self._catalog_prefix}_{name}"
         location = sql_literal(Folder(self.spark, self.path(name)).uri)
