@@ -85,21 +85,21 @@ def timetable_mismatches(log: DataFrame, stop_times: DataFrame) -> DataFrame:
             {"trip": without_network(F.col("trip_id")), "stop": without_network(F.col("stop_id"))}
         )
     )
-    published = timetable.calls(stop_times).selectExpr(
-        "trip_id AS trip", "stop_code AS stop", "arrival AS scheduled_arrival"
-    )
-    stops = published.groupBy("trip", "stop").agg(F.count("scheduled_arrival").alias("timed_calls"))
+    published = timetable.calls(stop_times).withColumnsRenamed({"trip_id": "trip", "stop_code": "stop"})
+    # A set of distinct clock times is bounded however many calls share the trip and the stop.
+    stops = published.groupBy("trip", "stop").agg(F.collect_set("arrival").alias("times"))
     known_trips = published.groupBy("trip").agg(F.count("*").alias("calls"))
     reasons = {
         "unknown_trip": F.col("calls").isNull(),
-        "unknown_stop": F.col("timed_calls").isNull(),
-        "untimed": F.col("timed_calls") == 0,
+        "unknown_stop": F.col("times").isNull(),
+        "untimed": F.size("times") == 0,
+        "other_time": ~F.array_contains("times", F.col("scheduled_arrival")),
     }
     return (
-        announced.join(published.distinct(), published.columns, "anti")
-        .join(stops, ["trip", "stop"], "left")
+        announced.join(stops, ["trip", "stop"], "left")
         .join(splittable(known_trips), "trip", "left")
-        .select(*call, first_match(reasons, "other_time").alias("reason"), "sightings", "first_seen")
+        .select(*call, first_match(reasons).alias("reason"), "sightings", "first_seen")
+        .dropna(subset="reason")
     )
 
 

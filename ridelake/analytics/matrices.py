@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake import lookups
 from ridelake.functions.values import or_zero, to_number
-from ridelake.models import sheets
-from ridelake.models.sheets import SHEET
+from ridelake.models.sheets import SHEET, Workbooks, covers_all, is_total_row, margin_cell
 from ridelake.operators.balancing import balance_matrices
 from ridelake.workspace import pin
 
 
-def margin_mismatches(sheet_rows: DataFrame, tolerance: float = 0.5) -> DataFrame:
+def margin_mismatches(workbooks: Workbooks, tolerance: float = 0.5) -> DataFrame:
     """The rows whose printed total is unreadable, or further from their cells than ``tolerance``."""
     cell_sum = F.aggregate(
         "value_columns",
@@ -22,25 +20,25 @@ def margin_mismatches(sheet_rows: DataFrame, tolerance: float = 0.5) -> DataFram
     )
     difference = F.round(F.abs(F.col("printed_total") - F.col("cell_sum")), 3)
     return (
-        sheets.body_rows(sheet_rows, lookups.SHEET_LAYOUTS, once=True)
-        .where((F.size("margin_places") == 1) & ~sheets.is_total_row())
+        workbooks.body_rows(workbooks.layouts, once=True)
+        .where((F.size("margin_places") == 1) & ~is_total_row())
         .select(
             *SHEET,
             "row_idx",
             F.col("label").alias("cluster_name"),
             cell_sum.alias("cell_sum"),
-            to_number(sheets.margin_cell(0)).alias("printed_total"),
+            to_number(margin_cell(0)).alias("printed_total"),
         )
         .where(F.coalesce(difference > tolerance, F.lit(True)))
     )
 
 
-def load_profile(sheet_rows: DataFrame) -> DataFrame:
+def load_profile(workbooks: Workbooks) -> DataFrame:
     """Boardings, alightings and passengers on board at each stop of each one-direction matrix."""
     own_stop = F.col("to_position") == F.col("from_position")
     boardings = F.aggregate("onward", F.lit(0.0), lambda total, count: total + count)
     stops = (
-        _onward_cells(_stop_rows(sheet_rows).withColumn("boarding", boardings))
+        _onward_cells(_stop_rows(workbooks).withColumn("boarding", boardings))
         .where(own_stop | (F.col("count") > 0))
         .groupBy(*SHEET, F.col("to_position").alias("stop_position"))
         .agg(
@@ -60,9 +58,9 @@ def load_profile(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def balanced_flows(sheet_rows: DataFrame, iterations: int = 20) -> DataFrame:
+def balanced_flows(workbooks: Workbooks, iterations: int = 20) -> DataFrame:
     """Each one-direction matrix scaled to the boardings and alightings counted on board."""
-    stops = pin(_stop_rows(sheet_rows))
+    stops = pin(_stop_rows(workbooks))
     alighting = stops.selectExpr(*SHEET, "from_position AS col", "counted_off AS col_target")
     cells = (
         _onward_cells(stops)
@@ -82,7 +80,7 @@ def balanced_flows(sheet_rows: DataFrame, iterations: int = 20) -> DataFrame:
     )
 
 
-def _stop_rows(sheet_rows: DataFrame) -> DataFrame:
+def _stop_rows(workbooks: Workbooks) -> DataFrame:
     """The rows of the one-direction matrices, where row k and value column k are the k-th stop.
 
     ``onward`` lists the passengers for each later stop. Labels play no part, as they may repeat.
@@ -90,15 +88,15 @@ def _stop_rows(sheet_rows: DataFrame) -> DataFrame:
     later_columns = F.expr("slice(value_columns, int(row_number) + 1, size(value_columns))")
     onward = F.transform(later_columns, lambda column: _count(F.get("cells", column["place"])))
     return (
-        sheets.body_rows(sheet_rows, ["MD"], once=True)
-        .where(~sheets.covers_all("line_direction") & F.expr("row_number <= size(value_columns)"))
+        workbooks.body_rows(["MD"], once=True)
+        .where(~covers_all("line_direction") & F.expr("row_number <= size(value_columns)"))
         .select(
             *SHEET,
             F.col("row_number").cast("int").alias("from_position"),
             "label",
             onward.alias("onward"),
-            _count(sheets.margin_cell(0)).alias("counted_on"),
-            _count(sheets.margin_cell(1)).alias("counted_off"),
+            _count(margin_cell(0)).alias("counted_on"),
+            _count(margin_cell(1)).alias("counted_off"),
         )
     )
 

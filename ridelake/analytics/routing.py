@@ -90,7 +90,9 @@ def earliest_arrivals(
     reached = LoopState(start.dropna().distinct())
     while not (improved := reached.rows.where("arrival_seconds < tried_from")).isEmpty():
         settled = reached.rows.withColumn("tried_from", F.col("arrival_seconds"))
-        ridden = _ride(_board(improved, calls, dates), calls).withColumn("tried_from", F.lit(_NEVER))
+        # Once stored, the few boardings of a late pass are joined to the calls without shuffling those.
+        boardings = pin(_board(improved, calls, dates))
+        ridden = _ride(boardings, calls).withColumn("tried_from", F.lit(_NEVER))
         reached.advance(
             settled.unionByName(ridden)
             .groupBy("service_date", "cluster_code")

@@ -62,10 +62,10 @@ def zip_shortest(first: Column, second: Column) -> Column:
     return F.slice(F.arrays_zip(first, second), F.lit(1), length)
 
 
-def sql_literal(value: str | int | tuple) -> str:
+def sql_literal(value: str | int | tuple | None) -> str:
     """A constant as SQL text, so that a whole code list reaches Spark in one call."""
     if isinstance(value, tuple):
         return f"array({', '.join(map(sql_literal, value))})"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+    return "NULL" if value is None else str(value)

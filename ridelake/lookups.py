@@ -76,19 +76,16 @@ class SheetLayout(NamedTuple):
     header_row: int
     label_titles: tuple[str, ...]
     margin_titles: tuple[str, ...]
+    # The margins of a sheet that covers one direction, if they differ: boardings, alightings, load.
+    directed_margin_titles: tuple[str, ...] | None = None
 
 
 # Sheet layouts by typology: origin-destination matrices, then boardings (M) and alightings (D) by
 # connecting line (LIG) and by connecting mode (MOD).
 SHEET_LAYOUTS = {
-    "MD": SheetLayout(6, ("Matrice montée / descente",), ("Total",)),
+    "MD": SheetLayout(6, ("Matrice montée / descente",), ("Total",), ("Montées", "Descentes", "Charge")),
     "MLIG": SheetLayout(4, ("Montée par ligne amont", "Montée par ligne aval"), ("Total général",)),
-    "DLIG": SheetLayout(
-        4, ("Descente par ligne amont", "Descente par ligne aval"), ("Total général",)
-    ),
+    "DLIG": SheetLayout(4, ("Descente par ligne amont", "Descente par ligne aval"), ("Total général",)),
     "MMOD": SheetLayout(4, ("Montée par mode amont", "Descente par mode aval"), ("Total général",)),
     "DMOD": SheetLayout(4, ("Montée par mode amont", "Descente par mode aval"), ("Total général",)),
 }
-
-# In place of a total, a matrix of one direction has the boardings, alightings and load on board.
-DIRECTED_MARGIN_TITLES = ("Montées", "Descentes", "Charge")

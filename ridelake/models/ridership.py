@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clocks import band_bounds, day_part
 from ridelake.functions.values import to_number
-from ridelake.models import sheets
-from ridelake.models.sheets import LEVELS, covers_all
+from ridelake.models.sheets import LEVELS, Workbooks, covers_all, is_total_row
 
 
-def origin_destination(sheet_rows: DataFrame, with_path: bool = False) -> DataFrame:
+def origin_destination(workbooks: Workbooks, with_path: bool = False) -> DataFrame:
     """Passengers from each boarding cluster to each other alighting cluster."""
     return (
-        _cells(sheet_rows, "MD")
+        _cells(workbooks, "MD")
         .where("label != title")
         .selectExpr(
             "label AS up_cluster_name",
@@ -31,18 +30,18 @@ def origin_destination(sheet_rows: DataFrame, with_path: bool = False) -> DataFr
     )
 
 
-def by_connecting_line(sheet_rows: DataFrame) -> DataFrame:
+def by_connecting_line(workbooks: Workbooks) -> DataFrame:
     """Passengers who board from (``up``) or alight for (``down``) each other line."""
-    return _transfers(_cells(sheet_rows, "MLIG", "DLIG"), "target_line", up_typology="MLIG")
+    return _transfers(_cells(workbooks, "MLIG", "DLIG"), "target_line", up_typology="MLIG")
 
 
-def by_connecting_mode(sheet_rows: DataFrame, boardings_are_up: bool = False) -> DataFrame:
+def by_connecting_mode(workbooks: Workbooks, boardings_are_up: bool = False) -> DataFrame:
     """Passengers who reach or leave the line by each other mode of travel.
 
     The warehouse table marks every row ``down``. Set ``boardings_are_up`` to tell the two apart.
     """
     up_typology = "MMOD" if boardings_are_up else None
-    return _transfers(_cells(sheet_rows, "MMOD", "DMOD"), "target_mode", up_typology)
+    return _transfers(_cells(workbooks, "MMOD", "DMOD"), "target_mode", up_typology)
 
 
 def fact_stop_flow(flows: DataFrame) -> DataFrame:
@@ -64,12 +63,12 @@ def dim_time(by_mode: DataFrame) -> DataFrame:
     )
 
 
-def _cells(sheet_rows: DataFrame, *typologies: str) -> DataFrame:
+def _cells(workbooks: Workbooks, *typologies: str) -> DataFrame:
     """One row per value cell. A blank counts 0 passengers, and text that is no number is null."""
     cell = F.get("cells", "place")
     return (
-        sheets.body_rows(sheet_rows, typologies)
-        .where(~sheets.is_total_row())
+        workbooks.body_rows(typologies)
+        .where(~is_total_row())
         .select("*", F.inline("value_columns"))
         .withColumn("passengers_count", F.when(cell.isNull(), 0.0).otherwise(to_number(cell)))
     )

@@ -9,8 +9,9 @@ the sheet's header and state there. A sheet too large for one task is split over
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -19,37 +20,129 @@ from pyspark.sql import functions as F
 from ridelake import lookups
 from ridelake.functions.ids import file_stem
 from ridelake.functions.values import bind, first_match, lookup
-from ridelake.lookups import ALL, SHEET_LAYOUTS
+from ridelake.lookups import ALL, SheetLayout
 from ridelake.operators.sequences import THROUGH, WHOLE, Greatest, Sum, scan
 
 SHEET = ["path", "sheet"]
 LEVELS = ["line_direction", "timelaps", "goal"]
 
+_NUMBERED_TITLES = "transform(cells, (title, place) -> struct(place AS place, title AS title))"
 
-def catalog(sheet_rows: DataFrame) -> DataFrame:
-    """Each entry of every contents list, with what its name means and whether it can be read."""
-    return (
-        _inspected(sheet_rows, SHEET_LAYOUTS)
-        .where("is_entry")
-        .withColumns(_meaning_of_name())
-        .selectExpr("path", "row_idx AS list_position", "sheet", "line", "typology", *LEVELS, "status")
-    )
 
+@dataclass(frozen=True)
+class Workbooks:
+    """Decoded sheet ``rows``, with the layouts and the codes that their sheets use."""
 
-def body_rows(sheet_rows: DataFrame, typologies: Collection[str], once: bool = False) -> DataFrame:
-    """The rows below the header in the sound, listed sheets of some typologies.
+    rows: DataFrame
+    layouts: Mapping[str, SheetLayout] = field(default_factory=lookups.SHEET_LAYOUTS.copy)
+    directions: Collection[str] = lookups.DIRECTIONS
+    bands: Mapping[str, str] = field(default_factory=lookups.TIME_BANDS.copy)
+    purposes: Mapping[str, str] = field(default_factory=lookups.PURPOSES.copy)
 
-    Each has its ``row_number`` from 1, ``label`` and ``cells``, and its sheet's ``line``,
-    ``typology``, levels, ``value_columns`` (their ``place`` and ``title``) and ``margin_places``.
-    A sheet is read as often as it is listed, unless ``once`` is set.
-    """
-    rows = (
-        _inspected(sheet_rows, typologies)
-        .where(F.expr("is_body AND listings > 0 AND status = 'ok'") & _typology().isin(*typologies))
-        .withColumns({**_meaning_of_name(), "label": F.get("cells", "header.label_place")})
-        .select("*", "header.value_columns", "header.margin_places")
-    )
-    return rows if once else rows.selectExpr("*", "explode(sequence(1, listings)) AS listing")
+    def lines(self) -> DataFrame:
+        """Each ``line`` that has a workbook, readable or not."""
+        return self.rows.select(file_stem(F.col("path")).alias("line")).distinct()
+
+    def catalog(self) -> DataFrame:
+        """Each entry of every contents list, with what its name means and whether it can be read."""
+        entries = self._inspected(self.layouts).where("is_entry").withColumns(self._meaning_of_name)
+        return entries.selectExpr(
+            "path", "row_idx AS list_position", "sheet", "line", "typology", *LEVELS, "status"
+        )
+
+    def body_rows(self, typologies: Collection[str], once: bool = False) -> DataFrame:
+        """The rows below the header in the sound, listed sheets of some typologies.
+
+        Each has its ``row_number`` from 1, ``label`` and ``cells``, and its sheet's ``line``,
+        ``typology``, levels, ``value_columns`` (their ``place`` and ``title``) and ``margin_places``.
+        A sheet is read as often as it is listed, unless ``once`` is set.
+        """
+        rows = (
+            self._inspected(typologies)
+            .where(F.expr("is_body AND listings > 0 AND status = 'ok'") & self._typology.isin(*typologies))
+            .withColumns({**self._meaning_of_name, "label": F.get("cells", "header.label_place")})
+            .select("*", "header.value_columns", "header.margin_places")
+        )
+        return rows if once else rows.selectExpr("*", "explode(sequence(1, listings)) AS listing")
+
+    def _inspected(self, typologies: Collection[str]) -> DataFrame:
+        """Contents entries and sheet rows, each with the ``header`` and ``status`` of its sheet."""
+        sheet = F.col("sheet")
+        is_entry = sheet == lookups.CONTENTS_SHEET
+        wanted = reduce(or_, map(sheet.startswith, typologies))
+        below_header = F.when(~is_entry, F.col("row_idx") - self._layout("header_row"))
+        filed = (
+            self.rows.where(is_entry | (wanted & (below_header >= 0)))
+            .select(
+                "path",
+                F.when(is_entry, F.get("cells", 0)).otherwise(sheet).alias("sheet"),
+                "row_idx",
+                "cells",
+                is_entry.alias("is_entry"),
+                (below_header > 0).alias("is_body"),
+            )
+            .dropna(subset="sheet")
+        )
+        layout = {
+            "header": Greatest(F.when(~F.col("is_body"), self._header), WHOLE),
+            "listings": Sum(F.expr("int(is_entry)"), WHOLE),
+            "row_number": Sum(F.expr("int(is_body)"), THROUGH),
+        }
+        unlabelled = F.expr("is_body AND get(cells, header.label_place) IS NULL")
+        faults = {
+            "skipped": ~self._typology.isin(*self.layouts),
+            "no_header": F.isnull("header"),
+            "no_label_column": F.isnull("header.label_place"),
+            "no_margin": F.array_contains("header.margin_places", -1),
+            "blank_label": F.col("blank_label"),
+        }
+        scanned = scan(filed, SHEET, ["row_idx"], layout, {"blank_label": Greatest(unlabelled, WHOLE)})
+        return scanned.withColumn("status", first_match(faults, otherwise="ok"))
+
+    @cached_property
+    def _header(self) -> Column:
+        """What the ``cells`` of a header row say about its sheet. A missing margin has place -1."""
+
+        def places(titles: Column) -> Column:
+            return F.transform(titles, lambda title: F.array_position("cells", title).cast("int") - 1)
+
+        def describe(found: Column) -> Column:
+            def holds_values(column: Column) -> Column:
+                is_margin = F.array_contains(found["margins"], column["title"])
+                return column["title"].isNotNull() & (column["place"] != found["label"]) & ~is_margin
+
+            return F.struct(
+                found["label"].alias("label_place"),
+                places(found["margins"]).alias("margin_places"),
+                F.filter(F.expr(_NUMBERED_TITLES), holds_values).alias("value_columns"),
+            )
+
+        label = F.array_min(F.array_remove(places(self._layout("label_titles")), -1))
+        directed = self._meaning_of_name["line_direction"] != ALL
+        margins = F.coalesce(
+            F.when(directed, self._layout("directed_margin_titles")), self._layout("margin_titles")
+        )
+        return bind(F.struct(label.alias("label"), margins.alias("margins")), describe)
+
+    @cached_property
+    def _meaning_of_name(self) -> dict[str, Column]:
+        """Decode names like ``MD-S1-PPM``. A last third code overrides a second one of its kind."""
+        codes = F.split("sheet", "-")
+        second, third = F.get(codes, 1), F.when(F.size(codes) == 3, F.get(codes, 2))
+        return {
+            "line": file_stem(F.col("path")),
+            "typology": self._typology,
+            "line_direction": F.when(second.isin(*self.directions), second).otherwise(ALL),
+            "timelaps": F.coalesce(lookup(third, self.bands), lookup(second, self.bands, ALL)),
+            "goal": F.coalesce(lookup(third, self.purposes), lookup(second, self.purposes, ALL)),
+        }
+
+    @cached_property
+    def _typology(self) -> Column:
+        return F.substring_index("sheet", "-", 1)
+
+    def _layout(self, part: str) -> Column:
+        return lookup(self._typology, {name: getattr(layout, part) for name, layout in self.layouts.items()})
 
 
 def is_total_row() -> Column:
@@ -65,98 +158,3 @@ def margin_cell(number: int) -> Column:
 def covers_all(*levels: str) -> Column:
     """Whether a row comes from a sheet that is not broken down by any of these levels."""
     return F.expr(" AND ".join(f"{level} = '{ALL}'" for level in levels))
-
-
-def _inspected(sheet_rows: DataFrame, typologies: Collection[str]) -> DataFrame:
-    """Contents entries and sheet rows, each with the ``header`` and ``status`` of its sheet."""
-    is_entry = F.col("sheet") == lookups.CONTENTS_SHEET
-    wanted = reduce(or_, (F.col("sheet").startswith(typology) for typology in typologies))
-    below_header = F.when(~is_entry, F.col("row_idx") - _layout("header_row"))
-    rows = sheet_rows.where(is_entry | wanted).where(is_entry | (below_header >= 0))
-    filed = rows.select(
-        "path",
-        F.when(is_entry, F.get("cells", 0)).otherwise(F.col("sheet")).alias("sheet"),
-        "row_idx",
-        "cells",
-        is_entry.alias("is_entry"),
-        (below_header > 0).alias("is_body"),
-    ).dropna(subset="sheet")
-
-    unlabelled = F.expr("is_body AND get(cells, header.label_place) IS NULL")
-    faults = {
-        "skipped": ~_typology().isin(*SHEET_LAYOUTS),
-        "no_header": F.col("header").isNull(),
-        "no_label_column": F.col("header.label_place").isNull(),
-        "no_margin": F.array_contains("header.margin_places", -1),
-        "blank_label": F.col("blank_label"),
-    }
-    return scan(
-        filed,
-        SHEET,
-        ["row_idx"],
-        {
-            "header": Greatest(F.when(~F.col("is_body"), _read_header()), WHOLE),
-            "listings": Sum(F.col("is_entry").cast("int"), WHOLE),
-            "row_number": Sum(F.col("is_body").cast("int"), THROUGH),
-        },
-        {"blank_label": Greatest(unlabelled, WHOLE)},
-    ).withColumn("status", first_match(faults, otherwise="ok"))
-
-
-def _read_header() -> Column:
-    """What the ``cells`` of a header row say about its sheet. A missing margin has place -1."""
-
-    def places(titles: Column) -> Column:
-        return F.transform(titles, lambda title: F.array_position("cells", title).cast("int") - 1)
-
-    directed = (_typology() == "MD") & (_direction() != ALL)
-    margins = F.when(directed, F.lit(list(lookups.DIRECTED_MARGIN_TITLES)))
-    layout = F.struct(
-        F.array_min(F.array_remove(places(_layout("label_titles")), -1)).alias("label_place"),
-        margins.otherwise(_layout("margin_titles")).alias("margins"),
-    )
-
-    def describe(found: Column) -> Column:
-        columns = F.expr("transform(cells, (title, place) -> struct(place AS place, title AS title))")
-        values = F.filter(
-            columns,
-            lambda column: (column["place"] != found["label_place"])
-            & ~F.array_contains(found["margins"], column["title"]),
-        )
-        return F.struct(
-            found["label_place"].alias("label_place"),
-            places(found["margins"]).alias("margin_places"),
-            values.alias("value_columns"),
-        )
-
-    return bind(layout, describe)
-
-
-def _meaning_of_name() -> dict[str, Column]:
-    """Decode names like ``MD-S1-PPM``. A last third code overrides a second one of its kind."""
-    codes = F.split("sheet", "-")
-    second, third = F.get(codes, 1), F.when(F.size(codes) == 3, F.get(codes, 2))
-
-    def labelled(labels: dict[str, str]) -> Column:
-        return F.coalesce(lookup(third, labels), lookup(second, labels, ALL))
-
-    return {
-        "line": file_stem(F.col("path")),
-        "typology": _typology(),
-        "line_direction": _direction(),
-        "timelaps": labelled(lookups.TIME_BANDS),
-        "goal": labelled(lookups.PURPOSES),
-    }
-
-
-def _typology() -> Column:
-    return F.substring_index("sheet", "-", 1)
-
-
-def _direction() -> Column:
-    code = F.split_part("sheet", F.lit("-"), F.lit(2))
-    return F.when(code.isin(*lookups.DIRECTIONS), code).otherwise(ALL)
-
-
-def _layout(part: str) -> Column:
-    return lookup(_typology(), {name: getattr(kind, part) for name, kind in SHEET_LAYOUTS.items()})

@@ -11,7 +11,7 @@ from ridelake.workspace import LoopState, pin
 # How many steps of an iteration are planned together before the state is stored again.
 STEPS_PER_SAVE = 6
 
-_WALK_STEPS = 4
+_WALK_STEPS = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -25,10 +25,9 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node connected to it, for nodes with a neighbour.
 
-    At each pass every node walks a few steps towards ever lower-hashing neighbours and merges into
-    the node it ends on. The graph shrinks by a constant factor whatever its shape, so even a long
-    chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis").
+    At each pass every node walks a few steps, always to the lowest-hashing neighbour, and merges
+    into the node it ends on. The graph shrinks by a constant factor whatever its shape, so even a
+    long chain takes a logarithmic number of passes.
     """
     merges: list[DataFrame] = []
     remaining = LoopState(both_ways(edges.select("src", "dst")).distinct())
@@ -82,12 +81,10 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    ]
-    lowest = splittable(edges.groupBy("src").agg(F.min(F.least(*ends))["node"]))
-    leaders = lowest.toDF("node", "leader")
+    """Walks end up going to and fro between two nodes, of which the lesser becomes ``leader``."""
+    lowest = F.min(F.struct(F.xxhash64(F.lit(str(seed)), "dst"), "dst"))["dst"]
+    pointers = splittable(edges.groupBy("src").agg(lowest))
+    walks = pointers.toDF("node", "end")
     for _ in range(_WALK_STEPS - 1):
-        leaders = leaders.join(lowest.toDF("leader", "next"), "leader").selectExpr("node", "next AS leader")
-    return leaders
+        walks = walks.selectExpr("node", "end AS via").join(pointers.toDF("via", "end"), "via")
+    return walks.selectExpr("node", "least(via, end) AS leader")

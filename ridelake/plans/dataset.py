@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.models import network, passages, ridership, services, timetable
+from ridelake.models.sheets import Workbooks
 from ridelake.sources.tables import read_table
 
 
@@ -32,7 +33,11 @@ class Dataset:
     log = _raw("realtime_log")
     poll_responses = _raw("realtime_responses")
     crawl_responses = _raw("network_responses")
-    sheet_rows = _raw("survey_sheet_rows")
+
+    @cached_property
+    def workbooks(self) -> Workbooks:
+        """The decoded ridership workbooks."""
+        return Workbooks(read_table(self.spark, self.folder, "survey_sheet_rows"))
 
     @cached_property
     def dim_line(self) -> DataFrame:
@@ -72,7 +77,7 @@ class Dataset:
     @cached_property
     def flows(self) -> DataFrame:
         """The counted origin-destination flows."""
-        return ridership.origin_destination(self.sheet_rows)
+        return ridership.origin_destination(self.workbooks)
 
     @cached_property
     def passages(self) -> DataFrame:

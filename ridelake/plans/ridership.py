@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.analytics import assignment, demand, journeys, matrices
 from ridelake.analytics import ridership as reports
-from ridelake.functions.ids import file_stem
-from ridelake.models import ridership, sheets
+from ridelake.models import ridership
 from ridelake.operators.merge import union_labelled
 from ridelake.plans.dataset import Dataset
 from ridelake.sources.csv_files import write_csv
@@ -40,18 +39,18 @@ def ingest_surveys(
     Each table is stored per line, so that a rerun replaces only the lines it reads, and then as one
     merged CSV. Faulty sheets go to ``rejects.sheets``. A ``database`` also gets this run's rows.
     """
-    sheet_rows, warehouse = Dataset(spark, data_dir).sheet_rows, Warehouse(spark, output_dir)
-    lines_read = sheet_rows.select(file_stem(F.col("path")).alias("line")).distinct()
+    workbooks, warehouse = Dataset(spark, data_dir).workbooks, Warehouse(spark, output_dir)
+    lines_read = workbooks.lines()
 
     def store(name: str) -> DataFrame:
-        stored = _store_per_line(warehouse, name, _TABLES[name](sheet_rows), lines_read)
+        stored = _store_per_line(warehouse, name, _TABLES[name](workbooks), lines_read)
         write_csv(stored, warehouse.csv_path(name))
         if database:
             database.append(name, stored.join(lines_read, "line", "semi").select(*stored.columns))
         return stored
 
     def keep_rejects() -> DataFrame:
-        faulty = sheets.catalog(sheet_rows).where("status NOT IN ('ok', 'skipped')")
+        faulty = workbooks.catalog().where("status NOT IN ('ok', 'skipped')")
         return warehouse.replace("rejects.sheets", faulty)
 
     *stored, _ = concurrently(spark, *(partial(store, name) for name in _TABLES), keep_rejects)
@@ -70,7 +69,7 @@ def survey_replace_line(
     Workbooks are ordered by path, and those that give no flows are ignored.
     """
     warehouse = Warehouse(spark, output_dir)
-    flows = pin(ridership.origin_destination(Dataset(spark, data_dir).sheet_rows, with_path=True))
+    flows = pin(ridership.origin_destination(Dataset(spark, data_dir).workbooks, with_path=True))
     editions = pin(flows.groupBy("line").agg(F.min("path").alias("first"), F.max("path").alias("last")))
     for paths in (editions.select("first"), editions.where("last != first").select("last")):
         load = flows.join(paths.toDF("path"), "path", "semi").drop("path")
@@ -80,7 +79,7 @@ def survey_replace_line(
 
 def survey_sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every sheet that a workbook lists, and say why it cannot be read if so."""
-    return sheets.catalog(Dataset(spark, data_dir).sheet_rows)
+    return Dataset(spark, data_dir).workbooks.catalog()
 
 
 def survey_od(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +89,12 @@ def survey_od(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpivot the counted transfers from and to connecting lines."""
-    return ridership.by_connecting_line(Dataset(spark, data_dir).sheet_rows)
+    return ridership.by_connecting_line(Dataset(spark, data_dir).workbooks)
 
 
 def survey_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpivot the counted transfers from and to other modes of travel."""
-    return ridership.by_connecting_mode(Dataset(spark, data_dir).sheet_rows)
+    return ridership.by_connecting_mode(Dataset(spark, data_dir).workbooks)
 
 
 def survey_boardings_alightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +104,7 @@ def survey_boardings_alightings(spark: SparkSession, data_dir: str) -> DataFrame
 
 def survey_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the passengers on board after each stop, to find a line's most loaded section."""
-    return matrices.load_profile(Dataset(spark, data_dir).sheet_rows)
+    return matrices.load_profile(Dataset(spark, data_dir).workbooks)
 
 
 def survey_top_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +119,13 @@ def survey_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def survey_margin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sheet rows whose printed total disagrees with their cells."""
-    return matrices.margin_mismatches(Dataset(spark, data_dir).sheet_rows)
+    return matrices.margin_mismatches(Dataset(spark, data_dir).workbooks)
 
 
 def survey_access_mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how riders reach and leave each line, with boardings told apart from alightings."""
-    sheet_rows = Dataset(spark, data_dir).sheet_rows
-    return reports.access_mode_share(ridership.by_connecting_mode(sheet_rows, boardings_are_up=True))
+    workbooks = Dataset(spark, data_dir).workbooks
+    return reports.access_mode_share(ridership.by_connecting_mode(workbooks, boardings_are_up=True))
 
 
 def survey_line_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +162,7 @@ def survey_gravity_model(
 
 def od_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each origin-destination matrix to the boardings and alightings counted on board."""
-    return matrices.balanced_flows(Dataset(spark, data_dir).sheet_rows)
+    return matrices.balanced_flows(Dataset(spark, data_dir).workbooks)
 
 
 def demand_versus_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +188,7 @@ def passenger_journey_assignment(
     ``assignment.journeys``, and those that no vehicle serves as ``assignment.unserved``.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    counted_lines = data.sheet_rows.select(file_stem(F.col("path")).alias("route_id")).distinct()
-    trips = data.trips.join(counted_lines, "route_id", "semi")
+    trips = data.trips.join(data.workbooks.lines().toDF("route_id"), "route_id", "semi")
     chained, calls = concurrently(
         spark,
         lambda: journeys.chain(data.flows, survey_by_line(spark, data_dir), data.lines, data.line_clusters),

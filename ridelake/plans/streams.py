@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plans.dataset import Dataset
 from ridelake.schemas import RAW_TABLES
+from ridelake.sources.database import Database
 from ridelake.sources.tables import stream_table
 from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming import history
@@ -19,12 +20,19 @@ from ridelake.streaming.health import FeedHealth
 
 
 def stream_realtime_arrivals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Keep the arrival history growing as poll responses land, and set unusable ones aside."""
     warehouse = Warehouse(spark, output_dir)
     responses = stream_table(spark, data_dir, "realtime_responses")
-    history.await_all(history.start_history(responses, warehouse, interval))
+    queries = history.start_history(responses, warehouse, interval)
+    if database:
+        queries.append(history.start_database_copy(responses, warehouse, database, interval))
+    history.await_all(queries)
     return warehouse.read(history.HISTORY, RAW_TABLES["realtime_log"])
 
 

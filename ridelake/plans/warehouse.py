@@ -49,7 +49,7 @@ def build_warehouse(
             "staging.stg_trip_indic": timetable.call_timings(data.stop_times, clock_unit),
             "core.dim_line": network.dim_line(data.lines, now),
             "core.dim_calendar": calendar.dim_calendar(spark),
-            "core.dim_time": ridership.dim_time(ridership.by_connecting_mode(data.sheet_rows)),
+            "core.dim_time": ridership.dim_time(ridership.by_connecting_mode(data.workbooks)),
             "core.fact_stop_flow": ridership.fact_stop_flow(data.flows),
         },
     )
@@ -141,7 +141,7 @@ def dim_line(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def dim_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the time-band dimension: the counted bands with their bounds and part of the day."""
-    bands = ridership.dim_time(ridership.by_connecting_mode(Dataset(spark, data_dir).sheet_rows))
+    bands = ridership.dim_time(ridership.by_connecting_mode(Dataset(spark, data_dir).workbooks))
     return Warehouse(spark, output_dir).replace("core.dim_time", bands)
 
 
@@ -151,10 +151,13 @@ def stg_trip_indic(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse(spark, output_dir).replace("staging.stg_trip_indic", timings)
 
 
-def fact_services(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_services(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clock_unit: str = "hhmmss"
+) -> DataFrame:
     """Store the main fact: every trip on every service date, with its line, end stops and timings."""
     data = Dataset(spark, data_dir)
-    fact = services.fact_services(timetable.call_timings(data.stop_times), data.service_sources)
+    timings = timetable.call_timings(data.stop_times, clock_unit)
+    fact = services.fact_services(timings, data.service_sources)
     return Warehouse(spark, output_dir).replace("core.fact_services", fact)
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.models import arrivals
+from ridelake.sources.database import Database
 from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming.base import stream_writer
 
-HISTORY = "streamed.stops_realtime"
+HISTORY = f"streamed.{arrivals.HISTORY_TABLE}"
 REJECTS = "streamed.rejected_responses"
 
 
@@ -29,6 +30,14 @@ def start_history(
     ]
 
 
+def start_database_copy(
+    responses: DataFrame, warehouse: Warehouse, database: Database, interval: str | None = None
+) -> StreamingQuery:
+    """Append the arrivals to a database too. A batch that is cut short may reach it twice."""
+    writer = stream_writer(arrivals.flatten(responses), f"{warehouse.root}/checkpoints/database", interval)
+    return writer.foreachBatch(lambda batch, _: database.append(arrivals.HISTORY_TABLE, batch)).start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""
     try:

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.lookups import SheetLayout
 from ridelake.models import arrivals, calendar, extracts, network, ridership, services, sheets, timetable
 from ridelake.plans import timetable as timetable_jobs
 from ridelake.plans import warehouse
@@ -142,7 +143,7 @@ def workbook(spark, listed, **tops):
     for name, grid in tops.items():
         header_row = 6 if name.split("_")[0] == "MD" else 4
         rows += [(name.replace("_", "-"), at, cells) for at, cells in enumerate(grid, header_row)]
-    return table(spark, "survey_sheet_rows", *(("books/C1.2019.xls", *row) for row in rows))
+    return sheets.Workbooks(table(spark, "survey_sheet_rows", *(("books/C1.2019.xls", *row) for row in rows)))
 
 
 def test_each_layout_is_unpivoted(spark):
@@ -184,10 +185,20 @@ def test_sheet_names_and_faults(spark):
         MD_PPM_PPS=[[MATRIX, "A", "Total"], ["B", "1"], []],
         DLIG=[["Montée par ligne amont", "Total général"]],
     )
-    assert_rows(sheets.catalog(rows).select("sheet", *sheets.LEVELS, "status"), expected)
+    assert_rows(rows.catalog().select("sheet", *sheets.LEVELS, "status"), expected)
     assert ridership.origin_destination(rows).isEmpty()
 
 
+def test_another_network_can_bring_its_own_layouts_and_codes(spark):
+    books = sheets.Workbooks(
+        workbook(spark, ["MD-north-am"], MD_north_am=[["From", "B", "Sum"], ["A", "2", "2"]]).rows,
+        layouts={"MD": SheetLayout(6, ("From",), ("Sum",))},
+        directions=["north", "south"],
+        bands={"am": "06H00-12H00"},
+    )
+    assert_rows(ridership.origin_destination(books), [("A", "B", 2.0, "north", "06H00-12H00", "ALL", "C1")])
+
+
 def crawl(spark, endpoint, **bodies):
     rows = [(at, endpoint, key, NOON, 200, json.dumps(body)) for at, (key, body) in enumerate(bodies.items())]
     return table(spark, "network_responses", *rows)

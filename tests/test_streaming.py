@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from ridelake.plans import streams
 from ridelake.plans.sql import statement
 from ridelake.schemas import RAW_TABLES
+from ridelake.sources.database import embedded_database
 from ridelake.sources.tables import stream_table
 from ridelake.sources.versioned import VersionedTable
 from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming import history
 from ridelake.streaming.alerts import DisruptionEpisodes, ForecastRevisions
 from ridelake.streaming.delays import LatestDelays
-from tests.support import arrow_table, assert_matches_sql, assert_rows, table
+from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, table
 
 SOURCES = {
     "stream_realtime_arrivals": "realtime_responses",
@@ -54,8 +55,11 @@ def test_shuffled_batches_with_a_crash_give_the_batch_answer(spark, rough_dir, t
     assert_matches_sql(result, statement(name), rough_dir)
 
 
-def test_the_history_stream_sets_rejects_aside(spark, rough_dir, tmp_path):
-    streams.stream_realtime_arrivals(spark, rough_dir, str(tmp_path))
+def test_the_history_stream_feeds_a_database_and_sets_rejects_aside(spark, rough_dir, tmp_path):
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            stored = streams.stream_realtime_arrivals(spark, rough_dir, str(tmp_path), database=database)
+        assert_rows(database.read("stops_realtime", "pattern_dir", 0, 2), rows_of(stored))
     rejects = spark.read.parquet(Warehouse(spark, str(tmp_path)).path(history.REJECTS))
     outline = rejects.drop("body", "error", "poll_date").distinct()
     assert_matches_sql(outline, statement("realtime_rejects"), rough_dir)
