@@ -95,16 +95,15 @@ def peak_vehicles(stop_times: DataFrame, trips: DataFrame, dates: DataFrame) ->
 
     Starts and ends are netted per second, so a trip that ends as another starts is no overlap.
     """
-    day = ["route_id", "service_date"]
+    running, days = timetable.typical_days(trips, dates, ["route_id"])
+    day = ["route_id", "typical_date"]
     events = "stack(2, start, 1, 1, end, -1, 0) AS (second, change, starts)"
     totals = F.sum("change").alias("change"), F.sum("starts").alias("starts")
     changes = (
         timetable.trip_spans(stop_times, trips)
         .where("end > start")
         .selectExpr("route_id", "service_id", events)
-        .groupBy("route_id", "service_id", "second")
-        .agg(*totals)
-        .join(dates, "service_id")
+        .join(running, ["route_id", "service_id"])
         .groupBy(*day, "second")
         .agg(*totals)
     )
@@ -117,6 +116,8 @@ def peak_vehicles(stop_times: DataFrame, trips: DataFrame, dates: DataFrame) ->
             F.max("under_way").alias("peak_trips"),
             F.expr("max_by(second, struct(under_way, -second)) AS peak_at"),
         )
+        .join(days, day)
+        .select("route_id", "service_date", "trip_count", "service_seconds", "peak_trips", "peak_at")
     )
 
 

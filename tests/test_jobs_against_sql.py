@@ -1,6 +1,7 @@
 """Every job that SQL can state is compared with that SQL, on damaged and on empty tables."""
 
 import json
+from functools import partial
 from importlib.resources import files
 
 import pytest
@@ -9,6 +10,7 @@ from ridelake.cli import jobs
 from ridelake.plans import crawl, sql
 from ridelake.plans import files as file_jobs
 from ridelake.plans.sql import statement
+from ridelake.workspace import concurrently
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_dir, settings
 
 JOBS = {name: job for name, job in jobs().items() if job.__module__ != file_jobs.__name__}
@@ -57,12 +59,15 @@ def test_session_time_zone_and_ansi_mode_change_nothing(spark, rough_dir, name):
         check(spark, name, rough_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("module", sorted({job.__module__ for job in JOBS.values()}))
+def test_jobs_cope_with_empty_tables_and_with_sharing_a_session(spark, empty_dir, module):
+    def run(name):
+        if name in STATED:
+            check(spark, name, empty_dir)
+        else:
+            assert JOBS[name](spark, empty_dir).isEmpty(), name
+
+    concurrently(spark, *(partial(run, name) for name, job in JOBS.items() if job.__module__ == module))
 
 
 def test_schedule_members_denote_the_same_json(spark):
