@@ -137,28 +137,26 @@ def scan(
     if is_hot is None:
         return ordinary
 
-    hot = rows.where(is_hot).distinct() if distinct else rows.where(is_hot)
+    hot = rows.where(is_hot)
+    blocks = _cut_into_blocks(hot.distinct() if distinct else hot, keys, order)
     for folds in passes:
-        hot = _scan_in_blocks(hot, keys, order, folds)
-    return ordinary.unionByName(hot)
+        blocks = _scan_blocks(blocks, folds)
+    return ordinary.union(blocks.select(*ordinary.columns))
 
 
-def _scan_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], folds: Mapping[str, Fold]
-) -> DataFrame:
+def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Tied rows are told apart by their input partition, which a retried task reproduces. The cuts
-    # come from a sample, so the blocks are stored before they are read twice.
-    blocks = pin(
+    # come from a sample, so the blocks are stored before they are read more than once.
+    blocks = (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_block"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    ).withColumn("_group", F.struct(*keys))
+        .withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    return pin(blocks.drop("_origin")).withColumn("_group", F.struct(*keys))
+
 
+def _scan_blocks(blocks: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
     across = Window.partitionBy("_group").orderBy("_block")
     carried = (
         blocks.groupBy("_group", "_block")
@@ -166,7 +164,6 @@ def _scan_in_blocks(
         .withColumns({name: fold.carry(F.col(name), across) for name, fold in folds.items()})
     )
     within = Window.partitionBy("_group", "_block").orderBy("_place")
-    return blocks.join(carried, ["_group", "_block"]).select(
-        *rows.columns,
-        *(fold.resume(within, F.col(name)).alias(name) for name, fold in folds.items()),
+    return blocks.join(carried, ["_group", "_block"]).withColumns(
+        {name: fold.resume(within, F.col(name)) for name, fold in folds.items()}
     )

@@ -22,10 +22,15 @@ class VersionedTable:
     make up each partition. Readers follow the latest list, so an interrupted commit leaves the old
     table, and a commit only rewrites the partitions it changes. Partitions are numbered by the
     caller, typically by day.
+
+    Files that this object wrote and later replaced are deleted ``grace_commits`` commits on, which
+    gives readers time to finish. What earlier runs wrote is never deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, grace_commits: int = 4):
         self._spark = spark
+        self._grace_commits = grace_commits
+        self._own_folders_last_used: dict[str, int] = {}
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._data = Folder(spark, f"{root}/data")
         self._commits = Folder(spark, f"{root}/commits")
@@ -66,6 +71,7 @@ class VersionedTable:
             if name.startswith(f"{_PART}="):
                 part = int(name.removeprefix(f"{_PART}="))
                 folders[part] = [*folders.get(part, ()), f"{attempt}/{name}"]
+                self._own_folders_last_used[f"{attempt}/{name}"] = number
         try:
             self._commits.publish_text(str(number), json.dumps(folders))
             self.version, self._folders = number, folders
@@ -74,6 +80,7 @@ class VersionedTable:
                 raise
             # A stopped run finished this very batch after all.
             self.version, self._folders = self._latest_commit()
+        self._expire_own_folders()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -81,7 +88,7 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest commit does not use, for a retention policy to expire."""
-        used = {name for folders in self._folders.values() for name in folders}
+        used = self._folders_in_use()
         return [
             f"{self._data.path}/{attempt}/{name}"
             for attempt in self._data.names()
@@ -90,6 +97,18 @@ class VersionedTable:
             if name.startswith(f"{_PART}=") and f"{attempt}/{name}" not in used
         ]
 
+    def _folders_in_use(self) -> set[str]:
+        return {name for folders in self._folders.values() for name in folders}
+
+    def _expire_own_folders(self) -> None:
+        used = self._folders_in_use()
+        for name, last_used in list(self._own_folders_last_used.items()):
+            if name in used:
+                self._own_folders_last_used[name] = self.version
+            elif self.version - last_used > self._grace_commits:
+                self._data.child(name).remove()
+                del self._own_folders_last_used[name]
+
     def _latest_commit(self) -> tuple[int, dict[int, list[str]]]:
         version = max(map(int, filter(str.isdigit, self._commits.names())), default=-1)
         listed = json.loads(self._commits.read_text(str(version))) if version >= 0 else {}

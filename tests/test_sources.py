@@ -172,6 +172,15 @@ def test_an_interrupted_commit_leaves_the_old_table(spark, tmp_path):
     assert_rows(spark.read.parquet(*table.superseded_folders()), [(0,), (2,), (20,), (21,)])
 
 
+def test_a_table_expires_only_what_it_wrote_itself(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    table = VersionedTable(spark, str(tmp_path), "id bigint", grace_commits=1)
+    for value in range(1, 5):
+        table.replace(spark.range(value, value + 1))
+    assert_rows(table.read(), [(4,)])
+    assert_rows(spark.read.parquet(*table.superseded_folders()), [(0,), (3,)])
+
+
 def test_partitions_are_replaced_one_by_one_and_stay_text(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "line string, edition int")
