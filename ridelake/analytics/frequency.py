@@ -18,11 +18,7 @@ from ridelake.workspace import pin
 
 def departures_by_band(stop_times: DataFrame, trips: DataFrame, dates: DataFrame) -> DataFrame:
     """Departures, routes and days served at each stop by time band, on weekdays and weekends."""
-    day_masks = dates.groupBy(
-        "service_id",
-        is_weekend(F.col("service_date")).alias("weekend"),
-        F.expr("shiftright(unix_date(service_date), 6) AS stretch"),
-    ).agg(F.expr("bit_or(shiftleft(1L, unix_date(service_date) & 63)) AS days"))
+    day_masks = timetable.day_masks(dates, "service_id", is_weekend(F.col("service_date")).alias("weekend"))
     group = ["stop_code", "weekend", "timelaps"]
     by_route = F.col("route_id").isNotNull()
     return (

@@ -69,18 +69,10 @@ def earliest_arrivals(
     Each pass adds one whole ride, so there are as many passes as the best journeys have rides.
     ``tried_from`` tells which departures of a cluster were boarded before; none is boarded twice.
     """
-    located = (
-        timetable.calls(stop_times)
-        .select("trip_id", "stop_sequence", "stop_code", "arrival", "departure")
-        .transform(timetable.along_trips, latest=Greatest("departure", BEFORE))
-        .join(trips.select("trip_id", "service_id"), "trip_id")
-        .join(network.clusters_by_stop_code(line_stops), "stop_code")
-        .withColumn("out_of_order", F.expr("if(departure < latest, departure, NULL)"))
-    )
-    calls = pin(located.drop("stop_code", "latest"))
-    dates = pin(dates.join(trips.select("service_id").distinct(), "service_id"))
+    calls = _usable_calls(stop_times, trips, line_stops)
+    departures = calls.join(pin(timetable.day_masks(dates, "service_id")), "service_id")
     origin = network.main_interchange(line_stops, "cluster").first()
-    start = dates.select(
+    start = dates.join(trips.select("service_id").distinct(), "service_id").select(
         "service_date",
         F.lit(origin and origin.cluster_code).cast("string").alias("cluster_code"),
         F.lit(leaving_at).alias("arrival_seconds"),
@@ -91,7 +83,7 @@ def earliest_arrivals(
     while not (improved := reached.rows.where("arrival_seconds < tried_from")).isEmpty():
         settled = reached.rows.withColumn("tried_from", F.col("arrival_seconds"))
         # Once stored, the few boardings of a late pass are joined to the calls without shuffling those.
-        boardings = pin(_board(improved, calls, dates))
+        boardings = pin(_board(improved, departures))
         ridden = _ride(boardings, calls).withColumn("tried_from", F.lit(_NEVER))
         reached.advance(
             settled.unionByName(ridden)
@@ -101,17 +93,34 @@ def earliest_arrivals(
     return reached.rows.drop("tried_from")
 
 
-def _board(improved: DataFrame, calls: DataFrame, dates: DataFrame) -> DataFrame:
+def _usable_calls(stop_times: DataFrame, trips: DataFrame, line_stops: DataFrame) -> DataFrame:
+    """The calls with a cluster and a service, under a numeric ``trip`` that is quick to join on.
+
+    ``out_of_order`` is the departure if an earlier call of the trip leaves later, and otherwise -1.
+    """
+    numbered = pin(trips.select("trip_id", "service_id", F.monotonically_increasing_id().alias("trip")))
+    return pin(
+        timetable.calls(stop_times)
+        .select("trip_id", "stop_sequence", "stop_code", "arrival", "departure")
+        .transform(timetable.along_trips, latest=Greatest("departure", BEFORE))
+        .join(numbered, "trip_id")
+        .join(network.clusters_by_stop_code(line_stops), "stop_code")
+        .withColumn("out_of_order", F.expr("if(departure < latest, departure, -1)"))
+        .drop("trip_id", "stop_code", "latest")
+    )
+
+
+def _board(improved: DataFrame, departures: DataFrame) -> DataFrame:
     """The useful boardings of each trip: those that no other beats both in place and in time.
 
     While a trip's times run forward that is just its first boarding, found before the shuffle.
     """
-    run = ["service_date", "trip_id"]
+    run = ["service_date", "trip"]
     sooner = Window.partitionBy(*run).orderBy("boarded_at", "boarded_call").rowsBetween(*BEFORE)
     return (
-        improved.join(calls, "cluster_code")
+        improved.join(departures, "cluster_code")
         .where("departure >= arrival_seconds AND departure < tried_from")
-        .join(dates, ["service_id", "service_date"], "semi")
+        .where(timetable.runs_on_service_date())
         .groupBy(*run, "out_of_order")
         .agg(F.min("stop_sequence").alias("boarded_call"), F.min("departure").alias("boarded_at"))
         .withColumn("beaten_from", F.min("boarded_call").over(sooner))
@@ -122,7 +131,7 @@ def _board(improved: DataFrame, calls: DataFrame, dates: DataFrame) -> DataFrame
 def _ride(boardings: DataFrame, calls: DataFrame) -> DataFrame:
     """The arrivals that each boarding leads to, up to the call where a better one takes over."""
     return (
-        boardings.join(calls, "trip_id")
+        boardings.join(calls, "trip")
         .where("stop_sequence > boarded_call AND arrival >= boarded_at")
         .where("beaten_from IS NULL OR stop_sequence <= beaten_from")
         .selectExpr("service_date", "cluster_code", "arrival AS arrival_seconds")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.clocks import clock_number
@@ -22,6 +22,19 @@ def service_dates(calendar_dates: DataFrame) -> DataFrame:
     return listed.select("service_id", date_from_key(F.col("date")).alias("service_date")).dropna()
 
 
+def day_masks(dates: DataFrame, *keys: Column | str) -> DataFrame:
+    """The service dates of each key as bits of ``days``, with a row per ``stretch`` of 64 days."""
+    stretch = F.expr("shiftright(unix_date(service_date), 6) AS stretch")
+    days = F.expr("bit_or(shiftleft(1L, unix_date(service_date) & 63)) AS days")
+    return dates.groupBy(*keys, stretch).agg(days)
+
+
+def runs_on_service_date() -> Column:
+    """The condition that joins a ``service_date`` to the day masks that hold it."""
+    day = "unix_date(service_date)"
+    return F.expr(f"stretch = shiftright({day}, 6) AND getbit(days, {day} & 63) = 1")
+
+
 def calls(stop_times: DataFrame) -> DataFrame:
     """Add ``stop_code``, and ``arrival`` and ``departure`` in seconds. Repeated rows stay."""
     return stop_times.withColumns(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +69,12 @@ def survey_replace_line(
 
     Workbooks are ordered by path, and those that give no flows are ignored.
     """
-    warehouse = Warehouse(spark, output_dir)
-    flows = pin(ridership.origin_destination(Dataset(spark, data_dir).workbooks, with_path=True))
-    editions = pin(flows.groupBy("line").agg(F.min("path").alias("first"), F.max("path").alias("last")))
+    workbooks, warehouse = Dataset(spark, data_dir).workbooks, Warehouse(spark, output_dir)
+    by_line = ridership.origin_destination(workbooks, with_path=True).select("line", "path").distinct()
+    editions = pin(by_line.groupBy("line").agg(F.min("path").alias("first"), F.max("path").alias("last")))
     for paths in (editions.select("first"), editions.where("last != first").select("last")):
-        load = flows.join(paths.toDF("path"), "path", "semi").drop("path")
-        stored = _store_per_line(warehouse, "latest_flows", load)
+        load = replace(workbooks, rows=workbooks.rows.join(paths.toDF("path"), "path", "semi"))
+        stored = _store_per_line(warehouse, "latest_flows", ridership.origin_destination(load))
     return stored
 
 
