@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelake.operators.skew import hot_groups
+from ridelake.operators.skew import hot_groups, number_copies
 from ridelake.workspace import pin
 
 # Frames: the earlier rows, those and the current one, or the entire group.
@@ -138,22 +138,21 @@ def scan(
         return ordinary
 
     hot = rows.where(is_hot)
-    blocks = _cut_into_blocks(hot.distinct() if distinct else hot, keys, order)
+    blocks = _cut_into_blocks(hot.distinct() if distinct else number_copies(hot, "_copy"), keys, order)
     for folds in passes:
         blocks = _scan_blocks(blocks, folds)
     return ordinary.union(blocks.select(*ordinary.columns))
 
 
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # Tied rows are told apart by their input partition, which a retried task reproduces. The cuts
-    # come from a sample, so the blocks are stored before they are read more than once.
+    # The rows are all different, so their hash lets a cut fall among those that tie in order. The
+    # cuts come from a sample, so the blocks are stored before they are read more than once.
     blocks = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        rows.repartitionByRange(*keys, *order, F.xxhash64(*rows.columns))
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    return pin(blocks.drop("_origin")).withColumn("_group", F.struct(*keys))
+    return pin(blocks).withColumn("_group", F.struct(*keys))
 
 
 def _scan_blocks(blocks: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:

@@ -36,6 +36,19 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None
 
 
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Number the copies of each row from 1, and share out those of a much-copied row over tasks."""
+    share = row_limit(rows, MAX_GROUP_ROWS) // 10 + 1
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {share}))"))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, "_first")
+        .withColumn(name, F.expr(f"explode(sequence(_first, least(_first + {share} - 1, _copies)))"))
+        .drop("_copies", "_first")
+    )
+
+
 def splittable(grouped: DataFrame) -> DataFrame:
     """Prepare the result of a grouping to be joined, on its keys, to a table with hot keys.
 

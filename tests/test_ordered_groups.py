@@ -20,7 +20,7 @@ from ridelake.operators.sequences import (
     Sum,
     scan,
 )
-from ridelake.operators.skew import MAX_GROUP_ROWS, hot_groups
+from ridelake.operators.skew import MAX_GROUP_ROWS, hot_groups, splittable
 from tests.support import assert_rows, settings
 
 
@@ -90,6 +90,30 @@ def test_a_hot_group_is_shared_among_tasks(spark):
         assert tasks.agg(F.max("rows")).first()[0] < 600
 
 
+def test_copies_from_one_input_partition_are_shared_among_tasks(spark):
+    copies = spark.range(0, 3000, numPartitions=1).selectExpr("sign(id + 1) AS key", "sign(id + 1) AS step")
+    with settings(spark, {MAX_GROUP_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        scanned = scan(copies, ["key"], ["step"], {"previous": Previous("step")})
+        tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("previous"))
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 2999 and max(sizes) < 1500
+
+
+def test_a_grouped_lookup_lets_spark_split_a_hot_join_key(spark, capsys):
+    facts = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id)")
+    lookup = spark.range(30_000).selectExpr("id div 2 AS key").groupBy("key").count()
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, limits):
+        joined = facts.join(splittable(lookup), "key", "left")
+        assert len(joined.collect()) == 30_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_histogram_statistics_are_exact(spark):
     chance = random.Random(2)
     groups = {size: [chance.randint(-5, 20) for _ in range(size)] for size in (1, 2, 9, 10, 30, 500)}
