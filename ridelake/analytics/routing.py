@@ -52,6 +52,8 @@ def fastest_rides(stop_times: DataFrame, line_stops: DataFrame) -> DataFrame:
         .agg(F.expr("min(arrival - left_at) AS length"))
         .join(clusters.toDF("from_code", "src"), "from_code")
         .join(clusters.toDF("stop_code", "dst"), "stop_code")
+        .groupBy("src", "dst")
+        .agg(F.min("length").alias("length"))
     )
     origin = pin(network.main_interchange(line_stops, "cluster").toDF("node"))
     return shortest_paths(pin(edges), origin).toDF("cluster_code", "ride_seconds", "legs")

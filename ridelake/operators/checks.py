@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.values import or_zero
+from ridelake.functions.values import or_zero, sql_literal
+from ridelake.operators.merge import union_labelled
 
 KEY_TESTS = ("unique", "not_null")
 
@@ -32,31 +35,17 @@ def key_test_outcomes(violations: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and text length for every column of every table.
 
     All cells go through one aggregation, and repeated values are merged before its shuffle.
     """
-    spark = next(iter(tables.values())).sparkSession
-    declared = [
-        F.struct(F.lit(table), F.lit(column), F.lit(data_type == "string"))
-        for table, rows in tables.items()
-        for column, data_type in rows.dtypes
-    ]
-    columns = spark.range(1).select(F.posexplode(F.array(*declared)).alias("place", "column"))
-
-    cells, offset = None, 0
-    for rows in tables.values():
-        texts = F.array(*(rows[column].cast("string") for column in rows.columns))
-        own = rows.select(F.posexplode(texts)).select(F.col("pos") + offset, "col")
-        cells = own if cells is None else cells.union(own)
-        offset += len(rows.columns)
-
+    column = ["table_name", "column_name"]
     measures = (
-        cells.toDF("place", "value")
-        .groupBy("place", "value")
+        union_labelled("table_name", {name: _cells_as_text(rows) for name, rows in tables.items()})
+        .groupBy(*column, "value")
         .count()
-        .groupBy("place")
+        .groupBy(*column)
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
@@ -64,9 +53,20 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
             F.sum(F.length("value") * F.col("count")).alias("total_chars"),
         )
     )
-    return columns.join(measures, "place", "left").select(
-        F.col("column.col1").alias("table_name"),
-        F.col("column.col2").alias("column_name"),
+    # Starting from the schemas keeps the columns of an empty table in the profile.
+    declared = union_labelled("table_name", {name: _column_types(rows) for name, rows in tables.items()})
+    return declared.join(measures, column, "left").select(
+        *column,
         *(or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
-        F.when(F.col("column.col3"), or_zero("total_chars")).alias("total_chars"),
+        F.when(F.col("data_type") == "string", or_zero("total_chars")).alias("total_chars"),
     )
+
+
+def _cells_as_text(rows: DataFrame) -> DataFrame:
+    texts = rows.select(*(rows[name].cast("string") for name in rows.columns))
+    return texts.unpivot([], rows.columns, "column_name", "value")
+
+
+def _column_types(rows: DataFrame) -> DataFrame:
+    listed = ", ".join(f"({sql_literal(name)}, {sql_literal(kind)})" for name, kind in rows.dtypes)
+    return rows.sparkSession.sql(f"VALUES {listed}").toDF("column_name", "data_type")

@@ -49,14 +49,15 @@ def ingest_referentials(
         )
 
     # The stages run one after another, so that the API's limit on open requests holds overall.
-    routes = crawl("routes", requests_for(saved_lines(), "id", "clusters", "stops"))
-    line_stops = extracts.line_stops(routes)
+    per_line = requests_for(saved_lines(), "id", "clusters", "stops")
+    places = crawl("places", per_line.union(api.pages("cities")))
+    line_stops = extracts.line_stops(places)
     occupancy = crawl("occupancy", requests_for(line_stops, "id", "occupancy"))
     tables = {
-        "line_clusters": extracts.line_clusters(routes),
+        "line_clusters": extracts.line_clusters(places),
         "line_stops": line_stops,
         "stop_occupancy": extracts.stop_occupancy(occupancy),
-        "cities": extracts.cities(crawl("cities", api.pages("cities"))),
+        "cities": extracts.cities(places),
     }
     outcomes, *_ = concurrently(
         spark,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,32 +39,42 @@ def build_warehouse(
     register_sql_functions(spark)
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir, catalog_prefix)
     now = datetime.now(timezone.utc)
-    tables = _store_all(
-        warehouse,
-        {
-            "staging.stg_stop_hierarchy": network.stop_hierarchy(
-                data.line_stops, data.stops, data.line_clusters, data.cities, now
-            ),
-            "staging.stg_trip_indic": timetable.call_timings(data.stop_times, clock_unit),
-            "core.dim_line": network.dim_line(data.lines, now),
-            "core.dim_calendar": calendar.dim_calendar(spark),
-            "core.dim_time": ridership.dim_time(ridership.by_connecting_mode(data.workbooks)),
-            "core.fact_stop_flow": ridership.fact_stop_flow(data.flows),
-        },
-    )
-    hierarchy, lines = tables["staging.stg_stop_hierarchy"], tables["core.dim_line"]
-    stops = tables["core.dim_stop"] = warehouse.replace("core.dim_stop", hierarchy)
-    sources = replace(data.service_sources, dim_line=lines, dim_stop=stops)
-    tables |= _store_all(
-        warehouse,
-        {
-            "core.dim_cluster": network.dim_cluster(hierarchy, now),
-            "core.fact_relation_stop_line": network.stop_line_bridge(data.line_stops, lines, stops),
-            "core.fact_services": services.fact_services(tables["staging.stg_trip_indic"], sources),
-        },
+    stored: dict[str, DataFrame] = {}
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        stored[name] = warehouse.replace(name, rows)
+        return stored[name]
+
+    def build_stops() -> DataFrame:
+        hierarchy = network.stop_hierarchy(data.line_stops, data.stops, data.line_clusters, data.cities, now)
+        staged = store("staging.stg_stop_hierarchy", hierarchy)
+        store("core.dim_cluster", network.dim_cluster(staged, now))
+        return store("core.dim_stop", staged)
+
+    def build_network_and_services() -> None:
+        lines, stops, timings = concurrently(
+            spark,
+            lambda: store("core.dim_line", network.dim_line(data.lines, now)),
+            build_stops,
+            lambda: store("staging.stg_trip_indic", timetable.call_timings(data.stop_times, clock_unit)),
+        )
+        sources = replace(data.service_sources, dim_line=lines, dim_stop=stops)
+        bridge = network.stop_line_bridge(data.line_stops, lines, stops)
+        concurrently(
+            spark,
+            lambda: store("core.fact_services", services.fact_services(timings, sources)),
+            lambda: store("core.fact_relation_stop_line", bridge),
+            lambda: _check_keys(warehouse, dim_line=lines, dim_stop=stops),
+        )
+
+    concurrently(
+        spark,
+        build_network_and_services,
+        lambda: store("core.dim_calendar", calendar.dim_calendar(spark)),
+        lambda: store("core.dim_time", ridership.dim_time(ridership.by_connecting_mode(data.workbooks))),
+        lambda: store("core.fact_stop_flow", ridership.fact_stop_flow(data.flows)),
     )
-    _check_keys(warehouse, dim_line=lines, dim_stop=stops)
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    counts = {name: stored[name].agg(F.count("*").alias("row_count")) for name in sorted(stored)}
     return union_labelled("name", counts).selectExpr(
         "substring_index(name, '.', -1) AS model_name",
         "substring_index(name, '.', 1) AS layer",
@@ -80,24 +89,20 @@ def refresh_network_from_crawl(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     crawl = data.crawl_responses
     line_stops = extracts.line_stops(crawl)
-    lines, stops = _store_all(
-        warehouse,
-        {
-            "core.dim_line": network.dim_line(extracts.lines(crawl)),
-            "core.dim_stop": network.stop_hierarchy(
-                line_stops, data.stops, extracts.line_clusters(crawl), extracts.cities(crawl)
-            ),
-        },
-    ).values()
+    hierarchy = network.stop_hierarchy(
+        line_stops, data.stops, extracts.line_clusters(crawl), extracts.cities(crawl)
+    )
+    lines, stops = concurrently(
+        spark,
+        lambda: warehouse.replace("core.dim_line", network.dim_line(extracts.lines(crawl))),
+        lambda: warehouse.replace("core.dim_stop", hierarchy),
+    )
+    pairs = network.stop_line_bridge(line_stops, lines, stops)
     bridge, *_ = concurrently(
         spark,
-        partial(
-            warehouse.replace,
-            "core.fact_relation_stop_line",
-            network.stop_line_bridge(line_stops, lines, stops),
-        ),
-        partial(warehouse.replace, "core.dim_cluster", network.dim_cluster(stops)),
-        partial(_check_keys, warehouse, dim_line=lines, dim_stop=stops),
+        lambda: warehouse.replace("core.fact_relation_stop_line", pairs),
+        lambda: warehouse.replace("core.dim_cluster", network.dim_cluster(stops)),
+        lambda: _check_keys(warehouse, dim_line=lines, dim_stop=stops),
     )
     return geography.line_coverage(stops, bridge)
 
@@ -105,7 +110,7 @@ def refresh_network_from_crawl(
 def warehouse_key_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List the repeated and null keys of the line and stop dimensions, which would skew joins."""
+    """List the repeated and null keys of the line and stop dimensions, which multiply joined rows."""
     data = Dataset(spark, data_dir)
     return _check_keys(Warehouse(spark, output_dir), dim_line=data.dim_line, dim_stop=data.dim_stop)
 
@@ -176,12 +181,6 @@ def fact_stop_flow(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse(spark, output_dir).replace("core.fact_stop_flow", fact)
 
 
-def _store_all(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store tables that do not depend on each other side by side."""
-    writes = (partial(warehouse.replace, name, rows) for name, rows in tables.items())
-    return dict(zip(tables, concurrently(warehouse.spark, *writes)))
-
-
 def _check_keys(warehouse: Warehouse, **dimensions: DataFrame) -> DataFrame:
     """Store and return the key violations; store and log whether each test passed."""
     found = {name: key_violations(rows, _KEYS[name]) for name, rows in dimensions.items()}

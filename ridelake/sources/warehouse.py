@@ -22,6 +22,8 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str | None = None, catalog_prefix: str | None = None
     ):
+        if catalog_prefix and not catalog_prefix.isidentifier():
+            raise ValueError(f"{catalog_prefix!r} cannot begin a database name")
         self.spark = spark
         self.root = root or new_folder(spark, "output")
         self._catalog_prefix = catalog_prefix
