@@ -19,7 +19,7 @@ DEFAULT_SETTINGS = {
     # Let the steps of an iteration share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

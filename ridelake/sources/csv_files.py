@@ -53,7 +53,7 @@ def read_csv(
     """
     scans = [
         _read_alike(spark, group.header, group.files, multi_line)
-        for group in _files_by_header(spark, pattern).collect()
+        for group in sorted(_files_by_header(spark, pattern).collect())
     ]
     if not scans:
         raise FileNotFoundError(f"No CSV file with a header matches {pattern}")
@@ -112,7 +112,6 @@ def _files_by_header(spark: SparkSession, pattern: str) -> DataFrame:
         .agg(F.min_by("value", "position").alias("header"))
         .groupBy("header")
         .agg(F.collect_list(literal_path).alias("files"))
-        .orderBy("header")
     )
 
 

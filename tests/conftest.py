@@ -1,4 +1,4 @@
-"""Shared fixtures: the Spark session and a roughened copy of the smallest sample."""
+"""Shared fixtures: the Spark session, and data folders that are rough, full of edge cases or empty."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pytest
 from ridelake.operators.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from ridelake.schemas import RAW_TABLES
 from ridelake.session import build_session
+from tests.edge_tables import EdgeTables
 from tests.support import sample_dir, settings, write_tables
 
 # Columns that the feeds always fill, and tables that never repeat a row.
@@ -72,6 +73,11 @@ def rough_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("rough"), **tables)
 
 
+@pytest.fixture(scope="session")
+def edge_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("edge"), **EdgeTables(1).tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

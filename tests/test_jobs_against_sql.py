@@ -1,4 +1,4 @@
-"""Every job that SQL can state is compared with that SQL, on damaged and on empty tables."""
+"""Every job that SQL can state is compared with that SQL, on damaged, edge-case and empty tables."""
 
 import json
 from functools import partial
@@ -14,6 +14,7 @@ from ridelake.workspace import concurrently
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_dir, settings
 
 JOBS = {name: job for name, job in jobs().items() if job.__module__ != file_jobs.__name__}
+MODULES = sorted({job.__module__ for job in JOBS.values()})
 STATED = [
     name
     for name in JOBS
@@ -59,7 +60,13 @@ def test_session_time_zone_and_ansi_mode_change_nothing(spark, rough_dir, name):
         check(spark, name, rough_dir)
 
 
-@pytest.mark.parametrize("module", sorted({job.__module__ for job in JOBS.values()}))
+@pytest.mark.parametrize("module", MODULES)
+def test_jobs_match_their_sql_on_ties_and_boundary_values(spark, edge_dir, module):
+    names = [name for name in STATED if JOBS[name].__module__ == module]
+    concurrently(spark, *(partial(check, spark, name, edge_dir) for name in names))
+
+
+@pytest.mark.parametrize("module", MODULES)
 def test_jobs_cope_with_empty_tables_and_with_sharing_a_session(spark, empty_dir, module):
     def run(name):
         if name in STATED:

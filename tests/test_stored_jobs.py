@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -148,6 +149,11 @@ def test_delivered_files_become_a_data_folder(spark, rough_dir, tmp_path, output
     assert_rows(profile.where("column_name = 'epci'"), expected)
 
 
+def test_the_job_list_names_every_job():
+    listed = re.findall(r"^- `(\w+)`", (Path(__file__).parent.parent / "JOBS.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(cli.jobs())
+
+
 def test_command_line_runs_a_job_by_name(spark, tmp_path, output):
     (tmp_path / "a.csv").write_text("id,name\n1,first\n")
     (tmp_path / "b.csv").write_text("name,id\nsecond,2\n")
