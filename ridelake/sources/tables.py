@@ -30,5 +30,6 @@ def stream_table(
 ) -> DataFrame:
     """A raw table as a stream that picks up files as they land, and works off a backlog in parts."""
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
-    # A plain path must be a folder, whereas a glob may also match a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    # A plain path must be a folder, whereas a glob may also match a single file. Partition folders
+    # are searched without becoming columns.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"), recursiveFileLookup=True)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ridelake.plans import streams
+from ridelake.plans import polling, streams
 from ridelake.plans.sql import statement
 from ridelake.schemas import RAW_TABLES
 from ridelake.sources.database import embedded_database
@@ -65,6 +65,12 @@ def test_the_history_stream_feeds_a_database_and_sets_rejects_aside(spark, rough
     assert_matches_sql(outline, statement("realtime_rejects"), rough_dir)
 
 
+def test_a_history_partitioned_by_date_can_be_streamed(spark, rough_dir, tmp_path):
+    polling.compact_realtime_log(spark, rough_dir, str(tmp_path))
+    result = streams.stream_passage_upsert(spark, f"{tmp_path}/raw")
+    assert_matches_sql(result, statement("stream_passage_upsert"), rough_dir)
+
+
 def at(minutes):
     return MIDNIGHT + timedelta(minutes=minutes)
 
