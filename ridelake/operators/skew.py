@@ -22,6 +22,11 @@ def row_limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks the groups too large for one task, or None if there are none.
 
@@ -43,7 +48,7 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {share}))"))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, "_first")
+        .repartition(shuffle_partitions(rows), *rows.columns, "_first")
         .withColumn(name, F.expr(f"explode(sequence(_first, least(_first + {share} - 1, _copies)))"))
         .drop("_copies", "_first")
     )
@@ -64,6 +69,34 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A narrow, stored table, marked for broadcast if its rows are counted to be few."""
+    return F.broadcast(stored) if stored.count() <= row_limit(stored, MAX_BROADCAST_ROWS) else stored
+
+
+def join_counted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str, salt_by: str
+) -> DataFrame:
+    """The inner join of ``rows`` with a narrow, stored ``table`` that has one row for each key.
+
+    The table's ``count`` column says how many of ``rows`` have the key. A table of few rows is
+    broadcast. Otherwise each hot key is cut into even shares by the hash of the column ``salt_by``.
+    A share is at least 1/65,536 of all rows, which bounds the list of hot keys.
+    """
+    limit = row_limit(rows, MAX_BROADCAST_ROWS)
+    size, total = table.agg(F.count("*"), F.sum(count)).first()
+    if size <= limit:
+        return rows.join(F.broadcast(table), list(keys))
+    share = max(row_limit(rows, MAX_GROUP_ROWS), total // _SIZING_BUCKETS)
+    shares = F.greatest(F.ceil(F.col(count) / share), F.lit(1))
+    hot = table.where(shares > 1).select(*keys, shares.alias("_shares"))
+    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(salt_by), F.coalesce("_shares", F.lit(1)))
+    )
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(copies, [*keys, "_salt"]).drop("_shares", "_salt")
+
+
 class JoinSide:
     """A table that an iterative job joins at every step: stored once and measured once.
 

@@ -46,14 +46,18 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = self._entry(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use."""
+        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller created in this run."""

@@ -36,13 +36,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/ridelake-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the stored copy.
 
     This cuts the lineage, and the planner sees the real size of the files: it broadcasts the copy
-    only if it is small, and shuffles it otherwise.
+    only if it is small, and shuffles it otherwise. The copy stays, as the caller's result may read
+    it at any time; use ``Scratch`` for copies that no result reads.
     """
-    return _store(rows, new_folder(rows.sparkSession, "pinned"))
+    return _store(rows, new_folder(rows.sparkSession, "pinned"), compression)
+
+
+class Scratch:
+    """Stored copies that are needed only inside a ``with`` block, and removed when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, new_folder(spark, "scratch"))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and continue from a copy that lasts until the block ends."""
+        return _store(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
 
 
 class LoopState:
@@ -68,6 +86,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in running]
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
