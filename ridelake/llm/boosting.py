@@ -93,7 +93,11 @@ class _Grower:
             return node
         feature, cut, middle = split
         # Under a constraint, no value on one side may pass the midpoint between the two sides.
-        bounds = {0: [(low, high)] * 2, 1: [(low, middle), (middle, high)], -1: [(middle, high), (low, middle)]}
+        bounds = {
+            0: [(low, high)] * 2,
+            1: [(low, middle), (middle, high)],
+            -1: [(middle, high), (low, middle)],
+        }
         left_bounds, right_bounds = bounds[self._directions[feature]]
         goes_left = self._bins[feature, rows] <= cut
         left = self.grow(rows[goes_left], slopes, margins, depth - 1, *left_bounds)

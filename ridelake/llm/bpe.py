@@ -64,7 +64,9 @@ def encode(
     table = pin(word_table(texts, vocabulary))
     is_common, all_common = _most_used(table, max_broadcast_bytes)
     collected = table.where(is_common).select("word", "ids").toArrow()
-    common = docs.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in collected.columns])
+    common = docs.sparkSession.sparkContext.broadcast(
+        [column.combine_chunks() for column in collected.columns]
+    )
 
     def place_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.documents import let, or_empty
+from ridelake.functions.values import bind
+from ridelake.llm.documents import or_empty
 
 _CONTROL = r"<\|\w++\|>"
 _OPENS_CONTROL = r"<(?=\|\w++\|>)"
@@ -62,7 +63,7 @@ class ChatTemplate:
             text = F.substr(part, F.instr(part, "\n") + 1)
             return _turn(_restore_newlines(unescape(role)), unescape(text))
 
-        return let(F.split(formatted, f"(?={_CONTROL})"), turns)
+        return bind(F.split(formatted, f"(?={_CONTROL})"), turns)
 
     def escape(self, role: Column, text: Column) -> Column:
         """The least escaped ``role`` and ``text`` whose rendering parses back to the given ones.
@@ -80,7 +81,9 @@ class ChatTemplate:
         ]
         source = F.array(_turn(role, text))
         survivors = [
-            F.when(self.parse(self.render(*attempt)) == source, _turn(*attempt).withField("level", F.lit(level)))
+            F.when(
+                self.parse(self.render(*attempt)) == source, _turn(*attempt).withField("level", F.lit(level))
+            )
             for level, attempt in enumerate(attempts)
         ]
         return F.coalesce(*survivors, F.raise_error("No escaping lets a turn parse back unchanged"))
@@ -157,7 +160,7 @@ def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate())
     parsed = conversations.select(
         "conv_id",
         template.parse(F.col("formatted")).alias("turns"),
-        let(F.col("formatted").cast("binary"), masked).alias("loss"),
+        bind(F.col("formatted").cast("binary"), masked).alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))

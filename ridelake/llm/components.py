@@ -18,11 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     path. No step adds edges or gathers a node's neighbours: minima are combined before the shuffle,
     and the edges of a hub are salted. Every step is stored, so a lost executor repeats only its tasks.
     """
-    edges = LoopState(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    edges = LoopState(
+        links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+    )
     for step in cycle([_large_star, _small_star]):
         with Scratch(links.sparkSession) as scratch:
             ends = edges.rows.select(F.explode(F.array("high", "low")).alias("node"), "low")
-            nodes = scratch.pin(ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("degree")))
+            nodes = scratch.pin(
+                ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+            )
             if nodes.where("least < node AND degree > 1").isEmpty():
                 break
             edges.advance(step(edges.rows, nodes).distinct())

@@ -127,12 +127,14 @@ def collapse_space(text: Column | str) -> Column:
     return F.regexp_replace(text, r"[\x20\t\n\x0B\f\r](?:[\x20\t\n\x0B\f\r]++|(?<! ))", " ")
 
 
-def _grow_directory(loads: DataFrame, total: int, capacity: float, key_bits: int, scratch: Scratch) -> Directory:
+def _grow_directory(
+    loads: DataFrame, total: int, capacity: float, key_bits: int, scratch: Scratch
+) -> Directory:
     """Double, from the largest directory that is sure to overflow, until every bucket fits."""
     deepest = min(_MAX_DEPTH, key_bits)
     depth = min(int(math.log2(total / capacity)), deepest)
     slots = LoopState(
-        loads.sparkSession.range(1 << depth).select(F.col("id").alias("slot"), F.lit(depth).alias("local_depth"))
+        loads.sparkSession.range(1 << depth).selectExpr("id AS slot", f"{depth} AS local_depth")
     )
     # No split makes one long text shorter, so a few of them must not keep the directory doubling.
     load = F.sum(F.least("bytes", F.lit(capacity / _MIN_KEYS_PER_BUCKET)))
@@ -158,7 +160,8 @@ def _chain_and_compare(dealt: DataFrame) -> DataFrame:
             "kept": F.row_number().over(same_bytes) == 1,
         }
     )
-    chained = compared.withColumn("chain", F.dense_rank().over(Window.partitionBy("owner", "key").orderBy("text")))
+    same_key = Window.partitionBy("owner", "key").orderBy("text")
+    chained = compared.withColumn("chain", F.dense_rank().over(same_key))
     return chained.withColumns(
         {"text_sha256": F.sha2("text", 256), "text": F.when(F.col("hot") & F.col("kept"), F.col("text"))}
     )

@@ -47,9 +47,13 @@ def spanning_links(members: DataFrame, make_test: TestFactory, scratch: Scratch)
     is_anchor = (blocks > 1) & (F.pmod(F.xxhash64("group", "node"), F.col("size")) < min(_ANCHORS, largest))
     own_block = F.when(blocks > 1, _block_of(blocks)).otherwise(_WHOLE_GROUP)
     places = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))
-    dealt = members.select("group", F.explode(places).alias("block"), is_anchor.alias("leads"), "node", "content")
+    dealt = members.select(
+        "group", F.explode(places).alias("block"), is_anchor.alias("leads"), "node", "content"
+    )
     found = scratch.pin(
-        _per_block(dealt, partial(_link_block, make_test), "group long, node long, root long, outside boolean")
+        _per_block(
+            dealt, partial(_link_block, make_test), "group long, node long, root long, outside boolean"
+        )
     )
     links = found.selectExpr("node AS a", "root AS b")
     outsiders = found.where("outside").select("group", "node", "outside")

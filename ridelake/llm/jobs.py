@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import bpe, exact_dedup, licenses, near_dedup, packing, pii, quality_classifier, quality_rules, warc
+from ridelake.llm import (
+    bpe,
+    exact_dedup,
+    licenses,
+    near_dedup,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    warc,
+)
 from ridelake.llm.labels import is_held_out
 from ridelake.llm.vocabulary import Vocabulary
 from ridelake.sources.tables import table_path
@@ -30,7 +40,9 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(read_corpus_table(spark, data_dir), Vocabulary.load())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key"
+    )
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +82,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     forest = quality_rules.fit_quality_rules(docs, training_labels(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality_rules.apply_quality_rules(docs, forest).select("doc_id", *counts, "base_failed", "kept", "score")
+    verdicts = quality_rules.apply_quality_rules(docs, forest)
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

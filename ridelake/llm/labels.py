@@ -13,7 +13,9 @@ def is_held_out(doc_id: Column) -> Column:
 
 def agreed_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     """``doc_id`` and its majority ``label``. Ties, null ids and values other than 0 and 1 are left out."""
-    votes = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("vote"))
+    votes = labels.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("vote")
+    )
     return (
         votes.where("doc_id IS NOT NULL AND vote IN (0, 1)")
         .groupBy("doc_id")

@@ -51,7 +51,11 @@ _NAMES = {
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal"],
     **{f"{short}-{version}": _gnu_names(title, short, version) for title, short, version in _GNU},
-    **{f"CC-{code}-{version}": _commons_names(code, version) for code in _COMMONS for version in ("3.0", "4.0")},
+    **{
+        f"CC-{code}-{version}": _commons_names(code, version)
+        for code in _COMMONS
+        for version in ("3.0", "4.0")
+    },
 }
 
 # The public texts of the short licences, in the paragraphs that are quoted alone.

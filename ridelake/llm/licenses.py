@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.documents import let, texts_of
+from ridelake.functions.values import bind
+from ridelake.llm.documents import texts_of
 from ridelake.llm.license_templates import TEMPLATES
 
 _SENTENCE_BREAK = r"[\n.!?](?:(?<=\n)| ++(?=\p{Lu}))"
@@ -32,7 +33,7 @@ def normalise(text: Column) -> Column:
         reworded = F.regexp_replace(plain, _LEAD_IN, "licensed under ")
         return F.when(plain.contains("under "), reworded).otherwise(plain)
 
-    return let(words, same_lead_in)
+    return bind(words, same_lead_in)
 
 
 def bigrams(text: Column) -> Column:
@@ -42,7 +43,7 @@ def bigrams(text: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.array_distinct(F.transform(following, lambda word, at: F.concat_ws(" ", words[at], word)))
 
-    return let(F.split(normalise(text), " "), pairs)
+    return bind(F.split(normalise(text), " "), pairs)
 
 
 def license_matches(
@@ -80,7 +81,7 @@ def license_matches(
     passages = (
         texts_of(docs, id_col, text_col)
         .select("doc_id", F.explode(F.array_distinct(parts)).alias("passage"))
-        .select("doc_id", "passage", F.inline(F.array(let(bigrams(F.col("passage")), measured))))
+        .select("doc_id", "passage", F.inline(F.array(bind(bigrams(F.col("passage")), measured))))
         .where(F.size("known") >= F.col("size") * ratio)
     )
     dice = 2 * F.size(F.array_intersect("known", "wording")) / (F.col("size") + F.size("wording"))
@@ -89,7 +90,10 @@ def license_matches(
         .withColumn("dice", dice)
         .where(F.col("dice") >= threshold)
         .groupBy("doc_id", "passage")
-        .agg(F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"), F.max("dice").alias("dice"))
+        .agg(
+            F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"),
+            F.max("dice").alias("dice"),
+        )
     )
 
 

@@ -77,7 +77,10 @@ class MinHash:
     def exact_test(self, texts: Sequence[str]) -> Test:
         """Passes the pairs whose sets of shingles, compared word for word, reach the threshold."""
         numbers: dict[bytes, int] = {}
-        sets = [np.array([numbers.setdefault(s, len(numbers)) for s in self._shingles(t)], int) for t in texts]
+        sets = [
+            np.array([numbers.setdefault(shingle, len(numbers)) for shingle in self._shingles(text)], int)
+            for text in texts
+        ]
         sizes = np.array([len(members) for members in sets])
 
         def test(row: int, others: np.ndarray) -> np.ndarray:
@@ -92,7 +95,8 @@ class MinHash:
 
     def _shingles(self, text: str) -> set[bytes]:
         words = _words(text)
-        return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))))))
+        shifted = [words[skip:] for skip in range(min(self.shingle_words, len(words)))]
+        return set(map(b" ".join, zip(*shifted)))
 
     @cached_property
     def _hash_functions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,8 +122,8 @@ def near_duplicates(
     """
     texts = texts_of(docs, id_col, text_col)
     with Scratch(docs.sparkSession) as scratch:
-        hashed = texts.withColumns({"text_hash": F.xxhash64("text"), "text": per_text(minhash.sketch, _SKETCH, "text")})
-        sketches = scratch.pin(hashed.select("doc_id", "text_hash", "text.*"))
+        sketched = texts.withColumn("sketch", per_text(minhash.sketch, _SKETCH, "text"))
+        sketches = scratch.pin(sketched.select("doc_id", F.xxhash64("text").alias("text_hash"), "sketch.*"))
         sets = scratch.pin(
             sketches.where("n_shingles > 0")
             .groupBy("digest")
@@ -130,8 +134,12 @@ def near_duplicates(
             )
         )
         groups = _confirmed_groups(_neighbourhoods(sets.where("node IS NOT NULL"), minhash), texts, minhash)
-        labels = sets.join(groups, "node", "left").selectExpr("digest", "copies", "ifnull(component, node) AS component_id")
-        labelled = join_counted(sketches.where("n_shingles > 0"), scratch.pin(labels), ["digest"], "copies", "doc_id")
+        labels = sets.join(groups, "node", "left").selectExpr(
+            "digest", "copies", "ifnull(component, node) AS component_id"
+        )
+        labelled = join_counted(
+            sketches.where("n_shingles > 0"), scratch.pin(labels), ["digest"], "copies", "doc_id"
+        )
         blank = sketches.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
         return pin(
             labelled.unionByName(blank, allowMissingColumns=True).selectExpr(
@@ -155,9 +163,12 @@ def _neighbourhoods(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The components of the pairs that share a bucket and pass the signature test."""
     with Scratch(sets.sparkSession) as scratch:
         placed = sets.select("node", F.xxhash64("digest").alias("who"), F.explode("buckets").alias("group"))
-        filled = placed.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor("who").alias("who"))
+        filled = placed.groupBy("group").agg(
+            F.count("*").alias("size"), F.struct(F.min("node"), F.bit_xor("who")).alias("who")
+        )
         # Close copies meet in many bands; buckets with the same members need only one look.
-        buckets = filled.where("size > 1").groupBy("size", "who").agg(F.min("group").alias("group")).drop("who")
+        alike = filled.where("size > 1").groupBy("size", "who")
+        buckets = alike.agg(F.min("group").alias("group")).drop("who")
         members = (
             join_counted(placed, scratch.pin(buckets), ["group"], "size", "node")
             .join(sets.select("node", F.col("signature").alias("content")), "node")
@@ -171,6 +182,8 @@ def _confirmed_groups(neighbourhoods: DataFrame, texts: DataFrame, minhash: MinH
     with Scratch(texts.sparkSession) as scratch:
         suspects = texts.join(broadcast_if_few(neighbourhoods.toDF("doc_id", "group")), "doc_id")
         fetched = scratch.pin(suspects.selectExpr("group", "doc_id AS node", "text AS content").distinct())
-        sizes = fetched.groupBy("group").agg(F.count("*").alias("size"), F.sum(F.octet_length("content")).alias("bytes"))
+        sizes = fetched.groupBy("group").agg(
+            F.count("*").alias("size"), F.sum(F.octet_length("content")).alias("bytes")
+        )
         members = join_counted(fetched, scratch.pin(sizes), ["group"], "size", "node")
         return connected_components(spanning_links(members, minhash.exact_test, scratch))

@@ -38,13 +38,8 @@ FEATURES = {
 }
 
 _WINDOW_WORDS = 8
-_BYTE_CLASSES = np.array(
-    [
-        [chr(byte) in members for byte in range(256)]
-        for members in (string.whitespace, "#*$%&|<>", string.ascii_uppercase, string.digits, string.punctuation)
-    ],
-    np.int64,
-)
+_CLASSES = string.whitespace, "#*$%&|<>", string.ascii_uppercase, string.digits, string.punctuation
+_BYTE_CLASSES = np.array([[chr(byte) in members for byte in range(256)] for members in _CLASSES], np.int64)
 
 
 def text_statistics(text: str) -> tuple[int, ...]:
@@ -91,7 +86,8 @@ def fit_quality_rules(
     """
     texts = texts_of(docs, id_col, text_col)
     sample = labelled_sample(texts, agreed_labels(labels, id_col, label_col), max_fit_rows)
-    rows = _measured(sample).select("doc_id", "label", _features().alias("features")).toArrow().sort_by("doc_id")
+    examples = _measured(sample).select("doc_id", "label", _features().alias("features"))
+    rows = examples.toArrow().sort_by("doc_id")
     features = _matrix(rows["features"].combine_chunks())
     return fit_forest(features, rows["label"].to_numpy(), list(FEATURES.values()), boosting)
 

@@ -54,7 +54,10 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, if(total = 1, word, word || ' ' || lead(word) OVER in_text) AS shingle
-    FROM (SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM split)
+    FROM (
+        SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS n
+        FROM split
+    )
     WINDOW in_text AS (PARTITION BY doc_id ORDER BY n)
     QUALIFY shingle IS NOT NULL
 ), sizes AS (

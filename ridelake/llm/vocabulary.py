@@ -88,7 +88,7 @@ class WordEncoder:
 def _encodes_word_by_word(spec: dict) -> bool:
     splitter = spec.get("pre_tokenizer") or {}
     crosses_words = (
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,;:!?]", token["content"])
+        any(map(token.get, ("lstrip", "rstrip", "single_word"))) or re.search(r"[\s.,;:!?]", token["content"])
         for token in spec["added_tokens"]
     )
     return (
@@ -116,7 +116,7 @@ _APART = _byte_pairs_between_tokens()
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = _APART[data[:-1].astype(np.uint16) << 8 | data[1:]]
-    # No two-byte character from U+00C0 on is white space, so a space after one starts a word.
+    # No two-byte character from U+00C0 on is white space, so a space after one starts a word too.
     cut[2:-1] |= (data[:-2] >= 0xC3) & (data[2:] == 32)
     cut[text_bounds] = True
     return np.flatnonzero(cut)

@@ -73,7 +73,9 @@ def write_archives(
         or_empty(html_col).cast("binary").alias("payload"),
     )
     with Scratch(pages.sparkSession) as scratch:
-        records = map_rows(_captures(payloads, revisit_min_bytes, scratch), compressed_records, "value binary")
+        records = map_rows(
+            _captures(payloads, revisit_min_bytes, scratch), compressed_records, "value binary"
+        )
         writer = records.select(F.col("value").cast("string")).write
         writer.option("maxRecordsPerFile", max(file_bytes // segment_bytes, 1)).text(path, "none", "\0")
     folder = Folder(pages.sparkSession, path)

@@ -56,7 +56,9 @@ def arrow_rows(rows: Iterable[tuple], schema: pa.Schema = DOCUMENT) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema = DOCUMENT) -> DataFrame:
     """Rows with extra columns whose names clash with those that the operators use."""
-    return spark.createDataFrame(arrow_rows(rows, schema)).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    return spark.createDataFrame(arrow_rows(rows, schema)).withColumns(
+        dict.fromkeys(CLASHING, F.lit("extra"))
+    )
 
 
 def write_corpus(folder: Path, **tables: pa.Table) -> str:

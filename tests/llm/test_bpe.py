@@ -54,7 +54,11 @@ def test_each_distinct_word_is_listed_once(spark, vocabulary):
 def test_any_ids_decode_as_in_the_tokenizer_without_a_shuffle(spark, vocabulary, tokenizer):
     chance = random.Random(1)
     arrays = [[], list(range(50_257)), *(chance.choices(range(300), k=size) for size in range(60))]
-    rows = [(None, None, "old"), (-1, [64, None, 99_999, 65], "old"), *((len(ids), ids, "old") for ids in arrays)]
+    rows = [
+        (None, None, "old"),
+        (-1, [64, None, 99_999, 65], "old"),
+        *((len(ids), ids, "old") for ids in arrays),
+    ]
     encoded = spark.createDataFrame(rows, "`row` int, ids array<int>, text string")
     expected = [(len(ids), tokenizer.decode(ids, skip_special_tokens=False)) for ids in arrays]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):

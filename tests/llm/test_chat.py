@@ -13,7 +13,22 @@ from tests.llm.support import frame, plan_of, prose
 from tests.support import assert_rows, rows_of
 
 TURN = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
-FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|x|>", "<", "\\", "|im_end|>", "|", ">", "\n", "%0A", "%25", "%", "é🚌", "$1"]
+FRAGMENTS = [
+    "<|im_start|>",
+    "<|im_end|>",
+    "<|x|>",
+    "<",
+    "\\",
+    "|im_end|>",
+    "|",
+    ">",
+    "\n",
+    "%0A",
+    "%25",
+    "%",
+    "é🚌",
+    "$1",
+]
 
 
 def digest(text: str) -> str:
@@ -49,7 +64,9 @@ def test_hostile_turns_come_back_unchanged(spark, template):
     def hostile() -> str:
         return "".join(chance.choices(FRAGMENTS, k=chance.randrange(8)))
 
-    talks = [[(chance.choice(["assistant", "user", hostile()]), hostile()) for _ in range(4)] for _ in range(400)]
+    talks = [
+        [(chance.choice(["assistant", "user", hostile()]), hostile()) for _ in range(4)] for _ in range(400)
+    ]
     rows = [(number, at, *turn) for number, talk in enumerate(talks) for at, turn in enumerate(talk)]
     formatted = format_conversations(frame(spark, chance.sample(rows, len(rows)), TURN), template)
     for (text,) in rows_of(formatted.select("formatted")):
@@ -57,7 +74,9 @@ def test_hostile_turns_come_back_unchanged(spark, template):
     expected = []
     for number, talk in enumerate(talks):
         loss = "".join(text for role, text in talk if role == "assistant")
-        expected.append((number, 4, digest("".join(f"{role}\n{text}\n" for role, text in talk)), len(loss), digest(loss)))
+        expected.append(
+            (number, 4, digest("".join(f"{role}\n{text}\n" for role, text in talk)), len(loss), digest(loss))
+        )
     assert_rows(read_back(formatted, template).drop("formatted_chars"), expected)
 
 
@@ -82,10 +101,14 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 
 
 def test_a_conversation_of_very_many_turns(spark):
-    turns = spark.range(60_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "'é' || id AS text")
+    turns = spark.range(60_000).selectExpr(
+        "1 AS conv_id", "id AS turn", "'assistant' AS role", "'é' || id AS text"
+    )
     result = read_back(format_conversations(turns))
     assert plan_of(result).count("Exchange") == 1 and "Python" not in plan_of(result)
-    assert_rows(result.select("n_turns", "loss_sha256"), [(60_000, digest("".join(f"é{n}" for n in range(60_000))))])
+    assert_rows(
+        result.select("n_turns", "loss_sha256"), [(60_000, digest("".join(f"é{n}" for n in range(60_000))))]
+    )
 
 
 def test_no_turns(spark):

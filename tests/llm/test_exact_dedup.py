@@ -11,7 +11,15 @@ from ridelake.llm.sql import EXACT_COPIES_SQL
 from tests.llm.support import ODD_ROWS, arrow_rows, assert_matches_corpus_sql, frame, prose, write_corpus
 from tests.support import assert_rows, rows_of, sample_dir
 
-SPACED = [(20, "a b"), (21, "a\t\r\n b"), (22, "a\nb"), (23, " a b"), (24, "A b"), (25, "a b"), (None, "a  b")]
+SPACED = [
+    (20, "a b"),
+    (21, "a\t\r\n b"),
+    (22, "a\nb"),
+    (23, " a b"),
+    (24, "A b"),
+    (25, "a b"),
+    (None, "a  b"),
+]
 
 
 def test_only_white_space_is_ignored(spark):
@@ -26,7 +34,9 @@ def test_only_white_space_is_ignored(spark):
 
 @pytest.mark.parametrize("key_bits", [63, 5, 1])
 def test_hot_groups_and_colliding_keys(spark, tmp_path, key_bits):
-    crowd = [(doc_id, prose(1) + " " * (1 + doc_id % 3)) for doc_id in range(1000, 1300)] + [(999, "again")] * 200
+    crowd = [
+        (doc_id, prose(1) + " " * (1 + doc_id % 3)) for doc_id in range(1000, 1300)
+    ] + [(999, "again")] * 200
     rows = [*ODD_ROWS, *SPACED, *crowd, *((seed, prose(seed // 2)) for seed in range(100, 500))]
     data_dir = write_corpus(tmp_path, documents=arrow_rows(rows))
     found = exact_duplicates(frame(spark, rows).repartition(4), key_bits=key_bits)
@@ -47,11 +57,16 @@ def test_the_directory_doubles_until_every_bucket_fits(spark):
 
 def test_different_texts_with_one_key_are_chained(spark):
     entries = build_index(frame(spark, [(n, f"text {n % 10}") for n in range(30)]), key_bits=1).entries
-    assert_rows(entries.groupBy("key", "chain").agg(F.count("*"), F.count_distinct("keep_id")).drop("key", "chain"), [(3, 1)] * 10)
+    assert_rows(
+        entries.groupBy("key", "chain").agg(F.count("*"), F.count_distinct("keep_id")).drop("key", "chain"),
+        [(3, 1)] * 10,
+    )
 
 
 def test_dropping_keeps_whole_rows(spark):
-    docs = frame(spark, ODD_ROWS).withColumnsRenamed({"doc_id": "id", "text": "body"}).withColumn("text", F.lit(1))
+    docs = frame(spark, ODD_ROWS).withColumnsRenamed({"doc_id": "id", "text": "body"}).withColumn(
+        "text", F.lit(1)
+    )
     kept = drop_exact_duplicates(docs, id_col="id", text_col="body")
     assert kept.columns == docs.columns
     assert_rows(kept.select("id", "body"), set(ODD_ROWS) - {(2, ""), (None, None)})
@@ -62,4 +77,6 @@ def test_no_documents(spark):
 
 
 def test_sample_matches_sql(spark):
-    assert_matches_corpus_sql(jobs.exact_copies(spark, sample_dir("sf0.01")), EXACT_COPIES_SQL, sample_dir("sf0.01"))
+    assert_matches_corpus_sql(
+        jobs.exact_copies(spark, sample_dir("sf0.01")), EXACT_COPIES_SQL, sample_dir("sf0.01")
+    )

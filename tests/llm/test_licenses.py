@@ -24,9 +24,14 @@ def test_notices_headers_and_full_texts(spark):
         f"{prose(1)}\nLicensed under CC BY-NC-SA 4.0\n{prose(2)}": ["CC-BY-NC-SA-4.0"],
         "Available under CC BY 4.0.": ["CC-BY-4.0"],
         "// SPDX-License-Identifier: LGPL-2.1": ["LGPL-2.1"],
-        "Copyright 2020 Example. All rights reserved. Released under GPLv2.": ["GPL-2.0", "LicenseRef-All-Rights-Reserved"],
+        "Copyright 2020 Example. All rights reserved. Released under GPLv2.": [
+            "GPL-2.0",
+            "LicenseRef-All-Rights-Reserved",
+        ],
         f"# Copyright 2020 Example\n#\n{header}\n\n{prose(3, 300)}": ["Apache-2.0"],
-        "Copyright 1999 Example\n" + full_text("BSD-3-Clause").replace("copyright holder", "Example"): ["BSD-3-Clause"],
+        "Copyright 1999 Example\n" + full_text("BSD-3-Clause").replace("copyright holder", "Example"): [
+            "BSD-3-Clause"
+        ],
         full_text("BSD-2-Clause"): ["BSD-2-Clause"],
         "This work is licensed under the Example License.": [],
         "The pilot was licensed under the old rules, and studied at MIT.": [],

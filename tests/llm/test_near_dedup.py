@@ -21,8 +21,15 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     for doc_id, text in rows:
         words = text.encode().lower().split()
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))}
-    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
-    return [(doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in components_of(sets, links).items()]
+    links = [
+        (a, b)
+        for a, b in itertools.combinations(sets, 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    return [
+        (doc_id, len(sets[doc_id]), least, doc_id == least)
+        for doc_id, least in components_of(sets, links).items()
+    ]
 
 
 def edited(text: str, edits: int, chance: random.Random) -> str:
@@ -50,7 +57,9 @@ def test_five_word_shingles(spark):
 @pytest.mark.usefixtures("tight_limits")
 def test_groups_cut_into_many_blocks_lose_no_link(spark):
     rows = borderline_corpus()
-    assert_rows(near_duplicates(frame(spark, rows), MinHash(shingle_words=2)).drop("text_hash"), brute_force(rows, 2))
+    assert_rows(
+        near_duplicates(frame(spark, rows), MinHash(shingle_words=2)).drop("text_hash"), brute_force(rows, 2)
+    )
 
 
 def test_a_crowd_of_near_copies_takes_few_comparisons(spark):
@@ -77,7 +86,9 @@ def test_signatures_estimate_the_similarity():
     minhash, agreements = MinHash(shingle_words=1), []
     for seed in range(200):
         words = [f"{seed}-{number}" for number in range(100)]
-        one, other = (np.frombuffer(minhash.sketch(" ".join(part))[2], np.uint8) for part in (words[:90], words[10:]))
+        one, other = (
+            np.frombuffer(minhash.sketch(" ".join(part))[2], np.uint8) for part in (words[:90], words[10:])
+        )
         agreements.append((one == other).mean())
     assert np.mean(agreements) == pytest.approx(0.8, abs=0.01)
     assert np.std(agreements) < 1.2 * (0.8 * 0.2 / 240) ** 0.5
@@ -86,9 +97,17 @@ def test_signatures_estimate_the_similarity():
 def test_star_steps_find_the_components(spark):
     chance = random.Random(6)
     path = chance.sample(range(60), 60)
-    links = [*itertools.pairwise(path), *((150, leaf) for leaf in range(100, 200)), (300, 301), (301, 300), (400, 400)]
+    links = [
+        *itertools.pairwise(path),
+        *((150, leaf) for leaf in range(100, 200)),
+        (300, 301),
+        (301, 300),
+        (400, 400),
+    ]
     expected = components_of({node for link in links for node in link} - {400}, links[:-1])
-    assert_rows(connected_components(spark.createDataFrame([*links, (None, 5)], "a long, b long")), expected.items())
+    assert_rows(
+        connected_components(spark.createDataFrame([*links, (None, 5)], "a long, b long")), expected.items()
+    )
 
 
 def test_odd_rows(spark):
@@ -104,4 +123,6 @@ def test_no_documents(spark):
 
 
 def test_sample_matches_sql(spark):
-    assert_matches_corpus_sql(jobs.near_copies(spark, sample_dir("sf0.01")), NEAR_COPIES_SQL, sample_dir("sf0.01"))
+    assert_matches_corpus_sql(
+        jobs.near_copies(spark, sample_dir("sf0.01")), NEAR_COPIES_SQL, sample_dir("sf0.01")
+    )

@@ -29,7 +29,9 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, vocabulary, tokenizer):
-    pieces = in_order(pack_documents(frame(spark, ODD_ROWS), vocabulary, sequence_tokens=100, separator_id=70_000))
+    pieces = in_order(
+        pack_documents(frame(spark, ODD_ROWS), vocabulary, sequence_tokens=100, separator_id=70_000)
+    )
     documents, position = [], 0
     for piece in pieces:
         assert (piece["sequence_id"], piece["offset"]) == divmod(position, 100)
@@ -46,7 +48,12 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, vocabulary
 
 def test_documents_on_one_topic_become_neighbours(spark, vocabulary):
     chance = random.Random(2)
-    topics = ["tram bus stop line fare", "flour sugar oven bake salt", "star moon orbit comet sky", "judge law court case"]
+    topics = [
+        "tram bus stop line fare",
+        "flour sugar oven bake salt",
+        "star moon orbit comet sky",
+        "judge law court case",
+    ]
     rows = [(doc_id, " ".join(chance.choices(topics[doc_id % 4].split(), k=80))) for doc_id in range(200)]
     order = [piece["doc_id"] for piece in in_order(pack_documents(frame(spark, rows), vocabulary))]
     assert sum(a % 4 != b % 4 for a, b in itertools.pairwise(order)) < 20
@@ -66,7 +73,10 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark,
     pieces = pack_documents(frame(spark, [(7, " a" * words)]), vocabulary, sequence_tokens=8)
     assert_rows(
         assemble_sequences(pieces, sequence_tokens=8, pad_id=9),
-        [(0, 8, np.full(8, 257, "<u4").tobytes(), [7], [0]), (1, words - 7, np.array(last, "<u4").tobytes(), [7], [0])],
+        [
+            (0, 8, np.full(8, 257, "<u4").tobytes(), [7], [0]),
+            (1, words - 7, np.array(last, "<u4").tobytes(), [7], [0]),
+        ],
     )
 
 
@@ -75,7 +85,10 @@ def test_no_documents(spark, vocabulary):
 
 
 def test_sample_checksums(spark, tokenizer):
-    ids = {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in sample_rows("documents", "doc_id", "text")}
+    ids = {
+        doc_id: [*tokenizer.encode(text).ids, 0]
+        for doc_id, text in sample_rows("documents", "doc_id", "text")
+    }
     pieces = rows_of(jobs.packing_layout(spark, sample_dir()))
     assert sum(piece[2] for piece in pieces) == sum(map(len, ids.values()))
     for doc_id, start, length, checksum, *_ in pieces:

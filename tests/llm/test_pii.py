@@ -79,7 +79,19 @@ def test_ordinary_text_is_left_alone(text):
 
 def test_plain_spans_are_those_of_the_patterns_and_always_stay():
     chance = random.Random(9)
-    fragments = [*"@@..++- ()a_1", "b.c", "255", "007", "1.2.", "4111 1111", "1111-1111", "5555", " dot ", "о", " six "]
+    fragments = [
+        *"@@..++- ()a_1",
+        "b.c",
+        "255",
+        "007",
+        "1.2.",
+        "4111 1111",
+        "1111-1111",
+        "5555",
+        " dot ",
+        "о",
+        " six ",
+    ]
     for _ in range(20_000):
         text = "".join(chance.choices(fragments, k=chance.randrange(25)))
         spans = personal_spans(text)
@@ -101,7 +113,9 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_redaction_changes_nothing_else(spark):
-    docs = frame(spark, [*ODD_ROWS, (20, "To jоe@example.com or 192.0.2.1.")]).withColumn("n_chars", F.lit(-1))
+    docs = frame(
+        spark, [*ODD_ROWS, (20, "To jоe@example.com or 192.0.2.1.")]
+    ).withColumn("n_chars", F.lit(-1))
     redacted = redact_personal_data(docs, length_col="n_chars")
     assert redacted.dtypes == docs.dtypes
     expected = [*((*row, -1) for row in ODD_ROWS), (20, "To [EMAIL] or [IP].", 19)]

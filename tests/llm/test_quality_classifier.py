@@ -36,7 +36,9 @@ def test_the_solver_reaches_the_least_hinge_loss():
         margins = (2 * labels - 1) * (points @ plane[:3] + plane[3])
         return plane @ plane / 2 + 0.7 * np.maximum(1 - margins, 0).sum()
 
-    fitted = np.append(*dual_coordinate_descent([(np.arange(3), point) for point in points], labels, 3, 0.7, 1e-7))
+    fitted = np.append(
+        *dual_coordinate_descent([(np.arange(3), point) for point in points], labels, 3, 0.7, 1e-7)
+    )
     assert all(objective(fitted) <= objective(fitted + step) for step in chance.normal(0, 0.01, (2000, 4)))
 
 
@@ -50,7 +52,9 @@ def test_counts_cover_all_labels_although_the_fit_is_sampled(spark):
     for seed, text in rows[:200]:
         counts[int(seed % 3 > 0), ngram_features(text)] += 1
     assert np.array_equal(model.ratios, log_count_ratios(counts, 1.0))
-    assert np.array_equal(model.weights, fit_quality_model(docs.repartition(5), labels, max_fit_rows=40).weights)
+    assert np.array_equal(
+        model.weights, fit_quality_model(docs.repartition(5), labels, max_fit_rows=40).weights
+    )
     kept = drop_low_quality(docs, model)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] % 3])
@@ -68,7 +72,9 @@ def test_unclear_labels_are_ignored_and_the_sample_is_bounded(spark):
 def test_odd_rows_with_one_class_or_none(spark, votes, predicted):
     docs = frame(spark, ODD_ROWS)
     scored = score_quality(docs, fit_quality_model(docs, spark.createDataFrame(votes, LABELS)))
-    assert_rows(scored.where("score BETWEEN 0 AND 1").drop("score"), [(doc_id, predicted) for doc_id, _ in ODD_ROWS])
+    assert_rows(
+        scored.where("score BETWEEN 0 AND 1").drop("score"), [(doc_id, predicted) for doc_id, _ in ODD_ROWS]
+    )
 
 
 def test_no_documents(spark):

@@ -41,7 +41,9 @@ def test_constraints_hold_against_the_data(wavy, directions, monotonic):
     forest = fit_forest(*wavy, directions)
     probes = np.random.default_rng(2).uniform(-0.2, 1.2, (5000, 3))
     for step in ([0.05, 0, 0], [0, -0.05, 0]):
-        assert (forest.probabilities(probes + step) >= forest.probabilities(probes) - 1e-12).all() == monotonic
+        assert (
+            forest.probabilities(probes + step) >= forest.probabilities(probes) - 1e-12
+        ).all() == monotonic
 
 
 def test_flat_scoring_equals_walking_each_tree(wavy):
@@ -50,7 +52,9 @@ def test_flat_scoring_equals_walking_each_tree(wavy):
         margin = forest.bias
         for node in forest.roots:
             while forest.left[node] != node:
-                node = (forest.left if point[forest.feature[node]] <= forest.threshold[node] else forest.right)[node]
+                node = (
+                    forest.left if point[forest.feature[node]] <= forest.threshold[node] else forest.right
+                )[node]
             margin += forest.value[node]
         assert chance == pytest.approx(1 / (1 + np.exp(-margin)))
 
@@ -60,9 +64,16 @@ def test_without_labels_only_the_base_rules_decide(spark, tmp_path):
     noise = ["".join(chance.choices(["a ", "a ", "#\n", "\n"], k=chance.randrange(90))) for _ in range(300)]
     rows = [*ODD_ROWS, *enumerate(noise, 100)]
     docs = frame(spark, rows)
-    verdicts = apply_quality_rules(docs, fit_quality_rules(docs, spark.createDataFrame([], "doc_id long, quality int")))
-    assert_matches_corpus_sql(verdicts, BASE_STATISTICS_SQL, write_corpus(tmp_path, documents=arrow_rows(rows)))
-    assert set(rows_of(verdicts.select("base_failed", "kept", "score"))) == {(True, False, 0.5), (False, True, 0.5)}
+    verdicts = apply_quality_rules(
+        docs, fit_quality_rules(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    )
+    assert_matches_corpus_sql(
+        verdicts, BASE_STATISTICS_SQL, write_corpus(tmp_path, documents=arrow_rows(rows))
+    )
+    assert set(rows_of(verdicts.select("base_failed", "kept", "score"))) == {
+        (True, False, 0.5),
+        (False, True, 0.5),
+    }
 
 
 def test_no_documents(spark):

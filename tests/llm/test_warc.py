@@ -15,7 +15,10 @@ from tests.llm.support import frame, prose, sample_rows
 from tests.support import assert_rows, rows_of, sample_dir
 
 PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3;x=1\r\nabc\r\nA\r\n0123456789\r\n0\r\nLate: 1\r\n\r\n"
+MESSAGE = (
+    b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    b"3;x=1\r\nabc\r\nA\r\n0123456789\r\n0\r\nLate: 1\r\n\r\n"
+)
 
 
 def sha1(payload: bytes) -> str:
@@ -32,7 +35,11 @@ def segments(name: str, message: bytes = MESSAGE, total: int = len(MESSAGE)) ->
     parts = [message[start : start + 7] for start in range(0, 77, 7)] + [message[77:]]
     records = [record(parts[0], "WARC-Type: response", f"WARC-Record-ID: {name}", "WARC-Segment-Number: 1")]
     for number, part in enumerate(parts[1:], 2):
-        fields = [f"WARC-Record-ID: {name}{number}", f"WARC-Segment-Origin-ID: {name}", f"WARC-Segment-Number: {number}"]
+        fields = [
+            f"WARC-Record-ID: {name}{number}",
+            f"WARC-Segment-Origin-ID: {name}",
+            f"WARC-Segment-Number: {number}",
+        ]
         last = [f"WARC-Segment-Total-Length: {total}"] if number == 12 else []
         records.append(record(part, "WARC-Type: continuation", *fields, *last))
     return records
@@ -42,10 +49,17 @@ def test_payloads_survive_segments_that_span_files(spark, tmp_path):
     texts = ["é🚌\x00" * 300, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n", prose(1, 20_000), "x"]
     rows = [(page_id, f"http://example.com/{page_id}", text) for page_id, text in enumerate(texts)]
     rows += [(None, "http://example.com/a b\r\nWARC-Type: é", "no id"), (9, None, None)]
-    write_archives(frame(spark, rows, PAGE), f"{tmp_path}/out", segment_bytes=301, chunk_bytes=97, file_bytes=9000)
+    write_archives(
+        frame(spark, rows, PAGE), f"{tmp_path}/out", segment_bytes=301, chunk_bytes=97, file_bytes=9000
+    )
     expected = [(page_id, url, text.encode(), None) for page_id, url, text in rows[:4]]
-    expected += [(None, "http://example.com/a%20b%0D%0AWARC-Type:%20%C3%A9", b"no id", None), (9, "about:blank", b"", None)]
-    assert_rows(read_archives(spark, f"{tmp_path}/out").select("page_id", "url", "payload", "problem"), expected)
+    expected += [
+        (None, "http://example.com/a%20b%0D%0AWARC-Type:%20%C3%A9", b"no id", None),
+        (9, "about:blank", b"", None),
+    ]
+    assert_rows(
+        read_archives(spark, f"{tmp_path}/out").select("page_id", "url", "payload", "problem"), expected
+    )
 
     files = list(tmp_path.glob("out/*.warc.gz"))
     assert len(files) > 10
@@ -60,7 +74,9 @@ def test_payloads_survive_segments_that_span_files(spark, tmp_path):
 
 @pytest.mark.usefixtures("tight_limits")
 def test_equal_payloads_revisit_the_largest_id(spark, tmp_path):
-    rows = [(page_id, "u", "common") for page_id in [None, *range(40), 39]] + [(50, "u", "ab"), (51, "u", "ab")]
+    rows = [
+        (page_id, "u", "common") for page_id in [None, *range(40), 39]
+    ] + [(50, "u", "ab"), (51, "u", "ab")]
     write_archives(frame(spark, rows, PAGE), f"{tmp_path}/out", revisit_min_bytes=3)
     records = read_archives(spark, f"{tmp_path}/out")
     assert_rows(
@@ -123,5 +139,7 @@ def test_no_pages(spark, tmp_path):
 
 def test_sample_round_trip(spark):
     payloads = [(page_id, html.encode()) for page_id, html in sample_rows("pages", "page_id", "html")]
-    expected = [(page_id, len(payload), sha1(payload), "response", None, None) for page_id, payload in payloads]
+    expected = [
+        (page_id, len(payload), sha1(payload), "response", None, None) for page_id, payload in payloads
+    ]
     assert_rows(jobs.archive_round_trip(spark, sample_dir()).drop("segments"), expected)
