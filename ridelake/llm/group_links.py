@@ -36,15 +36,18 @@ def spanning_links(members: DataFrame, make_test: TestFactory, scratch: Scratch)
     """Links ``a`` to ``b`` with the same components as all passing pairs within each group.
 
     ``members`` has ``group``, ``node``, the ``content`` that is tested, and its group's ``size`` in
-    rows and ``bytes`` of content. ``make_test`` gets the contents of one block.
+    rows and ``bytes`` of content. ``make_test`` gets the contents of one block. A block holds at most
+    an even share of all members, and a few megabytes unless single members are larger than that.
     """
     members = scratch.pin(members.select("group", "size", "bytes", "node", "content"))
     largest = min(_MAX_BLOCK_ROWS, row_limit(members, MAX_GROUP_ROWS))
     even_share = members.count() // shuffle_partitions(members)
-    block_rows = min(max(even_share, _MIN_BLOCK_ROWS), largest)
+    by_bytes = F.greatest(F.floor(_BLOCK_BYTES * F.col("size") / F.col("bytes")), F.lit(2))
+    block_rows = F.least(by_bytes, F.lit(min(max(even_share, _MIN_BLOCK_ROWS), largest)))
 
-    blocks = _block_count(F.col("size"), block_rows)
-    is_anchor = (blocks > 1) & (F.pmod(F.xxhash64("group", "node"), F.col("size")) < min(_ANCHORS, largest))
+    blocks = F.ceil(F.col("size") / block_rows)
+    draw = F.pmod(F.xxhash64("group", "node"), F.col("size"))
+    is_anchor = (blocks > 1) & (draw < F.least(block_rows, F.lit(_ANCHORS)))
     own_block = F.when(blocks > 1, _block_of(blocks)).otherwise(_WHOLE_GROUP)
     places = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))
     dealt = members.select(
@@ -63,20 +66,18 @@ def spanning_links(members: DataFrame, make_test: TestFactory, scratch: Scratch)
     return links.unionByName(_per_block(tiles, partial(_link_tile, make_test), "a long, b long"))
 
 
-def _block_count(rows: Column, block_rows: int) -> Column:
-    return F.ceil(rows * F.greatest(F.lit(1 / block_rows), F.col("bytes") / F.col("size") / _BLOCK_BYTES))
-
-
 def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _outsider_tiles(members: DataFrame, outsiders: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
+def _outsider_tiles(
+    members: DataFrame, outsiders: DataFrame, block_rows: Column, scratch: Scratch
+) -> DataFrame:
     """For each group, a grid with blocks of its outsiders as rows and blocks of all members as columns."""
     counted = outsiders.groupBy("group").agg(F.count("*").alias("outsiders"))
     groups = scratch.pin(counted.join(members.select("group", "size").distinct(), "group"))
     involved = join_counted(members.drop("size"), groups, ["group"], "size", "node")
-    height, width = _block_count(F.col("outsiders"), block_rows), _block_count(F.col("size"), block_rows)
+    height, width = F.ceil(F.col("outsiders") / block_rows), F.ceil(F.col("size") / block_rows)
     own_row = F.sequence(_block_of(height) * width, (_block_of(height) + 1) * width - 1)
     own_column = F.sequence(_block_of(width), height * width - 1, width)
     sides = F.create_map(F.lit(True), F.when(F.col("outside"), own_row), F.lit(False), own_column)

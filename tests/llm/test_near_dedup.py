@@ -118,6 +118,18 @@ def test_odd_rows(spark):
     assert_rows(kept.select("doc_id", "text"), set(ODD_ROWS))
 
 
+def test_texts_longer_than_a_block_are_compared_to_their_ends(spark):
+    opening = prose(1, 200_000)
+    rows = [
+        (1, f"{opening} {prose(2, 150_000)}"),
+        (2, f"{opening} {prose(2, 149_000)}"),
+        (3, f"{opening} {prose(3, 150_000)}"),
+    ]
+    assert_rows(
+        near_duplicates(frame(spark, rows)).select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 3)]
+    )
+
+
 def test_no_documents(spark):
     assert rows_of(near_duplicates(frame(spark, []))) == []
 
