@@ -1,7 +1,8 @@
 """Operators that turn a raw text corpus into training data. Nothing else in the library needs them.
 
 Operators on documents take the names of the integer id column and of the text column, and read no
-other column. The ids in their results are always called ``doc_id``.
+other column. The ids in their results are always called ``doc_id``. Bytes in a text that are not UTF-8
+are read as U+FFFD.
 """
 
 import sys

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def or_empty(text: Column | str) -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+    """The text, with null read as empty and any bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -69,7 +69,7 @@ def write_archives(
 
     payloads = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
-        F.col(url_col).alias("url"),
+        or_empty(url_col).alias("url"),
         or_empty(html_col).cast("binary").alias("payload"),
     )
     with Scratch(pages.sparkSession) as scratch:
