@@ -51,10 +51,11 @@ def map_rows(
     return rows.mapInArrow(apply, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The batches, cut between rows into slices with about ``size`` bytes of ``text``."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut between rows into slices with about ``size`` bytes or list items in ``column``."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        length = pc.list_value_length if isinstance(batch[column], pa.ListArray) else pc.binary_length
+        ends = np.cumsum(length(batch[column]).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)

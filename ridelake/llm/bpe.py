@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.llm.batches import bytes_of, offsets_of
+from ridelake.llm.batches import bytes_of, offsets_of, slices
 from ridelake.llm.documents import texts_of
 from ridelake.llm.vocabulary import Vocabulary, WordEncoder
 from ridelake.operators.skew import splittable
@@ -22,14 +22,17 @@ from ridelake.workspace import pin
 # The tokenizer never merges across such a boundary.
 _WORD = r"(?U)\s*+(?:\p{L}++(?=[ .,;:!?\n])|\S++)|\s++"
 
+_SLICE_WORDS = 1 << 20
+_IDS_PER_ROW = 8
+
 
 def split_words(text: Column | str) -> Column:
     """The words of a text, which add up to the whole text."""
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of the column ``text``, with its number of ``uses`` and its ``ids``."""
+def word_table(texts: DataFrame, vocabulary: Vocabulary, min_uses: int = 1) -> DataFrame:
+    """Each distinct ``word`` of the column ``text`` with at least ``min_uses`` ``uses``, and its ``ids``."""
     definition = texts.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +42,7 @@ def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield batch.append_column("ids", encoder.encode_words(batch["word"]))
 
     words = texts.select(F.explode(split_words("text")).alias("word"))
-    counted = words.groupBy("word").agg(F.count("*").alias("uses"))
+    counted = words.groupBy("word").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_uses)
     return counted.mapInArrow(encode_words, "word string, uses long, ids array<int>")
 
 
@@ -47,41 +50,36 @@ def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
-    max_broadcast_bytes: int = 128 << 20,
+    min_table_uses: int = 2,
+    max_broadcast_bytes: int = 64 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """``doc_id`` and ``ids`` of each row, as the tokenizer encodes its text without adding tokens.
 
     The most used words, up to ``max_broadcast_bytes`` of the word table, are joined to their
-    positions where the texts are read, so no frequent word is ever a shuffle key. The positions of
-    all other words meet the table in a shuffle join, and return to their documents.
+    positions where the texts are read, so no frequent word is ever a shuffle key. If the table is
+    larger, the other positions meet it in a shuffle join, and the texts are shuffled once to get them.
+
+    Words with fewer than ``min_table_uses`` uses skip the table and are encoded where they stand. At
+    the default that is still once each; a higher value trades repeated encoding for a smaller table.
 
     A null or empty text has no ids. Null and repeated ids and repeated rows are passed through, a
     special token's spelling in a text gives its id, and no rows give no result.
     """
     texts = texts_of(docs, id_col, text_col)
-    table = pin(word_table(texts, vocabulary))
+    table = pin(word_table(texts, vocabulary, min_table_uses))
     is_common, all_common = _most_used(table, max_broadcast_bytes)
     collected = table.where(is_common).select("word", "ids").toArrow()
-    common = docs.sparkSession.sparkContext.broadcast(
-        [column.combine_chunks() for column in collected.columns]
-    )
+    context = docs.sparkSession.sparkContext
+    common = context.broadcast([column.combine_chunks() for column in collected.columns])
+    definition = context.broadcast(vocabulary.definition)
 
     def place_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known_words, known_ids = common.value
-            first_word = offsets_of(batch["words"])
-            rows = pc.index_in(batch["words"].flatten(), known_words)
-            if rows.null_count:
-                positions, rare_ids = batch["rare"].flatten().flatten()
-                at = first_word[pc.list_parent_indices(batch["rare"]).to_numpy()] + positions.to_numpy()
-                rows = rows.fill_null(-1).to_numpy().copy()
-                rows[at] = len(known_ids) + np.arange(len(at))
-                known_ids = pa.concat_arrays([known_ids, rare_ids.cast(known_ids.type)])
-            word_ids = known_ids.take(rows)
-            ids = pa.ListArray.from_arrays(offsets_of(word_ids)[first_word], word_ids.flatten())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        encoder = None
+        for batch in slices(batches, "words", _SLICE_WORDS):
+            encoder = encoder or WordEncoder(definition.value)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _ids(batch, *common.value, encoder)})
 
     ready = texts if all_common else _with_rare_ids(texts, table.where(~is_common), common)
     split = ready.withColumn("words", split_words("text")).drop("text")
@@ -100,15 +98,20 @@ def decode(
     become U+FFFD. Other columns stay, but one called ``text_col`` is replaced.
     """
     pieces = vocabulary.pieces()
-    table = pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())})
+    listed = pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())})
+    table = F.broadcast(pin(encoded.sparkSession.createDataFrame(listed)))
     carried = [name for name in encoded.columns if name not in (ids_col, text_col)]
     # The leading constant keeps the struct from being empty.
     row = F.struct(F.lit(True), *(F.col(f"`{name}`").alias(f"c{at}") for at, name in enumerate(carried)))
-    tokens = (
-        encoded.select(row.alias("row"), F.posexplode_outer(ids_col).alias("position", "id"))
-        .join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-        .selectExpr("if(position > 0, NULL, row) AS row", "piece")
-    )
+    # A row of several ids is joined once for each, which is much cheaper than a row for every id.
+    ids = F.col(ids_col)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(_IDS_PER_ROW))
+    runs = F.posexplode(F.transform(starts, lambda start: F.slice(ids, start, _IDS_PER_ROW)))
+    joined = encoded.select(row.alias("row"), runs.alias("position", "run"))
+    for at in range(_IDS_PER_ROW):
+        joined = joined.withColumn("id", F.get("run", at)).join(table.toDF("id", f"piece{at}"), "id", "left")
+    spelled = " || ".join(f"ifnull(piece{at}, X'')" for at in range(_IDS_PER_ROW))
+    tokens = joined.selectExpr("if(position = 0, row, NULL) AS row", f"{spelled} AS piece")
     gathered = tokens.mapInArrow(_gather_pieces, StructType([tokens.schema["row"]]).add("text", "string"))
     restored = [F.col(f"row.c{at}").alias(name) for at, name in enumerate(carried)]
     return gathered.select(*restored, F.col("text").alias(text_col))
@@ -130,9 +133,9 @@ def _with_rare_ids(texts: DataFrame, rare_words: DataFrame, common: Broadcast) -
     keyed = texts.withColumn("row", F.unhex(F.sha2(F.concat_ws(":", "doc_id", F.sha2("text", 256)), 224)))
 
     def find_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "words", _SLICE_WORDS):
             words, first_word = batch["words"].flatten(), offsets_of(batch["words"])
-            at = np.flatnonzero(~pc.is_in(words, common.value[0]).to_numpy(zero_copy_only=False))
+            at = np.flatnonzero(_rows_of(words, common.value[0]) < 0)
             rows = np.searchsorted(first_word, at, side="right") - 1
             yield pa.record_batch(
                 {"row": batch["row"].take(rows), "position": at - first_word[rows], "word": words.take(at)}
@@ -145,6 +148,33 @@ def _with_rare_ids(texts: DataFrame, rare_words: DataFrame, common: Broadcast) -
     return keyed.join(splittable(rare), "row", "left").drop("row")
 
 
+def _rows_of(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each word is in ``known``, or -1. Only the smaller side, the batch, is hashed."""
+    coded = words.dictionary_encode()
+    codes = pc.index_in(known, coded.dictionary)
+    rows = np.full(len(coded.dictionary), -1, np.int32)
+    rows[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+    return rows[coded.indices.to_numpy()]
+
+
+def _ids(batch: pa.RecordBatch, known: pa.Array, known_ids: pa.Array, encoder: WordEncoder) -> pa.ListArray:
+    """Fill each position from the common words, from the row's ``rare`` ones, or else by encoding."""
+    words, first_word = batch["words"].flatten(), offsets_of(batch["words"])
+    rows, sources = _rows_of(words, known), [known_ids]
+
+    def fill(at: np.ndarray, ids: pa.Array) -> None:
+        rows[at] = sum(map(len, sources)) + np.arange(len(at))
+        sources.append(ids.cast(known_ids.type))
+
+    if "rare" in batch.column_names:
+        positions, ids = batch["rare"].flatten().flatten()
+        fill(np.repeat(first_word[:-1], np.diff(offsets_of(batch["rare"]))) + positions.to_numpy(), ids)
+    unlisted = np.flatnonzero(rows < 0)
+    fill(unlisted, encoder.encode_words(words.take(unlisted)))
+    word_ids = pa.concat_arrays(sources).take(rows)
+    return pa.ListArray.from_arrays(offsets_of(word_ids)[first_word], word_ids.flatten())
+
+
 def _gather_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join up the pieces from each non-null ``row`` to the next, which may lie in a later batch."""
     open_row, open_text = None, bytearray()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.batches import map_rows, text_slices
+from ridelake.llm.batches import map_rows, slices
 from ridelake.llm.documents import texts_of
 from ridelake.llm.hilbert import Curve
 from ridelake.llm.vocabulary import Vocabulary, WordEncoder
@@ -119,7 +119,7 @@ def _place(
         state = worker_state.value
         if "encoder" not in state:
             state["encoder"] = WordEncoder(state["definition"])
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in slices(batches, "text", _SLICE_BYTES):
             documents = state["encoder"].encode_texts(batch["text"])
             yield pa.record_batch(
                 {

@@ -30,7 +30,8 @@ def ids_of(tokenizer, text: str | None) -> list[int]:
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 2000, 0])
-def test_ids_are_those_of_the_tokenizer(spark, vocabulary, tokenizer, max_broadcast_bytes):
+def test_ids_are_those_of_the_tokenizer(spark, vocabulary, tokenizer, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(bpe, "_SLICE_WORDS", 500)
     rows = [*ODD_ROWS, *enumerate(tricky_texts(1500), 100)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 200}):
         encoded = bpe.encode(frame(spark, rows), vocabulary, max_broadcast_bytes=max_broadcast_bytes)
