@@ -13,25 +13,44 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# All from the last match up to the next number outside strings, and that number unless it stands for a name.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+
 
 def parse_complete(text: Column, schema: str) -> Column:
     """Decode one whole JSON value of the declared shape; anything else is null.
 
     On its own, ``from_json`` ignores trailing text and takes an object for an array of one. Inside
-    an envelope it does neither: the closing field is reached only after exactly one value. A field
-    of the wrong type becomes null and leaves its neighbours intact.
+    an envelope it does neither, if the envelope ends up with just its own two keys. The closing key
+    is the digest of the text, so the text cannot supply it. A field of the wrong type becomes null
+    and leaves its neighbours intact.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')),
-        f"value {schema}, closed boolean, flawed string",
-        _STRICT_JSON,
-    )
 
     def unwrap(parsed: Column) -> Column:
         well_formed = parsed["flawed"].isNull() | F.try_parse_json(parsed["flawed"]).isNotNull()
-        return F.when(parsed["closed"] & well_formed, parsed["value"])
+        return F.when(well_formed, parsed["value"])
+
+    def parse(closing_key: Column) -> Column:
+        envelope = F.concat(F.lit('{"value":'), text, F.lit(',"'), closing_key, F.lit('":0}'))
+        intact = F.json_object_keys(envelope) == F.array(F.lit("value"), closing_key)
+        return F.when(
+            intact, bind(F.from_json(envelope, f"value {schema}, flawed string", _STRICT_JSON), unwrap)
+        )
+
+    return bind(F.md5(text), parse)
+
+
+def quote_numbers(text: Column, mark: Column) -> Column:
+    """Turn each number of a JSON text into a string that starts with ``mark``, so that none is rounded."""
+    return F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+
 
-    return bind(envelope, unwrap)
+def unquote_numbers(text: Column, mark: Column) -> Column:
+    """Undo ``quote_numbers``."""
+    return F.regexp_replace(text, F.concat(F.lit('"'), mark, F.lit('([^"]+)"')), "$1")
 
 
 def payload(schema: str) -> Column:

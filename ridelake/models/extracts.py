@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.payloads import payload
+from ridelake.functions.payloads import payload, quote_numbers, unquote_numbers
 from ridelake.functions.values import bind, lookup, or_zero, zip_shortest
 from ridelake.schemas import PAYLOADS
 from ridelake.sources.api import REQUEST, latest_attempts
@@ -51,7 +51,10 @@ def stop_occupancy(responses: DataFrame) -> DataFrame:
 
 
 def line_schedules(responses: DataFrame) -> DataFrame:
-    """The top-level members of each line's timetable payload, which has no fixed schema."""
+    """The top-level members of each line's timetable payload, which has no fixed schema.
+
+    Numbers keep their own text, however large or precise they are.
+    """
     named = F.map_entries(payload("map<string, variant>"))
     numbered = F.transform(
         payload("array<variant>"),
@@ -61,8 +64,12 @@ def line_schedules(responses: DataFrame) -> DataFrame:
     text = F.col("value_json")
     return (
         _answers(responses, "schedules")
-        .select(F.col("request_key").alias("line_id"), F.inline(members).alias("member", "value"))
-        .withColumn("value_json", F.coalesce(F.to_json("value"), F.lit("null")))
+        .withColumn("mark", F.md5("body"))
+        .withColumn("body", quote_numbers(F.col("body"), F.col("mark")))
+        .select(F.col("request_key").alias("line_id"), "mark", F.inline(members).alias("member", "value"))
+        .withColumn(
+            "value_json", F.coalesce(unquote_numbers(F.to_json("value"), F.col("mark")), F.lit("null"))
+        )
         .select(
             "line_id",
             "member",

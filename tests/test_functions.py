@@ -81,6 +81,7 @@ def test_zipping_stops_at_the_shorter_array(spark):
 def test_only_one_whole_json_value_is_accepted(spark):
     # Deliberately corrupted bodies, made up for the test.
     broken = ["", "[", '[{"a":1}', '[{"a":1},]', "[{'a':1}]", '{"a":1}', "[] x", "[][]", "[]}", "null"]
+    broken += ['[{"a":1}],"total":1', '[{"a":1}],"closed":true} junk', '[],"value":[]', "[]}"]
     cases = {"[]": [], ' [{"a":1,"b":2}]\n': [1], '[{"a":"x"},{"a":2}]': [None, 2]}
     assert_maps(
         spark,
