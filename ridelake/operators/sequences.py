@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -111,13 +112,25 @@ class Previous(Fold):
         return F.when(F.row_number().over(block) == 1, carried).otherwise(self.over(block))
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """A measurement that several scans can share: the condition for hot groups, if there are any."""
+
+    is_hot: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+        """Measure now."""
+        return cls(hot_groups(rows, keys))
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     *passes: Mapping[str, Fold],
     distinct: bool = False,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | GroupSizes | None = None,
 ) -> DataFrame:
     """Add a column for each fold, computed along ``order`` within the groups of ``keys``.
 
@@ -125,9 +138,10 @@ def scan(
     no set order. With ``distinct``, repeated rows are dropped first, within the same shuffle.
 
     Group sizes are measured at once on ``rows``, or on ``sized_by``: a table that is cheaper to
-    read and whose groups are no smaller.
+    read and whose groups are no smaller, or an earlier measurement of one.
     """
-    is_hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    sizes = rows if sized_by is None else sized_by
+    is_hot = sizes.is_hot if isinstance(sizes, GroupSizes) else hot_groups(sizes, keys)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     if distinct:
         ordinary = ordinary.repartition(*keys).distinct()
