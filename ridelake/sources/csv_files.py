@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ridelake.functions.values import first_match
 from ridelake.operators.merge import union_by_name
 from ridelake.sources.folders import Folder
+from ridelake.workspace import Scratch
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -40,21 +41,26 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     ).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, pattern: str, schema: str | None = None, multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, pattern: str, schema: str | None = None) -> DataFrame:
     """Read all files that match a path or glob, aligning columns by header name in any case.
 
-    Spark aligns the files of one scan by position, so there is a scan for each distinct header.
     With a ``schema`` the result has exactly its columns and types; without one it has every column
     found, as text under a lower-case name. A column that a file lacks is null, and so is empty text.
+    In a file with Windows line ends, a quoted line end is read as a plain newline.
 
-    Pass ``multi_line=False`` for files without quoted line breaks: large ones can then be split.
+    A first pass finds each file's header, and whether it has quoted line breaks. Only such a file is
+    read by a single task; others are split. Spark aligns the files of one scan by position, so there
+    is a scan for each kind of file, and files are named one by one only if there are several kinds.
     """
-    scans = [
-        _read_alike(spark, group.header, group.files, multi_line)
-        for group in sorted(_files_by_header(spark, pattern).collect())
-    ]
+    with Scratch(spark) as scratch:
+        files = scratch.pin(_describe_files(spark, pattern))
+        kinds = sorted(files.select("header", "multi_line").dropna().distinct().collect())
+
+        def paths(header: str, multi_line: bool) -> list[str]:
+            alike = files.where((F.col("header") == header) & (F.col("multi_line") == multi_line))
+            return [pattern] if len(kinds) == 1 else [file.path for file in alike.toLocalIterator()]
+
+        scans = [_read_alike(spark, *kind, paths(*kind)) for kind in kinds]
     if not scans:
         raise FileNotFoundError(f"No CSV file with a header matches {pattern}")
     merged = union_by_name(scans)
@@ -99,24 +105,26 @@ def _all_fit(text: Column, kind: str) -> Column:
     return F.bool_and(F.when(text.isNotNull(), fits))
 
 
-def _files_by_header(spark: SparkSession, pattern: str) -> DataFrame:
-    lines = spark.read.text(pattern, lineSep="\n").where("_metadata.file_block_start = 0")
-    numbered = lines.select(
-        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("position")
+def _describe_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path`` and ``header`` of each file, and ``multi_line`` if a line leaves a quote open."""
+    lines = spark.read.text(pattern).select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), "value").alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("unclosed"),
     )
     # The path comes as an escaped URI, and the reader would take its special characters for a glob.
     plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     literal_path = F.regexp_replace(plain_path, r"[\\*?\[\]{}]", r"\\$0")
     return (
-        numbered.groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list(literal_path).alias("files"))
+        lines.where("unclosed OR line.file_block_start = 0")
+        .groupBy("file_path")
+        .agg(F.min("line")["value"].alias("header"), F.max("unclosed").alias("multi_line"))
+        .select(literal_path.alias("path"), "header", "multi_line")
     )
 
 
-def _read_alike(spark: SparkSession, header: str, files: list[str], multi_line: bool) -> DataFrame:
-    titles = next(csv.reader([header.lstrip("\N{BYTE ORDER MARK}").rstrip("\r")]))
+def _read_alike(spark: SparkSession, header: str, multi_line: bool, files: list[str]) -> DataFrame:
+    titles = next(csv.reader([header.lstrip("\N{BYTE ORDER MARK}")]))
     names = [title.strip().lower() or f"column_{place}" for place, title in enumerate(titles)]
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
     return reader.options(**_DIALECT, multiLine=multi_line).csv(files)
