@@ -73,7 +73,8 @@ def timed_connections(
     """Per cluster and day, the changes to another route that leave a convenient wait.
 
     Pairs of calls are counted, not listed: running totals give the departures in reach of each
-    arrival, less those of its own route. Each hour of a cluster's day is counted on its own.
+    arrival, less those of its own route. Both run over at most one row per second of the clock,
+    however many routes meet at a cluster.
     """
     calls = (
         timetable.calls(stop_times)
@@ -82,37 +83,40 @@ def timed_connections(
         .join(trips, "trip_id")
         .join(network.clusters_by_stop_code(line_stops), "stop_code")
     )
-    # A departure is listed in every hour that holds an arrival it could serve.
-    hours = f"""sequence(
-        floor((second - leaves * {max_wait}) / {HOUR_SECONDS}),
-        floor((second - leaves * {min_wait}) / {HOUR_SECONDS}))"""
     events = pin(
         calls.selectExpr("*", "posexplode(array(arrival, departure)) AS (leaves, second)")
-        .selectExpr("*", f"explode({hours}) AS hour")
-        .groupBy("cluster_code", "service_id", "route_id", "hour", "second")
+        .dropna(subset="second")
+        .groupBy("cluster_code", "service_id", "route_id", "second")
         .agg(F.expr("sum(1 - leaves) AS arrivals"), F.sum("leaves").alias("departures"))
     )
     running, days = timetable.typical_days(events, dates, ["cluster_code"])
     cluster_day = ["cluster_code", "typical_date"]
+    totals = [F.sum(name).alias(name) for name in ("arrivals", "departures")]
 
     def in_reach(*keys: str) -> Column:
-        in_time_order = Window.partitionBy(*cluster_day, "hour", *keys).orderBy("second")
+        in_time_order = Window.partitionBy(*cluster_day, *keys).orderBy("second")
         in_time, too_soon = (
             F.sum("departures").over(in_time_order.rangeBetween(Window.unboundedPreceding, wait))
             for wait in (max_wait, min_wait - 1)
         )
         return in_time - or_zero(too_soon)
 
+    # If anything leaves in reach, only the route that has all of it can be without a connection.
+    stranded = "CASE onward WHEN 0 THEN arrivals WHEN most.own THEN most.arrivals ELSE 0 END"
     return (
         events.join(running, ["cluster_code", "service_id"])
+        .groupBy(*cluster_day, "route_id", "second")
+        .agg(*totals)
+        .withColumn("own", in_reach("route_id"))
+        .groupBy(*cluster_day, "second")
+        .agg(*totals, F.expr("sum(arrivals * own) AS same_route"), F.expr("max((own, arrivals)) AS most"))
         .withColumn("onward", in_reach())
-        .withColumn("onward", F.col("onward") - in_reach("route_id"))
         .where("arrivals > 0")
         .groupBy(*cluster_day)
         .agg(
             F.sum("arrivals").alias("arrivals"),
-            F.expr("sum(if(onward > 0, arrivals, 0)) AS connected_arrivals"),
-            F.expr("sum(arrivals * onward) AS connections"),
+            F.expr(f"sum(arrivals - {stranded}) AS connected_arrivals"),
+            F.expr("sum(arrivals * onward - same_route) AS connections"),
         )
         .join(days, cluster_day)
         .select("cluster_code", "service_date", "arrivals", "connected_arrivals", "connections")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import METRES_PER_DEGREE, metres_between
 from ridelake.operators.graphs import with_component
 from ridelake.operators.merge import union_by_name
-from ridelake.operators.skew import splittable
-from ridelake.workspace import pin
+from ridelake.operators.skew import broadcast_if_few, shuffle_partitions, splittable
+from ridelake.workspace import Scratch, pin
 
 _EARTH_RADIUS = math.degrees(METRES_PER_DEGREE)
 # Allowances for rounding: on the width of a cell, and on distances to its walls.
@@ -24,19 +24,30 @@ _TOLERANCE_METRES = 0.001
 _CELL = ["_x", "_y", "_z"]
 
 
-def pairs_within(points: DataFrame, others: DataFrame, metres: float) -> DataFrame:
+def pairs_within(points: DataFrame, others: DataFrame, metres: float, max_cell_sites: int = 256) -> DataFrame:
     """Join rows with a ``position`` to rows with an ``other_position`` that far away at most.
 
     Adds their distance as ``metres``. Cells are as wide as the search circle, so each circle
-    touches two cells along each axis, and each pair is met once.
+    touches two cells along each axis, and each pair is met once. A cell with more than
+    ``max_cell_sites`` of ``others`` is salted, so that its pairs are made by several tasks.
     """
     side = 2 * metres * _MARGIN
-    return (
-        _with_cells_around(points, side)
-        .join(_with_cell(others, "other_position", side), _CELL)
-        .drop(*_CELL)
-        .withColumn("metres", _distance())
-        .where(F.col("metres") <= metres)
+    visits, sites, keys = _with_cells_around(points, side), _with_cell(others, "other_position", side), _CELL
+    shares = F.ceil(F.count("*") / max_cell_sites).alias("_shares")
+    crowded = sites.groupBy(*_CELL).agg(shares).where("_shares > 1")
+    if not crowded.isEmpty():
+        crowded, keys = broadcast_if_few(pin(crowded)), [*_CELL, "_salt"]
+        count = F.coalesce("_shares", F.lit(1))
+        salts = F.explode(F.sequence(F.lit(0), count - 1)), F.pmod(F.xxhash64(*others.columns), count)
+        # A stated number of tasks keeps Spark from merging them for having so little input.
+        visits, sites = (
+            rows.join(crowded, _CELL, "left")
+            .select(*rows.columns, salt.alias("_salt"))
+            .repartition(shuffle_partitions(rows), *keys)
+            for rows, salt in zip((visits, sites), salts)
+        )
+    return visits.join(sites, keys).drop(*keys).withColumn("metres", _distance()).where(
+        F.col("metres") <= metres
     )
 
 
@@ -77,14 +88,15 @@ def nearest_within(
     return points.join(splittable(found), "position", "left").fillna(0, "in_reach")
 
 
-def proximity_groups(points: DataFrame, metres: float) -> DataFrame:
+def proximity_groups(points: DataFrame, metres: float, max_cell_pairs: int = 4096) -> DataFrame:
     """Each ``id`` with ``group_id``, the least id that a chain of short enough steps reaches.
 
     Cells are made so small that all points of one are in reach of each other. It is then enough to
     find one close pair between two cells, and the graph has a bounded number of edges per cell
     however crowded the cell is.
     """
-    celled = _with_cell(points, "position", metres / math.sqrt(3) / _MARGIN)
+    side = metres / math.sqrt(3) / _MARGIN
+    celled = _with_cell(points, "position", side)
     heads = celled.groupBy(*_CELL).agg(F.min("id").alias("head"))
     members = pin(celled.join(splittable(heads), _CELL).select("id", "head", "position"))
 
@@ -93,21 +105,68 @@ def proximity_groups(points: DataFrame, metres: float) -> DataFrame:
         anchors.toDF("src", "position"), anchors.toDF("dst", "other_position"), 3 * metres
     ).where("src < dst")
     heads_touch = F.col("metres") <= metres
-    spots = splittable(members.select("head", "position").distinct())
-    others_touch = (
-        nearby_cells.where(~heads_touch)
-        .select("src", "dst")
-        .join(spots.toDF("src", "position"), "src")
-        .join(
-            spots.toDF("other_head", "other_position"),
-            (F.col("dst") == F.col("other_head")) & (_distance() <= metres),
-            "semi",
-        )
+    undecided = nearby_cells.where(~heads_touch)
+    others_touch = _touching_cells(
+        undecided, members.select("position").distinct(), side, metres, max_cell_pairs
     )
-    edges = nearby_cells.where(heads_touch).select("src", "dst").union(others_touch.select("src", "dst"))
+    edges = nearby_cells.where(heads_touch).select("src", "dst").union(others_touch)
     return with_component(members, "head", edges).selectExpr("id", "component AS group_id")
 
 
+def _touching_cells(
+    pairs: DataFrame, spots: DataFrame, side: float, metres: float, max_pairs: int
+) -> DataFrame:
+    """The ``src`` and ``dst`` of the pairs of cells, each given by a position, that have two close spots.
+
+    Two parts of cells are ruled out if their bounding boxes are too far apart, and accepted if a spot
+    of each is close enough. Otherwise they are compared spot by spot if that takes at most
+    ``max_pairs`` comparisons, and cut into eighths if it takes more.
+    """
+
+    def cell(position: str, width: float) -> Column:
+        return F.struct(*(F.floor(axis).alias(name) for name, axis in zip(_CELL, _in_space(position, width))))
+
+    axes = _in_space("position", 1)
+    box = F.struct(
+        F.count("*").alias("spots"),
+        F.min("position").alias("spot"),
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
+    )
+    gaps = [
+        f"greatest(box.low[{at}] - other.high[{at}], other.low[{at}] - box.high[{at}], 0)" for at in range(3)
+    ]
+    may_touch = F.sqrt(sum(F.expr(gap) ** 2 for gap in gaps)) <= metres + _TOLERANCE_METRES
+    touches = metres_between(F.col("box.spot"), F.col("other.spot")) <= metres
+
+    undecided = pairs.select("src", "dst", cell("position", side), cell("other_position", side))
+    found, whole_side = [], side
+    with Scratch(pairs.sparkSession) as scratch:
+        while True:
+            parts = spots.withColumns({"whole": cell("position", whole_side), "part": cell("position", side)})
+            boxes = parts.groupBy("whole", "part").agg(box.alias("box"))
+            few = F.expr(f"box.spots * other.spots <= {max_pairs}") | F.lit(side < _TOLERANCE_METRES)
+            rated = scratch.pin(
+                undecided.toDF("src", "dst", "whole", "other_whole")
+                .join(boxes, "whole")
+                .join(boxes.toDF("other_whole", "other_part", "other"), "other_whole")
+                .where(may_touch)
+                .select("src", "dst", "part", "other_part", touches.alias("touches"), few.alias("few"))
+            )
+            compared = (
+                rated.where("few AND NOT touches")
+                .join(parts.select("part", "position"), "part")
+                .join(parts.selectExpr("part AS other_part", "position AS other_position"), "other_part")
+                .where(_distance() <= metres)
+            )
+            found.append(rated.where("touches").select("src", "dst").union(compared.select("src", "dst")))
+            crowded = rated.where("NOT few AND NOT touches").drop("touches", "few")
+            if crowded.isEmpty():
+                return pin(union_by_name(found).distinct())
+            undecided = crowded.join(found[-1], ["src", "dst"], "anti")
+            whole_side, side = side, side / 2
+
+
 def _compare(visits: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
     """The sites in reach of each visit's point, within the cell that it visits."""
     return (

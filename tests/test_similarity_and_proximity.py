@@ -4,10 +4,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ridelake.functions.geo import METRES_PER_DEGREE
 from ridelake.operators import proximity, similarity
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 POINT = "id string, position struct<lat: double, lon: double>"
 
@@ -32,17 +34,35 @@ def close_pairs(points):
     return [pair for pair in distances if pair[2] <= 300]
 
 
-def test_pairs_within_a_distance_anywhere_on_the_globe(spark):
+@pytest.mark.parametrize("max_cell_sites", [4, 1000])
+def test_pairs_within_a_distance_anywhere_on_the_globe(spark, max_cell_sites):
     points = scattered(60, seed=1)
     table = spark.createDataFrame(points, POINT)
-    pairs = proximity.pairs_within(table, table.toDF("other", "other_position"), 300)
+    pairs = proximity.pairs_within(table, table.toDF("other", "other_position"), 300, max_cell_sites)
     assert_rows(pairs.where("id < other").select("id", "other", "metres"), close_pairs(points))
 
 
-def test_groups_follow_chains_of_short_steps(spark):
+def test_the_pairs_of_a_crowded_cell_are_shared_among_tasks(spark):
+    crowd = spark.range(1500).selectExpr("id", "struct(45D AS lat, 5D AS lon) AS position")
+    pairs = proximity.pairs_within(crowd, crowd.toDF("other", "other_position"), 300, max_cell_sites=32)
+    made = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(made) == 1500**2 and max(made) < sum(made) / 3
+
+
+@pytest.mark.parametrize(("metres_apart", "groups"), [(299.9, 1), (300.1, 2)])
+def test_two_crowded_rows_of_stops_are_not_compared_pair_by_pair(spark, metres_apart, groups):
+    # All 2.5 billion pairs would take minutes. Only the last stops of the rows are that close.
+    offset = f"(1 - 2 * (id % 2)) * ({metres_apart} / 2 + (49999 - id div 2) / 1000) / {METRES_PER_DEGREE}D"
+    stops = spark.range(100_000).selectExpr("id", f"struct(45 + {offset} AS lat, 5D AS lon) AS position")
+    assert proximity.proximity_groups(stops, 300).select("group_id").distinct().count() == groups
+
+
+@pytest.mark.parametrize("max_cell_pairs", [1, 4096])
+def test_groups_follow_chains_of_short_steps(spark, max_cell_pairs):
     points = scattered(350, seed=2)
     groups = brute_force.components(dict(points), [pair[:2] for pair in close_pairs(points)])
-    assert_rows(proximity.proximity_groups(spark.createDataFrame(points, POINT), 300), groups.items())
+    found = proximity.proximity_groups(spark.createDataFrame(points, POINT), 300, max_cell_pairs)
+    assert_rows(found, groups.items())
 
 
 @pytest.mark.parametrize("max_cell_sites", [12, 1000])
