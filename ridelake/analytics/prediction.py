@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.dates import HALF_HOUR_SECONDS, is_weekend
-from ridelake.models.passages import PASSAGE, is_plausible
+from ridelake.models.passages import GLITCH_SECONDS, PASSAGE, is_plausible
 from ridelake.operators.regression import fit_effects, repeatable_sum
 from ridelake.workspace import pin
 
 
-def final_delays(passages: DataFrame, test_days: int = 7) -> DataFrame:
-    """Correct the first announced delay of each recent passage that was seen more than once."""
+def final_delays(passages: DataFrame, test_days: int = 7, glitch_seconds: int = GLITCH_SECONDS) -> DataFrame:
+    """Correct the first announced delay of each recent passage that was seen more than once.
+
+    A first delay beyond ``glitch_seconds`` is not believed, and the correction then starts from 0.
+    All older passages train the model; errors are clipped, so a glitch weighs no more than a miss.
+    """
     first = F.col("first_delay")
-    plausible = is_plausible("first_delay")
+    plausible = is_plausible("first_delay", glitch_seconds)
     lead = F.expr("service_day + scheduled_arrival - unix_seconds(first_seen)")
     features = {
         "score": F.when(plausible, first).otherwise(0).cast("double"),
@@ -36,7 +40,7 @@ def final_delays(passages: DataFrame, test_days: int = 7) -> DataFrame:
         return repeatable_sum(error) / (F.count("*") + prior_passages)
 
     model = fit_effects(
-        training.where(plausible & is_plausible("delay")),
+        training,
         [
             (["delay_class"], correction(400, 5)),
             (["weekend", "half_hour"], correction(90, 20)),

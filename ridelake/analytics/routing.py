@@ -10,7 +10,7 @@ from ridelake.functions.dates import HOUR_SECONDS
 from ridelake.models import network, timetable
 from ridelake.operators.graphs import shortest_paths
 from ridelake.operators.sequences import BEFORE, Greatest, Previous
-from ridelake.workspace import LoopState, pin
+from ridelake.workspace import LoopState, Scratch, pin
 
 _NEVER = 2**31 - 1
 
@@ -68,40 +68,47 @@ def earliest_arrivals(
 ) -> DataFrame:
     """The earliest ``arrival_seconds`` at each reachable cluster, for all service dates at once.
 
-    Each pass adds one whole ride, so there are as many passes as the best journeys have rides.
-    ``tried_from`` tells which departures of a cluster were boarded before; none is boarded twice.
+    Dates with the same services are searched once. Each pass adds one whole ride, so there are as
+    many passes as the best journeys have rides. ``tried_from`` tells which departures of a cluster
+    were boarded before; none is boarded twice.
     """
-    calls = _usable_calls(stop_times, trips, line_stops)
-    departures = calls.join(pin(timetable.day_masks(dates, "service_id")), "service_id")
+    days = pin(timetable.typical_days(trips, dates, [])[1])
     origin = network.main_interchange(line_stops, "cluster").first()
-    start = dates.join(trips.select("service_id").distinct(), "service_id").select(
+    start = days.where("service_date = typical_date").select(
         "service_date",
         F.lit(origin and origin.cluster_code).cast("string").alias("cluster_code"),
         F.lit(leaving_at).alias("arrival_seconds"),
         F.lit(_NEVER).alias("tried_from"),
     )
-
-    reached = LoopState(start.dropna().distinct())
-    while not (improved := reached.rows.where("arrival_seconds < tried_from")).isEmpty():
-        settled = reached.rows.withColumn("tried_from", F.col("arrival_seconds"))
-        # Once stored, the few boardings of a late pass are joined to the calls without shuffling those.
-        boardings = pin(_board(improved, departures))
-        ridden = _ride(boardings, calls).withColumn("tried_from", F.lit(_NEVER))
-        reached.advance(
-            settled.unionByName(ridden)
-            .groupBy("service_date", "cluster_code")
-            .agg(*(F.min(name).alias(name) for name in ("arrival_seconds", "tried_from")))
-        )
-    return reached.rows.drop("tried_from")
-
-
-def _usable_calls(stop_times: DataFrame, trips: DataFrame, line_stops: DataFrame) -> DataFrame:
+    reached = LoopState(start.dropna())
+    with Scratch(stop_times.sparkSession) as scratch:
+        calls = _usable_calls(stop_times, trips, line_stops, scratch)
+        departures = scratch.pin(calls.join(timetable.day_masks(dates, "service_id"), "service_id"))
+        while not (improved := reached.rows.where("arrival_seconds < tried_from")).isEmpty():
+            settled = reached.rows.withColumn("tried_from", F.col("arrival_seconds"))
+            # Once stored, the few boardings of a late pass are joined to the calls without shuffling those.
+            boardings = scratch.pin(_board(improved, departures))
+            ridden = _ride(boardings, calls).withColumn("tried_from", F.lit(_NEVER))
+            reached.advance(
+                settled.unionByName(ridden)
+                .groupBy("service_date", "cluster_code")
+                .agg(*(F.min(name).alias(name) for name in ("arrival_seconds", "tried_from")))
+            )
+    searched = reached.rows.withColumnRenamed("service_date", "typical_date")
+    return searched.join(days, "typical_date").select("service_date", "cluster_code", "arrival_seconds")
+
+
+def _usable_calls(
+    stop_times: DataFrame, trips: DataFrame, line_stops: DataFrame, scratch: Scratch
+) -> DataFrame:
     """The calls with a cluster and a service, under a numeric ``trip`` that is quick to join on.
 
     ``out_of_order`` is the departure if an earlier call of the trip leaves later, and otherwise -1.
     """
-    numbered = pin(trips.select("trip_id", "service_id", F.monotonically_increasing_id().alias("trip")))
-    return pin(
+    numbered = scratch.pin(
+        trips.select("trip_id", "service_id", F.monotonically_increasing_id().alias("trip"))
+    )
+    return scratch.pin(
         timetable.calls(stop_times)
         .select("trip_id", "stop_sequence", "stop_code", "arrival", "departure")
         .transform(timetable.along_trips, latest=Greatest("departure", BEFORE))

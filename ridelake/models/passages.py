@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ridelake.functions.dates import HOUR_SECONDS, date_from_epoch
 from ridelake.functions.ids import line_of_pattern
 
+GLITCH_SECONDS = 2 * HOUR_SECONDS
+
 PASSAGE = ["cluster_id", "pattern_id", "stop_id", "trip_id", "service_day", "scheduled_arrival"]
 PASSAGE_SCHEMA = """cluster_id string, pattern_id string, stop_id string, trip_id string,
     service_day bigint, scheduled_arrival int"""
@@ -29,9 +31,9 @@ def live_readings(log: DataFrame) -> DataFrame:
     )
 
 
-def is_plausible(delay: str) -> Column:
-    """Whether a delay is within two hours. Longer ones are feed glitches, mostly of a whole day."""
-    return F.col(delay).between(-2 * HOUR_SECONDS, 2 * HOUR_SECONDS)
+def is_plausible(delay: str, limit: int = GLITCH_SECONDS) -> Column:
+    """Whether a delay is within ``limit`` seconds. Longer ones are feed glitches, mostly of a whole day."""
+    return F.col(delay).between(-limit, limit)
 
 
 def passage_delays(log: DataFrame) -> DataFrame:

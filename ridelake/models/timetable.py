@@ -99,8 +99,9 @@ def typical_days(
     A timetable has hundreds of dates but few kinds of day, so a daily figure is computed once for
     the first date of each kind, its ``typical_date``, and copied to the others.
 
-    ``services`` lists each ``service_id`` used by the ``keys``. The first result has the services
-    of each typical date, and the second every ``service_date`` that it stands for.
+    ``services`` lists each ``service_id`` used by the ``keys``, or by the whole network if there are
+    none. The first result has the services of each typical date, and the second every
+    ``service_date`` that it stands for.
     """
     running = services.select(*keys, "service_id").distinct().join(dates, "service_id")
     # Two sums of 64-bit hashes identify a set of services without gathering it in one row.

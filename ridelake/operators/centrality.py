@@ -11,13 +11,12 @@ from ridelake.functions.values import or_zero
 from ridelake.operators.graphs import STEPS_PER_SAVE
 from ridelake.operators.merge import union_by_name
 from ridelake.operators.skew import JoinSide, splittable
-from ridelake.workspace import pin
+from ridelake.workspace import Scratch, pin
 
 # Unsaved rings are carried through every shuffle, so only a few are found at a time.
 _RINGS_PER_SAVE = 4
 
-# The first sample of sources, and the standard errors that the final one must reach.
-_FIRST_SOURCES = 1024
+# The standard errors that the sample of sources must reach.
 _USUAL_ERROR = 0.005
 _WORST_ERROR = 0.01
 
@@ -32,20 +31,21 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     updated = (1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))
 
     scores = totals.select("src", F.lit(even).alias("score"))
-    for step in range(iterations):
-        if step and step % STEPS_PER_SAVE == 0:
-            scores = pin(scores)
-        scores = shares.joined_to(scores, "src").groupBy("dst").agg(updated).toDF("src", "score")
-    return scores.withColumnRenamed("src", "node")
+    with Scratch(edges.sparkSession) as scratch:
+        for step in range(iterations):
+            if step and step % STEPS_PER_SAVE == 0:
+                scores = scratch.pin(scores)
+            scores = shares.joined_to(scores, "src").groupBy("dst").agg(updated).toDF("src", "score")
+        return pin(scores.withColumnRenamed("src", "node"))
 
 
-def betweenness(edges: DataFrame, max_sources: int | None = None) -> DataFrame:
+def betweenness(edges: DataFrame, first_sources: int = 1024) -> DataFrame:
     """Each ``node`` with its ``betweenness``: the share of ordered pairs' shortest paths it is on.
 
     This is Brandes' method, run from many sources at once and one distance at a time. Sources are
     picked by hash, and more are added until the standard error is at most 0.005 for 99% of the
-    nodes and 0.01 for all, or ``max_sources`` is reached. That number does not grow with the graph,
-    so the work is linear in it. A graph of up to a thousand nodes gets exact values.
+    nodes and 0.01 for all. That number does not grow with the graph, so the work is linear in it.
+    A graph of up to ``first_sources`` nodes gets exact values.
 
     A path counts for more the further the node is from its source, so that the neighbours of a
     picked source are not inflated (Geisberger, Sanders and Schultes, "Better approximation of
@@ -59,15 +59,15 @@ def betweenness(edges: DataFrame, max_sources: int | None = None) -> DataFrame:
     moves = JoinSide(stays.union(links.selectExpr("node", "next", "false")))
 
     node_count = max(nodes.count(), 2)
-    most = min(node_count, max_sources or node_count)
-    batches, used, wanted = [], 0, min(_FIRST_SOURCES, most)
+    batches, used, wanted = [], 0, min(first_sources, node_count)
     while used < wanted:
         sources = nodes.orderBy(F.xxhash64("name"), "name").limit(wanted).offset(used)
-        batches.append(pin(_sum_dependencies(moves, _count_paths(moves, sources))))
+        with Scratch(edges.sparkSession) as scratch:
+            batches.append(pin(_sum_dependencies(moves, _count_paths(moves, sources, scratch), scratch)))
         totals = union_by_name(batches).groupBy("node").agg(*_sums("credit", "square"))
         used = wanted
-        if used < most and (needed := _sources_needed(totals, used, node_count)) > used:
-            wanted = min(math.ceil(1.25 * needed), most)
+        if used < node_count and (needed := _sources_needed(totals, used, node_count)) > used:
+            wanted = min(math.ceil(1.25 * needed), node_count)
 
     share = or_zero("credit") / (used * (node_count - 1))
     return nodes.join(totals, "node", "left").select("name", share).toDF("node", "betweenness")
@@ -85,9 +85,9 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _count_paths(moves: JoinSide, sources: DataFrame) -> list[DataFrame]:
+def _count_paths(moves: JoinSide, sources: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """For each ``distance`` from 0, the ``source`` and ``node`` that far apart and their ``paths``."""
-    found = pin(
+    found = scratch.pin(
         sources.selectExpr("node AS source", "node", "0 AS distance", "1D AS paths", "false AS known")
     )
     rings = [found]
@@ -105,12 +105,12 @@ def _count_paths(moves: JoinSide, sources: DataFrame) -> list[DataFrame]:
                     F.expr("max(stays) AS known"),
                 )
             )
-        found = pin(found)
+        found = scratch.pin(found)
         rings += [found.where(f"distance = {len(rings) + step}") for step in range(_RINGS_PER_SAVE)]
     return rings
 
 
-def _sum_dependencies(moves: JoinSide, rings: list[DataFrame]) -> DataFrame:
+def _sum_dependencies(moves: JoinSide, rings: list[DataFrame], scratch: Scratch) -> DataFrame:
     """For each ``node``, the sources' dependencies on it summed as ``credit``, and their ``square``.
 
     Credit is passed inwards ring by ring. Rows without a source hold the running totals.
@@ -136,5 +136,5 @@ def _sum_dependencies(moves: JoinSide, rings: list[DataFrame]) -> DataFrame:
             .where("paths > 0 OR source IS NULL")
         )
         if step % STEPS_PER_SAVE == 0:
-            settled = pin(settled)
+            settled = scratch.pin(settled)
     return settled.where("source IS NULL")

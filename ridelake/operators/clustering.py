@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 _MAX_GRID_CELLS = 65_536
 _STARTS = 20
-_MAX_PASSES = 100
+_SUMMARY_PASSES = 100
 _SETTLED_SHARE = 0.002
 _DIGITS = 12
 
 
-def kmeans(points: DataFrame, features: Sequence[str], groups: int) -> Column:
+def kmeans(points: DataFrame, features: Sequence[str], groups: int, max_passes: int = 1000) -> Column:
     """A column that gives each point its group, from 0. ``points`` is read several times.
 
     The starting centres are the best of many tries on a grid summary of bounded size, so they do
     not depend on how the points are partitioned. Passes over all points then refine them until
-    next to no point is closer to another group's mean than to its own.
+    next to no point is closer to another group's mean than to its own. It is an error if that takes
+    more than ``max_passes``.
     """
     cells, weights = _grid_summary(points, features)
     if not len(cells):
@@ -30,7 +31,7 @@ def kmeans(points: DataFrame, features: Sequence[str], groups: int) -> Column:
     _, centres = min(tries, key=lambda attempt: attempt[0])
 
     previous = F.lit(-1)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         centres = _fill_up(points, features, centres, groups)
         group = _nearest(features, centres)["group"]
         tallies = (
@@ -42,7 +43,7 @@ def kmeans(points: DataFrame, features: Sequence[str], groups: int) -> Column:
             return previous
         previous = group if len(tallies) == len(centres) else F.lit(-1)
         centres = np.array([tally.mean for tally in sorted(tallies)]).round(_DIGITS)
-    return group
+    raise RuntimeError(f"The groups have not settled after {max_passes} passes")
 
 
 def _mean(features: Sequence[str]) -> Column:
@@ -84,7 +85,7 @@ def _cluster_summary(
         centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
         odds = weights * distances(centres).min(axis=1)
 
-    for _ in range(_MAX_PASSES):
+    for _ in range(_SUMMARY_PASSES):
         labels = distances(centres).argmin(axis=1)
         members = [labels == label for label in np.unique(labels)]
         means = np.array([np.average(cells[own], 0, weights[own]) for own in members])

@@ -34,7 +34,7 @@ def test_betweenness_from_some_sources_is_close_and_keeps_zeros(spark):
     edges = {(node, chance.randrange(min(node, 12))) for node in range(1, 150)} | {(20, 21), (5, 40)}
     links = edges | {(dst, src) for src, dst in edges}
     table = spark.createDataFrame(list(links), "src int, dst int")
-    estimates = dict(rows_of(centrality.betweenness(table, max_sources=120)))
+    estimates = dict(rows_of(centrality.betweenness(table, first_sources=120)))
     exact = brute_force.betweenness(links)
     assert estimates == pytest.approx(exact, abs=0.02)
     assert {estimates[node] for node in exact if exact[node] == 0} == {0.0}
