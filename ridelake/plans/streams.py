@@ -2,6 +2,9 @@
 
 Without an ``interval`` a job takes in all that has landed and returns its result. With one, such as
 ``"30 minutes"``, it runs until stopped. Given the same ``output_dir``, it resumes where it left off.
+
+The jobs on arrivals follow ``realtime_log``, or the folder ``history_dir``. A stream takes rewritten
+files for new rows, so where the log is compacted, give it the history that the polls append to.
 """
 
 from __future__ import annotations
@@ -45,44 +48,64 @@ def stream_feed_health(
 
 
 def stream_passage_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Keep a table of each passage's first and latest known delay up to date."""
     table = LatestDelays(spark, _root(spark, output_dir, "latest_delays"))
-    return table.follow(stream_table(spark, data_dir, "realtime_log"), interval)
+    return table.follow(stream_table(spark, data_dir, "realtime_log", history_dir), interval)
 
 
 def stream_line_delay_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Keep rolling two-hour delay figures for each line, one window every half hour."""
     table = LineDelayWindows(spark, _root(spark, output_dir, "line_delay_windows"))
-    return table.follow(stream_table(spark, data_dir, "realtime_log"), interval)
+    return table.follow(stream_table(spark, data_dir, "realtime_log", history_dir), interval)
 
 
 def stream_city_delays(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Place live arrivals through the stop dimension, and keep hourly delay figures per city."""
     dim_stop = Dataset(spark, data_dir).known_stops
     table = CityDelays(spark, _root(spark, output_dir, "city_delays"), dim_stop)
-    return table.follow(stream_table(spark, data_dir, "realtime_log"), interval)
+    return table.follow(stream_table(spark, data_dir, "realtime_log", history_dir), interval)
 
 
 def stream_disruption_episodes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Group delays of over ten minutes on a line into disruption episodes as they are reported."""
     table = DisruptionEpisodes(spark, _root(spark, output_dir, "disruption_episodes"))
-    return table.follow(stream_table(spark, data_dir, "realtime_log"), interval)
+    return table.follow(stream_table(spark, data_dir, "realtime_log", history_dir), interval)
 
 
 def stream_forecast_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert when a vehicle's announced arrival jumps by two minutes between nearby polls."""
     table = ForecastRevisions(spark, _root(spark, output_dir, "forecast_revisions"))
-    return table.follow(stream_table(spark, data_dir, "realtime_log"), interval)
+    return table.follow(stream_table(spark, data_dir, "realtime_log", history_dir), interval)
 
 
 def _root(spark: SparkSession, output_dir: str | None, name: str) -> str:

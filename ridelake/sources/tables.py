@@ -25,11 +25,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name])
 
 
+def read_all_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of every file under ``path``, also of those that Spark skips beside partition folders."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 100 * 2**30
+    spark: SparkSession, data_dir: str, name: str, path: str | None = None, max_batch_bytes: int = 100 * 2**30
 ) -> DataFrame:
-    """A raw table as a stream that picks up files as they land, and works off a backlog in parts."""
+    """A raw table as a stream that picks up files as they land, and works off a backlog in parts.
+
+    ``path`` names a folder with the same columns to follow in its place.
+    """
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # A plain path must be a folder, whereas a glob may also match a single file. Partition folders
     # are searched without becoming columns.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"), recursiveFileLookup=True)
+    return reader.parquet(path or table_path(data_dir, f"{{{name}}}"), recursiveFileLookup=True)

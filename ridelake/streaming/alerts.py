@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.dates import SECOND_MICROS, period_number
+from ridelake.functions.dates import DAY_SECONDS, SECOND_MICROS, period_number
 from ridelake.models.passages import PASSAGE, PASSAGE_SCHEMA, live_readings
 from ridelake.operators.sequences import BEFORE
 from ridelake.sources.versioned import VersionedTable
@@ -21,8 +21,8 @@ class DisruptionEpisodes(MaintainedTable):
     """Runs of severe delays on a line, without a long pause. A late reading may join two runs.
 
     Episodes are kept broken down by cluster, so that their distinct clusters can be counted again
-    after a merge. They are partitioned by their last day: a batch can only change those that ended
-    shortly before its earliest reading, or later.
+    after a merge. They are partitioned by their last day, and a batch rewrites only the days that
+    hold an episode near one of its readings.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -52,18 +52,28 @@ class DisruptionEpisodes(MaintainedTable):
         if not days:
             return
 
-        def affected(table: VersionedTable) -> set[int]:
-            return {day for day in table.partitions if day >= min(days) - 1}
-
-        pieces = changes.unionByName(self._by_cluster.read(affected(self._by_cluster)))
+        days_near = F.explode(F.sequence(day_of("started_at") - 1, day_of("ended_at") + 1)).alias("day")
+        days_spanned = F.explode(F.sequence(day_of("started_at"), day_of("ended_at"))).alias("day")
+        near = changes.select("line_id", days_near).distinct()
         last_day = day_of("ended_at")
-        self._by_cluster.commit(_join_up(pieces), last_day, affected(self._by_cluster), batch_id)
+
+        def touched(table: VersionedTable) -> set[int]:
+            later = {day for day in table.partitions if day >= min(days) - 1}
+            begun = F.col("started_at") < F.timestamp_seconds(F.lit((max(days) + 2) * DAY_SECONDS))
+            spans = table.read(later).where(begun).select("line_id", "ended_at", days_spanned)
+            return partitions_of(spans.join(near, near.columns, "semi"), last_day) if later else set()
+
+        replaced = touched(self._by_cluster)
+        pieces = changes.unionByName(self._by_cluster.read(replaced))
+        self._by_cluster.commit(_join_up(pieces), last_day, replaced, batch_id)
+        # Found afresh from both tables, as a replayed batch may already be in the first.
+        stale = touched(self._by_cluster) | touched(self.table)
         episodes = (
-            self._by_cluster.read(affected(self._by_cluster))
+            self._by_cluster.read(stale)
             .groupBy("line_id", "started_at", "ended_at")
             .agg(*_episode_totals(), F.count("*").alias("cluster_count"))
         )
-        self.table.commit(episodes, last_day, affected(self.table), batch_id)
+        self.table.commit(episodes, last_day, stale, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -30,6 +30,8 @@ _ARROW_TYPES = {
 
 def sample_dir(scale: str = "sf0.001") -> str:
     """The folder with the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -71,13 +73,31 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets the physical plan of every query run inside the block, writes included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    plans, before = [], last_execution()
+    yield plans
+    executions = map(store.execution, range(before + 1, last_execution() + 1))
+    plans += filter(
+        None, (found.get().physicalPlanDescription() for found in executions if found.isDefined())
+    )
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a data folder."""
     connection = duckdb.connect()
     for name in RAW_TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        source = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+        source = path / "**/*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{source}', hive_partitioning = false)")
     result = connection.sql(sql)
     return list(result.columns), result.fetchall()
 

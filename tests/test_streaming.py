@@ -1,6 +1,7 @@
 """Streams must end with the batch answer, whatever the order, the batch cuts and the failures."""
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming import history
 from ridelake.streaming.alerts import DisruptionEpisodes, ForecastRevisions
 from ridelake.streaming.delays import LatestDelays
+from ridelake.workspace import concurrently
 from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, table
 
 SOURCES = {
@@ -71,6 +73,31 @@ def test_a_history_partitioned_by_date_can_be_streamed(spark, rough_dir, tmp_pat
     assert_matches_sql(result, statement("stream_passage_upsert"), rough_dir)
 
 
+def test_streams_follow_the_polled_history_across_compactions(spark, rough_dir, tmp_path):
+    data, output = tmp_path / "data", Warehouse(spark, str(tmp_path / "output"))
+    data.mkdir()
+    history_dir = output.path("history.stops_realtime")
+    for name in RAW_TABLES.keys() - {"realtime_responses"}:
+        (data / f"{name}.parquet").symlink_to(
+            history_dir if name == "realtime_log" else f"{rough_dir}/{name}.parquet"
+        )
+    responses = pq.read_table(f"{rough_dir}/realtime_responses.parquet")
+    names = [name for name, source in SOURCES.items() if source == "realtime_log"]
+    for part in range(2):
+        pq.write_table(
+            responses.take(list(range(part, len(responses), 2))), data / "realtime_responses.parquet"
+        )
+        polling.collect_realtime_arrivals(spark, str(data), output.root)
+        polling.compact_realtime_log(spark, rough_dir, output.root, history_dir)
+        jobs = [
+            partial(getattr(streams, name), spark, rough_dir, output.root, history_dir=history_dir)
+            for name in names
+        ]
+        results = concurrently(spark, *jobs)
+    for name, result in zip(names, results):
+        assert_matches_sql(result, statement(name), str(data))
+
+
 def at(minutes):
     return MIDNIGHT + timedelta(minutes=minutes)
 
@@ -105,6 +132,17 @@ def test_a_late_reading_joins_two_episodes_across_midnight(spark, tmp_path):
     )
 
 
+def test_a_late_reading_rewrites_only_the_days_of_its_episodes(spark, tmp_path):
+    episodes, day = DisruptionEpisodes(spark, str(tmp_path)), 24 * 60
+    long_episode = [reading(minutes, 700) for minutes in range(0, 4 * day, 40)]
+    absorb(spark, episodes, 0, *long_episode, *(reading(number * day, 700) for number in range(5, 12)))
+    result = absorb(spark, episodes, 1, reading(-10, 900))
+    assert_rows(
+        result.select("started_at", "readings"), [(at(-10), 145), *((at(n * day), 1) for n in range(5, 12))]
+    )
+    assert [len(list(tmp_path.glob(f"{name}/data/1-*/part=*"))) for name in ("table", "by_cluster")] == [1, 1]
+
+
 def test_a_late_reading_is_paired_with_both_neighbours_once(spark, tmp_path):
     revisions = ForecastRevisions(spark, str(tmp_path))
     assert absorb(spark, revisions, 0, reading(-50, 0), reading(40, 0), reading(40.001, 1)).isEmpty()
