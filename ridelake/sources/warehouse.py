@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.functions.values import sql_literal
@@ -10,6 +13,9 @@ from ridelake.sources.folders import Folder
 from ridelake.sources.tables import read_parquet, table_path
 from ridelake.workspace import new_folder
 
+# How the models of each layer are saved unless the caller says otherwise.
+_MODEL_KINDS = {"staging": "view", "core": "table"}
+
 
 class Warehouse:
     """Tables named ``layer.table``, kept at ``root/layer/table.parquet``.
@@ -41,29 +47,30 @@ class Warehouse:
         """A stored table under the given schema."""
         return read_parquet(self.spark, self.path(name), schema)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored table."""
-        return self._write(name, rows, "overwrite", None)
+        return self._write(name, rows, "overwrite", partition_by)
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, reloaded: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace only the partitions that ``rows`` brings, and return the stored table.
+    def replace_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Replace only the partitions that ``rows`` brings, and return the stored table."""
+        return self._write(name, rows, "overwrite", partition_by, overwritten="dynamic")
 
-        ``reloaded`` may list the partition values whose source was read again. A stored partition
-        that ``rows`` no longer has anything for is then replaced too, by a single row of nulls,
-        as Spark cannot write an empty one. The returned table leaves such rows out.
+    def reload_partitions(self, name: str, rows: DataFrame, reloaded: DataFrame) -> DataFrame:
+        """Replace the partitions listed in the one text column of ``reloaded``, and return the table.
+
+        Those that ``rows`` no longer has anything for are overwritten with no rows.
         """
-        if reloaded is None:
-            return self._write(name, rows, "overwrite", partition_by)
+        (column,) = reloaded.columns
         if Folder(self.spark, self.path(name)).names():
-            stored = self.read(name, rows.schema).select(partition_by).distinct()
-            emptied = stored.intersect(reloaded).subtract(rows.select(partition_by).distinct())
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
-        values = rows.drop(partition_by).columns
-        return self._write(name, rows, "overwrite", partition_by).dropna("all", subset=values)
-
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+            value = F.coalesce(column, F.lit("")).alias(column)
+            folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+            stored = self.spark.read.schema(rows.schema).parquet(self.path(name)).select(value, folder)
+            emptied = stored.distinct().join(reloaded.select(value).subtract(rows.select(value)), column)
+            for (uri,) in emptied.select("folder").collect():
+                rows.drop(column).limit(0).write.mode("overwrite").parquet(unquote(uri))
+        return self.replace_partitions(name, rows, column)
+
+    def append(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Add ``rows`` to a table that is created if absent, and return the stored table."""
         return self._write(name, rows, "append", partition_by)
 
@@ -72,26 +79,75 @@ class Warehouse:
         rows.createOrReplaceTempView(name.replace(".", "_"))
         return rows
 
-    def _write(self, name: str, rows: DataFrame, mode: str, partition_by: str | None) -> DataFrame:
+    def sql_name(self, name: str) -> str:
+        """What ``layer.table`` is called in SQL: a catalog name, or without a prefix a session view."""
+        return f"{self._catalog_prefix}_{name}" if self._catalog_prefix else name.replace(".", "_")
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Replace a table's content, and have it answer to its ``sql_name``."""
+        stored = self.replace(name, rows)
+        if not self._catalog_prefix:
+            self.view(name, stored)
+
+    def save_model(self, name: str, query: str, kind: str | None = None) -> None:
+        """Save a query under its ``sql_name``: as a ``table``, or as a ``view`` that follows its sources.
+
+        By default, staging models are views and core models are tables.
+        """
+        kind, target = kind or _MODEL_KINDS[name.partition(".")[0]], self.sql_name(name)
+        if kind not in ("view", "table"):
+            raise ValueError(f"A model is a view or a table, not {kind!r}")
+        if kind == "table":
+            self.publish(name, self.spark.sql(query))
+        elif self._catalog_prefix:
+            self._make_room(target, "VIEW")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {target} AS {query}")
+        else:
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {target} AS {query}")
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        mode: str,
+        partition_by: tuple[str, ...],
+        overwritten: str = "static",
+    ) -> DataFrame:
         writer = rows.write
         if partition_by:
             # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+            writer = writer.option("partitionOverwriteMode", overwritten)
         writer.mode(mode).parquet(self.path(name))
         stored = self.read(name, rows.schema)
         if self._catalog_prefix:
             self._register(name, stored.schema, partition_by)
         return stored
 
-    def _register(self, name: str, schema: StructType, partition_by: str | None) -> None:
-        table = f"{self._catalog_prefix}_{name}"
+    def _register(self, name: str, schema: StructType, partition_by: tuple[str, ...]) -> None:
+        # A table lists its partition columns last. A view puts them back if they belong elsewhere.
+        in_order = schema.names[len(schema) - len(partition_by) :] == list(partition_by)
+        target = self.sql_name(name)
+        table = target if in_order else f"{target}_files"
         location = sql_literal(Folder(self.spark, self.path(name)).uri)
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rpartition('.')[0]}")
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self._make_room(table, "EXTERNAL")
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()})
             USING parquet {partitioning} LOCATION {location}""")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
         self.spark.catalog.refreshTable(table)
+        if not in_order:
+            self._make_room(target, "VIEW")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {target} AS SELECT {', '.join(schema.names)} FROM {table}"
+            )
+
+    def _make_room(self, target: str, table_type: str) -> None:
+        """Free a catalog name from a view for an external table, or the reverse. No file is touched."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.partition('.')[0]}")
+        if self.spark.catalog.tableExists(target):
+            held_by = self.spark.catalog.getTable(target).tableType
+            if held_by != table_type and held_by in ("VIEW", "EXTERNAL"):
+                self.spark.sql(f"DROP {'VIEW' if held_by == 'VIEW' else 'TABLE'} {target}")

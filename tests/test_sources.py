@@ -6,6 +6,7 @@ import time
 import urllib.error
 import urllib.request
 from datetime import datetime, timezone
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -19,7 +20,7 @@ from ridelake.sources.csv_files import infer_types, load_or_build, read_csv, wri
 from ridelake.sources.database import embedded_database
 from ridelake.sources.versioned import VersionedTable
 from ridelake.sources.warehouse import Warehouse
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 # Deliberately awkward text, made up for the test.
 AWKWARD = ["007", " é ", "a,b", '"', '""', 'x\\"y', "\\", "a\nb", "a\r\nb", "\r", "#1", "NULL", "\\N", "🚌"]
@@ -34,24 +35,41 @@ def test_csv_round_trip_keeps_everything_but_empty_text(spark, tmp_path):
     assert_rows(loaded, [*rows, (None, 1.0, None)])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_csv_files_are_aligned_by_header(spark, tmp_path, multi_line):
+def test_large_csv_files_are_split_unless_they_have_quoted_line_breaks(spark, tmp_path):
+    plain = [(at, text) for at, text in enumerate(AWKWARD * 2000) if not set(text) & set("\r\n")]
+    broken = [*plain[:9000], (-1, "late\nbreak"), (-2, "\r")]
+    for name, rows in {"plain": plain, "broken": broken}.items():
+        write_csv(spark.createDataFrame(rows, "id int, text string").coalesce(1), f"{tmp_path}/{name}")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 16_000}):
+        loaded = read_csv(spark, f"{tmp_path}/plain", "id int, text string")
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 8
+        assert_rows(read_csv(spark, f"{tmp_path}/*", "id int, text string"), plain + broken)
+
+
+def test_csv_files_are_aligned_by_header(spark, tmp_path):
     contents = {
         "plain.csv": "id,name\n01,first\nid,name again\n",
         "windows [1] 50%+{é}.csv": '\N{BYTE ORDER MARK}"NAME",Id\r\nsecond,02\r\n',
+        "two lines.csv": '\N{BYTE ORDER MARK}"NAME",Id\r\n"two\r\nlines",04\r\n',
         "extra.csv": "size.m,id\n3,03",
         "header only.csv": "id,unused\n",
         "nothing.csv": "",
     }
     for name, text in contents.items():
         (tmp_path / name).write_bytes(text.encode())
-    merged = read_csv(spark, f"{tmp_path}/*.csv", multi_line=multi_line)
+    merged = read_csv(spark, f"{tmp_path}/*.csv")
     assert sorted(merged.columns) == ["id", "name", "size.m", "unused"]
     assert_rows(
         merged.select("id", "name", "`size.m`"),
-        [("01", "first", None), ("id", "name again", None), ("02", "second", None), ("03", None, "3")],
+        [
+            ("01", "first", None),
+            ("id", "name again", None),
+            ("02", "second", None),
+            ("03", None, "3"),
+            ("04", "two\nlines", None),
+        ],
     )
-    typed = read_csv(spark, f"{tmp_path}/extra.csv", "absent double, id int", multi_line)
+    typed = read_csv(spark, f"{tmp_path}/extra.csv", "absent double, id int")
     assert_rows(typed, [(None, 3)])
 
 
@@ -188,8 +206,16 @@ def test_partitions_are_replaced_one_by_one_and_stay_text(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace_partitions("a.flows", rows(("03", 1), ("3", 1), ("x/y: 5%", 1), ("", 1)), "line")
     reloaded = rows(("3", 2), ("x/y: 5%", 2), ("new", 2)).select("line")
-    stored = warehouse.replace_partitions("a.flows", rows(("3", 2)), "line", reloaded)
+    stored = warehouse.reload_partitions("a.flows", rows(("3", 2)), reloaded)
     assert_rows(stored, [("03", 1), ("3", 2), (None, 1)])
+    assert spark.read.parquet(warehouse.path("a.flows")).count() == 3
+
+
+def test_scratch_copies_are_released(spark):
+    with workspace.Scratch(spark) as scratch:
+        files = [Path(uri.removeprefix("file://")) for uri in scratch.pin(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_tables_and_views_can_be_queried_by_name(spark, tmp_path):
