@@ -164,12 +164,19 @@ def poll_coverage(clusters: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def daily_run_sketches(log: DataFrame) -> DataFrame:
-    """Per cluster and poll date, the ``sightings`` and a HyperLogLog ``sketch`` of vehicle runs."""
+    """Per cluster and poll date, the ``sightings`` and a HyperLogLog ``sketch`` of vehicle runs.
+
+    ``digest`` sums the hashes of the sightings, so it identifies them in any order.
+    """
     run = F.concat_ws(":", "service_day", "trip_id")
     return (
         arrivals.with_poll_date(log.dropna(subset=["service_day", "trip_id"]))
         .groupBy("cluster_id", "poll_date")
-        .agg(F.count("*").alias("sightings"), F.hll_sketch_agg(run, _SKETCH_PRECISION).alias("sketch"))
+        .agg(
+            F.count("*").alias("sightings"),
+            F.hll_sketch_agg(run, _SKETCH_PRECISION).alias("sketch"),
+            F.sum(F.xxhash64("cluster_id", "call_timestamp", run).cast("decimal(20, 0)")).alias("digest"),
+        )
     )
 
 

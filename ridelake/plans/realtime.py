@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelake.analytics import feed_quality, prediction, punctuality
+from ridelake.analytics import connections, feed_quality, prediction, punctuality
 from ridelake.models.arrivals import polled_clusters
 from ridelake.models.passages import live_readings
 from ridelake.operators.skew import spread
 from ridelake.plans.dataset import Dataset
+from ridelake.sources.folders import Folder
 from ridelake.sources.warehouse import Warehouse
+from ridelake.workspace import pin
 
 
 def passage_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,11 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_gain_by_segment(data.passages, sized_by=data.log)
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where delays break the planned changes between lines."""
+    return connections.missed_connections(Dataset(spark, data_dir).passages)
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the delay percentiles of each line and of the network over the full history."""
     return punctuality.delay_quantiles(live_readings(Dataset(spark, data_dir).log))
@@ -78,17 +86,28 @@ def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vehicle_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:
     """Estimate the distinct vehicle runs at each cluster per week and overall.
 
-    The answer comes from stored daily sketches, so a later run need only be given the new days.
+    The answer comes from daily sketches, stored for each batch of input, so a later run need only be
+    given the new rows, however late they are. A batch is known by its folder, or by ``batch_name``
+    if one folder holds different batches in turn. Running a batch again replaces its own days, so a
+    history that grew is not counted twice, and neither is a copy of a batch under another name.
     """
-    sketches = feed_quality.daily_run_sketches(Dataset(spark, data_dir).log)
+    name = batch_name or Folder(spark, data_dir).uri
+    sketches = pin(feed_quality.daily_run_sketches(Dataset(spark, data_dir).log))
+    labelled = sketches.withColumns(
+        {
+            "batch": F.md5(F.lit(name)),
+            "batch_digest": F.lit(str(sketches.agg(F.sum("digest")).first()[0])),
+        }
+    )
     warehouse = Warehouse(spark, output_dir)
-    return feed_quality.vehicle_runs(
-        warehouse.replace_partitions("summaries.daily_runs", sketches, "poll_date")
+    stored = warehouse.replace_partitions(
+        "summaries.batch_runs", labelled.drop("digest"), "poll_date", "batch"
     )
+    return feed_quality.vehicle_runs(stored.dropDuplicates(["batch_digest", "cluster_id", "poll_date"]))
 
 
 def predict_final_delay(spark: SparkSession, data_dir: str) -> DataFrame:
