@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.clocks import band_bounds, day_part
 from ridelake.functions.values import to_number
-from ridelake.models.sheets import LEVELS, Workbooks, covers_all, is_total_row
+from ridelake.models.sheets import LEVELS, SHEET, Workbooks, covers_all, is_total_row
 
 
 def origin_destination(workbooks: Workbooks, with_path: bool = False) -> DataFrame:
@@ -30,18 +30,41 @@ def origin_destination(workbooks: Workbooks, with_path: bool = False) -> DataFra
     )
 
 
-def by_connecting_line(workbooks: Workbooks) -> DataFrame:
+def rows_with_flows(workbooks: Workbooks) -> DataFrame:
+    """The matrix rows that give at least one flow, found without unpivoting them."""
+    has_flow = F.exists("value_columns", lambda column: column["title"] != F.col("label"))
+    return workbooks.body_rows(["MD"], once=True).where(~is_total_row() & has_flow)
+
+
+def cluster_names(workbooks: Workbooks) -> DataFrame:
+    """Each distinct ``line`` and ``survey_name`` at either end of a flow."""
+    # A title that no row of its sheet has a flow to is the label of those rows, so it is listed anyway.
+    ends = F.explode(F.array(F.array("label"), "value_columns.title")).alias("names")
+    lists = rows_with_flows(workbooks).select(*SHEET, "line", ends).distinct()
+    return lists.select("line", F.explode("names").alias("survey_name")).distinct()
+
+
+def rows_with_mode_counts(workbooks: Workbooks) -> DataFrame:
+    """The sheet rows that give at least one transfer by mode, found without unpivoting them."""
+    return workbooks.body_rows(["MMOD", "DMOD"], once=True).where(
+        ~is_total_row() & (F.size("value_columns") > 0)
+    )
+
+
+def by_connecting_line(workbooks: Workbooks, with_path: bool = False) -> DataFrame:
     """Passengers who board from (``up``) or alight for (``down``) each other line."""
-    return _transfers(_cells(workbooks, "MLIG", "DLIG"), "target_line", up_typology="MLIG")
+    return _transfers(_cells(workbooks, "MLIG", "DLIG"), "target_line", "MLIG", with_path)
 
 
-def by_connecting_mode(workbooks: Workbooks, boardings_are_up: bool = False) -> DataFrame:
+def by_connecting_mode(
+    workbooks: Workbooks, boardings_are_up: bool = False, with_path: bool = False
+) -> DataFrame:
     """Passengers who reach or leave the line by each other mode of travel.
 
     The warehouse table marks every row ``down``. Set ``boardings_are_up`` to tell the two apart.
     """
     up_typology = "MMOD" if boardings_are_up else None
-    return _transfers(_cells(workbooks, "MMOD", "DMOD"), "target_mode", up_typology)
+    return _transfers(_cells(workbooks, "MMOD", "DMOD"), "target_mode", up_typology, with_path)
 
 
 def fact_stop_flow(flows: DataFrame) -> DataFrame:
@@ -74,7 +97,7 @@ def _cells(workbooks: Workbooks, *typologies: str) -> DataFrame:
     )
 
 
-def _transfers(cells: DataFrame, target: str, up_typology: str | None) -> DataFrame:
+def _transfers(cells: DataFrame, target: str, up_typology: str | None, with_path: bool) -> DataFrame:
     return cells.select(
         F.col("label").alias("cluster_name"),
         F.col("title").alias(target),
@@ -82,4 +105,5 @@ def _transfers(cells: DataFrame, target: str, up_typology: str | None) -> DataFr
         F.when(F.col("typology") == up_typology, "up").otherwise("down").alias("up_down"),
         *LEVELS,
         "line",
+        *(["path"] if with_path else []),
     )

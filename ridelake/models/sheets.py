@@ -10,7 +10,7 @@ the sheet's header and state there. A sheet too large for one task is split over
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from operator import or_
 
@@ -21,7 +21,8 @@ from ridelake import lookups
 from ridelake.functions.ids import file_stem
 from ridelake.functions.values import bind, first_match, lookup
 from ridelake.lookups import ALL, SheetLayout
-from ridelake.operators.sequences import THROUGH, WHOLE, Greatest, Sum, scan
+from ridelake.operators.sequences import THROUGH, WHOLE, Greatest, GroupSizes, Sum, scan
+from ridelake.workspace import Scratch
 
 SHEET = ["path", "sheet"]
 LEVELS = ["line_direction", "timelaps", "goal"]
@@ -38,6 +39,11 @@ class Workbooks:
     directions: Collection[str] = lookups.DIRECTIONS
     bands: Mapping[str, str] = field(default_factory=lookups.TIME_BANDS.copy)
     purposes: Mapping[str, str] = field(default_factory=lookups.PURPOSES.copy)
+    inspection: DataFrame | None = None
+
+    def inspected_once(self, scratch: Scratch, *typologies: str) -> Workbooks:
+        """The sheets of some typologies, or of all, inspected now and stored for several readers."""
+        return replace(self, inspection=scratch.pin(self._inspected(typologies or self.layouts)))
 
     def lines(self) -> DataFrame:
         """Each ``line`` that has a workbook, readable or not."""
@@ -67,6 +73,8 @@ class Workbooks:
 
     def _inspected(self, typologies: Collection[str]) -> DataFrame:
         """Contents entries and sheet rows, each with the ``header`` and ``status`` of its sheet."""
+        if self.inspection is not None:
+            return self.inspection
         sheet = F.col("sheet")
         is_entry = sheet == lookups.CONTENTS_SHEET
         wanted = reduce(or_, map(sheet.startswith, typologies))
@@ -96,9 +104,17 @@ class Workbooks:
             "no_margin": F.array_contains("header.margin_places", -1),
             "blank_label": F.col("blank_label"),
         }
-        scanned = scan(filed, SHEET, ["row_idx"], layout, {"blank_label": Greatest(unlabelled, WHOLE)})
+        # A group is one sheet and some entries of another, so it can be hot only if a sheet is.
+        sized_by = self._sheet_sizes if self._sheet_sizes.is_hot is None else filed
+        passes = layout, {"blank_label": Greatest(unlabelled, WHOLE)}
+        scanned = scan(filed, SHEET, ["row_idx"], *passes, sized_by=sized_by)
         return scanned.withColumn("status", first_match(faults, otherwise="ok"))
 
+    @cached_property
+    def _sheet_sizes(self) -> GroupSizes:
+        """Measured once, and without reading any cells."""
+        return GroupSizes.of(self.rows, SHEET)
+
     @cached_property
     def _header(self) -> Column:
         """What the ``cells`` of a header row say about its sheet. A missing margin has place -1."""

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.ids import file_stem
+from ridelake.models.sheets import Workbooks
 from ridelake.operators.checks import profile_columns
+from ridelake.plans import survey_tables
 from ridelake.schemas import CSV_TABLES, RAW_TABLES
 from ridelake.sources.csv_files import infer_types, read_csv, write_csv
 from ridelake.sources.warehouse import Warehouse
 from ridelake.sources.workbooks import Decoder, decode_excel, read_workbooks
-from ridelake.workspace import concurrently
+from ridelake.workspace import Scratch, concurrently
 
 
 def load_csv_tables(
@@ -71,3 +73,21 @@ def load_workbooks(
             F.sum(F.length(F.array_join("cells", ""))).alias("total_chars"),
         )
     )
+
+
+def ingest_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    decoder: Decoder = decode_excel,
+    database: Database | None = None,
+) -> DataFrame:
+    """Turn a folder of workbook files into the three ridership tables, and account for every file.
+
+    Tables and rejects are stored as by ``ingest_surveys``: a delivery replaces only its own lines.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with Scratch(spark) as scratch:
+        workbooks = Workbooks(scratch.pin(read_workbooks(spark, data_dir, decoder))).inspected_once(scratch)
+        survey_tables.store_tables(workbooks, warehouse, database)
+        return warehouse.replace("reports.last_delivery", survey_tables.account(workbooks))
