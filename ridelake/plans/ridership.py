@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,51 +10,39 @@ from pyspark.sql import functions as F
 from ridelake.analytics import assignment, demand, journeys, matrices
 from ridelake.analytics import ridership as reports
 from ridelake.models import ridership
-from ridelake.operators.merge import union_labelled
+from ridelake.models.sheets import Workbooks
+from ridelake.operators.merge import union_by_name, union_labelled
 from ridelake.plans.dataset import Dataset
-from ridelake.sources.csv_files import write_csv
+from ridelake.plans.survey_tables import store_per_line, store_tables
 from ridelake.sources.database import Database
 from ridelake.sources.warehouse import Warehouse
-from ridelake.workspace import concurrently, pin
+from ridelake.sources.workbooks import Decoder, read_workbooks
+from ridelake.workspace import Scratch, concurrently
 
 _log = logging.getLogger(__name__)
 
-# The long ridership tables, with the model that fills each.
-_TABLES = {
-    "updown_per_cluster_inout": ridership.origin_destination,
-    "updown_per_cluster_and_semline": ridership.by_connecting_line,
-    "updown_per_cluster_and_mode": ridership.by_connecting_mode,
-}
-
 
 def ingest_surveys(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     database: Database | None = None,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Turn all workbooks into the three ridership tables, and total what each line has stored.
 
-    Each table is stored per line, so that a rerun replaces only the lines it reads, and then as one
-    merged CSV. Faulty sheets go to ``rejects.sheets``. A ``database`` also gets this run's rows.
+    With a ``decoder``, ``data_dir`` is a folder of workbook files. Each table is stored per line, so
+    that a rerun replaces only the lines it reads, and then as one merged CSV. Faulty sheets go to
+    ``rejects.sheets``, also per line. A ``database`` gets this run's rows too.
     """
-    workbooks, warehouse = Dataset(spark, data_dir).workbooks, Warehouse(spark, output_dir)
-    lines_read = workbooks.lines()
-
-    def store(name: str) -> DataFrame:
-        stored = _store_per_line(warehouse, name, _TABLES[name](workbooks), lines_read)
-        write_csv(stored, warehouse.csv_path(name))
-        if database:
-            database.append(name, stored.join(lines_read, "line", "semi").select(*stored.columns))
-        return stored
-
-    def keep_rejects() -> DataFrame:
-        faulty = workbooks.catalog().where("status NOT IN ('ok', 'skipped')")
-        return warehouse.replace("rejects.sheets", faulty)
-
-    *stored, _ = concurrently(spark, *(partial(store, name) for name in _TABLES), keep_rejects)
+    with Scratch(spark) as scratch:
+        if decoder:
+            workbooks = Workbooks(scratch.pin(read_workbooks(spark, data_dir, decoder)))
+        else:
+            workbooks = Dataset(spark, data_dir).workbooks
+        stored = store_tables(workbooks.inspected_once(scratch), Warehouse(spark, output_dir), database)
     return (
-        union_labelled("table_name", dict(zip(_TABLES, stored)))
+        union_labelled("table_name", stored)
         .groupBy("table_name", "line")
         .agg(F.count("*").alias("row_count"), reports.passengers().alias("passengers"))
     )
@@ -69,12 +55,18 @@ def survey_replace_line(
 
     Workbooks are ordered by path, and those that give no flows are ignored.
     """
-    workbooks, warehouse = Dataset(spark, data_dir).workbooks, Warehouse(spark, output_dir)
-    by_line = ridership.origin_destination(workbooks, with_path=True).select("line", "path").distinct()
-    editions = pin(by_line.groupBy("line").agg(F.min("path").alias("first"), F.max("path").alias("last")))
-    for paths in (editions.select("first"), editions.where("last != first").select("last")):
-        load = replace(workbooks, rows=workbooks.rows.join(paths.toDF("path"), "path", "semi"))
-        stored = _store_per_line(warehouse, "latest_flows", ridership.origin_destination(load))
+    warehouse = Warehouse(spark, output_dir)
+    with Scratch(spark) as scratch:
+        workbooks = Dataset(spark, data_dir).workbooks.inspected_once(scratch, "MD")
+        by_line = ridership.rows_with_flows(workbooks).groupBy("line")
+        editions = scratch.pin(by_line.agg(F.min("path").alias("first"), F.max("path").alias("last")))
+        flows = ridership.origin_destination(workbooks, with_path=True)
+        for load in (
+            editions.select("line", "first"),
+            editions.where("last != first").select("line", "last"),
+        ):
+            rows = flows.join(load.drop("line").toDF("path"), "path", "semi").drop("path")
+            stored = store_per_line(warehouse, "ridership.latest_flows", rows, load.select("line"))
     return stored
 
 
@@ -137,7 +129,7 @@ def survey_line_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_cluster_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the workbooks' hand-typed cluster names to the network's cluster codes."""
     data = Dataset(spark, data_dir)
-    return demand.match_clusters(demand.flow_names(data.flows), data.lines, data.line_clusters)
+    return demand.match_clusters(ridership.cluster_names(data.workbooks), data.lines, data.line_clusters)
 
 
 def survey_passenger_km(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,30 +175,29 @@ def passenger_delay_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_journey_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Chain counted rides into journeys and load them onto a weekday's trips until crowding settles.
+    """Chain counted rides into journeys and load them onto every weekday's trips until crowding settles.
 
-    Returns the load after every call of the counted lines. The journeys are stored as
-    ``assignment.journeys``, and those that no vehicle serves as ``assignment.unserved``.
+    Returns the load after every call of the counted lines on every weekday. The journeys are stored
+    as ``assignment.journeys``. On each day, every counted ride either boards a vehicle or is in
+    ``assignment.unserved`` with its ``reason``.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     trips = data.trips.join(data.workbooks.lines().toDF("route_id"), "route_id", "semi")
-    chained, calls = concurrently(
-        spark,
-        lambda: journeys.chain(data.flows, survey_by_line(spark, data_dir), data.lines, data.line_clusters),
-        lambda: assignment.weekday_calls(
-            data.stop_times, trips, data.service_dates, data.line_stops, data.dim_line
-        ),
-    )
-    numbered = chained.withColumn("journey", F.monotonically_increasing_id())
-    wanted = warehouse.replace("assignment.journeys", numbered)
-    options = pin(assignment.itineraries(wanted, calls))
-    warehouse.replace("assignment.unserved", wanted.join(options, "journey", "anti"))
-    return warehouse.replace("assignment.vehicle_loads", assignment.settle(options, calls))
-
-
-def _store_per_line(
-    warehouse: Warehouse, name: str, rows: DataFrame, reloaded: DataFrame | None = None
-) -> DataFrame:
-    stored = warehouse.replace_partitions(f"ridership.{name}", rows, "line", reloaded)
-    # A line is never null, but an empty partition value is read back as one.
-    return stored.fillna("", "line")
+    with Scratch(spark) as scratch:
+        rides, changes, timetable = concurrently(
+            spark,
+            lambda: scratch.pin(journeys.counted_rides(data.flows, data.lines, data.line_clusters)),
+            lambda: journeys.reported_changes(
+                survey_by_line(spark, data_dir), data.lines, data.line_clusters
+            ),
+            lambda: assignment.weekday_timetable(
+                data.stop_times, trips, data.service_dates, data.line_stops, data.dim_line, scratch
+            ),
+        )
+        chained = journeys.chain(rides.where("reason IS NULL"), changes, scratch)
+        wanted = warehouse.replace("assignment.journeys", chained)
+        options = assignment.itineraries(wanted, timetable, scratch)
+        everyone = union_by_name([wanted, journeys.unlocated(rides)])
+        warehouse.replace("assignment.unserved", assignment.unserved(everyone, options, timetable))
+        loads = assignment.settle(options, timetable.daily_calls(), scratch)
+        return warehouse.replace("assignment.vehicle_loads", timetable.on_each_date(loads))

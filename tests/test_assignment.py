@@ -1,91 +1,159 @@
 """Chaining rides into journeys, and loading them onto vehicles."""
 
 import math
+from datetime import date
 
 import pandas as pd
 import pytest
 
-from ridelake.analytics import assignment, demand
-from ridelake.models.sheets import covers_all
-from ridelake.plans.dataset import Dataset
+from ridelake.analytics import assignment
 from ridelake.plans.ridership import passenger_journey_assignment
-from tests.support import assert_rows, write_tables
+from ridelake.workspace import Scratch
+from tests.support import assert_rows, sql_rows, write_tables
 
 MATRIX = "Matrice montée / descente"
+MONDAY, TUESDAY, WEDNESDAY = (date(2022, 1, day) for day in (10, 11, 12))
+
+# A, B and C form a chain. L is a loop that passes Hall twice, and G and H go there and back.
+ROUTES = {
+    "A": ["Airport", "Market"],
+    "B": ["Market", "Stadium"],
+    "C": ["Stadium", "University"],
+    "L": ["Hall", "Orchard", "Hall", "Quayside"],
+    "G": ["Westgate", "Cemetery"],
+    "H": ["Cemetery", "Westgate"],
+}
+TIMES = {
+    "A1": ["07:00", "07:10"],
+    "B1": ["07:11", "07:20"],
+    "B2": ["07:15", "07:24"],
+    "C1": ["10:30", "10:40"],
+    "L1": ["07:00", "07:05", "07:10", "07:15"],
+    "G1": ["07:00", "07:05"],
+    "H1": ["07:10", "07:15"],
+}
+SHEETS = {
+    ("A", "MD-PPM", 6): [[MATRIX, "Markett", "Nowhere at all", "Total"], ["airport", "10", "3"]],
+    ("A", "MD-PPS", 6): [[MATRIX, "Market", "Total"], ["Airport", "5"]],
+    ("A", "DLIG", 4): [["Descente par ligne aval", "B", "Total général"], ["Market", "5"]],
+    ("B", "MLIG", 4): [["Montée par ligne amont", "A", "Total général"], ["Market", "7"]],
+    ("B", "MD-PPM", 6): [[MATRIX, "Stadium", "Total"], ["Market", "12"]],
+    ("C", "MLIG", 4): [["Montée par ligne amont", "B", "Total général"], ["Stadium", "12"]],
+    ("C", "MD-PPM", 6): [[MATRIX, "University", "Total"], ["Stadium", "12"]],
+    ("L", "MD-PPM", 6): [[MATRIX, "Orchard", "Quayside", "Total"], ["Hall", "1", "2"]],
+    ("G", "MD-PPM", 6): [[MATRIX, "Cemetery", "Total"], ["Westgate", "9"]],
+    ("G", "DLIG", 4): [["Descente par ligne aval", "H", "Total général"], ["Cemetery", "9"]],
+    ("H", "MD-PPM", 6): [[MATRIX, "Westgate", "Total"], ["Cemetery", "9"]],
+}
 
 
 def stored(folder, name):
     return pd.read_parquet(folder / "assignment" / f"{name}.parquet")
 
 
-def test_riders_who_change_take_the_next_onward_vehicle(spark, tmp_path):
-    # Line A runs from Airport to Market, where line B leaves for Stadium.
-    routes = {"A": ["Airport", "Market"], "B": ["Market", "Stadium"]}
-    times = {"A1": ["07:00", "07:10"], "B1": ["07:11", "07:20"], "B2": ["07:15", "07:24"]}
-    sheets = {
-        ("A", "MD-PPM", 6): [[MATRIX, "Markett", "Total"], ["airport", "10"]],
-        ("A", "MD-PPS", 6): [[MATRIX, "Market", "Total"], ["Airport", "5"]],
-        ("A", "DLIG", 4): [["Descente par ligne aval", "B", "Total général"], ["Market", "6"]],
-        ("B", "MD-PPM", 6): [[MATRIX, "Stadium", "Total"], ["Market", "12"]],
-    }
+def described(journeys, *columns):
+    lines = ["".join(ride["line"] for ride in rides) for rides in journeys.rides]
+    return zip(lines, *(journeys[column].tolist() for column in columns))
+
+
+@pytest.fixture(scope="module")
+def town(spark, tmp_path_factory):
+    """The folder with the small network's assignment. Trip B2 does not run on Wednesday."""
+    folder = tmp_path_factory.mktemp("town")
     data_dir = write_tables(
-        tmp_path / "data",
-        transit_lines=[(line, line, line) for line in routes],
+        folder / "data",
+        transit_lines=[(line, line, line) for line in ROUTES],
         line_clusters=[
-            {"line_id": line, "code": name, "name": name} for line in routes for name in routes[line]
+            {"line_id": line, "code": name, "name": name} for line in ROUTES for name in ROUTES[line]
+        ],
+        line_stops=[{"code": name[:4], "cluster": name} for line in ROUTES for name in ROUTES[line]],
+        trips=[(trip, trip[0], "some" if trip == "B2" else "all") for trip in TIMES],
+        calendar_dates=[
+            *(("all", 20220100 + day) for day in (8, 10, 11, 12)),
+            ("some", 20220110),
+            ("some", 20220111),
         ],
-        line_stops=[{"code": name[:4], "cluster": name} for line in routes for name in routes[line]],
-        trips=[(trip, trip[0], "S") for trip in times],
-        calendar_dates=[("S", 20220108), ("S", 20220110)],
         stop_times=[
-            (trip, routes[trip[0]][at], f"{time}:00", f"{time}:00", at)
-            for trip in times
-            for at, time in enumerate(times[trip])
+            (trip, ROUTES[trip[0]][at], f"{time}:00" if at else None, None if at else f"{time}:00", at)
+            for trip in TIMES
+            for at, time in enumerate(TIMES[trip])
         ],
         survey_sheet_rows=[
-            *((f"{line}.xls", "SOMMAIRE", at, [name]) for at, (line, name, _) in enumerate(sheets)),
+            *((f"{line}.xls", "SOMMAIRE", at, [name]) for at, (line, name, _) in enumerate(SHEETS)),
             *(
                 (f"{line}.xls", name, at, cells)
-                for (line, name, top), grid in sheets.items()
+                for (line, name, top), grid in SHEETS.items()
                 for at, cells in enumerate(grid, top)
             ),
         ],
     )
-    loads = passenger_journey_assignment(spark, data_dir, str(tmp_path)).toPandas()
+    passenger_journey_assignment(spark, data_dir, str(folder))
+    return folder
 
-    unserved = ("15H30-18H30", "Airport", "A", None, None, "Market", 5.0)
+
+def test_journeys_have_any_number_of_rides_and_never_turn_back(town):
+    # Six change at Market, two thirds of them in the morning. At Stadium everybody changes.
     assert_rows(
-        stored(tmp_path, "journeys").drop(columns="journey").itertuples(index=False),
+        described(stored(town, "journeys"), "origin", "destination", "passengers"),
         [
-            ("06H45-08H45", "Airport", "A", "Market", "B", "Stadium", 4.0),
-            ("06H45-08H45", "Airport", "A", None, None, "Market", 6.0),
-            ("06H45-08H45", "Market", "B", None, None, "Stadium", 8.0),
-            unserved,
+            ("ABC", "Airport", "University", 4.0),
+            ("BC", "Market", "University", 8.0),
+            ("A", "Airport", "Market", 6.0),
+            ("A", "Airport", "Market", 5.0),
+            ("L", "Hall", "Orchard", 1.0),
+            ("L", "Hall", "Quayside", 2.0),
+            ("G", "Westgate", "Cemetery", 9.0),
+            ("H", "Cemetery", "Westgate", 9.0),
+        ],
+    )
+
+
+def test_riders_who_change_take_the_next_vehicle_however_long_the_wait(town):
+    loads = stored(town, "vehicle_loads").query("stop_sequence == 0 and line < 'D'")
+    for day in (MONDAY, TUESDAY):
+        starts = loads[loads.service_date == day].set_index("trip_id")
+        assert starts.transfer_boardings.to_dict() == pytest.approx({"A1": 0, "B1": 0, "B2": 4, "C1": 12})
+        assert starts.on_board[["A1", "C1"]].tolist() == pytest.approx([10, 12])
+        assert starts.on_board["B1"] == pytest.approx(8 / (1 + math.exp(240 / 900)), abs=0.1)
+
+
+def test_a_loop_is_boarded_at_its_last_visit_before_the_destination(town):
+    loop = stored(town, "vehicle_loads").query("line == 'L'").sort_values(["service_date", "stop_sequence"])
+    assert sorted(set(loop.service_date)) == [MONDAY, TUESDAY, WEDNESDAY]
+    assert loop.on_board.tolist() == [1, 0, 2, 0] * 3
+
+
+def test_each_day_lists_who_is_left_behind(town):
+    always = [("A", "no_service", 5.0), ("A", "unmatched_name", 3.0)]
+    assert_rows(
+        described(stored(town, "unserved"), "reason", "passengers", "service_date"),
+        [
+            ("ABC", "no_service", 4.0, WEDNESDAY),
+            *((*row, day) for row in always for day in (MONDAY, TUESDAY, WEDNESDAY)),
         ],
     )
-    assert_rows(stored(tmp_path, "unserved").drop(columns="journey").itertuples(index=False), [unserved])
-    starts = loads.query("stop_sequence == 0").set_index("trip_id")
-    assert starts.transfer_boardings.to_dict() == pytest.approx({"A1": 0, "B1": 0, "B2": 4})
-    assert starts.on_board.to_dict() == pytest.approx({"A1": 10, "B1": 4, "B2": 8}, abs=0.1)
 
 
 def test_loads_settle_where_choice_and_crowding_agree(spark):
     ride_seconds, steps = {"fast": 600, "slow": 1500}, {"fast": [0, 1], "slow": [2, 3]}
     calls = spark.createDataFrame(
         [
-            (None, "L", trip, at, "C", at * seconds, at * seconds, steps[trip][at], at * seconds, 40)
+            (MONDAY, "L", trip, at, "C", at * seconds, steps[trip][at], at * seconds, 40)
             for trip, seconds in ride_seconds.items()
             for at in (0, 1)
         ],
-        """service_date date, line string, trip_id string, stop_sequence int, cluster_code string,
-        arrival int, departure int, call int, seconds int, capacity int""",
+        """typical_date date, line string, trip_id string, stop_sequence int, cluster_code string,
+        departure int, call int, seconds int, capacity int""",
     )
-    choices = [(1, 30.0, "fast"), (1, 30.0, "slow"), (2, 100.0, "fast")]
+    choices = [(0, 1, 30.0, "fast"), (1, 1, 30.0, "slow"), (2, 2, 100.0, "fast")]
     options = spark.createDataFrame(
-        [(*journey, ride_seconds[trip], steps[trip]) for *journey, trip in choices],
-        "journey int, passengers double, seconds int, steps array<int>",
+        [(MONDAY, *option, ride_seconds[trip], steps[trip]) for *option, trip in choices],
+        "typical_date date, option int, journey int, passengers double, seconds int, steps array<int>",
     )
-    settled = assignment.settle(options, calls, tolerance=0.001)
+    with Scratch(spark) as scratch:
+        with pytest.raises(RuntimeError, match="not settled"):
+            assignment.settle(options, calls, scratch, max_passes=1)
+        settled = assignment.settle(options, calls, scratch, tolerance=0.001)
     loads = dict(settled.where("stop_sequence = 0").select("trip_id", "on_board").collect())
 
     felt = {trip: time * (1 + math.log1p((loads[trip] / 40) ** 2)) for trip, time in ride_seconds.items()}
@@ -93,18 +161,18 @@ def test_loads_settle_where_choice_and_crowding_agree(spark):
     assert loads == pytest.approx({"fast": 130 - 30 * slow_share, "slow": 30 * slow_share}, abs=0.2)
 
 
-def test_no_passenger_is_lost_or_invented(spark, rough_dir, tmp_path):
+def test_on_no_day_is_a_counted_rider_lost_or_invented(spark, rough_dir, tmp_path):
     loads = passenger_journey_assignment(spark, rough_dir, str(tmp_path)).toPandas()
     journeys, unserved = stored(tmp_path, "journeys"), stored(tmp_path, "unserved")
-
-    def rides(rows):
-        return (rows.passengers * (1 + rows.second_line.notna())).sum()
-
-    data = Dataset(spark, rough_dir)
-    banded = data.flows.where(covers_all("line_direction", "goal") & ~covers_all("timelaps"))
-    counted = demand.coded_flows(banded, data.lines, data.line_clusters).toPandas()
-    assert journeys[["origin", "destination"]].notna().all(axis=None)
-    assert rides(journeys) == pytest.approx(counted.passengers.sum())
-    assert 0 < loads.boardings.sum() == pytest.approx(rides(journeys) - rides(unserved))
-    at_terminus = loads.sort_values("stop_sequence").groupby("trip_id").on_board.last()
+    flows = pd.DataFrame(sql_rows("survey_od", rough_dir))
+    banded = "line_direction == 'ALL' and goal == 'ALL' and timelaps != 'ALL' and passengers_count > 0"
+
+    boarded = loads.groupby("service_date").boardings.sum()
+    left_behind = (unserved.passengers * unserved.rides.map(len)).groupby(unserved.service_date).sum()
+    assert len(boarded) >= 30 and boarded.max() > 0
+    assert boarded.add(left_behind, fill_value=0).to_numpy() == pytest.approx(
+        flows.query(banded).passengers_count.sum()
+    )
+    assert (journeys.origin != journeys.destination).all()
+    at_terminus = loads.sort_values("stop_sequence").groupby(["service_date", "trip_id"]).on_board.last()
     assert at_terminus.max() == pytest.approx(0, abs=1e-6)
