@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.dates import date_key
-from ridelake.functions.ids import stop_code
+from ridelake.functions.dates import date_from_epoch, date_key
+from ridelake.functions.ids import stop_code, without_network
 from ridelake.functions.values import first_match
 from ridelake.models.calendar import in_calendar
 from ridelake.operators.skew import splittable
@@ -17,7 +17,22 @@ _ORIGIN_SEQUENCE = 1
 
 
 def trip_summary(timings: DataFrame) -> DataFrame:
-    """One row per trip, from the timings of its calls.
+    """One row per trip, from its first and last call and its earliest and latest well-formed clock."""
+
+    def clock(name: str) -> Column:
+        return F.when(F.isnotnull(f"{name}_number"), F.struct(f"{name}_number", name))
+
+    return timings.groupBy("trip_id").agg(
+        stop_code(F.min_by("stop_id", "stop_sequence")).alias("origin_code"),
+        stop_code(F.max_by("stop_id", "stop_sequence")).alias("end_code"),
+        F.min(clock("departure_time"))["departure_time"].alias("departure_time"),
+        F.max(clock("arrival_time"))["arrival_time"].alias("arrival_time"),
+        *_trip_measures(),
+    )
+
+
+def fact_trips(timings: DataFrame) -> DataFrame:
+    """One row per trip, by the rules of the service fact.
 
     The origin is the call numbered 1, so it is null for a trip without one. Start and end times are
     compared as text, which needs padded hours to be chronological.
@@ -26,10 +41,7 @@ def trip_summary(timings: DataFrame) -> DataFrame:
         *_end_codes(),
         F.min("departure_time").alias("departure_time"),
         F.max("arrival_time").alias("arrival_time"),
-        F.count_distinct("stop_sequence").alias("nb_stops"),
-        F.sum("stop_duration").alias("cum_break_duration"),
-        F.max("total_trip_duration").alias("trip_duration"),
-        F.avg("from_prev_stop_duration").alias("avg_duration_between_two_stops"),
+        *_trip_measures(),
     )
 
 
@@ -54,7 +66,7 @@ def fact_services(timings: DataFrame, sources: ServiceSources) -> DataFrame:
     the full fact is produced once and never shuffled.
     """
     return (
-        _with_network_ids(trip_summary(timings), sources)
+        _with_network_ids(fact_trips(timings), sources)
         .join(_dates_by_service(sources), "service_id")
         .select(
             "service_date_id",
@@ -74,6 +86,51 @@ def fact_services(timings: DataFrame, sources: ServiceSources) -> DataFrame:
     )
 
 
+def service_performance(sources: ServiceSources, log: DataFrame, passages: DataFrame) -> DataFrame:
+    """How each trip of the service fact ran on each date and line, whether the feed saw it or not.
+
+    A run is ``cancelled`` if the last poll that saw it said so. The history is reduced to one row for
+    each run before it meets the timetable, so a busy cluster or a much-polled trip is no hot key.
+    """
+    day = date_from_epoch(F.col("service_day"))
+    run = {
+        "service_date_id": F.when(in_calendar(day), date_key(day)),
+        "trip_id": without_network(F.col("trip_id")),
+    }
+    cancellation = F.when(F.col("realtime_state") == "CANCELED", F.col("call_timestamp"))
+    seen = (
+        log.withColumns(run)
+        .groupBy(*run)
+        .agg(F.max(cancellation).eqNullSafe(F.max("call_timestamp")).alias("cancelled"))
+    )
+    delays = {
+        "first_delay": F.max_by("delay", F.struct(-F.col("scheduled_arrival").cast("long"), "delay")),
+        "last_delay": F.max_by("delay", F.struct("scheduled_arrival", "delay")),
+        "max_delay": F.max("delay"),
+    }
+    tracked = (
+        passages.withColumns(run)
+        .groupBy(*run)
+        .agg(F.count("*").alias("passages"), *(delay.alias(name) for name, delay in delays.items()))
+    )
+    states = {
+        "unseen": F.isnull("cancelled"),
+        "cancelled": F.col("cancelled"),
+        "tracked": F.isnotnull("passages"),
+    }
+    return (
+        _with_network_ids(_trip_ends(sources), sources)
+        .select("line_id", "trip_id", "service_id")
+        .distinct()
+        .join(_dates_by_service(sources), "service_id")
+        .join(seen, list(run), "left")
+        .join(tracked, list(run), "left")
+        .withColumn("status", first_match(states, otherwise="untracked"))
+        .fillna(0, "passages")
+        .select("service_date_id", "line_id", "trip_id", "status", "passages", *delays)
+    )
+
+
 def trips_by_line_and_day(sources: ServiceSources) -> DataFrame:
     """The distinct trips that the fact has per line and date, and those that take bikes.
 
@@ -121,6 +178,15 @@ def dropped_trips(sources: ServiceSources) -> DataFrame:
     )
 
 
+def _trip_measures() -> list[Column]:
+    return [
+        F.count_distinct("stop_sequence").alias("nb_stops"),
+        F.sum("stop_duration").alias("cum_break_duration"),
+        F.max("total_trip_duration").alias("trip_duration"),
+        F.avg("from_prev_stop_duration").alias("avg_duration_between_two_stops"),
+    ]
+
+
 def _end_codes() -> list[Column]:
     origin = F.max(F.when(F.col("stop_sequence") == _ORIGIN_SEQUENCE, F.col("stop_id")))
     end = F.max_by("stop_id", "stop_sequence")

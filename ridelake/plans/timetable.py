@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.analytics import frequency, supply, timetable_audit
-from ridelake.models import services, timetable
+from ridelake.models import interpolation, services, timetable
 from ridelake.models.calendar import dim_calendar
 from ridelake.plans.dataset import Dataset
 from ridelake.sources.warehouse import Warehouse
@@ -33,6 +33,12 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.trip_summary(timetable.call_timings(stop_times, "seconds", distinct=True))
 
 
+def fill_untimed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate when vehicles pass the stops that the feed leaves without a usable time."""
+    data = Dataset(spark, data_dir)
+    return interpolation.filled_calls(data.stop_times, data.line_stops)
+
+
 def timetable_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
