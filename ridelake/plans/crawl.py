@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +11,35 @@ from pyspark.sql import functions as F
 
 from ridelake.analytics import crowding, topology
 from ridelake.functions.payloads import HTTP_OK
-from ridelake.models import extracts
-from ridelake.operators.merge import one_row_per_key, union_by_name, upsert
+from ridelake.models import extracts, open_extracts
+from ridelake.operators.merge import one_row_per_key, union_by_name, union_labelled, upsert
 from ridelake.plans.dataset import Dataset
-from ridelake.schemas import RAW_TABLES
+from ridelake.schemas import RAW_TABLES, list_payload
 from ridelake.sources.api import REQUEST, Api, RecordedApi, requests_for
 from ridelake.sources.csv_files import load_or_build, write_csv
 from ridelake.sources.versioned import VersionedTable
 from ridelake.sources.warehouse import Warehouse
-from ridelake.workspace import concurrently
+from ridelake.workspace import Scratch, concurrently
 
 _log = logging.getLogger(__name__)
 
 
 def ingest_referentials(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, api: Api | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    api: Api | None = None,
+    extra_fields: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Crawl lines, their clusters and stops, cities and occupancy, and save five CSV extracts.
 
     Without an ``api``, the crawl recorded in ``network_responses`` is replayed. A line list saved
     by an earlier run is reused. Returns the outcome of each request, which is also stored.
+
+    ``extra_fields`` keeps more fields of ``lines``, ``clusters``, ``stops`` or ``cities``, spelt as
+    the API spells them: ``{"lines": "operatorName string, night boolean"}``.
     """
+    extra_fields = extra_fields or {}
     api = api or RecordedApi(Dataset(spark, data_dir).crawl_responses)
     warehouse = Warehouse(spark, output_dir)
     landed = []
@@ -44,20 +53,20 @@ def ingest_referentials(
         return load_or_build(
             spark,
             warehouse.csv_path("transit_lines"),
-            RAW_TABLES["transit_lines"],
-            lambda: extracts.lines(crawl("lines", api.pages("lines"))),
+            ", ".join(filter(None, [RAW_TABLES["transit_lines"], extra_fields.get("lines")])),
+            lambda: extracts.lines(crawl("lines", api.pages("lines")), list_payload("lines", extra_fields)),
         )
 
     # The stages run one after another, so that the API's limit on open requests holds overall.
     per_line = requests_for(saved_lines(), "id", "clusters", "stops")
     places = crawl("places", per_line.union(api.pages("cities")))
-    line_stops = extracts.line_stops(places)
+    line_stops = extracts.line_stops(places, list_payload("stops", extra_fields))
     occupancy = crawl("occupancy", requests_for(line_stops, "id", "occupancy"))
     tables = {
-        "line_clusters": extracts.line_clusters(places),
+        "line_clusters": extracts.line_clusters(places, list_payload("clusters", extra_fields)),
         "line_stops": line_stops,
         "stop_occupancy": extracts.stop_occupancy(occupancy),
-        "cities": extracts.cities(places),
+        "cities": extracts.cities(places, list_payload("cities", extra_fields)),
     }
     outcomes, *_ = concurrently(
         spark,
@@ -69,6 +78,23 @@ def ingest_referentials(
     return outcomes
 
 
+def ingest_all_api_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the network extracts with every field the API sent, foreseen or not, and profile the fields.
+
+    The extracts replace those in the ``all_fields`` layer.
+    """
+    responses, warehouse = Dataset(spark, data_dir).crawl_responses, Warehouse(spark, output_dir)
+
+    def store(endpoint: str) -> DataFrame:
+        table, _ = open_extracts.EXTRACTS[endpoint]
+        with Scratch(spark) as scratch:
+            rows = open_extracts.with_all_fields(responses, endpoint, scratch)
+            return open_extracts.field_profile(warehouse.replace(f"all_fields.{table}", rows), endpoint)
+
+    profiles = concurrently(spark, *(partial(store, endpoint) for endpoint in open_extracts.EXTRACTS))
+    return union_labelled("endpoint", dict(zip(open_extracts.EXTRACTS, profiles)))
+
+
 def fetch_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, api: Api | None = None
 ) -> DataFrame:

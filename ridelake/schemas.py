@@ -1,5 +1,9 @@
 """Declared schemas of the raw tables and of the API payloads."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
+
 RAW_TABLES = {
     "transit_lines": """
         id string, gtfsid string, shortname string, longname string, color string,
@@ -68,3 +72,9 @@ PAYLOADS = {
             realtime: boolean, realtimeState: string, serviceDay: bigint, tripId: string,
             headsign: string>>>>""",
 }
+
+
+def list_payload(endpoint: str, extra_fields: Mapping[str, str] | None = None) -> str:
+    """The schema of an endpoint that lists records, with any ``extra_fields`` given for it."""
+    extra = (extra_fields or {}).get(endpoint)
+    return f"{PAYLOADS[endpoint].removesuffix('>>')}, {extra}>>" if extra else PAYLOADS[endpoint]
