@@ -131,3 +131,28 @@ def _stop_counts() -> list[Column]:
         F.count_distinct("stop_id").alias("stop_count"),
         F.count_distinct(F.when(F.col("accessible"), F.col("stop_id"))).alias("accessible_stops"),
     ]
+
+
+def pending_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per city, the rows of the stored stop dimension and of its staging view, and the stops that differ."""
+    sides = stored.selectExpr("city_code", "stop_id", "1 AS in_table", "0 AS in_view").union(
+        staged.selectExpr("city_code", "stop_id", "0", "1")
+    )
+    changes = {
+        "stops_gained": "in_table = 0",
+        "stops_lost": "in_view = 0",
+        "stops_kept": "least(in_table, in_view) > 0",
+    }
+    return (
+        sides.groupBy("city_code", "stop_id")
+        .agg(*(F.sum(name).alias(name) for name in ("in_table", "in_view")))
+        .groupBy("city_code")
+        .agg(
+            F.sum("in_table").alias("table_rows"),
+            F.sum("in_view").alias("view_rows"),
+            *(
+                F.expr(f"count_if(stop_id IS NOT NULL AND {rule}) AS {name}")
+                for name, rule in changes.items()
+            ),
+        )
+    )

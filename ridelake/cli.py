@@ -38,6 +38,23 @@ _OPTIONS = {
     "catalog_prefix": {"--catalog-prefix": {"help": "register tables as PREFIX_layer.table"}},
     "clock_unit": {"--clock-unit": {"choices": ["hhmmss", "seconds"], "help": "unit of durations"}},
     "history_dir": {"--history-dir": {"help": "arrival table to read in place of realtime_log"}},
+    "batch_name": {"--batch-name": {"help": "tells this input from others that lay in its folder"}},
+    "extra_fields": {
+        "--extra-fields": {
+            "nargs": 2,
+            "action": "append",
+            "metavar": ("ENDPOINT", "FIELDS"),
+            "help": "more fields to keep, as in: lines 'operator string, night boolean'",
+        }
+    },
+    "model_kinds": {
+        "--model-kinds": {
+            "nargs": 2,
+            "action": "append",
+            "metavar": ("LAYER.TABLE", "KIND"),
+            "help": "save this model as a view or as a table",
+        }
+    },
     "network": {"--network": {"help": "text that marks the cluster codes to poll"}},
     "schema": {"--schema": {"help": "columns and types, as in 'id string, lat double'"}},
     "table": {"--table": {"help": "name of the database table"}},
@@ -110,6 +127,8 @@ def _job_parameters(spark: SparkSession, options: dict) -> dict:
         parameters["api"] = LiveApi(spark, url, headers=headers, max_in_flight=max_in_flight)
     if url := parameters.pop("jdbc_url", None):
         parameters["database"] = Database(spark, url, jdbc_options)
+    for name in parameters.keys() & {"extra_fields", "model_kinds"}:
+        parameters[name] = dict(parameters[name])
     if "decoder" in parameters:
         parameters["decoder"] = _DECODERS[parameters["decoder"]]
     return parameters

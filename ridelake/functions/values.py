@@ -13,8 +13,7 @@ _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 def lookup(key: Column, table: Mapping, default=None) -> Column:
     """The value that a code list gives ``key``, or ``default`` for an unknown or null key."""
-    entries = ", ".join(map(sql_literal, chain.from_iterable(table.items())))
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(default))
+    return F.coalesce(F.try_element_at(F.expr(sql_literal(table)), key), F.lit(default))
 
 
 def first_match(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
@@ -62,8 +61,10 @@ def zip_shortest(first: Column, second: Column) -> Column:
     return F.slice(F.arrays_zip(first, second), F.lit(1), length)
 
 
-def sql_literal(value: str | int | tuple | None) -> str:
+def sql_literal(value: str | int | tuple | Mapping | None) -> str:
     """A constant as SQL text, so that a whole code list reaches Spark in one call."""
+    if isinstance(value, Mapping):
+        return f"map({', '.join(map(sql_literal, chain.from_iterable(value.items())))})"
     if isinstance(value, tuple):
         return f"array({', '.join(map(sql_literal, value))})"
     if isinstance(value, str):

@@ -8,16 +8,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake import lookups
 from ridelake.functions.geo import position
-from ridelake.functions.ids import local_code, network_code
-from ridelake.functions.values import first_match, lookup, plain_name, to_boolean
+from ridelake.functions.ids import network_code
+from ridelake.functions.values import first_match, lookup, plain_name, sql_literal
 from ridelake.operators.skew import splittable
 
+HIERARCHY_SOURCES = ("line_stops", "stops", "line_clusters", "cities")
+
+_STOP_HIERARCHY = f"""
+    SELECT
+        stop.id AS stop_id,
+        upper(stop.name) AS stop_name,
+        stop.lat AS latitude,
+        stop.lon AS longitude,
+        ifnull(try_element_at(:access_labels, wheelchair_boarding), '{lookups.ACCESS_UNKNOWN}') AS pmr_access,
+        stop.clustergtfsid AS cluster_code,
+        upper(area.name) AS cluster_name,
+        try_cast(area.visible AS boolean) AS top_visible_cluster,
+        area.lat AS cluster_latitude,
+        area.lon AS cluster_longitude,
+        ref_insee AS city_code,
+        commune AS city_name,
+        surf_ha AS city_surface,
+        epci AS city_epci,
+        bassin_air AS city_area,
+        current_timestamp() AS integration_date
+    FROM (SELECT DISTINCT id, name, lat, lon, clustergtfsid, city, cluster FROM {{line_stops}}) AS stop
+    JOIN {{cities}} ON upper(stop.city) = upper(commune) AND ref_insee IS NOT NULL
+    LEFT JOIN {{stops}} ON split_part(stop.id, ':', 2) = stop_code
+    LEFT JOIN (SELECT DISTINCT id, code, city, name, visible, lat, lon FROM {{line_clusters}}) AS area
+        ON stop.cluster = area.code
+"""
+
 _CLUSTER_COLUMNS = [
     "cluster_code",
     "cluster_name",
@@ -68,34 +96,16 @@ def stop_hierarchy(
     Cities are matched by upper-cased name. A stop in no known city is dropped, and one whose city
     has a namesake comes once for each.
     """
-    stop = line_stops.select("id", "name", "lat", "lon", "clustergtfsid", "city", "cluster")
-    cluster = line_clusters.select("id", "code", "city", "name", "visible", "lat", "lon")
-    coded_cities = cities.where(F.col("ref_insee").isNotNull())
-    access = lookup(F.col("wheelchair_boarding"), access_labels, lookups.ACCESS_UNKNOWN)
-    return (
-        stop.distinct()
-        .alias("stop")
-        .join(coded_cities, F.upper("stop.city") == F.upper("commune"))
-        .join(stops, local_code(F.col("stop.id")) == F.col("stop_code"), "left")
-        .join(cluster.distinct().alias("area"), F.col("stop.cluster") == F.col("area.code"), "left")
-        .select(
-            F.col("stop.id").alias("stop_id"),
-            F.upper("stop.name").alias("stop_name"),
-            F.col("stop.lat").alias("latitude"),
-            F.col("stop.lon").alias("longitude"),
-            access.alias("pmr_access"),
-            F.col("stop.clustergtfsid").alias("cluster_code"),
-            F.upper("area.name").alias("cluster_name"),
-            to_boolean(F.col("area.visible")).alias("top_visible_cluster"),
-            F.col("area.lat").alias("cluster_latitude"),
-            F.col("area.lon").alias("cluster_longitude"),
-            F.col("ref_insee").alias("city_code"),
-            F.col("commune").alias("city_name"),
-            F.col("surf_ha").alias("city_surface"),
-            F.col("epci").alias("city_epci"),
-            F.col("bassin_air").alias("city_area"),
-            _load_time(loaded_at),
-        )
+    tables = dict(zip(HIERARCHY_SOURCES, (line_stops, stops, line_clusters, cities)))
+    labels = F.create_map(*map(F.lit, chain.from_iterable(access_labels.items())))
+    rows = line_stops.sparkSession.sql(_STOP_HIERARCHY, {"access_labels": labels}, **tables)
+    return rows.withColumn("integration_date", _load_time(loaded_at))
+
+
+def stop_hierarchy_query(table_names: Mapping[str, str]) -> str:
+    """``stop_hierarchy`` as SQL over the named ``HIERARCHY_SOURCES``, for a view that follows them."""
+    return _STOP_HIERARCHY.format_map(table_names).replace(
+        ":access_labels", sql_literal(lookups.ACCESS_LABELS)
     )
 
 
@@ -103,15 +113,20 @@ def dropped_stops(line_stops: DataFrame, cities: DataFrame) -> DataFrame:
     """The stops that the dimension leaves out, once for each ``city`` text given for them.
 
     ``suggested_city_code`` names the city that would match but for accents and outer blanks.
+    A city that is listed but has no official code is a ``city_without_code``.
     """
     coded = cities.dropna(subset=["ref_insee", "commune"])
     stops = line_stops.dropna(subset="id").groupBy(F.col("id").alias("stop_id"), "city")
     stops = stops.agg(F.count_distinct("line_id").alias("line_count"))
     placed = stops.join(coded, F.upper("city") == F.upper("commune"), "semi")
-    spellings = coded.groupBy(plain_name(F.col("commune")).alias("spelling")).agg(
-        F.min("ref_insee").alias("suggested_city_code")
+    spellings = cities.groupBy(plain_name(F.col("commune")).alias("spelling")).agg(
+        F.min("ref_insee").alias("suggested_city_code"), F.collect_set(F.upper("commune")).alias("listed")
     )
-    reasons = {"no_city": F.isnull("city"), "unknown_city": F.isnull("suggested_city_code")}
+    reasons = {
+        "no_city": F.isnull("city"),
+        "unknown_city": F.isnull("listed"),
+        "city_without_code": F.isnull("suggested_city_code") | F.array_contains("listed", F.upper("city")),
+    }
     return (
         stops.join(placed, "stop_id", "anti")
         .withColumn("spelling", plain_name(F.col("city")))

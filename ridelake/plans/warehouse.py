@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelake.analytics import geography
 from ridelake.functions.geo import register_sql_functions
@@ -15,6 +18,7 @@ from ridelake.models import calendar, extracts, network, ridership, services, ti
 from ridelake.operators.checks import key_test_outcomes, key_violations
 from ridelake.operators.merge import union_labelled
 from ridelake.plans.dataset import Dataset
+from ridelake.schemas import RAW_TABLES
 from ridelake.sources.warehouse import Warehouse
 from ridelake.workspace import concurrently
 
@@ -22,6 +26,8 @@ _log = logging.getLogger(__name__)
 
 # The key that must be unique and never null, by dimension.
 _KEYS = {"dim_line": "line_id", "dim_stop": "stop_id"}
+# The service facts are partitioned by this column, so that readers of a few days skip the rest.
+_FACT_DAY = "service_date_id"
 
 
 def build_warehouse(
@@ -30,19 +36,24 @@ def build_warehouse(
     output_dir: str | None = None,
     catalog_prefix: str | None = None,
     clock_unit: str = "hhmmss",
+    model_kinds: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild all staging, dimension and fact tables, check their keys, and count their rows.
 
     Every run replaces every table, so a run after an interrupted one needs no clean-up. Failed key
     checks are reported but do not stop the build. ``clock_unit="seconds"`` gives true durations.
+    A ``layer.table`` that ``model_kinds`` sets to ``view`` becomes a session view and is not stored.
     """
     register_sql_functions(spark)
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir, catalog_prefix)
     now = datetime.now(timezone.utc)
     stored: dict[str, DataFrame] = {}
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        stored[name] = warehouse.replace(name, rows)
+    def store(name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        if (model_kinds or {}).get(name) == "view":
+            stored[name] = warehouse.view(name, rows)
+        else:
+            stored[name] = warehouse.replace(name, rows, *partition_by)
         return stored[name]
 
     def build_stops() -> DataFrame:
@@ -62,7 +73,7 @@ def build_warehouse(
         bridge = network.stop_line_bridge(data.line_stops, lines, stops)
         concurrently(
             spark,
-            lambda: store("core.fact_services", services.fact_services(timings, sources)),
+            lambda: store("core.fact_services", services.fact_services(timings, sources), _FACT_DAY),
             lambda: store("core.fact_relation_stop_line", bridge),
             lambda: _check_keys(warehouse, dim_line=lines, dim_stop=stops),
         )
@@ -71,7 +82,7 @@ def build_warehouse(
         spark,
         build_network_and_services,
         lambda: store("core.dim_calendar", calendar.dim_calendar(spark)),
-        lambda: store("core.dim_time", ridership.dim_time(ridership.by_connecting_mode(data.workbooks))),
+        lambda: store("core.dim_time", ridership.dim_time(ridership.rows_with_mode_counts(data.workbooks))),
         lambda: store("core.fact_stop_flow", ridership.fact_stop_flow(data.flows)),
     )
     counts = {name: stored[name].agg(F.count("*").alias("row_count")) for name in sorted(stored)}
@@ -127,6 +138,47 @@ def stg_stop_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Warehouse(spark, output_dir).replace("staging.stg_stop_hierarchy", hierarchy)
 
 
+def publish_staging_view(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catalog_prefix: str | None = None,
+    model_kinds: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish the stop staging model as a view, and show what rebuilding from the crawl would change.
+
+    The saved extracts become raw tables, and the stop dimension is filled through the view. The
+    crawl then replaces the raw tables, which the view follows and the dimension does not.
+    ``model_kinds`` may set ``layer.table`` to ``view`` or ``table``.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir, catalog_prefix)
+    staging, dimension = "staging.stg_stop_hierarchy", "core.dim_stop"
+
+    def load(tables: Mapping[str, DataFrame]) -> None:
+        typed = {
+            f"raw.{name}": rows.to(StructType.fromDDL(RAW_TABLES[name])) for name, rows in tables.items()
+        }
+        concurrently(spark, *(partial(warehouse.publish, *table) for table in typed.items()))
+
+    load({name: getattr(data, name) for name in network.HIERARCHY_SOURCES})
+    sources = {name: warehouse.sql_name(f"raw.{name}") for name in network.HIERARCHY_SOURCES}
+    models = {
+        staging: network.stop_hierarchy_query(sources),
+        dimension: f"TABLE {warehouse.sql_name(staging)}",
+    }
+    for name, query in models.items():
+        warehouse.save_model(name, query, (model_kinds or {}).get(name))
+    crawled = {
+        "line_stops": extracts.line_stops,
+        "line_clusters": extracts.line_clusters,
+        "cities": extracts.cities,
+    }
+    load({name: extract(data.crawl_responses) for name, extract in crawled.items()})
+    return geography.pending_changes(
+        *(spark.table(warehouse.sql_name(name)) for name in (dimension, staging))
+    )
+
+
 def dim_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the stop dimension: each stop with its accessibility, cluster and city."""
     warehouse = Warehouse(spark, output_dir)
@@ -146,7 +198,7 @@ def dim_line(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def dim_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the time-band dimension: the counted bands with their bounds and part of the day."""
-    bands = ridership.dim_time(ridership.by_connecting_mode(Dataset(spark, data_dir).workbooks))
+    bands = ridership.dim_time(ridership.rows_with_mode_counts(Dataset(spark, data_dir).workbooks))
     return Warehouse(spark, output_dir).replace("core.dim_time", bands)
 
 
@@ -163,7 +215,14 @@ def fact_services(
     data = Dataset(spark, data_dir)
     timings = timetable.call_timings(data.stop_times, clock_unit)
     fact = services.fact_services(timings, data.service_sources)
-    return Warehouse(spark, output_dir).replace("core.fact_services", fact)
+    return Warehouse(spark, output_dir).replace("core.fact_services", fact, _FACT_DAY)
+
+
+def fact_service_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the fact of how each timetabled trip really ran on each service date."""
+    data = Dataset(spark, data_dir)
+    fact = services.service_performance(data.service_sources, data.log, data.passages)
+    return Warehouse(spark, output_dir).replace("core.fact_service_performance", fact, _FACT_DAY)
 
 
 def fact_relation_stop_line(
