@@ -10,8 +10,16 @@ from ridelake.cli import jobs
 from ridelake.plans import crawl, sql
 from ridelake.plans import files as file_jobs
 from ridelake.plans.sql import statement
-from ridelake.workspace import concurrently
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_dir, settings
+from ridelake.workspace import concurrently, pin
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plans,
+    rows_of,
+    run_sql,
+    sample_dir,
+    settings,
+)
 
 JOBS = {name: job for name, job in jobs().items() if job.__module__ != file_jobs.__name__}
 MODULES = sorted({job.__module__ for job in JOBS.values()})
@@ -30,6 +38,7 @@ WITH_ORDERED_GROUPS = [
     "survey_sheet_catalog",
     "survey_load_profile",
     "survey_by_line",
+    "fill_untimed_calls",
 ]
 WITH_CALENDAR_LOGIC = ["passage_delays", "compact_realtime_log", "feed_outages", "stream_city_delays"]
 ALL_PAIRS_OR_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -38,14 +47,20 @@ ALL_PAIRS_OR_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPytho
 def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir).drop("integration_date")
     assert_matches_sql(result, statement(name), data_dir)
-    return result
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_with_a_scalable_plan(spark, rough_dir, name, capsys):
-    check(spark, name, rough_dir).explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in ALL_PAIRS_OR_PYTHON if step in plan]
+def test_job_matches_its_sql_with_scalable_plans(spark, rough_dir, name):
+    with executed_plans(spark) as plans:
+        check(spark, name, rough_dir)
+    assert any("Scan parquet" in plan for plan in plans)
+    assert not [step for step in ALL_PAIRS_OR_PYTHON for plan in plans if step in plan]
+
+
+def test_the_plan_of_a_stored_step_is_seen(spark):
+    with executed_plans(spark) as plans:
+        pin(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert [step for step in ALL_PAIRS_OR_PYTHON for plan in plans if step in plan]
 
 
 @pytest.mark.parametrize("name", WITH_ORDERED_GROUPS)

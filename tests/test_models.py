@@ -38,7 +38,7 @@ def test_call_timings(spark, unit, first_trip, overnight):
 
 
 def test_timings_and_trip_summary_share_one_shuffle(spark, capsys):
-    summary = services.trip_summary(timetable.call_timings(table(spark, "stop_times", *CALLS)))
+    summary = services.fact_trips(timetable.call_timings(table(spark, "stop_times", *CALLS)))
     summary.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert_rows(

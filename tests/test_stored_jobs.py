@@ -3,12 +3,14 @@
 import json
 import logging
 import re
+from datetime import datetime, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ridelake import cli
-from ridelake.plans import crawl, files, polling, ridership, warehouse
+from ridelake.plans import crawl, files, polling, realtime, ridership, warehouse
 from ridelake.plans.sql import statement
 from ridelake.schemas import CSV_TABLES, RAW_TABLES
 from ridelake.sources.api import LiveApi
@@ -17,7 +19,16 @@ from ridelake.sources.database import embedded_database
 from ridelake.sources.tables import read_table
 from ridelake.sources.warehouse import Warehouse
 from ridelake.sources.workbooks import decode_json_lines
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    executed_plans,
+    rows_of,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -103,6 +114,96 @@ def test_compacting_the_stored_history_onto_itself_changes_nothing(spark, rough_
     assert_rows(read_table(spark, f"{output.root}/raw", "realtime_log"), rows_of(distinct))
 
 
+def polled(day, trip):
+    moment = datetime(2022, 1, day, tzinfo=timezone.utc)
+    return {"call_timestamp": moment, "cluster_id": "A", "service_day": 0, "trip_id": trip}
+
+
+@pytest.mark.parametrize("layout", ["realtime_log.parquet/old.parquet", "realtime_log.parquet"])
+def test_compacting_keeps_what_was_stored_before(spark, tmp_path, output, layout):
+    plain = Path(output.root, "raw", layout)
+    plain.parent.mkdir(parents=True)
+    pq.write_table(arrow_table("realtime_log", [polled(1, "a"), polled(2, "b")]), plain)
+    for number, rows in enumerate([[polled(2, "b"), polled(2, "c"), polled(3, "d")], [polled(3, "e")]]):
+        report = polling.compact_realtime_log(
+            spark, write_tables(tmp_path / str(number), realtime_log=rows), output.root
+        )
+    assert_rows(report.select("rows_before", "rows_after"), [(1, 2)])
+    assert_rows(stored(output, "raw.realtime_log").select("trip_id"), zip("abcde"))
+
+
+def test_sightings_stay_exact_after_late_repeated_and_grown_batches(spark, tmp_path, output):
+    def totals(folder, rows, batch_name=None):
+        data_dir = write_tables(tmp_path / folder, realtime_log=rows)
+        runs = realtime.approx_vehicle_runs(spark, data_dir, output.root, batch_name)
+        return tuple(runs.where("period = 'ALL'").select("sightings", "approx_runs").first())
+
+    history, late = [polled(1, "a"), polled(1, "b"), polled(2, "a")], [polled(1, "a"), polled(1, "c")]
+    assert totals("history", history) == (3, 2)
+    assert totals("late", late) == totals("late", late) == totals("copy of late", late) == (5, 3)
+    assert totals("history", [*history, polled(2, "d")]) == (6, 4)
+    assert totals("history", [polled(1, "e")], batch_name="next delivery") == (7, 5)
+
+
+def test_ingesting_surveys_reads_the_cells_once(spark, rough_dir, output):
+    for job in (ridership.ingest_surveys, ridership.survey_replace_line):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}), executed_plans(spark) as plans:
+            job(spark, rough_dir, output.root)
+        scans = [step for plan in plans for step in plan.split("\n\n") if "survey_sheet_rows" in step]
+        assert len([scan for scan in scans if "cells" in scan]) == 1
+
+
+def test_a_crawl_can_keep_more_fields(spark, tmp_path, output):
+    answer = (1, "lines", "1", datetime(2022, 1, 1), 200, '[{"id":"N:1","runBy":"Town","night":true,"x":1}]')
+    data_dir = write_tables(tmp_path / "data", network_responses=[answer])
+    crawl.ingest_referentials(
+        spark, data_dir, output.root, extra_fields={"lines": "runBy string, night boolean"}
+    )
+    saved = read_csv(spark, output.csv_path("transit_lines"))
+    assert_rows(saved.select("id", *saved.columns[8:]), [("N:1", "Town", "true")])
+
+
+def test_unforeseen_fields_get_columns_of_their_own(spark, tmp_path, output):
+    elements = [
+        {"id": "a", "ID": 1, "line_id": "", "x.y": [1]},
+        {"id": None, "ID": 2.5, "x.y": "7", "gone": None},
+    ]
+    answer = (1, "stops", "L", datetime(2022, 1, 1), 200, json.dumps(elements))
+    data_dir = write_tables(tmp_path / "data", network_responses=[answer])
+    assert_rows(
+        crawl.ingest_all_api_fields(spark, data_dir, output.root).drop("endpoint"),
+        [
+            ("id", True, 2, 1, 1, None, None),
+            ("ID", False, 2, 2, 0, 1.0, 2.5),
+            ("line_id", False, 2, 1, 1, None, None),
+            ("x.y", False, 2, 2, 1, None, None),
+        ],
+    )
+    saved = stored(output, "all_fields.line_stops").selectExpr(
+        "line_id", "line_id_", "id_", "to_json(x_y)", "gone"
+    )
+    assert_rows(saved, [("L", "", 1.0, "[1]", None), ("L", None, 2.5, '"7"', None)])
+
+
+def test_the_staging_view_follows_the_raw_tables_unless_it_is_set_to_be_a_table(spark, rough_dir, output):
+    staging = "staging.stg_stop_hierarchy"
+    changes = warehouse.publish_staging_view(spark, rough_dir, output.root, "published")
+    assert_matches_sql(changes, statement("publish_staging_view"), rough_dir)
+    assert spark.catalog.getTable(f"published_{staging}").tableType == "VIEW"
+    assert not Path(output.path(staging)).exists()
+    frozen = warehouse.publish_staging_view(spark, rough_dir, output.root, "published", {staging: "table"})
+    assert frozen.count() > 0 and frozen.where("table_rows != view_rows").isEmpty()
+
+
+def test_a_model_can_be_left_as_a_view(spark, edge_dir, output):
+    counts = warehouse.build_warehouse(
+        spark, edge_dir, output.root, model_kinds={"staging.stg_trip_indic": "view"}
+    )
+    assert_matches_sql(counts, statement("build_warehouse"), edge_dir)
+    assert spark.catalog.tableExists("staging_stg_trip_indic")
+    assert not Path(output.path("staging.stg_trip_indic")).exists()
+
+
 def test_a_new_delivery_replaces_only_the_lines_it_has(spark, tmp_path, output):
     def deliver(folder, **counts):
         sheet_rows = [
@@ -118,12 +219,15 @@ def test_a_new_delivery_replaces_only_the_lines_it_has(spark, tmp_path, output):
         return ridership.ingest_surveys(spark, data_dir, output.root, database).select("line", "passengers")
 
     with embedded_database(spark) as database:
-        deliver("first", kept="1", renewed="2", spoilt="3")
-        assert_rows(deliver("second", renewed="20", spoilt=None), [("kept", 1.0), ("renewed", 20.0)])
-        assert database.read("updown_per_cluster_inout", "passengers_count", 0, 1).count() == 4
+        deliver("first", kept="1", renewed="2", spoilt="3", faulty=None, mended=None)
+        second = deliver("second", renewed="20", spoilt=None, mended="4")
+        assert_rows(second, [("kept", 1.0), ("renewed", 20.0), ("mended", 4.0)])
+        assert database.read("updown_per_cluster_inout", "passengers_count", 0, 1).count() == 5
     merged = read_csv(spark, output.csv_path("updown_per_cluster_inout"), "line string")
-    assert_rows(merged, [("kept",), ("renewed",)])
-    assert_rows(stored(output, "rejects.sheets").select("line", "status"), [("spoilt", "blank_label")])
+    for lines in (merged, stored(output, "ridership.updown_per_cluster_inout").select("line")):
+        assert_rows(lines, [("kept",), ("renewed",), ("mended",)])
+    rejects = stored(output, "rejects.sheets").select("line", "status")
+    assert_rows(rejects, [("spoilt", "blank_label"), ("faulty", "blank_label")])
 
 
 def test_delivered_files_become_a_data_folder(spark, rough_dir, tmp_path, output):
@@ -140,6 +244,12 @@ def test_delivered_files_become_a_data_folder(spark, rough_dir, tmp_path, output
 
     for name in ("transit_lines", "line_stops", "trips", "survey_sheet_rows"):
         assert_matches_sql(read_table(spark, f"{output.root}/raw", name), f"FROM {name}", rough_dir)
+    totals = ridership.ingest_surveys(spark, f"{tmp_path}/books", output.root, decoder=decode_json_lines)
+    assert_matches_sql(totals, statement("ingest_surveys"), rough_dir)
+    account = files.ingest_workbooks(spark, f"{tmp_path}/books", output.root, decode_json_lines)
+    assert sum(book.od_rows for book in account.collect()) == stored(
+        output, "ridership.updown_per_cluster_inout"
+    ).count()
     assert sum(row.row_count for row in sizes.collect()) == len(rows)
     _, expected = run_sql(
         """SELECT 'cities', 'epci', count(*), count(*) - count(epci), count(DISTINCT epci),
