@@ -24,6 +24,8 @@ from ridelake.workspace import Scratch
 # Given the position of a member in its block and those of others, the ones that it links to.
 Test = Callable[[int, np.ndarray], np.ndarray]
 TestFactory = Callable[[Sequence], Test]
+# Given the members of some groups, the ``group`` and ``node`` of at least one end of each of their links.
+Cover = Callable[[DataFrame], DataFrame]
 
 _WHOLE_GROUP = -1
 _ANCHORS = 12
@@ -32,18 +34,23 @@ _MAX_BLOCK_ROWS = 1024
 _BLOCK_BYTES = 2 << 20
 
 
-def spanning_links(members: DataFrame, make_test: TestFactory, scratch: Scratch) -> DataFrame:
+def spanning_links(
+    members: DataFrame, make_test: TestFactory, scratch: Scratch, cover: Cover | None = None
+) -> DataFrame:
     """Links ``a`` to ``b`` with the same components as all passing pairs within each group.
 
     ``members`` has ``group``, ``node``, the ``content`` that is tested, and its group's ``size`` in
     rows and ``bytes`` of content. ``make_test`` gets the contents of one block. A block holds at most
     an even share of all members, and a few megabytes unless single members are larger than that.
+
+    Where a group has more than a block of outsiders, its ``cover`` takes their place if that is smaller.
     """
     members = scratch.pin(members.select("group", "size", "bytes", "node", "content"))
     largest = min(_MAX_BLOCK_ROWS, row_limit(members, MAX_GROUP_ROWS))
     even_share = members.count() // shuffle_partitions(members)
+    by_rows = min(max(even_share, _MIN_BLOCK_ROWS), largest)
     by_bytes = F.greatest(F.floor(_BLOCK_BYTES * F.col("size") / F.col("bytes")), F.lit(2))
-    block_rows = F.least(by_bytes, F.lit(min(max(even_share, _MIN_BLOCK_ROWS), largest)))
+    block_rows = F.least(by_bytes, F.lit(by_rows))
 
     blocks = F.ceil(F.col("size") / block_rows)
     draw = F.pmod(F.xxhash64("group", "node"), F.col("size"))
@@ -59,10 +66,12 @@ def spanning_links(members: DataFrame, make_test: TestFactory, scratch: Scratch)
         )
     )
     links = found.selectExpr("node AS a", "root AS b")
-    outsiders = found.where("outside").select("group", "node", "outside")
-    if outsiders.isEmpty():
+    if found.where("outside").isEmpty():
         return links
-    tiles = _outsider_tiles(members, outsiders.distinct(), block_rows, scratch)
+    outsiders = scratch.pin(found.where("outside").select("group", "node").distinct())
+    if cover:
+        outsiders = _fewest_to_test(members, outsiders, cover, by_rows, scratch)
+    tiles = _outsider_tiles(members, outsiders, block_rows, scratch)
     return links.unionByName(_per_block(tiles, partial(_link_tile, make_test), "a long, b long"))
 
 
@@ -70,6 +79,20 @@ def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
+def _fewest_to_test(
+    members: DataFrame, outsiders: DataFrame, cover: Cover, few: int, scratch: Scratch
+) -> DataFrame:
+    """The outsiders of each group, or its cover if they are more than ``few`` and it is smaller."""
+    crowds = scratch.pin(outsiders.groupBy("group").count().where(F.col("count") > few))
+    if crowds.isEmpty():
+        return outsiders
+    covering = scratch.pin(cover(members.join(broadcast_if_few(crowds), "group", "semi")))
+    sizes = covering.groupBy("group").agg(F.count("*").alias("covering"))
+    smaller = crowds.join(sizes, "group", "left").where("ifnull(covering, 0) < count")
+    swapped = broadcast_if_few(scratch.pin(smaller))
+    return outsiders.join(swapped, "group", "anti").unionByName(covering.join(swapped, "group", "semi"))
+
+
 def _outsider_tiles(
     members: DataFrame, outsiders: DataFrame, block_rows: Column, scratch: Scratch
 ) -> DataFrame:
@@ -82,7 +105,7 @@ def _outsider_tiles(
     own_column = F.sequence(_block_of(width), height * width - 1, width)
     sides = F.create_map(F.lit(True), F.when(F.col("outside"), own_row), F.lit(False), own_column)
     return (
-        involved.join(outsiders, ["group", "node"], "left")
+        involved.join(outsiders.withColumn("outside", F.lit(True)), ["group", "node"], "left")
         .select("group", "node", "content", F.explode(sides).alias("leads", "blocks"))
         .select("group", F.explode("blocks").alias("block"), "leads", "node", "content")
     )

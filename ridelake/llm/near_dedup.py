@@ -52,12 +52,11 @@ class MinHash:
 
     def sketch(self, text: str) -> tuple:
         """The size and digest of a text's set, a byte of each hash minimum, and each band's bucket."""
-        words = word_hashes(_words(text))
-        if not len(words):
+        shingles = self._shingle_hashes(text)
+        if not len(shingles):
             return 0, None, None, None
-        shingles = sorted_set(ngram_hashes(words, min(self.shingle_words, len(words))))
         multipliers, increments, band_weights = self._hash_functions
-        values = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+        values = (shingles >> 32).astype(np.uint32)[:, None]
         minima = np.full(len(multipliers), 0xFFFFFFFF, np.uint32)
         for start in range(0, len(values), _SHINGLES_PER_STEP):
             hashed = values[start : start + _SHINGLES_PER_STEP] * multipliers
@@ -93,6 +92,33 @@ class MinHash:
 
         return test
 
+    def link_cover(self, members: DataFrame) -> DataFrame:
+        """The members that could be the smaller set of a link within their group.
+
+        At threshold ``t`` that set shares at least ``2t / (1 + t)`` of its shingles, so few of them can
+        be its own. This rules out pages that are alike only in a template, without comparing any two.
+        """
+        row = ["group", "node", "text_hash"]
+        named = members.withColumn("text_hash", F.xxhash64("content"))
+        sets = named.select(*row, per_text(self._shingle_hashes, "array<long>", "content").alias("set"))
+        ruled_out = (
+            sets.select(*row, F.size("set").cast("long").alias("total"), F.explode("set").alias("shingle"))
+            .groupBy("group", "shingle")
+            .agg(
+                F.count("*").alias("owners"),
+                *(F.min(name).alias(name) for name in ("node", "text_hash", "total")),
+            )
+            .where("owners = 1")
+            .groupBy(*row, "total")
+            .count()
+            .where(f"count * {100 + self.threshold_percent} > total * {100 - self.threshold_percent}")
+        )
+        return named.join(ruled_out, row, "anti").select("group", "node").distinct()
+
+    def _shingle_hashes(self, text: str) -> np.ndarray:
+        words = word_hashes(_words(text))
+        return sorted_set(ngram_hashes(words, min(self.shingle_words, len(words)))).view(np.int64)
+
     def _shingles(self, text: str) -> set[bytes]:
         words = _words(text)
         shifted = [words[skip:] for skip in range(min(self.shingle_words, len(words)))]

@@ -82,6 +82,15 @@ def test_a_crowd_of_near_copies_takes_few_comparisons(spark):
     assert compared.value < 5 * 20_000
 
 
+def test_pages_that_share_only_a_template_are_not_all_compared(spark):
+    # Any two pages are 0.6 to 0.75 alike. The template alone is a near copy of the shorter pages.
+    rows = [(seed, f"{prose(0, 170)} {prose(seed, 28 if seed < 6 else 50)}") for seed in range(1, 300)]
+    rows += [(300, prose(0, 170)), (301, f"{rows[-1][1]} again")]
+    members = frame(spark, rows).selectExpr("1L AS group", "doc_id AS node", "text AS content")
+    assert_rows(MinHash().link_cover(members), [(1, 299), (1, 300), (1, 301)])
+    assert_rows(near_duplicates(frame(spark, rows)).drop("text_hash"), brute_force(rows, 5))
+
+
 def test_signatures_estimate_the_similarity():
     minhash, agreements = MinHash(shingle_words=1), []
     for seed in range(200):
