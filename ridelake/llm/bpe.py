@@ -12,25 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.llm.batches import bytes_of, offsets_of, slices
+from ridelake.llm.batches import bytes_of, offsets_of, text_slices
 from ridelake.llm.documents import texts_of
-from ridelake.llm.vocabulary import Vocabulary, WordEncoder
+from ridelake.llm.vocabulary import Vocabulary, WordEncoder, split_batch, split_words
 from ridelake.operators.skew import splittable
 from ridelake.workspace import pin
 
-# A word is white space and what follows it up to the next, or up to punctuation after letters.
-# The tokenizer never merges across such a boundary.
-_WORD = r"(?U)\s*+(?:\p{L}++(?=[ .,;:!?\n])|\S++)|\s++"
-
-_SLICE_WORDS = 1 << 20
+_SLICE_BYTES = 4 << 20
 _IDS_PER_ROW = 8
 
 
-def split_words(text: Column | str) -> Column:
-    """The words of a text, which add up to the whole text."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
 def word_table(texts: DataFrame, vocabulary: Vocabulary, min_uses: int = 1) -> DataFrame:
     """Each distinct ``word`` of the column ``text`` with at least ``min_uses`` ``uses``, and its ``ids``."""
     definition = texts.sparkSession.sparkContext.broadcast(vocabulary.definition)
@@ -77,13 +68,12 @@ def encode(
 
     def place_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in slices(batches, "words", _SLICE_WORDS):
+        for batch in text_slices(batches, _SLICE_BYTES):
             encoder = encoder or WordEncoder(definition.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _ids(batch, *common.value, encoder)})
 
     ready = texts if all_common else _with_rare_ids(texts, table.where(~is_common), common)
-    split = ready.withColumn("words", split_words("text")).drop("text")
-    return split.mapInArrow(place_ids, "doc_id long, ids array<int>")
+    return ready.mapInArrow(place_ids, "doc_id long, ids array<int>")
 
 
 def decode(
@@ -133,34 +123,40 @@ def _with_rare_ids(texts: DataFrame, rare_words: DataFrame, common: Broadcast) -
     keyed = texts.withColumn("row", F.unhex(F.sha2(F.concat_ws(":", "doc_id", F.sha2("text", 256)), 224)))
 
     def find_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "words", _SLICE_WORDS):
-            words, first_word = batch["words"].flatten(), offsets_of(batch["words"])
-            at = np.flatnonzero(_rows_of(words, common.value[0]) < 0)
+        for batch in text_slices(batches, _SLICE_BYTES):
+            split = split_batch(batch["text"])
+            first_word = offsets_of(split)
+            at = np.flatnonzero(_look_up(split.values, *common.value)[0] < 0)
             rows = np.searchsorted(first_word, at, side="right") - 1
-            yield pa.record_batch(
-                {"row": batch["row"].take(rows), "position": at - first_word[rows], "word": words.take(at)}
-            )
-
-    split = keyed.select("row", split_words("text").alias("words"))
-    uses = split.mapInArrow(find_rare, "row binary, position long, word string")
+            columns = [
+                batch["row"].take(rows),
+                at - first_word[rows],
+                split.values.take(at).cast(pa.string()),
+            ]
+            yield pa.record_batch(columns, names=["row", "position", "word"])
+
+    uses = keyed.mapInArrow(find_rare, "row binary, position long, word string")
     found = uses.join(rare_words, "word").groupBy("row")
     rare = found.agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
     return keyed.join(splittable(rare), "row", "left").drop("row")
 
 
-def _rows_of(words: pa.Array, known: pa.Array) -> np.ndarray:
-    """Where each word is in ``known``, or -1. Only the smaller side, the batch, is hashed."""
+def _look_up(words: pa.Array, known: pa.Array, known_ids: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For each word its row in the returned ids, or -1. Only the smaller side, the batch, is hashed."""
     coded = words.dictionary_encode()
-    codes = pc.index_in(known, coded.dictionary)
+    codes = pc.index_in(known, coded.dictionary.cast(known.type))
+    ids = known_ids.filter(codes.is_valid())
     rows = np.full(len(coded.dictionary), -1, np.int32)
-    rows[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
-    return rows[coded.indices.to_numpy()]
+    rows[codes.drop_null().to_numpy()] = np.arange(len(ids))
+    return rows[coded.indices.to_numpy()], ids
 
 
 def _ids(batch: pa.RecordBatch, known: pa.Array, known_ids: pa.Array, encoder: WordEncoder) -> pa.ListArray:
     """Fill each position from the common words, from the row's ``rare`` ones, or else by encoding."""
-    words, first_word = batch["words"].flatten(), offsets_of(batch["words"])
-    rows, sources = _rows_of(words, known), [known_ids]
+    split = split_batch(batch["text"])
+    words, first_word = split.values, offsets_of(split)
+    rows, common_ids = _look_up(words, known, known_ids)
+    sources = [common_ids]
 
     def fill(at: np.ndarray, ids: pa.Array) -> None:
         rows[at] = sum(map(len, sources)) + np.arange(len(at))

@@ -12,6 +12,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tokenizers
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ridelake.llm.batches import bytes_of, offsets_of
 
@@ -19,6 +21,11 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 _WORDS_PER_CALL = 4096
 
+_PUNCTUATION = ".,;:!?"
+_MAY_START_WORD = np.array([chr(byte) in f" \n{_PUNCTUATION}" for byte in range(256)])
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+_IS_VISIBLE = np.array(["!" <= chr(byte) <= "~" for byte in range(256)])
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -73,22 +80,44 @@ class WordEncoder:
 
     def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Only words that were not seen before reach the tokenizer."""
-        data, text_bounds = bytes_of(texts)
-        bounds = _word_bounds(data, text_bounds)
-        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        split = split_batch(texts)
         known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
         table = pa.concat_arrays([self._ids, self.encode_words(coded.dictionary[known:])])
         ids = table.take(coded.indices[known:])
         self._words, self._ids = coded.dictionary[: self._max_words], table[: self._max_words]
-        text_starts = offsets_of(ids)[np.searchsorted(bounds, text_bounds[1:-1])]
+        text_starts = offsets_of(ids)[offsets_of(split)[1:-1]]
         return np.split(ids.flatten().to_numpy(), text_starts)
 
 
+def split_words(text: Column | str) -> Column:
+    """The words of a text, which add up to the whole text. No token ever spans two of them.
+
+    A word ends at a space or newline after a visible character of one or two bytes, and at
+    punctuation after an ASCII letter.
+    """
+    return F.split(text, rf"(?=[ \n{_PUNCTUATION}])(?:(?<=[A-Za-z])|(?=[ \n])(?<=[!-~\xC0-\u07FF]))")
+
+
+def split_batch(texts: pa.Array) -> pa.LargeListArray:
+    """The same words as ``split_words`` gives, inside a task and without copying the texts."""
+    data, text_bounds = bytes_of(texts)
+    at = np.flatnonzero(_MAY_START_WORD[data])
+    before, two_before = data.take(at - 1, mode="clip"), data.take(at - 2, mode="clip")
+    follows_visible = _IS_VISIBLE[before] | (two_before >= 0xC3)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = _IS_LETTER[before] | (follows_visible & ~_IS_VISIBLE[data[at]])
+    cut[text_bounds] = True
+    bounds = np.flatnonzero(cut)
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return pa.LargeListArray.from_arrays(np.searchsorted(bounds, text_bounds), words)
+
+
 def _encodes_word_by_word(spec: dict) -> bool:
     splitter = spec.get("pre_tokenizer") or {}
     crosses_words = (
-        any(map(token.get, ("lstrip", "rstrip", "single_word"))) or re.search(r"[\s.,;:!?]", token["content"])
+        any(map(token.get, ("lstrip", "rstrip", "single_word")))
+        or re.search(rf"[\s{_PUNCTUATION}]", token["content"])
         for token in spec["added_tokens"]
     )
     return (
@@ -100,23 +129,3 @@ def _encodes_word_by_word(spec: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not any(crosses_words)
     )
-
-
-def _byte_pairs_between_tokens() -> np.ndarray:
-    """Whether no token can hold both bytes, for each first byte times 256 plus second byte."""
-    apart = np.zeros((256, 256), bool)
-    apart[33:127, list(string.whitespace.encode())] = True
-    apart[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
-    return apart.ravel()
-
-
-_APART = _byte_pairs_between_tokens()
-
-
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = _APART[data[:-1].astype(np.uint16) << 8 | data[1:]]
-    # No two-byte character from U+00C0 on is white space, so a space after one starts a word too.
-    cut[2:-1] |= (data[:-2] >= 0xC3) & (data[2:] == 32)
-    cut[text_bounds] = True
-    return np.flatnonzero(cut)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ridelake.llm import bpe, jobs
-from ridelake.llm.vocabulary import Vocabulary, WordEncoder
+from ridelake.llm.vocabulary import Vocabulary, WordEncoder, split_batch, split_words
 from tests.llm.support import ODD_ROWS, frame, plan_of, sample_rows
 from tests.support import assert_rows, rows_of, sample_dir, settings
 
@@ -31,7 +31,7 @@ def ids_of(tokenizer, text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 2000, 0])
 def test_ids_are_those_of_the_tokenizer(spark, vocabulary, tokenizer, monkeypatch, max_broadcast_bytes):
-    monkeypatch.setattr(bpe, "_SLICE_WORDS", 500)
+    monkeypatch.setattr(bpe, "_SLICE_BYTES", 2000)
     rows = [*ODD_ROWS, *enumerate(tricky_texts(1500), 100)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 200}):
         encoded = bpe.encode(frame(spark, rows), vocabulary, max_broadcast_bytes=max_broadcast_bytes)
@@ -47,6 +47,12 @@ def test_remembered_words_do_not_change_the_ids(vocabulary, tokenizer, max_words
         assert [ids.tolist() for ids in found] == [ids_of(tokenizer, text) for text in batch]
 
 
+def test_spark_and_tasks_split_into_the_same_words(spark):
+    texts = [text for text in tricky_texts(3000) if text]
+    in_tasks = split_batch(pa.array(texts)).to_pylist()
+    assert_rows(frame(spark, enumerate(texts)).select("doc_id", split_words("text")), enumerate(in_tasks))
+
+
 def test_each_distinct_word_is_listed_once(spark, vocabulary):
     table = bpe.word_table(frame(spark, [(1, "to be, to be"), (2, "to be")]), vocabulary)
     assert_rows(table.drop("ids"), [("to", 2), (" be", 3), (",", 1), (" to", 1)])
