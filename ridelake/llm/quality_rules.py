@@ -1,4 +1,4 @@
-"""Judging documents by their statistics: two fixed rules, then boosted trees fitted to labels."""
+"""Rating documents by their statistics: two fixed rules, then boosted trees fitted to labels."""
 
 from __future__ import annotations
 
@@ -108,7 +108,7 @@ def apply_quality_rules(
     ``max_repeat_percent`` repeat words. It is kept if it passes them and scores ``min_score``.
 
     A null text is empty: its counts are 0 and it fails. Null and repeated ids and repeated rows are
-    judged row by row, and no rows give no result. Nothing is shuffled.
+    rated row by row, and no rows give no result. Nothing is shuffled.
     """
 
     def score(features: pa.Array) -> pa.Array:

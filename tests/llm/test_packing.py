@@ -52,7 +52,7 @@ def test_documents_on_one_topic_become_neighbours(spark, vocabulary):
         "tram bus stop line fare",
         "flour sugar oven bake salt",
         "star moon orbit comet sky",
-        "judge law court case",
+        "river lake shore boat",
     ]
     rows = [(doc_id, " ".join(chance.choices(topics[doc_id % 4].split(), k=80))) for doc_id in range(200)]
     order = [piece["doc_id"] for piece in in_order(pack_documents(frame(spark, rows), vocabulary))]

@@ -113,9 +113,8 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_redaction_changes_nothing_else(spark):
-    docs = frame(
-        spark, [*ODD_ROWS, (20, "To jоe@example.com or 192.0.2.1.")]
-    ).withColumn("n_chars", F.lit(-1))
+    rows = [*ODD_ROWS, (20, "To jоe@example.com or 192.0.2.1.")]
+    docs = frame(spark, rows).withColumn("n_chars", F.lit(-1))
     redacted = redact_personal_data(docs, length_col="n_chars")
     assert redacted.dtypes == docs.dtypes
     expected = [*((*row, -1) for row in ODD_ROWS), (20, "To [EMAIL] or [IP].", 19)]

@@ -1,4 +1,4 @@
-"""Document statistics and the boosted trees that judge them."""
+"""Document statistics and the boosted trees that rate them."""
 
 import random
 
@@ -41,9 +41,8 @@ def test_constraints_hold_against_the_data(wavy, directions, monotonic):
     forest = fit_forest(*wavy, directions)
     probes = np.random.default_rng(2).uniform(-0.2, 1.2, (5000, 3))
     for step in ([0.05, 0, 0], [0, -0.05, 0]):
-        assert (
-            forest.probabilities(probes + step) >= forest.probabilities(probes) - 1e-12
-        ).all() == monotonic
+        gains = forest.probabilities(probes + step) - forest.probabilities(probes)
+        assert (gains.min() >= -1e-12) == monotonic
 
 
 def test_flat_scoring_equals_walking_each_tree(wavy):
@@ -86,6 +85,6 @@ def test_sample_statistics_and_held_out_accuracy(spark):
     verdicts = jobs.quality_verdicts(spark, data_dir)
     assert_matches_corpus_sql(verdicts, BASE_STATISTICS_SQL, data_dir)
     labels = jobs.read_corpus_table(spark, data_dir, "labels").where(is_held_out(F.col("doc_id")))
-    judged = rows_of(verdicts.where("NOT base_failed").join(labels, "doc_id").select("quality", "kept"))
+    rated = rows_of(verdicts.where("NOT base_failed").join(labels, "doc_id").select("quality", "kept"))
     for label in (0, 1):
-        assert np.mean([kept == label for quality, kept in judged if quality == label]) > 0.9
+        assert np.mean([kept == label for quality, kept in rated if quality == label]) > 0.9
