@@ -247,9 +247,8 @@ def test_delivered_files_become_a_data_folder(spark, rough_dir, tmp_path, output
     totals = ridership.ingest_surveys(spark, f"{tmp_path}/books", output.root, decoder=decode_json_lines)
     assert_matches_sql(totals, statement("ingest_surveys"), rough_dir)
     account = files.ingest_workbooks(spark, f"{tmp_path}/books", output.root, decode_json_lines)
-    assert sum(book.od_rows for book in account.collect()) == stored(
-        output, "ridership.updown_per_cluster_inout"
-    ).count()
+    flows = stored(output, "ridership.updown_per_cluster_inout")
+    assert sum(book.od_rows for book in account.collect()) == flows.count()
     assert sum(row.row_count for row in sizes.collect()) == len(rows)
     _, expected = run_sql(
         """SELECT 'cities', 'epci', count(*), count(*) - count(epci), count(DISTINCT epci),

@@ -70,10 +70,9 @@ def test_trip_summary_uses_the_true_ends_and_clocks(run):
 def test_dropped_stops_get_the_right_reason(run):
     named = {"kept": "ÉVRY", "a": "Evry ", "b": "Nocode", "c": "Atlantis", "d": None}
     stops = [{"id": stop, "city": city, "line_id": "L"} for stop, city in named.items()]
+    found = run("dropped_stops_audit", line_stops=stops, cities=[("01", "Évry"), (None, "Nocode")])
     assert_rows(
-        run(
-            "dropped_stops_audit", line_stops=stops, cities=[("01", "Évry"), (None, "Nocode")]
-        ).drop("city", "line_count"),
+        found.drop("city", "line_count"),
         [
             ("a", "misspelt_city", "01"),
             ("b", "city_without_code", None),
@@ -342,10 +341,9 @@ def test_untimed_calls_are_placed_by_distance_or_else_by_order(run):
         ("1", "0:07:00"),
     ]
     places = [{"code": f"000{code}", "lat": lat, "lon": 0.0} for code, lat in ((1, 0.0), (2, 0.25), (3, 1.0))]
+    found = run("fill_untimed_calls", stop_times=calls("a", *stops) * 2, line_stops=places)
     assert_rows(
-        run(
-            "fill_untimed_calls", stop_times=calls("a", *stops) * 2, line_stops=places
-        ).drop("trip_id", "stop_id"),
+        found.drop("trip_id", "stop_id"),
         [
             (1, None, None, "unknown"),
             (2, 60.0, 120.0, "given"),
