@@ -23,7 +23,6 @@ COUNTS = ["1", "2.5", "0", "-3", "10.25", "007", "n.c.", "", None, None]
 SHEET_CODES = ["S1", "S2", "PPM", "Pnuit", "MOTIFOD1", "MOTIFOD8", "x", ""]
 BOOKS = ["s/A.xls", "s/A.2.xls", "s/v1.0/03.xls", "3", "s/.xls", "s/B.xls"]
 NEW_YEARS_EVE = datetime(2021, 12, 31, tzinfo=timezone.utc)
-API_SPELLING = {"gtfsid": "gtfsId", "shortname": "shortName", "clustergtfsid": "clusterGtfsId"}
 
 
 class EdgeTables(random.Random):
