@@ -18,14 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.batches import map_rows
-from ridelake.operators.skew import MAX_GROUP_ROWS, join_counted, row_limit, shuffle_partitions
+from ridelake.operators.skew import (
+    MAX_GROUP_ROWS,
+    broadcast_if_few,
+    join_counted,
+    row_limit,
+    shuffle_partitions,
+)
 from ridelake.workspace import Scratch
 
 # Given the position of a member in its block and those of others, the ones that it links to.
 Test = Callable[[int, np.ndarray], np.ndarray]
 TestFactory = Callable[[Sequence], Test]
-# Given the members of some groups, the ``group`` and ``node`` of at least one end of each of their links.
-Cover = Callable[[DataFrame], DataFrame]
+# Given the members and outsiders of some groups, links among them and the nodes that still need testing.
+Shortcut = Callable[[DataFrame, DataFrame, Scratch], tuple[DataFrame, DataFrame]]
 
 _WHOLE_GROUP = -1
 _ANCHORS = 12
@@ -35,7 +41,7 @@ _BLOCK_BYTES = 2 << 20
 
 
 def spanning_links(
-    members: DataFrame, make_test: TestFactory, scratch: Scratch, cover: Cover | None = None
+    members: DataFrame, make_test: TestFactory, scratch: Scratch, shortcut: Shortcut | None = None
 ) -> DataFrame:
     """Links ``a`` to ``b`` with the same components as all passing pairs within each group.
 
@@ -43,12 +49,12 @@ def spanning_links(
     rows and ``bytes`` of content. ``make_test`` gets the contents of one block. A block holds at most
     an even share of all members, and a few megabytes unless single members are larger than that.
 
-    Where a group has more than a block of outsiders, its ``cover`` takes their place if that is smaller.
+    Testing outsiders takes work in proportion to their number times the group's size, so groups with
+    more than two full blocks of them go through the ``shortcut`` first.
     """
     members = scratch.pin(members.select("group", "size", "bytes", "node", "content"))
-    largest = min(_MAX_BLOCK_ROWS, row_limit(members, MAX_GROUP_ROWS))
     even_share = members.count() // shuffle_partitions(members)
-    by_rows = min(max(even_share, _MIN_BLOCK_ROWS), largest)
+    by_rows = min(max(even_share, _MIN_BLOCK_ROWS), largest_block(members))
     by_bytes = F.greatest(F.floor(_BLOCK_BYTES * F.col("size") / F.col("bytes")), F.lit(2))
     block_rows = F.least(by_bytes, F.lit(by_rows))
 
@@ -69,28 +75,25 @@ def spanning_links(
     if found.where("outside").isEmpty():
         return links
     outsiders = scratch.pin(found.where("outside").select("group", "node").distinct())
-    if cover:
-        outsiders = _fewest_to_test(members, outsiders, cover, by_rows, scratch)
+    crowded = outsiders.groupBy("group").count().where(F.col("count") > 2 * largest_block(members))
+    if shortcut and not crowded.isEmpty():
+        crowded = broadcast_if_few(scratch.pin(crowded))
+        more, untested = shortcut(
+            *(rows.join(crowded, "group", "semi") for rows in (members, outsiders)), scratch
+        )
+        links = links.unionByName(more)
+        outsiders = outsiders.join(crowded, "group", "anti").unionByName(untested)
     tiles = _outsider_tiles(members, outsiders, block_rows, scratch)
     return links.unionByName(_per_block(tiles, partial(_link_tile, make_test), "a long, b long"))
 
 
-def _block_of(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
+def largest_block(rows: DataFrame) -> int:
+    """The most members that a block is meant to hold in the session of ``rows``."""
+    return min(_MAX_BLOCK_ROWS, row_limit(rows, MAX_GROUP_ROWS))
 
 
-def _fewest_to_test(
-    members: DataFrame, outsiders: DataFrame, cover: Cover, few: int, scratch: Scratch
-) -> DataFrame:
-    """The outsiders of each group, or its cover if they are more than ``few`` and it is smaller."""
-    crowds = scratch.pin(outsiders.groupBy("group").count().where(F.col("count") > few))
-    if crowds.isEmpty():
-        return outsiders
-    covering = scratch.pin(cover(members.join(broadcast_if_few(crowds), "group", "semi")))
-    sizes = covering.groupBy("group").agg(F.count("*").alias("covering"))
-    smaller = crowds.join(sizes, "group", "left").where("ifnull(covering, 0) < count")
-    swapped = broadcast_if_few(scratch.pin(smaller))
-    return outsiders.join(swapped, "group", "anti").unionByName(covering.join(swapped, "group", "semi"))
+def _block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _outsider_tiles(

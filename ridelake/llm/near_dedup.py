@@ -5,6 +5,9 @@
    those links are *neighbourhoods*, which are a little wider than the true groups.
 3. Inside each neighbourhood, links are decided on the texts themselves. Their components are the
    result, so no estimate ever joins two documents.
+
+Thousands of documents may share a band only because they share a template. Such a bucket becomes a
+neighbourhood unchecked, and is then taken apart by rare shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import xxhash
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 from ridelake.llm.batches import per_text
 from ridelake.llm.components import connected_components
 from ridelake.llm.documents import keep_rows, texts_of
-from ridelake.llm.group_links import Test, spanning_links
+from ridelake.llm.group_links import Test, largest_block, spanning_links
 from ridelake.llm.ngrams import ngram_hashes, sorted_set, word_hashes
+from ridelake.llm.rare_shingles import rare_shingle_links
 from ridelake.operators.skew import broadcast_if_few, join_counted
 from ridelake.workspace import Scratch, pin
 
@@ -52,7 +56,7 @@ class MinHash:
 
     def sketch(self, text: str) -> tuple:
         """The size and digest of a text's set, a byte of each hash minimum, and each band's bucket."""
-        shingles = self._shingle_hashes(text)
+        shingles = self.shingle_hashes(text)
         if not len(shingles):
             return 0, None, None, None
         multipliers, increments, band_weights = self._hash_functions
@@ -71,7 +75,12 @@ class MinHash:
         matrix = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
         size, share = matrix.shape[1], self.threshold_percent / 100
         needed = size * share - _SIGNATURE_SLACK_DEVIATIONS * math.sqrt(size * share * (1 - share))
-        return lambda row, others: others[(matrix[others] == matrix[row]).sum(axis=1) >= needed]
+
+        def test(row: int, others: np.ndarray) -> np.ndarray:
+            agree = (matrix[others] == matrix[row]).view(np.uint8)
+            return others[agree.sum(axis=1, dtype=np.min_scalar_type(size)) >= needed]
+
+        return test
 
     def exact_test(self, texts: Sequence[str]) -> Test:
         """Passes the pairs whose sets of shingles, compared word for word, reach the threshold."""
@@ -92,30 +101,8 @@ class MinHash:
 
         return test
 
-    def link_cover(self, members: DataFrame) -> DataFrame:
-        """The members that could be the smaller set of a link within their group.
-
-        At threshold ``t`` that set shares at least ``2t / (1 + t)`` of its shingles, so few of them can
-        be its own. This rules out pages that are alike only in a template, without comparing any two.
-        """
-        row = ["group", "node", "text_hash"]
-        named = members.withColumn("text_hash", F.xxhash64("content"))
-        sets = named.select(*row, per_text(self._shingle_hashes, "array<long>", "content").alias("set"))
-        ruled_out = (
-            sets.select(*row, F.size("set").cast("long").alias("total"), F.explode("set").alias("shingle"))
-            .groupBy("group", "shingle")
-            .agg(
-                F.count("*").alias("owners"),
-                *(F.min(name).alias(name) for name in ("node", "text_hash", "total")),
-            )
-            .where("owners = 1")
-            .groupBy(*row, "total")
-            .count()
-            .where(f"count * {100 + self.threshold_percent} > total * {100 - self.threshold_percent}")
-        )
-        return named.join(ruled_out, row, "anti").select("group", "node").distinct()
-
-    def _shingle_hashes(self, text: str) -> np.ndarray:
+    def shingle_hashes(self, text: str) -> np.ndarray:
+        """A text's set of shingles as sorted 64-bit hashes."""
         words = word_hashes(_words(text))
         return sorted_set(ngram_hashes(words, min(self.shingle_words, len(words)))).view(np.int64)
 
@@ -200,16 +187,45 @@ def _neighbourhoods(sets: DataFrame, minhash: MinHash) -> DataFrame:
             .join(sets.select("node", F.col("signature").alias("content")), "node")
             .withColumn("bytes", F.col("size") * F.length("content"))
         )
-        return connected_components(spanning_links(members, minhash.signature_test, scratch))
+        return connected_components(spanning_links(members, minhash.signature_test, scratch, _link_all))
+
+
+def _link_all(members: DataFrame, outsiders: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Link each member to the least of its group, which leaves none to test."""
+    centres = scratch.pin(members.groupBy("group", "size").agg(F.min("node").alias("b")))
+    links = join_counted(members.selectExpr("group", "node AS a"), centres, ["group"], "size", "a")
+    return links.select("a", "b"), outsiders.limit(0)
 
 
 def _confirmed_groups(neighbourhoods: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The components of the true links. Only texts that have a neighbourhood are compared."""
     with Scratch(texts.sparkSession) as scratch:
-        suspects = texts.join(broadcast_if_few(neighbourhoods.toDF("doc_id", "group")), "doc_id")
-        fetched = scratch.pin(suspects.selectExpr("group", "doc_id AS node", "text AS content").distinct())
-        sizes = fetched.groupBy("group").agg(
-            F.count("*").alias("size"), F.sum(F.octet_length("content")).alias("bytes")
-        )
-        members = join_counted(fetched, scratch.pin(sizes), ["group"], "size", "node")
-        return connected_components(spanning_links(members, minhash.exact_test, scratch))
+        members = _with_texts(neighbourhoods, texts.toDF("node", "content"), scratch)
+        shortcut = partial(_link_by_rare_shingles, minhash)
+        return connected_components(spanning_links(members, minhash.exact_test, scratch, shortcut))
+
+
+def _with_texts(components: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes of each component as the members of a group, with their texts."""
+    suspects = contents.join(broadcast_if_few(components.toDF("node", "group")), "node")
+    fetched = scratch.pin(suspects.distinct())
+    sizes = fetched.groupBy("group").agg(
+        F.count("*").alias("size"), F.sum(F.octet_length("content")).alias("bytes")
+    )
+    return join_counted(fetched, scratch.pin(sizes), ["group"], "size", "node")
+
+
+def _link_by_rare_shingles(
+    minhash: MinHash, members: DataFrame, outsiders: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Confirm links within the finer groups that rare shingles make, where that leaves fewer to test."""
+    shingles = per_text(minhash.shingle_hashes, "array<long>", "content").alias("shingles")
+    sets = members.select("group", "node", F.xxhash64("content").alias("text_hash"), shingles)
+    links, left_over = rare_shingle_links(sets, minhash.threshold_percent, largest_block(members), scratch)
+    balance = outsiders.selectExpr("group", "1 AS saved").union(left_over.selectExpr("group", "-1"))
+    helped = balance.groupBy("group").agg(F.sum("saved").alias("saved")).where("saved > 0")
+    helped = broadcast_if_few(scratch.pin(helped))
+    finer = connected_components(links.join(helped, "group", "semi"))
+    regrouped = _with_texts(finer, members.select("node", "content"), scratch)
+    untested = left_over.join(helped, "group", "semi").unionByName(outsiders.join(helped, "group", "anti"))
+    return spanning_links(regrouped, minhash.exact_test, scratch), untested

@@ -10,10 +10,11 @@ from ridelake.llm import jobs
 from ridelake.llm.components import connected_components
 from ridelake.llm.group_links import spanning_links
 from ridelake.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicates
+from ridelake.llm.rare_shingles import rare_shingle_links
 from ridelake.llm.sql import NEAR_COPIES_SQL
 from ridelake.workspace import Scratch
 from tests.llm.support import ODD_ROWS, assert_matches_corpus_sql, components_of, frame, prose
-from tests.support import assert_rows, rows_of, sample_dir
+from tests.support import assert_rows, executed_plans, rows_of, sample_dir
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -82,13 +83,27 @@ def test_a_crowd_of_near_copies_takes_few_comparisons(spark):
     assert compared.value < 5 * 20_000
 
 
-def test_pages_that_share_only_a_template_are_not_all_compared(spark):
-    # Any two pages are 0.6 to 0.75 alike. The template alone is a near copy of the shorter pages.
+def templated_pages() -> list[tuple]:
+    """Pages that are 0.6 to 0.75 alike. The template alone is a near copy of the five short ones."""
     rows = [(seed, f"{prose(0, 170)} {prose(seed, 28 if seed < 6 else 50)}") for seed in range(1, 300)]
-    rows += [(300, prose(0, 170)), (301, f"{rows[-1][1]} again")]
-    members = frame(spark, rows).selectExpr("1L AS group", "doc_id AS node", "text AS content")
-    assert_rows(MinHash().link_cover(members), [(1, 299), (1, 300), (1, 301)])
-    assert_rows(near_duplicates(frame(spark, rows)).drop("text_hash"), brute_force(rows, 5))
+    return [*rows, (300, prose(0, 170)), (301, f"{rows[-1][1]} again")]
+
+
+def test_rare_shingles_tell_apart_pages_that_share_a_template(spark):
+    rows = [(1, doc_id, 0, MinHash().shingle_hashes(text).tolist()) for doc_id, text in templated_pages()]
+    sets = spark.createDataFrame(rows, "group long, node long, text_hash long, shingles array<long>")
+    with Scratch(spark) as scratch:
+        links, left_over = rare_shingle_links(sets, 80, 50, scratch)
+        assert_rows(links.where("a != b").distinct(), [(1, 301, 299)])
+        assert_rows(left_over, [(1, 300)])
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_bucket_crowded_by_a_template_is_regrouped_and_loses_no_link(spark):
+    rows = templated_pages()
+    with executed_plans(spark) as plans:
+        assert_rows(near_duplicates(frame(spark, rows)).drop("text_hash"), brute_force(rows, 5))
+    assert any("owners" in plan for plan in plans)
 
 
 def test_signatures_estimate_the_similarity():
