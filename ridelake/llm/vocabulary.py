@@ -19,9 +19,10 @@ from ridelake.llm.batches import bytes_of, offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 
-_PUNCTUATION = ".,;:!?"
+# ASCII punctuation, but for the characters that special tokens are written with.
+_PUNCTUATION = "!\"#$%&()*+,.:;=?@{}~-"
 _MAY_START_WORD = np.array([chr(byte) in f" \n{_PUNCTUATION}" for byte in range(256)])
 _IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 _IS_VISIBLE = np.array(["!" <= chr(byte) <= "~" for byte in range(256)])
@@ -65,18 +66,24 @@ class WordEncoder:
     def __init__(self, definition: str, max_words: int = 1 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
+        pieces = Vocabulary(definition).pieces()
+        self._piece_bytes = np.array([len(pieces.get(number, b"")) for number in range(max(pieces) + 1)])
         self._max_words = max_words
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word."""
-        parts = [self._ids[:0]]
+        """The ids of each word. Words go in as one sequence, whose ids are parted again by their bytes."""
+        ids = []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+            sequence = [words.slice(start, _WORDS_PER_CALL).to_pylist()]
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                sequence, is_pretokenized=True, add_special_tokens=False
+            )
+            ids += encoding.ids
+        flat = np.array(ids, np.int32)
+        bounds = np.searchsorted(np.cumsum(self._piece_bytes[flat]), bytes_of(words)[1], side="right")
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), flat)
 
     def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Only words that were not seen before reach the tokenizer."""
@@ -122,7 +129,8 @@ def _encodes_word_by_word(spec: dict) -> bool:
     )
     return (
         spec["model"].get("type") == "BPE"
-        and not spec["model"].get("dropout")
+        and not any(map(spec["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and spec["model"]["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not spec.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)

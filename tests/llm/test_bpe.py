@@ -15,7 +15,7 @@ from tests.support import assert_rows, rows_of, sample_dir, settings
 # Fragments made up to fall on every kind of word boundary.
 FRAGMENTS = [
     *" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ᠎ ​  　﻿",
-    *".,;:!?'<|-7²×é中🚌́\x00",
+    *".,;:!?\"#$(~'<|-7²×é中🚌́\x00",
     *("  ", "\n\n", " ", " ", "the", "It", "'s", "'ll", "s", "2024", "<|endoftext|>"),
 ]
 
