@@ -79,13 +79,12 @@ def join_counted(
 ) -> DataFrame:
     """The inner join of ``rows`` with a narrow, stored ``table`` that has one row for each key.
 
-    The table's ``count`` column says how many of ``rows`` have the key. A table of few rows is
-    broadcast. Otherwise each hot key is cut into even shares by the hash of the column ``salt_by``.
-    A share is at least 1/65,536 of all rows, which bounds the list of hot keys.
+    The table's ``count`` column says how many of ``rows`` have the key. Each hot key is cut into even
+    shares by the hash of the column ``salt_by``. At most 65,536 rows are ever broadcast: the table if
+    it is that small, and otherwise its hot keys, since a share is at least that part of all rows.
     """
-    limit = row_limit(rows, MAX_BROADCAST_ROWS)
     size, total = table.agg(F.count("*"), F.sum(count)).first()
-    if size <= limit:
+    if size <= min(_SIZING_BUCKETS, row_limit(rows, MAX_BROADCAST_ROWS)):
         return rows.join(F.broadcast(table), list(keys))
     share = max(row_limit(rows, MAX_GROUP_ROWS), total // _SIZING_BUCKETS)
     shares = F.greatest(F.ceil(F.col(count) / share), F.lit(1))

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -21,7 +22,8 @@ from ridelake.operators.sequences import (
     scan,
 )
 from ridelake.operators.skew import MAX_GROUP_ROWS, hot_groups, splittable
-from tests.support import assert_rows, settings
+from ridelake.operators.skew import join_counted
+from tests.support import assert_rows, rows_of, settings
 
 
 def skewed_rows():
@@ -137,3 +139,12 @@ def test_histogram_statistics_are_exact(spark):
         for key, values in groups.items()
     ]
     assert_rows(result, expected)
+
+
+def test_a_counted_join_shares_a_hot_key_among_tasks(spark, tight_limits):
+    rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_counted(rows, rows.groupBy("key").count(), ["key"], "count", "id")
+        found = rows_of(joined.select("id", "count", F.spark_partition_id()))
+    assert_rows([row[:2] for row in found], [(at, 2000 if at < 2000 else 1) for at in range(3000)])
+    assert max(Counter(row[2] for row in found).values()) < 1000
