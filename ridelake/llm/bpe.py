@@ -56,7 +56,8 @@ def encode(
     the default that is still once each; a higher value trades repeated encoding for a smaller table.
 
     A null or empty text has no ids. Null and repeated ids and repeated rows are passed through, a
-    special token's spelling in a text gives its id, and no rows give no result.
+    special token's spelling in a text gives its id, and no rows give no result. A text of any length is
+    encoded whole, and other columns are ignored whatever their names.
     """
     texts = texts_of(docs, id_col, text_col)
     table = pin(word_table(texts, vocabulary, min_table_uses))

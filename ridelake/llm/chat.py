@@ -105,9 +105,9 @@ def format_conversations(
     ``start`` and ``end`` in code points, and ``byte_start`` and ``byte_end`` in UTF-8, of each text
     spoken by one of ``loss_roles``. Ends are exclusive.
 
-    A null role or text is empty. Turns go by their number, null last, then by role and text; a
-    repeated row is a repeated turn. Rows without an id form one conversation with a null id. Other
-    columns are ignored, and no rows give no conversations.
+    A null role or text is empty. Turns go by their number, null last, then by role and text; a repeated
+    row is a repeated turn. Rows without an id form one conversation with a null id. Other columns are
+    ignored, and no rows give no conversations. A text of any length is kept whole.
 
     Turns are escaped and checked where they are read, and shuffled once. A conversation is a single
     output value, so it has to fit in one row; the work on it is linear in its length.

@@ -111,8 +111,9 @@ def exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     empty. Returns ``doc_id``, ``keep_id`` (the smallest id of the group), ``group_size``, ``kept``,
     ``text_sha256`` of the compared text, and ``text_hash`` of the text as given.
 
-    Exactly one row of a group is kept, even if rows repeat. A null id ranks after all others. No
-    rows give no result. ``options`` are those of ``build_index``, and never change the result.
+    Exactly one row of a group is kept, even if rows repeat. A null id ranks after all others. No rows
+    give no result. ``options`` are those of ``build_index``, and never change the result. A text of any
+    length is compared whole, and other columns are ignored whatever their names.
     """
     return build_index(docs, **options).entries.select(_VERDICT)
 

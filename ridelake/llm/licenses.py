@@ -107,9 +107,10 @@ def scan_licenses(
 ) -> DataFrame:
     """For each ``doc_id``, all its ``licenses`` and the best match: ``license``, ``dice``, ``passage``.
 
-    The best match has the highest coefficient, then the first licence and passage in text order.
-    A document without a match, such as a null or empty one, has no licences and a null best match.
-    Rows that share an id, null included, count as one document. No rows give no result.
+    The best match has the highest coefficient, then the first licence and passage in text order. A
+    document without a match, such as a null or empty one, has no licences and a null best match. Rows
+    that share an id, null included, count as one document. No rows give no result. A text of any length
+    is scanned whole, and other columns are ignored whatever their names.
     """
     matches = license_matches(docs, templates, threshold=threshold, id_col=id_col, text_col=text_col)
     everyone = texts_of(docs, id_col, text_col).select("doc_id")

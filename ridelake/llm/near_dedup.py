@@ -130,8 +130,9 @@ def near_duplicates(
     that document and so ``kept``, and ``text_hash``.
 
     A null or blank text has an empty set and is linked with nothing. Rows that share an id are one
-    document, with the links of all its texts. A row without an id joins the group of an identical
-    set if there is one, and is otherwise kept with a null component. No rows give no result.
+    document, with the links of all its texts. A row without an id joins the group of an identical set
+    if there is one, and is otherwise kept with a null component. No rows give no result. A text of any
+    length is compared whole, and other columns are ignored whatever their names.
     """
     texts = texts_of(docs, id_col, text_col)
     with Scratch(docs.sparkSession) as scratch:

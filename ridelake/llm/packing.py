@@ -48,9 +48,10 @@ def pack_documents(
     row for each piece of a document: ``length`` of its ``doc_tokens`` ids from ``start`` on, placed
     at ``offset`` in ``sequence_id``. ``ids`` holds them as little-endian 32-bit numbers.
 
-    Every row is a document that ends with ``separator_id``, so a null or empty text is that id
-    alone. Repeated rows are packed once each. Documents with equal keys follow in the order of their
-    ids, null first. The result does not depend on partitioning, and no rows give no pieces.
+    Every row is a document that ends with ``separator_id``, so a null or empty text is that id alone.
+    Repeated rows are packed once each. Documents with equal keys follow in the order of their ids, null
+    first. The result does not depend on partitioning, and no rows give no pieces. A long text runs on
+    over as many sequences as it needs, and other columns are ignored whatever their names.
 
     The ids are stored once and shuffled once. Ranges are chosen from the keys alone, hold about
     equally many tokens, and may part documents with one key, so copies never crowd a task.

@@ -39,8 +39,9 @@ def find_personal_data(
     is, and again once ``transducers`` have normalised it; those found only then are ``disguised``.
     Spans count code points of the source with an exclusive end, and go by ``KINDS``, then by start.
 
-    A null or empty text has no spans. Null and repeated ids and repeated rows are searched row by
-    row, and no rows give no result. Time is linear in the length of a text.
+    A null or empty text has no spans. Null and repeated ids and repeated rows are searched row by row,
+    and no rows give no result. Time is linear in the length of a text. A text of any length is searched
+    whole, and other columns are ignored whatever their names.
     """
     spans = per_text(partial(personal_spans, transducers=transducers), SPANS, "text")
     return texts_of(docs, id_col, text_col).select("doc_id", spans.alias("spans"))

@@ -108,8 +108,9 @@ def score_quality(
 ) -> DataFrame:
     """``doc_id``, ``score`` and the ``predicted`` label of each row, without a shuffle.
 
-    A null text scores like an empty one, and a score of exactly one half predicts 1. Null and
-    repeated ids and repeated rows are scored row by row. No rows give no result.
+    A null text scores like an empty one, and a score of exactly one half predicts 1. Null and repeated
+    ids and repeated rows are scored row by row. No rows give no result. A text of any length is scored
+    whole, and other columns are ignored whatever their names.
     """
     scored = texts_of(docs, id_col, text_col).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -108,7 +108,8 @@ def apply_quality_rules(
     ``max_repeat_percent`` repeat words. It is kept if it passes them and scores ``min_score``.
 
     A null text is empty: its counts are 0 and it fails. Null and repeated ids and repeated rows are
-    rated row by row, and no rows give no result. Nothing is shuffled.
+    rated row by row, and no rows give no result. Nothing is shuffled. A text of any length is counted
+    whole, and other columns are ignored whatever their names.
     """
 
     def score(features: pa.Array) -> pa.Array:

@@ -56,8 +56,8 @@ def write_archives(
     however long a page is. The fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the ids.
 
     Null HTML is an empty payload and a null URL is ``about:blank``. A null id ranks lowest, and of
-    repeated rows one is the response. No rows give a folder without records. Files are committed
-    by Spark, so a retried task leaves nothing behind.
+    repeated rows one is the response. No rows give a folder without records. Files are committed by
+    Spark, so a retried task leaves nothing behind. Other columns are ignored whatever their names.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
