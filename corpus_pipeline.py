@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return documents with the columns they were given. Odd rows get the result that the stage's
-operator states for them, and an empty table passes through empty.
+the last return documents with the columns they were given, whatever their names and nulls. Texts of
+any length are read whole, and an empty table passes through empty.
 """
 
 from __future__ import annotations
@@ -16,28 +16,44 @@ from ridelake.workspace import LoopState
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the classifier to the folder's labels, and drop the documents that it rejects."""
+    """Fit the classifier to the folder's labels, and drop the documents that it rejects.
+
+    A null text is scored as an empty one, and repeated rows share one fate. Without labels all stay.
+    """
     model = quality_classifier.fit_quality_model(docs, training_labels(spark, sf_dir))
     return quality_classifier.drop_low_quality(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among texts that differ at most in white space."""
+    """Keep the smallest id among texts that differ at most in white space.
+
+    Null and empty texts are copies of each other. A null id ranks last, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    Texts without words all stay. A row without an id goes only if one with an id has the same
+    shingles, and of repeated rows one stays.
+    """
     return near_dedup.drop_near_duplicates(docs, near_dedup.MinHash(shingle_words=5, threshold_percent=80))
 
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers by marks, and bring ``n_chars`` up to date where a text changed."""
+    """Replace personal identifiers by marks, and bring ``n_chars`` up to date where a text changed.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     return pii.redact_personal_data(docs, length_col="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces, with their token ids, that fill sequences of 1,024 tokens."""
+    """Cut the documents into pieces, with their token ids, that fill sequences of 1,024 tokens.
+
+    Every row is packed, repeated or not. A null or empty text is the separator alone.
+    """
     return packing.pack_documents(docs, Vocabulary.load())
 
 
