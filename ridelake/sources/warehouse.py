@@ -66,7 +66,8 @@ class Warehouse:
             folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
             stored = self.spark.read.schema(rows.schema).parquet(self.path(name)).select(value, folder)
             emptied = stored.distinct().join(reloaded.select(value).subtract(rows.select(value)), column)
-            for (uri,) in emptied.select("folder").collect():
+            partitions = emptied.select("folder").where(F.col("folder").rlike(f"/{column}=[^/]*$"))
+            for (uri,) in partitions.collect():
                 rows.drop(column).limit(0).write.mode("overwrite").parquet(unquote(uri))
         return self.replace_partitions(name, rows, column)
 
