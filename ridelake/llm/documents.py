@@ -23,16 +23,20 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str)
     id. Of rows equal in id and text one stays: the first in the order of the other columns.
     """
     others = [F.col(f"`{name}`") for name in docs.columns if name != text_col]
-    identity = F.struct(
-        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(or_empty(text_col)).alias("text_hash")
-    )
     rows = docs.select(
-        identity.alias("identity"), F.to_json(F.struct(*others)).alias("rest"), F.struct("*").alias("row")
+        _identity(F.col(id_col).cast("long"), F.xxhash64(or_empty(text_col))),
+        F.to_json(F.struct(*others)).alias("rest"),
+        F.struct("*").alias("row"),
     )
-    kept = verdicts.where("kept").select(F.struct("doc_id", "text_hash").alias("identity"))
+    kept = verdicts.where("kept").select(_identity(F.col("doc_id"), F.col("text_hash"))).distinct()
+    # An inner join reuses the window's shuffle. A semi join would be moved before it and add another.
     return (
         rows.withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("rest")))
         .where("copy = 1")
-        .join(kept, "identity", "left_semi")
+        .join(kept, "identity")
         .select("row.*")
     )
+
+
+def _identity(doc_id: Column, text_hash: Column) -> Column:
+    return F.concat_ws(":", doc_id, text_hash).alias("identity")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from ridelake.llm import jobs
 from ridelake.llm.exact_dedup import build_index, drop_exact_duplicates, exact_duplicates
 from ridelake.llm.sql import EXACT_COPIES_SQL
-from tests.llm.support import ODD_ROWS, arrow_rows, assert_matches_corpus_sql, frame, prose, write_corpus
+from tests.llm.support import (
+    ODD_ROWS,
+    arrow_rows,
+    assert_matches_corpus_sql,
+    frame,
+    plan_of,
+    prose,
+    write_corpus,
+)
 from tests.support import assert_rows, rows_of, sample_dir
 
 SPACED = [
@@ -63,12 +71,15 @@ def test_different_texts_with_one_key_are_chained(spark):
     )
 
 
-def test_dropping_keeps_whole_rows(spark):
+@pytest.mark.usefixtures("tight_limits")
+def test_dropping_keeps_whole_rows_and_shuffles_them_once(spark):
     docs = frame(spark, ODD_ROWS).withColumnsRenamed({"doc_id": "id", "text": "body"}).withColumn(
         "text", F.lit(1)
     )
     kept = drop_exact_duplicates(docs, id_col="id", text_col="body")
     assert kept.columns == docs.columns
+    # One shuffle for the rows and one for the verdicts.
+    assert plan_of(kept).partition("Union")[0].count("Exchange") == 2
     assert_rows(kept.select("id", "body"), set(ODD_ROWS) - {(2, ""), (None, None)})
 
 
