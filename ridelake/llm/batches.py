@@ -8,17 +8,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ridelake.llm.documents import or_empty
 
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 2048
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send its Python workers a few megabytes at a time, unless the session has its own limit.
+
+    By default a batch holds up to 64 MB of texts, and several copies of it lie outside the executor's heap.
+    """
+    if spark.conf.get(MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(MAX_BATCH_BYTES, _BATCH_BYTES)
+
+
 def per_text(function: Callable[[str], object], returns: str, text: Column | str) -> Column:
     """``function`` applied to each text, null being empty. A struct is returned as a tuple."""
     spark_type = DataType.fromDDL(returns)
@@ -54,8 +65,9 @@ def map_rows(
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows into slices with about ``size`` bytes of ``text``."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        bytes_before = np.cumsum(lengths, dtype=np.int64) - lengths
+        starts = np.flatnonzero(np.diff(bytes_before // size, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.llm.batches import bytes_of, offsets_of, text_slices
+from ridelake.llm.batches import bytes_of, limit_batch_bytes, offsets_of, text_slices
 from ridelake.llm.documents import texts_of
 from ridelake.llm.vocabulary import Vocabulary, WordEncoder, split_batch, split_words
 from ridelake.operators.skew import splittable
@@ -54,11 +54,13 @@ def encode(
 
     Words with fewer than ``min_table_uses`` uses skip the table and are encoded where they stand. At
     the default that is still once each; a higher value trades repeated encoding for a smaller table.
+    A session without a byte limit for Arrow batches is given one, see ``limit_batch_bytes``.
 
     A null or empty text has no ids. Null and repeated ids and repeated rows are passed through, a
     special token's spelling in a text gives its id, and no rows give no result. A text of any length is
     encoded whole, and other columns are ignored whatever their names.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = texts_of(docs, id_col, text_col)
     table = pin(word_table(texts, vocabulary, min_table_uses))
     is_common, all_common = _most_used(table, max_broadcast_bytes)
