@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -15,6 +17,8 @@ from pyspark.sql.types import DataType
 
 from ridelake.llm.documents import or_empty
 
+BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BATCH_BYTES = 4 << 20
@@ -30,6 +34,21 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(MAX_BATCH_BYTES, _BATCH_BYTES)
 
 
+def releasing_memory(function: BatchFunction) -> BatchFunction:
+    """``function``, in a worker that hands its freed memory back to the system before and after.
+
+    Workers are reused, and their allocators hold on to what earlier tasks have freed. Where a task
+    chains a large step and a small one, every worker would in time be as large as the large step.
+    """
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
+        yield from function(batches)
+        _release_freed_memory()
+
+    return apply
+
+
 def per_text(function: Callable[[str], object], returns: str, text: Column | str) -> Column:
     """``function`` applied to each text, null being empty. A struct is returned as a tuple."""
     spark_type = DataType.fromDDL(returns)
@@ -86,6 +105,13 @@ def offsets_of(lists: pa.ListArray) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # Tokenizers and broadcast values lie in the C heap, which only the GNU C library offers to trim.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _BATCH_ROWS):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.llm.batches import bytes_of, limit_batch_bytes, offsets_of, text_slices
+from ridelake.llm.batches import bytes_of, limit_batch_bytes, offsets_of, releasing_memory, text_slices
 from ridelake.llm.documents import texts_of
 from ridelake.llm.vocabulary import Vocabulary, WordEncoder, split_batch, split_words
 from ridelake.operators.skew import splittable
@@ -34,7 +34,7 @@ def word_table(texts: DataFrame, vocabulary: Vocabulary, min_uses: int = 1) -> D
 
     words = texts.select(F.explode(split_words("text")).alias("word"))
     counted = words.groupBy("word").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_uses)
-    return counted.mapInArrow(encode_words, "word string, uses long, ids array<int>")
+    return counted.mapInArrow(releasing_memory(encode_words), "word string, uses long, ids array<int>")
 
 
 def encode(
@@ -76,7 +76,7 @@ def encode(
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _ids(batch, *common.value, encoder)})
 
     ready = texts if all_common else _with_rare_ids(texts, table.where(~is_common), common)
-    return ready.mapInArrow(place_ids, "doc_id long, ids array<int>")
+    return ready.mapInArrow(releasing_memory(place_ids), "doc_id long, ids array<int>")
 
 
 def decode(
@@ -105,7 +105,8 @@ def decode(
         joined = joined.withColumn("id", F.get("run", at)).join(table.toDF("id", f"piece{at}"), "id", "left")
     spelled = " || ".join(f"ifnull(piece{at}, X'')" for at in range(_IDS_PER_ROW))
     tokens = joined.selectExpr("if(position = 0, row, NULL) AS row", f"{spelled} AS piece")
-    gathered = tokens.mapInArrow(_gather_pieces, StructType([tokens.schema["row"]]).add("text", "string"))
+    schema = StructType([tokens.schema["row"]]).add("text", "string")
+    gathered = tokens.mapInArrow(releasing_memory(_gather_pieces), schema)
     restored = [F.col(f"row.c{at}").alias(name) for at, name in enumerate(carried)]
     return gathered.select(*restored, F.col("text").alias(text_col))
 
@@ -138,7 +139,7 @@ def _with_rare_ids(texts: DataFrame, rare_words: DataFrame, common: Broadcast) -
             ]
             yield pa.record_batch(columns, names=["row", "position", "word"])
 
-    uses = keyed.mapInArrow(find_rare, "row binary, position long, word string")
+    uses = keyed.mapInArrow(releasing_memory(find_rare), "row binary, position long, word string")
     found = uses.join(rare_words, "word").groupBy("row")
     rare = found.agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
     return keyed.join(splittable(rare), "row", "left").drop("row")
