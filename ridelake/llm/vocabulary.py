@@ -66,6 +66,8 @@ class WordEncoder:
     def __init__(self, definition: str, max_words: int = 1 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
+        # Callers send distinct words, so the library's cache saves nothing, and its memory is never freed.
+        self._tokenizer.model._resize_cache(0)
         pieces = Vocabulary(definition).pieces()
         self._piece_bytes = np.array([len(pieces.get(number, b"")) for number in range(max(pieces) + 1)])
         self._max_words = max_words

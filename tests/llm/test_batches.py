@@ -1,8 +1,14 @@
 """The helpers that keep the Python side of a task small."""
 
+import platform
+import re
+from pathlib import Path
+
 import pyarrow as pa
+import pytest
 
 from ridelake.llm import batches
+from ridelake.llm.vocabulary import WordEncoder
 from tests.support import settings
 
 MEGABYTE = 1 << 20
@@ -30,3 +36,22 @@ def test_the_text_that_fills_a_slice_ends_it():
     batch = pa.record_batch({"text": ["abc", "def", "", "g" * 20, "h"]})
     slices = [part["text"].to_pylist() for part in batches.text_slices([batch, batch[:0]], 4)]
     assert slices == [["abc", "def"], ["", "g" * 20], ["h"]]
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="needs a C heap that can be trimmed")
+def test_a_worker_does_not_grow_from_task_to_task(vocabulary):
+    words = pa.record_batch({"word": [str(number) for number in range(10**9, 10**9 + 12_000)]})
+
+    @batches.releasing_memory
+    def task(received):
+        encoder = WordEncoder(vocabulary.definition)
+        for batch in received:
+            yield pa.record_batch({"ids": encoder.encode_words(batch["word"])})
+
+    def bytes_after(tasks: int) -> int:
+        for _ in range(tasks):
+            assert sum(map(len, task([words]))) == len(words)
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    warm = bytes_after(2)
+    assert bytes_after(6) - warm < 10 * MEGABYTE
