@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.values import bind
 from ridelake.llm.documents import or_empty
+from ridelake.operators.sequences import Sum, scan
 
 _CONTROL = r"<\|\w++\|>"
 _OPENS_CONTROL = r"<(?=\|\w++\|>)"
@@ -110,37 +111,42 @@ def format_conversations(
     ignored, and no rows give no conversations. A text of any length is kept whole.
 
     Turns are escaped and checked where they are read, and shuffled once. A conversation is a single
-    output value, so it has to fit in one row; the work on it is linear in its length.
+    output value, so it has to fit in one row; ``format_in_parts`` takes conversations of any size.
     """
-    role, text = or_empty(role_col), or_empty(text_col)
-    escaped = turns.select(
-        F.col(id_col).alias("conv_id"),
-        F.col(turn_col).alias("turn"),
-        role.isin(list(loss_roles)).alias("trained"),
-        F.inline(F.array(template.escape(role, text))),
-    ).withColumn("rendered", template.render(F.col("role"), F.col("text")))
+    rendered = _rendered_turns(turns, template, loss_roles, id_col, turn_col, role_col, text_col)
+    return _assemble(rendered, template, ["conv_id"])
 
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    closing = len(template.end) + 1
-    end = F.sum(F.length("rendered")).over(so_far) - closing
-    byte_end = F.sum(F.octet_length("rendered")).over(so_far) - closing
-    span = F.struct(
-        (end - F.length("text")).alias("start"),
-        end.alias("end"),
-        (byte_end - F.octet_length("text")).alias("byte_start"),
-        byte_end.alias("byte_end"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("span.end", "rendered")))
-    return (
-        escaped.withColumn("span", span)
-        .groupBy("conv_id")
-        .agg(
-            F.array_join(in_order["rendered"], "").alias("formatted"),
-            F.count_if(F.col("level") > 0).alias("escaped_turns"),
-            F.sort_array(F.collect_list(F.when(F.col("trained"), F.col("span")))).alias("loss_spans"),
-        )
+
+def format_in_parts(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    part_bytes: int = 1 << 20,
+    loss_roles: Sequence[str] = ("assistant",),
+    id_col: str = "conv_id",
+    turn_col: str = "turn",
+    role_col: str = "role",
+    text_col: str = "text",
+) -> DataFrame:
+    """As ``format_conversations``, but with a row for each ``part`` of a conversation.
+
+    Part ``n`` holds the whole turns that start in the ``n``-th stretch of ``part_bytes``, counted from
+    0, so numbers are skipped after a longer turn. Each part parses alone, and its spans count from its
+    own start. In order, the parts add up to the conversation's one text.
+
+    The turns of a very large conversation are placed block by block, so no task or row holds all of it.
+    """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
+    placed = scan(
+        _rendered_turns(turns, template, loss_roles, id_col, turn_col, role_col, text_col),
+        ["conv_id"],
+        _turn_order(),
+        {"bytes_before": Sum(F.octet_length("rendered"))},
+        sized_by=turns.select(F.col(id_col).alias("conv_id")),
     )
+    parts = placed.withColumn("part", F.expr(f"ifnull(bytes_before, 0) div {part_bytes}"))
+    return _assemble(parts, template, ["conv_id", "part"])
 
 
 def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -179,6 +185,52 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _OPENS_ESCAPE, "<")
 
 
+def _rendered_turns(
+    turns: DataFrame,
+    template: ChatTemplate,
+    loss_roles: Sequence[str],
+    id_col: str,
+    turn_col: str,
+    role_col: str,
+    text_col: str,
+) -> DataFrame:
+    role, text = or_empty(role_col), or_empty(text_col)
+    return turns.select(
+        F.col(id_col).alias("conv_id"),
+        F.col(turn_col).alias("turn"),
+        role.isin(list(loss_roles)).alias("trained"),
+        F.inline(F.array(template.escape(role, text))),
+    ).withColumn("rendered", template.render(F.col("role"), F.col("text")))
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
+
+def _assemble(rendered: DataFrame, template: ChatTemplate, keys: Sequence[str]) -> DataFrame:
+    """Join the turns of each group into one text, with the spans of its trained turns."""
+    so_far = Window.partitionBy(*keys).orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    closing = len(template.end) + 1
+    end = F.sum(F.length("rendered")).over(so_far) - closing
+    byte_end = F.sum(F.octet_length("rendered")).over(so_far) - closing
+    span = F.struct(
+        (end - F.length("text")).alias("start"),
+        end.alias("end"),
+        (byte_end - F.octet_length("text")).alias("byte_start"),
+        byte_end.alias("byte_end"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("span.end", "rendered")))
+    return (
+        rendered.withColumn("span", span)
+        .groupBy(*keys)
+        .agg(
+            F.array_join(in_order["rendered"], "").alias("formatted"),
+            F.count_if(F.col("level") > 0).alias("escaped_turns"),
+            F.sort_array(F.collect_list(F.when(F.col("trained"), F.col("span")))).alias("loss_spans"),
+        )
+    )
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.llm.chat import ChatTemplate, format_conversations, read_back
+from ridelake.llm.chat import ChatTemplate, format_conversations, format_in_parts, read_back
 from tests.llm.support import frame, plan_of, prose
 from tests.support import assert_rows, rows_of
 
@@ -111,5 +111,26 @@ def test_a_conversation_of_very_many_turns(spark):
     )
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_the_parts_of_a_hot_conversation_add_up_to_its_text(spark):
+    roles = ["user", "assistant"]
+    hot = [(None, at // 3, roles[at % 2], f"é{at % 7}<|im_end|>") for at in range(300)]
+    odd = [(1, None, None, None), (1, 0, "assistant", prose(1, 400)), (2, 0, "assistant", "")]
+    turns = frame(spark, [*hot, *hot[:5], *odd], TURN)
+
+    def trained(row) -> list[str]:
+        return [row.formatted[span.start : span.end] for span in row.loss_spans]
+
+    parts = format_in_parts(turns, part_bytes=500).orderBy("part").collect()
+    assert max(len(part.formatted.encode()) for part in parts if part.conv_id is None) < 550
+    assert all(part.formatted.startswith("<|im_start|>") for part in parts)
+    for whole in format_conversations(turns).collect():
+        own = [part for part in parts if part.conv_id == whole.conv_id]
+        assert "".join(part.formatted for part in own) == whole.formatted
+        assert [text for part in own for text in trained(part)] == trained(whole)
+        assert sum(part.escaped_turns for part in own) == whole.escaped_turns
+
+
 def test_no_turns(spark):
+    assert rows_of(format_in_parts(frame(spark, [], TURN))) == []
     assert rows_of(read_back(format_conversations(frame(spark, [], TURN)))) == []
