@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.skew import MAX_BROADCAST_ROWS, row_limit
+from ridelake.workspace import pin
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty and any bytes that are not UTF-8 as U+FFFD."""
@@ -16,26 +21,44 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), or_empty(text_col).alias("text"))
 
 
+def other_values(docs: DataFrame, text_col: str) -> Column:
+    """All but the text of a ``row`` of ``docs``, as a string that breaks ties whatever the column types."""
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name != text_col]
+    return F.to_json(F.struct(*others))
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group. If that takes a shuffle, each task sends it only its own first rows."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` marks as ``kept``, with all their columns.
+    """The rows of ``docs`` that ``verdicts``, one for each row, marks as ``kept``, with all their columns.
 
     A verdict names its row by ``doc_id`` and ``text_hash``, which tells apart texts that share an
     id. Of rows equal in id and text one stays: the first in the order of the other columns.
+
+    The names of the dropped and the repeated rows are counted. If they are few they are broadcast, and
+    all other rows stay where they are read. Otherwise the rows are shuffled once.
     """
-    others = [F.col(f"`{name}`") for name in docs.columns if name != text_col]
-    rows = docs.select(
-        _identity(F.col(id_col).cast("long"), F.xxhash64(or_empty(text_col))),
-        F.to_json(F.struct(*others)).alias("rest"),
-        F.struct("*").alias("row"),
-    )
-    kept = verdicts.where("kept").select(_identity(F.col("doc_id"), F.col("text_hash"))).distinct()
-    # An inner join reuses the window's shuffle. A semi join would be moved before it and add another.
-    return (
-        rows.withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("rest")))
-        .where("copy = 1")
-        .join(kept, "identity")
-        .select("row.*")
+    fates = verdicts.groupBy(_identity(F.col("doc_id"), F.col("text_hash"))).agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("copies")
     )
+    affected = pin(fates.where("NOT kept OR copies > 1").drop("copies"))
+    n_affected, n_repeated = affected.agg(F.count("*"), F.count_if("kept")).first()
+    identity = _identity(F.col(id_col).cast("long"), F.xxhash64(or_empty(text_col)))
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    order = [other_values(docs, text_col)]
+    if n_affected > row_limit(docs, MAX_BROADCAST_ROWS):
+        # An outer join reuses the window's shuffle. An anti join would be moved before it and add another.
+        judged = first_rows(rows, ["identity"], order).join(affected, "identity", "left")
+        return judged.where("kept IS NOT FALSE").select("row.*")
+    kept = rows.join(F.broadcast(affected), "identity", "anti")
+    if n_repeated:
+        repeated = rows.join(F.broadcast(affected.where("kept")), "identity", "semi")
+        kept = kept.union(first_rows(repeated, ["identity"], order))
+    return kept.select("row.*")
 
 
 def _identity(doc_id: Column, text_hash: Column) -> Column:
