@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.documents import keep_rows, texts_of
+from ridelake.llm.documents import first_rows, or_empty, other_values, texts_of
 from ridelake.operators.skew import shuffle_partitions
 from ridelake.workspace import LoopState, Scratch, pin
 
@@ -21,6 +21,7 @@ from ridelake.workspace import LoopState, Scratch, pin
 _MAX_DEPTH = 20
 _MAX_HOT_KEYS = 65_536
 _MIN_HOT_COPIES = 64
+_BUCKET_BYTES = 8 << 20
 _BUCKETS_PER_OWNER = 8
 _MIN_KEYS_PER_BUCKET = 16
 _ENTRY_BYTES = 64
@@ -62,10 +63,25 @@ class HashIndex:
     entries: DataFrame
 
 
+@dataclass(frozen=True)
+class _Owners:
+    """The ``count`` tasks that share out the buckets of a directory."""
+
+    directory: Directory
+    count: int
+
+    def deal(self, keyed: DataFrame) -> DataFrame:
+        """Send each row to the ``owner`` of its key's bucket, or to any owner if it is ``hot``."""
+        anyone = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(self.count))
+        by_range = F.shiftright(F.col("bucket") * self.count, self.directory.depth)
+        owner = F.when(F.col("hot"), anyone).otherwise(by_range).cast("int")
+        return self.directory.locate(keyed).withColumn("owner", owner).repartitionById(self.count, "owner")
+
+
 def build_index(
     docs: DataFrame,
     *,
-    bucket_bytes: int = 8 << 20,
+    bucket_bytes: int = _BUCKET_BYTES,
     key_bits: int = 63,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -75,33 +91,16 @@ def build_index(
     Buckets hold ``bucket_bytes`` of text, or less if that would leave tasks idle. The copies of a hot
     key are dealt over all owners, and only each owner's one entry for them meets the others.
     """
-    if not 1 <= key_bits <= 63:
-        raise ValueError("key_bits must be from 1 to 63")
     keyed = (
         texts_of(docs, id_col, text_col)
         .select("doc_id", F.xxhash64("text").alias("text_hash"), collapse_space("text").alias("text"))
-        .withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
+        .withColumn("key", _key(key_bits))
     )
-    with Scratch(docs.sparkSession) as scratch:
-        size = F.sum(F.octet_length("text").cast("long") + _ENTRY_BYTES)
-        loads = scratch.pin(keyed.groupBy("key").agg(F.count("*").alias("copies"), size.alias("bytes")))
-        rows, total = (value or 1 for value in loads.agg(F.sum("copies"), F.sum("bytes")).first())
-        owners = max(shuffle_partitions(docs), math.ceil(total / (_BUCKETS_PER_OWNER * bucket_bytes)))
-        is_hot = (F.col("copies") > max(_MIN_HOT_COPIES, 2 * rows // _MAX_HOT_KEYS)) | (
-            F.col("bytes") > max(bucket_bytes, 2 * total // _MAX_HOT_KEYS)
-        )
-        capacity = min(bucket_bytes, total / min(2 * owners, rows))
-        directory = _grow_directory(loads.where(~is_hot), total, capacity, key_bits, scratch)
-
-        hot_keys = F.broadcast(loads.where(is_hot).select("key", F.lit(True).alias("hot")))
-        located = directory.locate(keyed).join(hot_keys, "key", "left").fillna({"hot": False})
-        owner = F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(owners)))
-        owner = owner.otherwise(F.shiftright(F.col("bucket") * owners, directory.depth))
-        dealt = located.withColumn("owner", owner.cast("int")).repartitionById(owners, "owner")
-        entries = pin(_chain_and_compare(dealt))
+    owners, hot_keys = _plan_owners(keyed, bucket_bytes, key_bits)
+    entries = pin(_chain_and_compare(owners.deal(_mark_hot(keyed, hot_keys))))
     columns = ["bucket", "key", "chain", *_VERDICT]
-    merged = _merge_shares(entries.where("hot"))
-    return HashIndex(directory, entries.where("NOT hot").select(columns).unionByName(merged.select(columns)))
+    merged = _merge_shares(entries.where("hot")).select(columns)
+    return HashIndex(owners.directory, entries.where("NOT hot").select(columns).unionByName(merged))
 
 
 def exact_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -118,9 +117,40 @@ def exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     return build_index(docs, **options).entries.select(_VERDICT)
 
 
-def drop_exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, unchanged."""
-    return keep_rows(docs, exact_duplicates(docs, id_col=id_col, text_col=text_col), id_col, text_col)
+def drop_exact_duplicates(
+    docs: DataFrame,
+    *,
+    bucket_bytes: int = _BUCKET_BYTES,
+    key_bits: int = 63,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that ``exact_duplicates`` keeps, unchanged and with all their columns, whatever their names.
+
+    Of rows equal in id and text, the first in the order of the other columns stays.
+
+    Whole rows go to the owners of their keys, which pass on those that stay, so the corpus is shuffled
+    once and joined to no verdicts. The copies of a hot key are compared where they are read, at the
+    price of another scan, and each task sends on only its first.
+    """
+    text = or_empty(F.col("row")[text_col])
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64(text), other_values(docs, text_col)]
+    keyed = (
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+        .withColumn("text", collapse_space(text))
+        .withColumn("key", _key(key_bits))
+    )
+    owners, hot_keys = _plan_owners(keyed, bucket_bytes, key_bits)
+    dealt = owners.deal(_mark_hot(keyed, hot_keys).where("NOT hot").drop("text"))
+    # The compared form is not shuffled beside the row. It is made again, and only for shared keys.
+    is_shared = F.count("*").over(Window.partitionBy("owner", "key")) > 1
+    compared = dealt.withColumn("shared", is_shared).withColumn(
+        "text", F.when(F.col("shared"), collapse_space(text))
+    )
+    kept = first_rows(compared, ["owner", "key", "text"], order).select("row")
+    if not hot_keys.isEmpty():
+        kept = kept.union(first_rows(keyed.join(hot_keys, "key"), ["key", "text"], order).select("row"))
+    return kept.select("row.*")
 
 
 def collapse_space(text: Column | str) -> Column:
@@ -128,6 +158,31 @@ def collapse_space(text: Column | str) -> Column:
     return F.regexp_replace(text, r"[\x20\t\n\x0B\f\r](?:[\x20\t\n\x0B\f\r]++|(?<! ))", " ")
 
 
+def _key(key_bits: int) -> Column:
+    if not 1 <= key_bits <= 63:
+        raise ValueError("key_bits must be from 1 to 63")
+    return F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits)
+
+
+def _plan_owners(keyed: DataFrame, bucket_bytes: int, key_bits: int) -> tuple[_Owners, DataFrame]:
+    """From the load of every key, the owners and the hot keys, which are stored and marked for broadcast."""
+    with Scratch(keyed.sparkSession) as scratch:
+        size = F.sum(F.octet_length("text").cast("long") + _ENTRY_BYTES)
+        loads = scratch.pin(keyed.groupBy("key").agg(F.count("*").alias("copies"), size.alias("bytes")))
+        rows, total = (value or 1 for value in loads.agg(F.sum("copies"), F.sum("bytes")).first())
+        owners = max(shuffle_partitions(keyed), math.ceil(total / (_BUCKETS_PER_OWNER * bucket_bytes)))
+        is_hot = (F.col("copies") > max(_MIN_HOT_COPIES, 2 * rows // _MAX_HOT_KEYS)) | (
+            F.col("bytes") > max(bucket_bytes, 2 * total // _MAX_HOT_KEYS)
+        )
+        capacity = min(bucket_bytes, total / min(2 * owners, rows))
+        directory = _grow_directory(loads.where(~is_hot), total, capacity, key_bits, scratch)
+        return _Owners(directory, owners), F.broadcast(pin(loads.where(is_hot).select("key")))
+
+
+def _mark_hot(keyed: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    return keyed.join(hot_keys.withColumn("hot", F.lit(True)), "key", "left").fillna({"hot": False})
+
+
 def _grow_directory(
     loads: DataFrame, total: int, capacity: float, key_bits: int, scratch: Scratch
 ) -> Directory:

@@ -49,6 +49,11 @@ def test_hot_groups_and_colliding_keys(spark, tmp_path, key_bits):
     data_dir = write_corpus(tmp_path, documents=arrow_rows(rows))
     found = exact_duplicates(frame(spark, rows).repartition(4), key_bits=key_bits)
     assert_matches_corpus_sql(found, EXACT_COPIES_SQL, data_dir)
+    kept = drop_exact_duplicates(frame(spark, rows).repartition(4), key_bits=key_bits)
+    assert_rows(
+        kept.select("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))),
+        rows_of(found.where("kept").select("doc_id", "text_hash")),
+    )
 
 
 def test_the_directory_doubles_until_every_bucket_fits(spark):
@@ -78,8 +83,7 @@ def test_dropping_keeps_whole_rows_and_shuffles_them_once(spark):
     )
     kept = drop_exact_duplicates(docs, id_col="id", text_col="body")
     assert kept.columns == docs.columns
-    # One shuffle for the rows and one for the verdicts.
-    assert plan_of(kept).partition("Union")[0].count("Exchange") == 2
+    assert plan_of(kept).count(" Exchange ") == 1
     assert_rows(kept.select("id", "body"), set(ODD_ROWS) - {(2, ""), (None, None)})
 
 
