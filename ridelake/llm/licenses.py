@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.values import bind
@@ -22,6 +22,8 @@ _LEAD_IN = (
     r"(?:the terms of )?(?:the |an? )?"
 )
 _ROUNDING = 1e-9
+# Texts are searched in blocks of so many longest runs, which overlap by one such run.
+_RUNS_PER_BLOCK = 4
 
 
 def normalise(text: Column) -> Column:
@@ -38,12 +40,7 @@ def normalise(text: Column) -> Column:
 
 def bigrams(text: Column) -> Column:
     """The distinct pairs of neighbouring words of the normalised text."""
-
-    def pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.transform(following, lambda word, at: F.concat_ws(" ", words[at], word)))
-
-    return bind(F.split(normalise(text), " "), pairs)
+    return F.array_distinct(bind(_words(text), _pairs))
 
 
 def license_matches(
@@ -58,17 +55,15 @@ def license_matches(
 
     A passage is a sentence or line, a paragraph, or the whole text. It gets the licence of its most
     similar template, the first by name on a tie, if that reaches ``threshold``. ``templates`` are
-    pairs of licence and wording.
+    pairs of licence and wording. ``license_runs`` finds the wordings that are no passage of their own.
 
     Sets of ``a`` and ``b`` bigrams reach a coefficient ``t`` only if ``a / b`` lies between
     ``t / (2 - t)`` and its inverse. Each template is listed under those sizes in a broadcast table,
     so a passage meets only templates that it could match, and only matches are shuffled.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    ratio = threshold / (2 - threshold) - _ROUNDING
+    ratio = _size_ratio(threshold)
     wordings = _template_bigrams(docs.sparkSession, templates)
-    vocabulary = [bigram for (bigram,) in wordings.select(F.explode("wording")).distinct().collect()]
+    vocabulary = _vocabulary(wordings)
     sizes = F.sequence(F.ceil(F.size("wording") * ratio), F.floor(F.size("wording") / ratio))
     by_size = wordings.withColumn("size", F.explode(sizes.cast("array<int>")))
 
@@ -97,6 +92,71 @@ def license_matches(
     )
 
 
+def license_runs(
+    docs: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    *,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Each run of consecutive words that resembles a template, whatever breaks lie in or around it.
+
+    The columns are those of ``license_matches``, with the normalised words as ``passage``. A run starts
+    at the template's first bigram or wherever the text begins to agree with it, and its length lies
+    within the template's size bounds. It ends with the template's last bigram, with the text, or with a
+    word that departs from the template. That word counts, or the start of a notice for an unknown
+    licence would pass for a known one.
+
+    Related licences share most of their wording, so a run is left out if better ones cover half of it.
+
+    Texts are searched in overlapping blocks, so that long ones cost no more for each word. A block meets
+    only the templates of which it holds enough bigrams to match, and only matches are shuffled.
+    """
+    ratio = _size_ratio(threshold)
+    wordings = _template_bigrams(docs.sparkSession, templates).withColumns(
+        {"shortest": F.ceil(F.size("wording") * ratio), "longest": F.floor(F.size("in_order") / ratio)}
+    )
+    vocabulary = _vocabulary(wordings)
+    first_words = sorted({bigram.split(" ")[0] for bigram in vocabulary})
+    reach = wordings.agg(F.max("longest")).first()[0] or 1
+    stride = _RUNS_PER_BLOCK * reach
+
+    def known(words: Column) -> Column:
+        def bigram(word: Column, at: Column) -> Column:
+            return F.when(word.isin(first_words), F.concat(word, F.lit(" "), F.get(words, at + 1)))
+
+        return F.array_distinct(F.filter(F.transform(words, bigram), lambda pair: pair.isin(vocabulary)))
+
+    def blocks(words: Column) -> Column:
+        def block(offset: Column) -> Column:
+            return bind(
+                F.slice(words, offset + 1, stride + reach + 2),
+                lambda own: F.struct(offset.alias("offset"), own.alias("words"), known(own).alias("known")),
+            )
+
+        every = F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(stride)), block)
+        return F.filter(every, lambda part: F.size(part["known"]) > 0)
+
+    # The first word of a block only tells what precedes its runs, so the text gets an empty one.
+    padded = F.array_prepend(_words(F.col("text")), "")
+    shared = F.array_intersect("known", "wording")
+    # Only the first shared bigram joins, so that a block meets each template once.
+    promising = (F.get(shared, 0) == F.col("bigram")) & (F.size(shared) >= F.col("shortest"))
+    runs = (
+        texts_of(docs, id_col, text_col)
+        .select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+        .select("doc_id", "text_hash", F.inline(bind(padded, blocks)))
+        .withColumn("bigram", F.explode("known"))
+        .join(F.broadcast(wordings.withColumn("bigram", F.explode("wording"))), "bigram")
+        .where(F.when(F.size("known") >= F.col("shortest"), promising))
+        .withColumn("pairs", _pairs(F.col("words")))
+        .withColumn("agrees", F.transform("pairs", lambda pair: F.array_contains("wording", pair)))
+        .select("doc_id", "text_hash", "license", F.inline(_matching_runs(stride, threshold)))
+    )
+    return _best_runs(runs)
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -107,24 +167,111 @@ def scan_licenses(
 ) -> DataFrame:
     """For each ``doc_id``, all its ``licenses`` and the best match: ``license``, ``dice``, ``passage``.
 
-    The best match has the highest coefficient, then the first licence and passage in text order. A
+    Matches are those of ``license_matches`` and ``license_runs``. The best has the highest coefficient,
+    then the first licence, then is a passage rather than a run, and then comes first in text order. A
     document without a match, such as a null or empty one, has no licences and a null best match. Rows
     that share an id, null included, count as one document. No rows give no result. A text of any length
     is scanned whole, and other columns are ignored whatever their names.
     """
     matches = license_matches(docs, templates, threshold=threshold, id_col=id_col, text_col=text_col)
+    runs = license_runs(docs, templates, threshold=threshold, id_col=id_col, text_col=text_col)
     everyone = texts_of(docs, id_col, text_col).select("doc_id")
-    ranked = F.when(F.isnotnull("dice"), F.struct(-F.col("dice"), "license", "passage", "dice"))
+    ranked = F.when(F.isnotnull("dice"), F.struct(-F.col("dice"), "license", "is_run", "passage", "dice"))
     return (
-        matches.unionByName(everyone, allowMissingColumns=True)
+        matches.withColumn("is_run", F.lit(False))
+        .unionByName(runs.withColumn("is_run", F.lit(True)))
+        .unionByName(everyone, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("license")).alias("licenses"), F.min(ranked).alias("best"))
         .select("doc_id", "licenses", "best.license", "best.dice", "best.passage")
     )
 
 
+def _matching_runs(stride: int, threshold: float) -> Column:
+    """The runs that start within ``stride`` words of a row's block and resemble the row's template."""
+    pairs, agrees, wording = F.col("pairs"), F.col("agrees"), F.col("wording")
+    places = F.sequence(F.lit(0), F.size(pairs) - 1)
+
+    def opens(at: Column) -> Column:
+        return at.between(1, stride) & agrees[at] & (~F.get(agrees, at - 1) | (pairs[at] == wording[0]))
+
+    def closes(at: Column) -> Column:
+        is_last = (pairs[at] == F.element_at("in_order", -1)) | (at == F.size(pairs) - 1)
+        return F.when(agrees[at], is_last).otherwise(F.get(agrees, at - 1))
+
+    def runs_from(start: Column, ends: Column) -> Column:
+        def dice(end: Column) -> Column:
+            return bind(
+                F.array_distinct(F.slice(pairs, start + 1, end - start + 1)),
+                lambda own: 2 * F.size(F.array_intersect(own, wording)) / (F.size(own) + F.size(wording)),
+            )
+
+        def matches(end: Column) -> Column:
+            return (end - start + 1).between(F.col("shortest"), F.col("longest")) & (dice(end) >= threshold)
+
+        def described(end: Column) -> Column:
+            return F.struct(
+                (F.col("offset") + start).alias("start"),
+                (F.col("offset") + end + 1).alias("end"),
+                F.array_join(F.slice("words", start + 1, end - start + 2), " ").alias("passage"),
+                dice(end).alias("dice"),
+            )
+
+        return F.transform(F.filter(ends, matches), described)
+
+    def runs_to(ends: Column) -> Column:
+        return F.flatten(F.transform(F.filter(places, opens), lambda start: runs_from(start, ends)))
+
+    return bind(F.filter(places, closes), runs_to)
+
+
+def _best_runs(runs: DataFrame) -> DataFrame:
+    """Go through overlapping runs from the best and longest on, and keep those that are mostly new."""
+
+    def keep(kept: Column, run: Column) -> Column:
+        def add_overlap(total: Column, other: Column) -> Column:
+            overlap = F.least(run["end"], other["end"]) - F.greatest(run["start"], other["start"])
+            return total + F.greatest(overlap, F.lit(0))
+
+        is_new = 2 * F.aggregate(kept, F.lit(0), add_overlap) < run["end"] - run["start"]
+        return F.when(is_new, F.array_append(kept, run)).otherwise(kept)
+
+    along = Window.partitionBy("doc_id", "text_hash").orderBy("start")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    rank = [-F.col("dice"), F.col("start") - F.col("end"), "license"]
+    rivals = F.sort_array(F.collect_set(F.struct(*rank, "start", "end", "passage", "dice")))
+    return (
+        runs.withColumn("apart", F.col("start") >= reached)
+        .withColumn("stretch", F.count_if("apart").over(along))
+        .groupBy("doc_id", "text_hash", "stretch")
+        .agg(rivals.alias("rivals"))
+        .select("doc_id", F.inline(F.aggregate("rivals", F.slice("rivals", 1, 1), keep)))
+        .select("doc_id", "passage", "license", "dice")
+    )
+
+
+def _words(text: Column) -> Column:
+    return F.split(normalise(text), " ")
+
+
+def _pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    return F.transform(following, lambda word, at: F.concat_ws(" ", words[at], word))
+
+
+def _size_ratio(threshold: float) -> float:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return threshold / (2 - threshold) - _ROUNDING
+
+
+def _vocabulary(wordings: DataFrame) -> list[str]:
+    return [bigram for (bigram,) in wordings.select(F.explode("wording")).distinct().collect()]
+
+
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     listed = json.dumps([{"license": name, "wording": wording} for name, wording in templates])
     rows = F.inline(F.from_json(F.lit(listed), "array<struct<license string, wording string>>"))
-    wordings = spark.range(1, numPartitions=1).select(rows).withColumn("wording", bigrams(F.col("wording")))
+    forms = {"wording": bigrams(F.col("wording")), "in_order": bind(_words(F.col("wording")), _pairs)}
+    wordings = spark.range(1, numPartitions=1).select(rows).withColumns(forms)
     return wordings.where(F.size("wording") > 0)

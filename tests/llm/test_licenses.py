@@ -2,13 +2,14 @@
 
 import itertools
 import random
+import re
 import textwrap
 
 import pytest
 
 from ridelake.llm import jobs
 from ridelake.llm.license_templates import TEMPLATES
-from ridelake.llm.licenses import license_matches, scan_licenses
+from ridelake.llm.licenses import license_matches, license_runs, scan_licenses
 from tests.llm.support import ODD_ROWS, frame, plan_of, prose, sample_rows
 from tests.support import assert_rows, rows_of, sample_dir
 
@@ -58,6 +59,54 @@ def test_size_bounds_lose_no_match(spark, threshold):
     assert_rows(license_matches(frame(spark, enumerate(texts)), templates, threshold=threshold), expected)
 
 
+def test_wordings_inside_long_texts(spark):
+    def in_paragraphs(name: str) -> str:
+        return re.sub(r" (?=[123]\. |THIS SOFTWARE IS)", "\n\n", full_text(name))
+
+    bsd = in_paragraphs("BSD-3-Clause")
+    cases = {
+        f"\n\n{bsd}\n\n": ["BSD-3-Clause"],
+        f"\n\n{in_paragraphs('BSD-2-Clause')}\n\n": ["BSD-2-Clause"],
+        **{
+            f"\n{textwrap.fill(full_text(name), 78)}\n": [name]
+            for name in ("GPL-3.0", "LGPL-2.1", "MIT", "ISC", "MPL-2.0")
+        },
+        " and it is released under the MIT licence while ": ["MIT"],
+        " text available under CC BY-NC-SA 4.0 code released under GPLv3 ": ["CC-BY-NC-SA-4.0", "GPL-3.0"],
+        f" {bsd}\n\n{bsd} {full_text('ISC')} ": ["BSD-3-Clause", "ISC"],
+        f" {bsd.replace('the copyright holder', 'Example (all rights reserved)')} ": [
+            "BSD-3-Clause",
+            "LicenseRef-All-Rights-Reserved",
+        ],
+        "\nSPDX-License-Identifier: EPL-2.0\n": [],
+        " licensed under the Apache License, Version 1.1 ": [],
+    }
+    texts = [f"{prose(1, 248)}{notice}{prose(2, 248)}" for notice in cases]
+    found = scan_licenses(frame(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "licenses"), enumerate(cases.values()))
+
+
+def test_neighbouring_wordings_give_one_run_each(spark):
+    names = ["BSD-3-Clause"] * 12 + ["BSD-2-Clause", "ISC"]
+    runs = license_runs(frame(spark, [(1, " ".join(map(full_text, names)))]))
+    assert_rows(runs.select("license", "dice"), [(name, 1.0) for name in names])
+
+
+def test_every_template_is_found_in_mid_sentence(spark):
+    texts = [f"{'before ' * 300}{wording}{' after' * 300}" for _, wording in TEMPLATES]
+    found = scan_licenses(frame(spark, enumerate(texts))).select("doc_id", "licenses", "dice")
+    assert_rows(found, [(doc_id, [name], 1.0) for doc_id, (name, _) in enumerate(TEMPLATES)])
+
+
+def test_a_run_is_found_at_any_place(spark):
+    runs = {"a b c d e f g": 1.0, "a b c x d e f g": 10 / 13}
+    cases = [(run, at, after) for run in runs for at in range(110) for after in (0, 1, 70)]
+    texts = [" ".join([*map(str, range(at)), run, *map(str, range(after))]) for run, at, after in cases]
+    found = scan_licenses(frame(spark, enumerate(texts)), [("L", "a b c d e f g")], threshold=0.75)
+    expected = [(doc_id, ["L"], "L", runs[run], run) for doc_id, (run, _, _) in enumerate(cases)]
+    assert_rows(found, expected)
+
+
 def test_odd_rows_and_ties(spark):
     notices = [(6, "Released under MIT"), (6, "Released under ISC"), (6, "Released under ISC")]
     unmatched = [(doc_id, [], None, None, None) for doc_id in dict(ODD_ROWS) if doc_id != 6]
