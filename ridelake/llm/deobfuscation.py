@@ -10,6 +10,8 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
+from functools import partial
 
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterable[Edit]]
@@ -53,6 +55,9 @@ _DIGIT_WORD = re.compile(rf"\b(?:{'|'.join(_DIGITS)})\b")
 _NUMBER_GAP = re.compile(r"(?:[0-9 ,.()-]){1,24}")
 _DIGIT_BEFORE = re.compile(r"[0-9+][ .()-]{1,3}\Z")
 _DIGIT_AFTER = re.compile(r"[ .()-]{1,3}[0-9]")
+_WHOLE_CARD = re.compile(r"(?:[0-9][ -]?){15}[0-9] \Z")
+_WHOLE_PHONE = re.compile(r"\+(?:[0-9][ ().-]*+){8,15}\Z")
+_ARTICLE = re.compile(r"(?:one|uno?) [^\W\d]", re.IGNORECASE)
 _PLUS = re.compile(r"plus(?<!\wplus) ?(?=[0-9])")
 
 _BRACKETED = re.compile(r"[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>] ?")
@@ -60,6 +65,23 @@ _SPOKEN_DOT = re.compile(r" dot (?<=[a-z0-9] dot )(?=[a-z0-9])")
 _SPACED_AT = re.compile(r" @ (?=[a-z0-9-]{1,63}(?:\.| dot )[a-z])")
 _SPOKEN_AT = re.compile(r" at (?=[a-z0-9.-]{1,253}(?: dot | ?[\[({<] ?(?:dot|\.) ?[\])}>] ?)[a-z]{2})")
 _SHOUTED_AT = re.compile(r" AT (?<=[a-z0-9] AT )(?=[a-z0-9-]{1,63}\.[a-z])")
+_BARE_AT = re.compile(r" at (?=[^\s.]{1,63}\.\w)")
+_DOTTED_MAILBOX = re.compile(r"(?:\w dot |[\[({<] ?(?:dot|\.) ?[\])}>] ?)[\w.%+-]++\Z")
+_MIXED_MAILBOX = re.compile(r"[a-z0-9][^\x00-\x7f]|[^\x00-\x7f][a-z0-9]")
+_MAILBOX = re.compile(r"(?<![\w.%+\xad\u200b-\u200f\u2060\ufeff-])[\w.%+\xad\u200b-\u200f\u2060\ufeff-]++\Z")
+
+
+def at_after_disguise(text: str) -> Iterator[Edit]:
+    """Read a bare "at" as ``@`` after a mailbox with a disguised dot, lookalikes or invisible characters."""
+    lowered = _lower(text)
+    for at in _BARE_AT.finditer(lowered):
+        end = at.start()
+        start = lowered.rfind(" ", 0, end) + 1
+        if mailbox := _MAILBOX.search(text, start, end):
+            plain = _INVISIBLE.sub("", mailbox[0]).translate(_ASCII_FORMS)
+            masked = plain.isascii() and _MIXED_MAILBOX.search(lowered, *mailbox.span())
+            if masked or _DOTTED_MAILBOX.search(lowered, max(start - len("[ dot ] "), 0), end):
+                yield *at.span(), "@"
 
 
 def invisible_characters(text: str) -> Iterator[Edit]:
@@ -94,10 +116,12 @@ def spoken_dot(text: str) -> Iterator[Edit]:
     return _replace(_SPOKEN_DOT, _lower(text), ".")
 
 
-def spelled_digits(text: str) -> Iterator[Edit]:
-    """Write the names of digits as digits, where three form a number or numerals surround them.
+def spelled_digits(text: str, leading: int = 2, trailing: int = 2) -> Iterator[Edit]:
+    """Write the names of digits as digits, where three form a number or they touch numerals.
 
-    A name or two elsewhere is ordinary language, and stays.
+    Of one or two names at the edge of a number, the nearest ``leading`` before it and ``trailing`` after
+    it are written. A name or two elsewhere is ordinary language, and stays. So does an article, as in
+    "un jour", after numerals that are a card's length already or, capitalised, after a phone number.
     """
     runs: list[list[re.Match]] = []
     for word in _DIGIT_WORD.finditer(_lower(text)):
@@ -105,10 +129,8 @@ def spelled_digits(text: str) -> Iterator[Edit]:
             runs.append([])
         runs[-1].append(word)
     for run in runs:
-        start, end = run[0].start(), run[-1].end()
-        enclosed = _DIGIT_AFTER.match(text, end) and _DIGIT_BEFORE.search(text, max(start - 4, 0), start)
-        if enclosed or len(run) >= _MIN_SPELLED_RUN:
-            for word, following in zip(run, [*(later.start() for later in run[1:]), end]):
+        if names := _meant_as_digits(text, run, leading, trailing):
+            for word, following in zip(names, [*(later.start() for later in names[1:]), names[-1].end()]):
                 joined = text[word.end() : following] in (" ", "-", ", ")
                 yield word.start(), following if joined else word.end(), _DIGITS[word[0]]
 
@@ -119,6 +141,7 @@ def spoken_plus(text: str) -> Iterator[Edit]:
 
 
 TRANSDUCERS: tuple[Transducer, ...] = (
+    at_after_disguise,
     invisible_characters,
     homoglyphs,
     spoken_at,
@@ -128,6 +151,16 @@ TRANSDUCERS: tuple[Transducer, ...] = (
     spoken_plus,
 )
 
+# Transducers that may take an ordinary word for part of an identifier, with their more cautious forms.
+_CAUTIOUS: dict[Transducer, list[Transducer]] = {
+    at_after_disguise: [lambda _: ()],
+    spelled_digits: [
+        partial(spelled_digits, leading=leading, trailing=trailing)
+        for leading in range(_MIN_SPELLED_RUN)
+        for trailing in range(_MIN_SPELLED_RUN)
+    ],
+}
+
 
 class Normalised:
     """The ``text`` that a chain of transducers makes of a source, with the way back."""
@@ -144,6 +177,13 @@ class Normalised:
             start, end = _origin(alignment, start)[0], _origin(alignment, end - 1)[1]
         return start, end
 
+    def edited(self, edits: Iterable[Edit]) -> Normalised:
+        """A copy with further edits made to its text."""
+        other = copy(self)
+        other._alignments = list(self._alignments)
+        other._rewrite(edits)
+        return other
+
     def _rewrite(self, edits: Iterable[Edit]) -> None:
         parts, alignment, done, growth = [], [(0, 0, 0, 0)], 0, 0
         for start, end, replacement in edits:
@@ -156,6 +196,37 @@ class Normalised:
         self._alignments.append(alignment)
 
 
+def readings(text: Normalised, transducers: Sequence[Transducer] = TRANSDUCERS) -> Iterator[Normalised]:
+    """What the transducers make of a text, both with and without the edits that may be mistaken.
+
+    A "two" beside a number may be one of its digits, or a word that would spoil its checksum.
+    """
+    for done, transducer in enumerate(transducers, 1):
+        if edits := tuple(transducer(text.text)):
+            cautious = (tuple(form(text.text)) for form in _CAUTIOUS.get(transducer, ()))
+            for choice in dict.fromkeys([edits, *cautious]):
+                yield from readings(text.edited(choice), transducers[done:])
+            return
+    yield text
+
+
+def _meant_as_digits(text: str, run: list[re.Match], leading: int, trailing: int) -> list[re.Match]:
+    start, end = run[0].start(), run[-1].end()
+    before, after = _DIGIT_BEFORE.search(text, max(start - 4, 0), start), _DIGIT_AFTER.match(text, end)
+    if len(run) >= _MIN_SPELLED_RUN or (before and after):
+        return run
+    if not leading and not trailing:
+        return []
+    if any(map(str.isdigit, text[start:end])):
+        # Numerals part the two names, so each is at an edge of its own.
+        return [word for word in run if _meant_as_digits(text, [word], leading, trailing)]
+    if before:
+        number = text[max(start - 32, 0) : start]
+        is_whole = _WHOLE_CARD.search(number) or (text[start:end].istitle() and _WHOLE_PHONE.search(number))
+        return [] if is_whole and len(run) == 1 and _ARTICLE.match(text, start) else run[:trailing]
+    return run[max(len(run) - leading, 0) :] if after else []
+
+
 def _origin(alignment: list[tuple[int, int, int, int]], position: int) -> tuple[int, int]:
     """The input span behind one output character. Entries are output spans and their input spans."""
     _, output_end, start, end = alignment[bisect_right(alignment, position, key=lambda entry: entry[0]) - 1]

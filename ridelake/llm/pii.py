@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.batches import per_text
-from ridelake.llm.deobfuscation import TRANSDUCERS, Normalised, Transducer
+from ridelake.llm.deobfuscation import TRANSDUCERS, Normalised, Transducer, readings
 from ridelake.llm.documents import texts_of
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,7 +36,7 @@ def find_personal_data(
 
     Identifiers are e-mail addresses, IPv4 addresses, card numbers of 16 to 19 digits that pass the
     Luhn check, and phone numbers of 8 to 15 digits after a plus. They are sought in the text as it
-    is, and again once ``transducers`` have normalised it; those found only then are ``disguised``.
+    is, and again in each reading that ``transducers`` give it; those found only then are ``disguised``.
     Spans count code points of the source with an exclusive end, and go by ``KINDS``, then by start.
 
     A null or empty text has no spans. Null and repeated ids and repeated rows are searched row by row,
@@ -77,10 +77,14 @@ def personal_spans(
 ) -> list[tuple[str, int, int, bool]]:
     """The kind, start and end of each identifier in a text, and whether it was disguised."""
     spans = dict.fromkeys(_identifiers(text), False)
-    normalised = Normalised(text, transducers)
-    if normalised.text != text:
-        for kind, start, end in _identifiers(normalised.text):
-            spans.setdefault((kind, *normalised.source_span(start, end)), True)
+    uncovered = {
+        (kind, *reading.source_span(start, end))
+        for reading in readings(Normalised(text, ()), transducers)
+        if reading.text != text
+        for kind, start, end in _identifiers(reading.text)
+    }
+    for span in _joined(uncovered - spans.keys()):
+        spans.setdefault(span, True)
     return [(*span, spans[span]) for span in sorted(spans, key=lambda span: (KINDS.index(span[0]), span))]
 
 
@@ -94,6 +98,17 @@ def redact(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _joined(spans: set[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Make one span of those of a kind that overlap, as they are readings of the same identifier."""
+    joined: list[tuple[str, int, int]] = []
+    for kind, start, end in sorted(spans):
+        if joined and joined[-1][0] == kind and start < joined[-1][2]:
+            joined[-1] = kind, joined[-1][1], max(end, joined[-1][2])
+        else:
+            joined.append((kind, start, end))
+    return joined
+
+
 def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
     yield from _emails(text)
     for number in _NUMBER.finditer(text):

@@ -45,12 +45,23 @@ def plain_spans(text: str) -> list[tuple]:
         ("email", "sam dot lee at mail dot example dot com"),
         ("email", "sam at example [dot] com"),
         ("email", "sam AT example.com"),
+        ("email", "john dot doe at example.com"),
+        ("email", "john [ dot ] doe at example.com"),
+        ("email", "john(DOT)doe at example.com"),
+        ("email", "j\u043ehn at example.com"),
+        ("email", "jo\u200bhn at example.com"),
         ("email", "sam @ example.com"),
         ("email", "sаm＠ехаmple．com"),
         ("email", "sam​@​exam\xadple.com"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "１９２.٠.𝟐.①"),
+        ("ip", "192 dot 168 dot one dot one"),
+        ("ip", "one dot 0 dot 2 dot one"),
+        ("card", "4111 1111 1111 11 one one"),
+        ("card", "four 111 1111 1111 111 one"),
+        ("card", "4111 1111 1111 1112 one"),
+        ("phone", "plus one 202 555 0147"),
         ("card", "four one one one 1111 1111 1111"),
         ("card", "4111 one 111‑1111‑1111"),
         ("phone", "plus one (two zero two) five five five-zero one four seven"),
@@ -64,12 +75,30 @@ def test_disguises_map_back_to_their_source_characters(kind, disguised):
     assert redact(text) == f"{before}[{kind.upper()}], thanks"
 
 
+@pytest.mark.parametrize(
+    ("text", "redacted"),
+    [
+        ("４111 1111 1111 1111 two days ago", "[CARD] two days ago"),
+        ("card two 4111 1111 1111 111 one", "card two [CARD]"),
+        ("four 111 1111 1111 1111 two days ago", "[CARD] two days ago"),
+        ("4111 1111 1111 111 one two days ago", "[CARD] two days ago"),
+        ("+1 202 555 01 four seven", "[PHONE]"),
+        ("+１ 202 555 0147 Un an plus tard", "[PHONE] Un an plus tard"),
+        ("room 12 six ４111 1111 1111 1111 six", "room 12 six [CARD] six"),
+    ],
+)
+def test_names_at_the_edge_are_digits_or_words(text, redacted):
+    assert redact(text) == redacted
+    assert sum(disguised for *_, disguised in personal_spans(text)) == 1
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "Look at example.com, then meet at noon. Be there on the dot please.",
         "One or two of the nine came, plus three more; un, dos, tres.",
         "Version 1.2.3, host 300.1.2.3, order 4111 1111 1111 1112 un jour, call +1 234.",
+        "The café at example.com and Sam’s at example.org are well–known at example.net.",
         "Просто текст, και λίγα ελληνικά.",
     ],
 )
@@ -105,7 +134,7 @@ def test_offsets_follow_edits_that_grow_shrink_and_delete():
     assert [normalised.source_span(at, at + 1) for at in range(6)] == [(1, 2), *[(2, 3)] * 3, (3, 5), (5, 6)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "one ", " at a", "[at]", "а "])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "one ", " at a", "[at]", "а ", " at a.b"])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     personal_spans(unit * 100_000)
