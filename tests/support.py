@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -91,6 +92,23 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     )
 
 
+@contextmanager
+def executed_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that gets the metrics of every stage run inside the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ran = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    planned = {stage for job in ran for stage in job.stageIds}
+    known = filter(None, map(tracker.getStageInfo, sorted(planned)))
+    stages += [store.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a data folder."""
     connection = duckdb.connect()
