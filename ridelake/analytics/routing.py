@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.analytics.topology import memberships
 from ridelake.functions.dates import HOUR_SECONDS
 from ridelake.models import network, timetable
 from ridelake.operators.graphs import shortest_paths
-from ridelake.operators.sequences import BEFORE, Greatest, Previous
+from ridelake.operators.packed import flatten, resident, unpack
+from ridelake.operators.sequences import Previous
+from ridelake.operators.skew import share_out, splittable
 from ridelake.workspace import LoopState, Scratch, pin
 
+# Tasks receive this module's code with their work, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NEVER = 2**31 - 1
+_TRIPS_PER_BUNDLE = 200
+_CALL = ["stop_sequence", "cluster_code", "arrival", "departure"]
 
 
 def fewest_rides(line_clusters: DataFrame) -> DataFrame:
@@ -69,79 +81,111 @@ def earliest_arrivals(
     """The earliest ``arrival_seconds`` at each reachable cluster, for all service dates at once.
 
     Dates with the same services are searched once. Each pass adds one whole ride, so there are as
-    many passes as the best journeys have rides. ``tried_from`` tells which departures of a cluster
-    were boarded before; none is boarded twice.
+    many passes as the best journeys have rides. The trips stay where they are, in bundles of one
+    route: a pass moves only the improved arrivals to the bundles that serve them, and the answers back.
     """
     days = pin(timetable.typical_days(trips, dates, [])[1])
+    typical = days.where("service_date = typical_date")
     origin = network.main_interchange(line_stops, "cluster").first()
-    start = days.where("service_date = typical_date").select(
-        "service_date",
+    start = typical.select(
         F.lit(origin and origin.cluster_code).cast("string").alias("cluster_code"),
+        F.unix_date("service_date").alias("day"),
         F.lit(leaving_at).alias("arrival_seconds"),
-        F.lit(_NEVER).alias("tried_from"),
+        F.lit(True).alias("improved"),
     )
-    reached = LoopState(start.dropna())
+    reached, size = LoopState(start.dropna()), stop_times.count()
     with Scratch(stop_times.sparkSession) as scratch:
-        calls = _usable_calls(stop_times, trips, line_stops, scratch)
-        departures = scratch.pin(calls.join(timetable.day_masks(dates, "service_id"), "service_id"))
-        while not (improved := reached.rows.where("arrival_seconds < tried_from")).isEmpty():
-            settled = reached.rows.withColumn("tried_from", F.col("arrival_seconds"))
-            # Once stored, the few boardings of a late pass are joined to the calls without shuffling those.
-            boardings = scratch.pin(_board(improved, departures))
-            ridden = _ride(boardings, calls).withColumn("tried_from", F.lit(_NEVER))
-            reached.advance(
-                settled.unionByName(ridden)
-                .groupBy("service_date", "cluster_code")
-                .agg(*(F.min(name).alias(name) for name in ("arrival_seconds", "tried_from")))
-            )
-    searched = reached.rows.withColumnRenamed("service_date", "typical_date")
+        running = timetable.day_lists(dates.join(typical, "service_date", "semi"))
+        bundles = scratch.pin(_bundles(stop_times, trips.join(running, "service_id"), line_stops, size))
+        served = scratch.pin(bundles.selectExpr("bundle", "posexplode(clusters) AS (place, cluster_code)"))
+        with resident(share_out(bundles, size, "bundle")) as held:
+            while not (improved := reached.rows.where("improved")).isEmpty():
+                waiting = (
+                    share_out(improved.join(served, "cluster_code"), size, "bundle")
+                    .groupBy("bundle")
+                    .agg(F.expr("collect_list((place, day, arrival_seconds)) AS waiting"))
+                )
+                boarded = held.join(waiting.hint("shuffle_hash"), "bundle").drop("bundle")
+                ridden = unpack(boarded, _ride, "cluster_code string, day int, offered int")
+                reached.advance(
+                    reached.rows.unionByName(ridden, allowMissingColumns=True)
+                    .groupBy("cluster_code", "day")
+                    .agg(
+                        F.expr("least(min(offered), min(arrival_seconds)) AS arrival_seconds"),
+                        F.expr(f"min(offered) < ifnull(min(arrival_seconds), {_NEVER}) AS improved"),
+                    )
+                )
+    searched = reached.rows.withColumn("typical_date", F.date_from_unix_date("day"))
     return searched.join(days, "typical_date").select("service_date", "cluster_code", "arrival_seconds")
 
 
-def _usable_calls(
-    stop_times: DataFrame, trips: DataFrame, line_stops: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """The calls with a cluster and a service, under a numeric ``trip`` that is quick to join on.
+def _bundles(stop_times: DataFrame, trips: DataFrame, line_stops: DataFrame, size: int) -> DataFrame:
+    """Each numbered ``bundle`` of a route's trips, with its ``clusters`` and the ``days`` of each trip.
 
-    ``out_of_order`` is the departure if an earlier call of the trip leaves later, and otherwise -1.
+    The other columns list each trip's calls in order. ``places`` point into ``clusters``, and a
+    missing time is too early to be of use.
     """
-    numbered = scratch.pin(
-        trips.select("trip_id", "service_id", F.monotonically_increasing_id().alias("trip"))
+    shares = trips.groupBy("route_id").agg(F.ceil(F.count("*") / _TRIPS_PER_BUNDLE)).toDF("route", "shares")
+    dealt = trips.join(splittable(shares), F.expr("route_id <=> route")).selectExpr(
+        "trip_id", "days", "xxhash64(route_id, pmod(xxhash64(trip_id), shares)) AS bundle"
     )
-    return scratch.pin(
-        timetable.calls(stop_times)
-        .select("trip_id", "stop_sequence", "stop_code", "arrival", "departure")
-        .transform(timetable.along_trips, latest=Greatest("departure", BEFORE))
-        .join(numbered, "trip_id")
-        .join(network.clusters_by_stop_code(line_stops), "stop_code")
-        .withColumn("out_of_order", F.expr("if(departure < latest, departure, -1)"))
-        .drop("trip_id", "stop_code", "latest")
-    )
-
-
-def _board(improved: DataFrame, departures: DataFrame) -> DataFrame:
-    """The useful boardings of each trip: those that no other beats both in place and in time.
-
-    While a trip's times run forward that is just its first boarding, found before the shuffle.
-    """
-    run = ["service_date", "trip"]
-    sooner = Window.partitionBy(*run).orderBy("boarded_at", "boarded_call").rowsBetween(*BEFORE)
     return (
-        improved.join(departures, "cluster_code")
-        .where("departure >= arrival_seconds AND departure < tried_from")
-        .where(timetable.runs_on_service_date())
-        .groupBy(*run, "out_of_order")
-        .agg(F.min("stop_sequence").alias("boarded_call"), F.min("departure").alias("boarded_at"))
-        .withColumn("beaten_from", F.min("boarded_call").over(sooner))
-        .where("beaten_from IS NULL OR boarded_call < beaten_from")
+        timetable.calls(stop_times)
+        .dropna(subset="stop_sequence")
+        .fillna(-_NEVER, ["arrival", "departure"])
+        .join(splittable(network.clusters_by_stop_code(line_stops)), "stop_code")
+        .transform(share_out, size, "trip_id")
+        .groupBy("trip_id")
+        .agg(F.sort_array(F.collect_set(F.struct(*_CALL))).alias("calls"))
+        .join(dealt, "trip_id")
+        .select("bundle", "days", *(f"calls.{name}" for name in _CALL))
+        .transform(share_out, size, "bundle")
+        .groupBy("bundle")
+        .agg(F.collect_list(F.struct("days", *_CALL)).alias("trips"))
+        .withColumn("clusters", F.array_distinct(F.flatten("trips.cluster_code")))
+        .selectExpr(
+            "bundle",
+            "clusters",
+            "trips.days",
+            "trips.stop_sequence AS sequences",
+            "transform(flatten(trips.cluster_code), at -> int(array_position(clusters, at) - 1)) AS places",
+            "flatten(trips.arrival) AS arrivals",
+            "flatten(trips.departure) AS departures",
+        )
     )
 
 
-def _ride(boardings: DataFrame, calls: DataFrame) -> DataFrame:
-    """The arrivals that each boarding leads to, up to the call where a better one takes over."""
-    return (
-        boardings.join(calls, "trip")
-        .where("stop_sequence > boarded_call AND arrival >= boarded_at")
-        .where("beaten_from IS NULL OR stop_sequence <= beaten_from")
-        .selectExpr("service_date", "cluster_code", "arrival AS arrival_seconds")
-    )
+def _ride(
+    clusters: pa.Array,
+    days: pa.ListArray,
+    sequences: pa.ListArray,
+    places: pa.Array,
+    arrivals: pa.Array,
+    departures: pa.Array,
+    waiting: pa.StructArray,
+) -> tuple:
+    """The clusters, days and earliest arrivals that one ride in a bundle offers to those ``waiting``."""
+    waits_at, waits_on, waits_from = (field.to_numpy() for field in waiting.flatten())
+    searched, column = np.unique(waits_on, return_inverse=True)
+    ready = np.full((len(clusters), len(searched)), _NEVER, np.int32)
+    ready[waits_at, column] = waits_from
+
+    runner, runs_on = flatten(days)
+    wanted = np.isin(runs_on, searched)
+    runs = np.zeros((len(days), len(searched)), bool)
+    runs[runner[wanted], np.searchsorted(searched, runs_on[wanted])] = True
+
+    # There is a row per call and a column per day. Each trip's times lie below those of the trip
+    # before, so one running minimum gives every trip's earliest boarding so far.
+    trip, sequence = flatten(sequences)
+    place, arrival, departure = places.to_numpy(), np.c_[arrivals], np.c_[departures]
+    drop = trip << 33
+    boardings = np.where(runs[trip] & (departure >= ready[place]), departure, _NEVER) - drop[:, None]
+    previous = np.searchsorted(drop + sequence, drop + sequence) - 1
+    boarded = np.minimum.accumulate(boardings)[previous] + drop[:, None]
+    alightings = np.where((previous >= 0)[:, None] & (arrival >= boarded), arrival, _NEVER)
+
+    by_place = np.argsort(place)
+    best = np.minimum.reduceat(alightings[by_place], np.searchsorted(place[by_place], range(len(clusters))))
+    row, column = np.nonzero(best < ready)
+    return clusters.take(row), searched[column], best[row, column]

@@ -29,10 +29,9 @@ def day_masks(dates: DataFrame, *keys: Column | str) -> DataFrame:
     return dates.groupBy(*keys, stretch).agg(days)
 
 
-def runs_on_service_date() -> Column:
-    """The condition that joins a ``service_date`` to the day masks that hold it."""
-    day = "unix_date(service_date)"
-    return F.expr(f"stretch = shiftright({day}, 6) AND getbit(days, {day} & 63) = 1")
+def day_lists(dates: DataFrame) -> DataFrame:
+    """The service dates of each ``service_id`` as a list of ``days`` since 1970."""
+    return dates.groupBy("service_id").agg(F.collect_set(F.unix_date("service_date")).alias("days"))
 
 
 def calls(stop_times: DataFrame) -> DataFrame:

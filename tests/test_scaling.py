@@ -54,3 +54,11 @@ def test_options_are_not_repeated_for_each_day(spark, daily_dir):
         assert assignment.unserved(journeys.selectExpr("*", "'' AS reason"), options, timetable).isEmpty()
         loads = assignment.settle(options, timetable.daily_calls(), scratch)
     assert_rows(loads.groupBy("typical_date").sum("boardings"), [(day, 50.0) for day in weekdays])
+
+
+def test_earliest_arrivals_do_not_shuffle_each_trip_for_each_day(spark, daily_dir):
+    reached = {"A": 25200, "B": 29400, "C": 30000}
+    with executed_stages(spark) as stages:
+        found = jobs()["earliest_arrival_from_hub"](spark, daily_dir)
+        assert_rows(found, [(day, *arrival) for day, arrival in product(DAYS, reached.items())])
+    assert most_shuffled(stages) < 5 * TRIPS
