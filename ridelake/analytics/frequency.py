@@ -6,6 +6,12 @@ are counted per service first, and dates come in as bit masks or as a few typica
 
 from __future__ import annotations
 
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +19,18 @@ from ridelake.functions.clocks import time_band
 from ridelake.functions.dates import is_weekend
 from ridelake.functions.values import or_zero
 from ridelake.models import network, timetable
+from ridelake.operators.packed import flatten, unpack
+from ridelake.operators.skew import hot_groups, share_out, splittable
 from ridelake.workspace import pin
 
+# Tasks receive this module's code with their work, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Each gathered call takes a number for every date, so these groups are kept smaller than others.
+_MAX_GATHERED_CALLS = 10_000
+_CONNECTIONS = """cluster_code string, service_date date,
+    arrivals bigint, connected_arrivals bigint, connections bigint"""
+
 
 def departures_by_band(stop_times: DataFrame, trips: DataFrame, dates: DataFrame) -> DataFrame:
     """Departures, routes and days served at each stop by time band, on weekdays and weekends."""
@@ -73,16 +89,65 @@ def timed_connections(
     """Per cluster and day, the changes to another route that leave a convenient wait.
 
     Pairs of calls are counted, not listed: running totals give the departures in reach of each
-    arrival, less those of its own route. Both run over at most one row per second of the clock,
-    however many routes meet at a cluster.
+    arrival, less those of its own route. A cluster's calls are gathered once and counted for all their
+    dates together, unless they are too many for one task.
     """
-    calls = (
+    size = stop_times.count()
+    calls = pin(
         timetable.calls(stop_times)
         .select("trip_id", "stop_sequence", "stop_code", "arrival", "departure")
+        .transform(share_out, size, "trip_id")
         .distinct()
         .join(trips, "trip_id")
-        .join(network.clusters_by_stop_code(line_stops), "stop_code")
+        .join(splittable(network.clusters_by_stop_code(line_stops)), "stop_code")
+        .select("cluster_code", "service_id", "route_id", "arrival", "departure")
     )
+    is_hub = hot_groups(calls, ["cluster_code"], _MAX_GATHERED_CALLS)
+    clusters = (
+        share_out(calls if is_hub is None else calls.where(~is_hub), size, "cluster_code")
+        .groupBy("cluster_code", "service_id", "route_id")
+        .agg(F.collect_list("arrival").alias("arrivals"), F.collect_list("departure").alias("departures"))
+        .join(splittable(timetable.day_lists(dates)), "service_id")
+        .transform(share_out, size, "cluster_code")
+        .groupBy("cluster_code")
+        .agg(F.expr("collect_list((route_id, days, arrivals, departures)) AS visits"))
+    )
+    counted = unpack(clusters, partial(_count_connections, min_wait, max_wait), _CONNECTIONS)
+    if is_hub is not None:
+        counted = counted.union(_connections_at_hubs(calls.where(is_hub), dates, min_wait, max_wait))
+    return counted.where("arrivals > 0")
+
+
+def _count_connections(
+    min_wait: int, max_wait: int, cluster_code: pa.Scalar, visits: pa.StructArray
+) -> tuple:
+    """One cluster's daily figures, from the times and the days of each route and service that visits it."""
+    routes, days, arrivals, departures = visits.flatten()
+    (runner, runs_on), (arriving, arrival), (leaving, departure) = map(flatten, (days, arrivals, departures))
+    dates, column = np.unique(runs_on, return_inverse=True)
+    runs = np.zeros((len(visits), len(dates)), np.int32)
+    runs[runner, column] = 1
+
+    def in_reach(arrival: np.ndarray, departure: np.ndarray) -> np.ndarray:
+        order = np.argsort(departure)
+        so_far = np.zeros((len(order) + 1, len(dates)), np.int32)
+        np.cumsum(runs[leaving[order]], axis=0, out=so_far[1:])
+        in_time, too_soon = (
+            np.searchsorted(departure[order], arrival + wait, "right") for wait in (max_wait, min_wait - 1)
+        )
+        return so_far[in_time] - so_far[too_soon]
+
+    # With the routes' clocks set far apart, an arrival reaches only departures of its own route.
+    apart = routes.dictionary_encode("encode").indices.to_numpy().astype(np.int64) << 33
+    own = in_reach(arrival + apart[arriving], departure + apart[leaving])
+    arrives = runs[arriving]
+    onward = (in_reach(arrival.astype(np.int64), departure) - own) * arrives
+    totals = (counts.sum(axis=0) for counts in (arrives, onward > 0, onward))
+    return pa.repeat(cluster_code, len(dates)), dates, *totals
+
+
+def _connections_at_hubs(calls: DataFrame, dates: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
+    """The same figures by windows over at most one row per second, however many routes meet at a cluster."""
     events = pin(
         calls.selectExpr("*", "posexplode(array(arrival, departure)) AS (leaves, second)")
         .dropna(subset="second")

@@ -41,7 +41,7 @@ def share_out(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
     """A condition that picks the groups too large for one task, or None if there are none.
 
     Rows are counted per hash bucket, which reads only the key columns and bounds both the shuffle
@@ -49,7 +49,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     bucket = f"pmod(xxhash64({', '.join(keys)}), {_SIZING_BUCKETS})"
     counts = rows.selectExpr(f"{bucket} AS bucket").rollup("bucket").count()
-    sizes = dict(counts.where(F.col("count") > row_limit(rows, MAX_GROUP_ROWS)).collect())
+    sizes = dict(counts.where(F.col("count") > (limit or row_limit(rows, MAX_GROUP_ROWS))).collect())
     average = sizes.pop(None, 0) / _SIZING_BUCKETS
     hot = [str(number) for number, size in sizes.items() if size > 4 * average]
     return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None

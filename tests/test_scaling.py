@@ -62,3 +62,20 @@ def test_earliest_arrivals_do_not_shuffle_each_trip_for_each_day(spark, daily_di
         found = jobs()["earliest_arrival_from_hub"](spark, daily_dir)
         assert_rows(found, [(day, *arrival) for day, arrival in product(DAYS, reached.items())])
     assert most_shuffled(stages) < 5 * TRIPS
+
+
+def test_connections_do_not_shuffle_each_call_for_each_day(spark, tmp_path):
+    days = range(20220101, 20220131)
+    services = [*["all"] * TRIPS, *map(str, days)]
+    clocks = [f"{6 + trip // 60}:{trip % 60:02}:00" for trip in range(len(services))]
+    data_dir = write_tables(
+        tmp_path,
+        line_stops=[{"code": "0001", "cluster": "A"}],
+        trips=[(f"T{trip}", f"R{trip % 3}", service) for trip, service in enumerate(services)],
+        calendar_dates=[(service, day) for day in days for service in ("all", str(day))],
+        stop_times=[(f"T{trip}", "1", clock, clock, 1) for trip, clock in enumerate(clocks)],
+    )
+    with executed_stages(spark) as stages:
+        found = jobs()["timed_connections"](spark, data_dir)
+        assert_matches_sql(found, statement("timed_connections"), data_dir)
+    assert most_shuffled(stages) <= len(services)
