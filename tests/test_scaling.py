@@ -79,3 +79,22 @@ def test_connections_do_not_shuffle_each_call_for_each_day(spark, tmp_path):
         found = jobs()["timed_connections"](spark, data_dir)
         assert_matches_sql(found, statement("timed_connections"), data_dir)
     assert most_shuffled(stages) <= len(services)
+
+
+def most_rows_per_task(spark, name, data_dir, limit):
+    with settings(spark, {MAX_TASK_ROWS: limit}), executed_stages(spark) as stages:
+        assert_matches_sql(jobs()[name](spark, data_dir), statement(name), data_dir)
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages if not stage.outputRecords())
+
+
+@pytest.fixture(scope="module")
+def polled_dir(tmp_path_factory):
+    passage = {"cluster_id": "C", "pattern_id": "N:1:0", "stop_id": "S", "realtime": True}
+    planned = {"service_day": 1641772800, "scheduled_arrival": 3600}
+    polls = [{"call_timestamp": datetime(2022, 1, 10, 0, at), "arrival_delay": at} for at in (1, 1, 2, 3)]
+    log = [{**passage, **planned, **poll, "trip_id": f"N:{trip}"} for trip in range(TRIPS) for poll in polls]
+    return write_tables(tmp_path_factory.mktemp("polled"), realtime_log=log)
+
+
+def test_compaction_compares_a_bounded_number_of_rows_in_a_task(spark, polled_dir):
+    assert most_rows_per_task(spark, "compact_realtime_log", polled_dir, 50) <= 50
