@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from ridelake.functions.values import or_zero
 from ridelake.operators.graphs import STEPS_PER_SAVE
 from ridelake.operators.merge import union_by_name
-from ridelake.operators.skew import JoinSide, splittable
+from ridelake.operators.skew import JoinSide, share_out, splittable
 from ridelake.workspace import Scratch, pin
 
 # Unsaved rings are carried through every shuffle, so only a few are found at a time.
 _RINGS_PER_SAVE = 4
 
+# Tasks are sized for this part of all pairs of a source and a node, as a step holds only a few rings.
+_PAIRS_AT_ONCE = 0.25
+
 # The standard errors that the sample of sources must reach.
 _USUAL_ERROR = 0.005
 _WORST_ERROR = 0.01
@@ -62,8 +65,10 @@ def betweenness(edges: DataFrame, first_sources: int = 1024) -> DataFrame:
     batches, used, wanted = [], 0, min(first_sources, node_count)
     while used < wanted:
         sources = nodes.orderBy(F.xxhash64("name"), "name").limit(wanted).offset(used)
+        size = math.ceil((wanted - used) * node_count * _PAIRS_AT_ONCE)
         with Scratch(edges.sparkSession) as scratch:
-            batches.append(pin(_sum_dependencies(moves, _count_paths(moves, sources, scratch), scratch)))
+            rings = _count_paths(moves, sources, size, scratch)
+            batches.append(pin(_sum_dependencies(moves, rings, size, scratch)))
         totals = union_by_name(batches).groupBy("node").agg(*_sums("credit", "square"))
         used = wanted
         if used < node_count and (needed := _sources_needed(totals, used, node_count)) > used:
@@ -85,8 +90,11 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _count_paths(moves: JoinSide, sources: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """For each ``distance`` from 0, the ``source`` and ``node`` that far apart and their ``paths``."""
+def _count_paths(moves: JoinSide, sources: DataFrame, size: int, scratch: Scratch) -> list[DataFrame]:
+    """For each ``distance`` from 0, the ``source`` and ``node`` that far apart and their ``paths``.
+
+    The ``size`` rows of a step are shared out by source, so with broadcast moves they stay in their task.
+    """
     found = scratch.pin(
         sources.selectExpr("node AS source", "node", "0 AS distance", "1D AS paths", "false AS known")
     )
@@ -98,6 +106,7 @@ def _count_paths(moves: JoinSide, sources: DataFrame, scratch: Scratch) -> list[
             found = (
                 moves.joined_to(found, "node")
                 .where("stays OR NOT known")
+                .transform(share_out, size, "source")
                 .groupBy("source", F.expr("next AS node"))
                 .agg(
                     F.expr("min(if(stays, distance, distance + 1)) AS distance"),
@@ -110,7 +119,7 @@ def _count_paths(moves: JoinSide, sources: DataFrame, scratch: Scratch) -> list[
     return rings
 
 
-def _sum_dependencies(moves: JoinSide, rings: list[DataFrame], scratch: Scratch) -> DataFrame:
+def _sum_dependencies(moves: JoinSide, rings: list[DataFrame], size: int, scratch: Scratch) -> DataFrame:
     """For each ``node``, the sources' dependencies on it summed as ``credit``, and their ``square``.
 
     Credit is passed inwards ring by ring. Rows without a source hold the running totals.
@@ -131,6 +140,7 @@ def _sum_dependencies(moves: JoinSide, rings: list[DataFrame], scratch: Scratch)
                 f"if(stays, square + pow({dependency}, 2), 0) AS square",
             )
             .union(ring.selectExpr(*columns))
+            .transform(share_out, size, "source", "node")
             .groupBy("source", "node")
             .agg(*_sums("distance", "paths", "credit", "square"))
             .where("paths > 0 OR source IS NULL")

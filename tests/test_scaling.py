@@ -98,3 +98,16 @@ def polled_dir(tmp_path_factory):
 
 def test_compaction_compares_a_bounded_number_of_rows_in_a_task(spark, polled_dir):
     assert most_rows_per_task(spark, "compact_realtime_log", polled_dir, 50) <= 50
+
+
+def test_betweenness_takes_more_tasks_for_more_pairs(spark, tmp_path):
+    leaves = [f"C{leaf}" for leaf in range(39)]
+    star = [
+        {"line_id": leaf, "way_order": at, "code": code}
+        for leaf in leaves
+        for at, code in enumerate(["H", leaf])
+    ]
+    with settings(spark, {MAX_TASK_ROWS: 40}), executed_stages(spark) as stages:
+        found = jobs()["approx_cluster_betweenness"](spark, write_tables(tmp_path, line_clusters=star))
+        assert_rows(found, [("H", 39, 38 / 40), *((leaf, 1, 0.0) for leaf in leaves)])
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 40 * 40 / 4
