@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,9 @@ from ridelake.workspace import new_folder
 # How the models of each layer are saved unless the caller says otherwise.
 _MODEL_KINDS = {"staging": "view", "core": "table"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = Lock()
+
 
 class Warehouse:
     """Tables named ``layer.table``, kept at ``root/layer/table.parquet``.
@@ -45,7 +51,8 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored table under the given schema."""
-        return read_parquet(self.spark, self.path(name), schema)
+        with _few_listing_tasks(self.spark):
+            return read_parquet(self.spark, self.path(name), schema)
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored table."""
@@ -152,3 +159,17 @@ class Warehouse:
             held_by = self.spark.catalog.getTable(target).tableType
             if held_by != table_type and held_by in ("VIEW", "EXTERNAL"):
                 self.spark.sql(f"DROP {'VIEW' if held_by == 'VIEW' else 'TABLE'} {target}")
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List partition folders with two tasks a core, not one a folder, unless the session sets a number."""
+    with _listing_lock:
+        if spark.conf.get(_LISTING_TASKS, None) is not None:
+            yield
+            return
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_TASKS)

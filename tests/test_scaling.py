@@ -111,3 +111,13 @@ def test_betweenness_takes_more_tasks_for_more_pairs(spark, tmp_path):
         found = jobs()["approx_cluster_betweenness"](spark, write_tables(tmp_path, line_clusters=star))
         assert_rows(found, [("H", 39, 38 / 40), *((leaf, 1, 0.0) for leaf in leaves)])
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 40 * 40 / 4
+
+
+def test_partition_folders_are_not_listed_by_one_task_each(spark, tmp_path):
+    warehouse, lines = Warehouse(spark, str(tmp_path)), 2 * spark.sparkContext.defaultParallelism + 40
+    rows = warehouse.replace("a.flows", spark.range(lines).selectExpr("id", "string(id) AS line"), "line")
+    with executed_stages(spark) as stages:
+        stored = warehouse.read("a.flows", rows.schema)
+    assert sum(stage.numTasks() for stage in stages) <= lines - 40
+    assert_rows(stored, [(line, str(line)) for line in range(lines)])
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
