@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelake.operators.skew import hot_groups, number_copies
+from ridelake.operators.skew import MAX_TASK_ROWS, measure_groups, number_copies, row_limit, share_out
 from ridelake.workspace import pin
 
 # Frames: the earlier rows, those and the current one, or the entire group.
@@ -114,14 +114,15 @@ class Previous(Fold):
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """A measurement that several scans can share: the condition for hot groups, if there are any."""
+    """A measurement that several scans can share: the condition for hot groups, if any, and the rows."""
 
     is_hot: Column | None
+    total: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
         """Measure now."""
-        return cls(hot_groups(rows, keys))
+        return cls(*measure_groups(rows, keys))
 
 
 def scan(
@@ -138,13 +139,17 @@ def scan(
     no set order. With ``distinct``, repeated rows are dropped first, within the same shuffle.
 
     Group sizes are measured at once on ``rows``, or on ``sized_by``: a table that is cheaper to
-    read and whose groups are no smaller, or an earlier measurement of one.
+    read and whose groups are no smaller, or an earlier measurement of one. The number of tasks
+    follows the measured rows, so the memory of one does not grow with the table.
     """
     sizes = rows if sized_by is None else sized_by
-    is_hot = sizes.is_hot if isinstance(sizes, GroupSizes) else hot_groups(sizes, keys)
+    sizes = sizes if isinstance(sizes, GroupSizes) else GroupSizes.of(sizes, keys)
+    is_hot = sizes.is_hot
     ordinary = rows if is_hot is None else rows.where(~is_hot)
+    if distinct or sizes.total > row_limit(rows, MAX_TASK_ROWS):
+        ordinary = share_out(ordinary, sizes.total, *keys)
     if distinct:
-        ordinary = ordinary.repartition(*keys).distinct()
+        ordinary = ordinary.distinct()
     group = Window.partitionBy(*keys).orderBy(*order)
     for folds in passes:
         ordinary = ordinary.withColumns({name: fold.over(group) for name, fold in folds.items()})

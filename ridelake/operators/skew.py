@@ -42,7 +42,14 @@ def share_out(rows: DataFrame, size: int, *keys: str) -> DataFrame:
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
-    """A condition that picks the groups too large for one task, or None if there are none.
+    """A condition that picks the groups too large for one task, or None if there are none."""
+    return measure_groups(rows, keys, limit)[0]
+
+
+def measure_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> tuple[Column | None, int]:
+    """The condition for hot groups, if any, and the number of rows, or 0 if all would fit one group.
 
     Rows are counted per hash bucket, which reads only the key columns and bounds both the shuffle
     and the collected result. A bucket is hot if it is over the limit and far above the average.
@@ -50,9 +57,9 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -
     bucket = f"pmod(xxhash64({', '.join(keys)}), {_SIZING_BUCKETS})"
     counts = rows.selectExpr(f"{bucket} AS bucket").rollup("bucket").count()
     sizes = dict(counts.where(F.col("count") > (limit or row_limit(rows, MAX_GROUP_ROWS))).collect())
-    average = sizes.pop(None, 0) / _SIZING_BUCKETS
-    hot = [str(number) for number, size in sizes.items() if size > 4 * average]
-    return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None
+    total = sizes.pop(None, 0)
+    hot = [str(number) for number, size in sizes.items() if size > 4 * total / _SIZING_BUCKETS]
+    return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None, total
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:

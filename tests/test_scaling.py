@@ -121,3 +121,8 @@ def test_partition_folders_are_not_listed_by_one_task_each(spark, tmp_path):
     assert sum(stage.numTasks() for stage in stages) <= lines - 40
     assert_rows(stored, [(line, str(line)) for line in range(lines)])
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
+def test_filling_calls_gives_a_task_a_bounded_number_of_rows(spark, daily_dir):
+    with settings(spark, {MAX_GROUP_ROWS: 20}):
+        assert most_rows_per_task(spark, "fill_untimed_calls", daily_dir, 300) <= 300
