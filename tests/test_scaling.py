@@ -126,3 +126,8 @@ def test_partition_folders_are_not_listed_by_one_task_each(spark, tmp_path):
 def test_filling_calls_gives_a_task_a_bounded_number_of_rows(spark, daily_dir):
     with settings(spark, {MAX_GROUP_ROWS: 20}):
         assert most_rows_per_task(spark, "fill_untimed_calls", daily_dir, 300) <= 300
+
+
+def test_forecast_errors_give_a_task_a_bounded_number_of_rows(spark, polled_dir):
+    with settings(spark, {MAX_GROUP_ROWS: 20}):
+        assert most_rows_per_task(spark, "forecast_error_by_horizon", polled_dir, 300) <= 300
