@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.values import all_matches
 from ridelake.models import timetable
 from ridelake.operators.sequences import THROUGH, WHOLE, Greatest, LastKnown, Least, Sum, scan
-from ridelake.operators.skew import splittable
+from ridelake.workspace import pin
 
 # The rules that a call can break. Those about a whole trip are reported at its first call.
 _RULES = {
@@ -16,7 +16,7 @@ _RULES = {
     "untimed_end": "untimed AND stop_sequence IN (first_call, last_call)",
     "leaves_before_arrival": "departure < arrival",
     "goes_back": "arrival < last_departure",
-    "unknown_stop": "known_stop IS NULL",
+    "unknown_stop": "unknown_stop IS NOT NULL",
     "unknown_trip": "known_trip IS NULL AND stop_sequence = first_call",
     "single_call": "first_call = last_call",
 }
@@ -41,11 +41,13 @@ def violations(stop_times: DataFrame, trips: DataFrame, line_stops: DataFrame) -
         last_call=Greatest("stop_sequence", WHOLE),
         last_departure=LastKnown("departure"),
     )
-    known_stops = line_stops.select("code").distinct().selectExpr("code", "true AS known_stop")
+    # Once stored, the unknown stops are joined to the calls without sorting those again, if they are few.
+    used = calls.select(F.col("stop_code").alias("code")).distinct()
+    unknown_stops = pin(used.join(line_stops, "code", "anti").withColumn("unknown_stop", F.lit(True)))
     broken = all_matches({name: F.expr(rule) for name, rule in _RULES.items()})
     return (
         in_context.join(trips.selectExpr("trip_id", "true AS known_trip"), "trip_id", "left")
-        .join(splittable(known_stops), F.col("stop_code") == F.col("code"), "left")
+        .join(unknown_stops, F.expr("stop_code <=> code"), "left")
         .select("trip_id", "stop_sequence", F.explode(broken).alias("rule"), "stop_id")
     )
 

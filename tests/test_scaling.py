@@ -131,3 +131,16 @@ def test_filling_calls_gives_a_task_a_bounded_number_of_rows(spark, daily_dir):
 def test_forecast_errors_give_a_task_a_bounded_number_of_rows(spark, polled_dir):
     with settings(spark, {MAX_GROUP_ROWS: 20}):
         assert most_rows_per_task(spark, "forecast_error_by_horizon", polled_dir, 300) <= 300
+
+
+def test_the_timetable_is_validated_in_one_shuffle_however_many_stops_there_are(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        line_stops=[{"code": f"{stop:04}", "name": str(7**stop)} for stop in range(1, 1000)],
+        trips=[(f"T{trip}", "R", "S") for trip in range(30)],
+        stop_times=[(f"T{trip}", str(at), *["8:00:00"] * 2, at) for trip in range(30) for at in range(100)],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), executed_stages(spark) as stages:
+        found = jobs()["timetable_violations"](spark, data_dir)
+        assert_rows(found, [(f"T{trip}", 0, "unknown_stop", "0") for trip in range(30)])
+    assert sum(stage.shuffleWriteRecords() >= 3000 for stage in stages) == 1
