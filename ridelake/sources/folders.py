@@ -26,13 +26,17 @@ class Folder:
         """The folder of that name inside this one."""
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether the folder is there, found without listing it."""
+        return self._files.exists(self._location)
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 

@@ -65,17 +65,15 @@ class Warehouse:
     def reload_partitions(self, name: str, rows: DataFrame, reloaded: DataFrame) -> DataFrame:
         """Replace the partitions listed in the one text column of ``reloaded``, and return the table.
 
-        Those that ``rows`` no longer has anything for are overwritten with no rows.
+        Those that ``rows`` no longer has anything for are overwritten with no rows. Stored rows are
+        read only if there are such.
         """
         (column,) = reloaded.columns
-        if Folder(self.spark, self.path(name)).names():
+        if Folder(self.spark, self.path(name)).exists():
             value = F.coalesce(column, F.lit("")).alias(column)
-            folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-            stored = self.spark.read.schema(rows.schema).parquet(self.path(name)).select(value, folder)
-            emptied = stored.distinct().join(reloaded.select(value).subtract(rows.select(value)), column)
-            partitions = emptied.select("folder").where(F.col("folder").rlike(f"/{column}=[^/]*$"))
-            for (uri,) in partitions.collect():
-                rows.drop(column).limit(0).write.mode("overwrite").parquet(unquote(uri))
+            emptied = reloaded.select(value).subtract(rows.select(value).distinct())
+            if not emptied.isEmpty():
+                self._empty_partitions(name, rows, emptied)
         return self.replace_partitions(name, rows, column)
 
     def append(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -113,6 +111,15 @@ class Warehouse:
         else:
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {target} AS {query}")
 
+    def _empty_partitions(self, name: str, like: DataFrame, emptied: DataFrame) -> None:
+        (column,) = emptied.columns
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        with _few_listing_tasks(self.spark):
+            stored = self.spark.read.schema(like.schema).parquet(self.path(name))
+        found = stored.select(column, folder).fillna("", column).distinct().join(emptied, column)
+        for (uri,) in found.select("folder").where(F.col("folder").rlike(f"/{column}=[^/]*$")).collect():
+            like.drop(column).limit(0).write.mode("overwrite").parquet(unquote(uri))
+
     def _write(
         self,
         name: str,

@@ -144,3 +144,13 @@ def test_the_timetable_is_validated_in_one_shuffle_however_many_stops_there_are(
         found = jobs()["timetable_violations"](spark, data_dir)
         assert_rows(found, [(f"T{trip}", 0, "unknown_stop", "0") for trip in range(30)])
     assert sum(stage.shuffleWriteRecords() >= 3000 for stage in stages) == 1
+
+
+def test_reloading_a_line_does_not_read_the_others(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace("a.flows", spark.range(1000).selectExpr("id", "string(id % 2) AS line"), "line")
+    rows = spark.range(1).selectExpr("id", "'1' AS line")
+    with executed_stages(spark) as stages:
+        stored = warehouse.reload_partitions("a.flows", rows, rows.select("line"))
+    assert sum(stage.inputBytes() for stage in stages) == 0
+    assert_rows(stored.groupBy("line").count(), [("0", 500), ("1", 1)])
