@@ -14,7 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelake.operators.skew import MAX_TASK_ROWS, measure_groups, number_copies, row_limit, share_out
+from ridelake.operators.skew import (
+    MAX_TASK_ROWS,
+    count_copies,
+    enough_partitions,
+    measure_groups,
+    number_copies,
+    row_limit,
+    share_out,
+    share_out_in_order,
+)
 from ridelake.workspace import pin
 
 # Frames: the earlier rows, those and the current one, or the entire group.
@@ -22,6 +31,9 @@ BEFORE = (Window.unboundedPreceding, -1)
 THROUGH = (Window.unboundedPreceding, Window.currentRow)
 WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# Blocks go to tasks by their hash, which is even only if a task gets many of them.
+_BLOCKS_PER_TASK = 50
+
 
 class Fold(ABC):
     """An aggregate of ``value`` over a frame, which can be computed block by block."""
@@ -118,6 +130,7 @@ class GroupSizes:
 
     is_hot: Column | None
     total: int = 0
+    hot_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
@@ -156,22 +169,29 @@ def scan(
     if is_hot is None:
         return ordinary
 
-    hot = rows.where(is_hot)
-    blocks = _cut_into_blocks(hot.distinct() if distinct else number_copies(hot, "_copy"), keys, order)
+    hot, size = rows.where(is_hot), sizes.hot_rows
+    hot = count_copies(hot, size, "_copy").drop("_copy") if distinct else number_copies(hot, size, "_copy")
+    blocks = _cut_into_blocks(hot, size, keys, order)
     for folds in passes:
         blocks = _scan_blocks(blocks, folds)
     return ordinary.union(blocks.select(*ordinary.columns))
 
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _cut_into_blocks(
+    rows: DataFrame, size: int, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     # The rows are all different, so their hash lets a cut fall among those that tie in order. The
     # cuts come from a sample, so the blocks are stored before they are read more than once.
-    blocks = (
-        rows.repartitionByRange(*keys, *order, F.xxhash64(*rows.columns))
+    placed = (
+        share_out_in_order(rows, size, *keys, *order, F.xxhash64(*rows.columns))
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumn("_place", F.monotonically_increasing_id())
     )
-    return pin(blocks).withColumn("_group", F.struct(*keys))
+    limit = row_limit(rows, MAX_TASK_ROWS)
+    # Blocks grow with the number of tasks, so that the summaries of a whole group still fit one.
+    block = F.expr(f"_place div {limit // _BLOCKS_PER_TASK + size // limit + 1}")
+    blocks = pin(placed).withColumns({"_group": F.struct(*keys), "_block": block})
+    return blocks.repartition(enough_partitions(rows, size), "_group", "_block") if size > limit else blocks
 
 
 def _scan_blocks(blocks: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:

@@ -29,16 +29,31 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def enough_partitions(rows: DataFrame, size: int) -> int:
+    """The session's number of shuffle tasks, or more if ``size`` rows need them."""
+    return max(shuffle_partitions(rows), _tasks_for(rows, size) or 1)
+
+
 def share_out(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` over enough tasks that each gets a bounded part of about ``size`` rows.
 
     Spark sizes tasks by compressed bytes, which say little about the hash tables and sort buffers that
     the rows will fill. Groupings and windows on these keys need no further shuffle.
     """
+    tasks = _tasks_for(rows, size)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def share_out_in_order(rows: DataFrame, size: int, *order: Column | str) -> DataFrame:
+    """Like ``share_out``, but the tasks get consecutive ranges of ``order``."""
+    tasks = _tasks_for(rows, size)
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
+def _tasks_for(rows: DataFrame, size: int) -> int | None:
+    """The tasks that ``size`` rows need, or None if they fit one and Spark may choose."""
     tasks = math.ceil(size / row_limit(rows, MAX_TASK_ROWS))
-    if tasks <= 1:
-        return rows.repartition(*keys)
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
@@ -48,8 +63,8 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -
 
 def measure_groups(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
-) -> tuple[Column | None, int]:
-    """The condition for hot groups, if any, and the number of rows, or 0 if all would fit one group.
+) -> tuple[Column | None, int, int]:
+    """The condition for hot groups, if any, the rows (0 if all would fit one group), and the hot rows.
 
     Rows are counted per hash bucket, which reads only the key columns and bounds both the shuffle
     and the collected result. A bucket is hot if it is over the limit and far above the average.
@@ -58,18 +73,28 @@ def measure_groups(
     counts = rows.selectExpr(f"{bucket} AS bucket").rollup("bucket").count()
     sizes = dict(counts.where(F.col("count") > (limit or row_limit(rows, MAX_GROUP_ROWS))).collect())
     total = sizes.pop(None, 0)
-    hot = [str(number) for number, size in sizes.items() if size > 4 * total / _SIZING_BUCKETS]
-    return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None, total
+    hot = {str(number): size for number, size in sizes.items() if size > 4 * total / _SIZING_BUCKETS}
+    return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None, total, sum(hot.values())
+
+
+def count_copies(rows: DataFrame, size: int, name: str) -> DataFrame:
+    """Each of about ``size`` rows once, with its number of copies. A task compares a bounded part."""
+    counted, copies = rows.withColumn(name, F.lit(1)), F.sum(name).alias(name)
+    if size > row_limit(rows, MAX_TASK_ROWS):
+        # Counted per input partition first, so that the copies of one row do not all meet in one task.
+        local = [*rows.columns, "_origin"]
+        counted = share_out(counted.withColumn("_origin", F.spark_partition_id()), size, *local)
+        counted = share_out(counted.groupBy(*local).agg(copies), size, *rows.columns)
+    return counted.groupBy(*rows.columns).agg(copies)
 
 
-def number_copies(rows: DataFrame, name: str) -> DataFrame:
+def number_copies(rows: DataFrame, size: int, name: str) -> DataFrame:
     """Number the copies of each row from 1, and share out those of a much-copied row over tasks."""
     share = row_limit(rows, MAX_GROUP_ROWS) // 10 + 1
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
+        count_copies(rows, size, "_copies")
         .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {share}))"))
-        .repartition(shuffle_partitions(rows), *rows.columns, "_first")
+        .repartition(enough_partitions(rows, size), *rows.columns, "_first")
         .withColumn(name, F.expr(f"explode(sequence(_first, least(_first + {share} - 1, _copies)))"))
         .drop("_copies", "_first")
     )

@@ -21,9 +21,9 @@ from ridelake.operators.sequences import (
     Sum,
     scan,
 )
-from ridelake.operators.skew import MAX_GROUP_ROWS, hot_groups, splittable
+from ridelake.operators.skew import MAX_GROUP_ROWS, MAX_TASK_ROWS, hot_groups, splittable
 from ridelake.operators.skew import join_counted
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, executed_stages, rows_of, settings
 
 
 def skewed_rows():
@@ -92,6 +92,26 @@ def test_a_hot_group_is_shared_among_tasks(spark):
         assert tasks.agg(F.max("rows")).first()[0] < 600
 
 
+@pytest.mark.parametrize("distinct", [False, True])
+def test_hot_groups_take_as_many_tasks_as_their_rows_need(spark, distinct):
+    rows = skewed_rows() + [("longest", step, step % 7 or None) for step in range(4000)]
+    folds = {
+        "previous": Previous("value"),
+        "known": LastKnown("value"),
+        "least": Least("value", BEFORE),
+        "greatest": Greatest("value", WHOLE),
+        "number": Sum(F.lit(1), THROUGH),
+        "so_far": Sum("value", BEFORE),
+        "rows": Sum(F.lit(1), WHOLE),
+    }
+    table = spark.createDataFrame(rows, "key string, step int, value int")
+    with settings(spark, {MAX_GROUP_ROWS: 5, MAX_TASK_ROWS: 550}), executed_stages(spark) as stages:
+        second_pass = {"size": Greatest("number", WHOLE)}
+        scanned = scan(table, ["key"], ["step"], folds, second_pass, distinct=distinct)
+        assert_rows(scanned, expected_scan(set(rows) if distinct else rows))
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 550
+
+
 def test_copies_from_one_input_partition_are_shared_among_tasks(spark):
     copies = spark.range(0, 3000, numPartitions=1).selectExpr("sign(id + 1) AS key", "sign(id + 1) AS step")
     with settings(spark, {MAX_GROUP_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}):

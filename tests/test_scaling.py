@@ -133,6 +133,18 @@ def test_forecast_errors_give_a_task_a_bounded_number_of_rows(spark, polled_dir)
         assert most_rows_per_task(spark, "forecast_error_by_horizon", polled_dir, 300) <= 300
 
 
+def test_forecast_errors_share_out_a_passage_that_fills_the_log(spark, tmp_path):
+    passage = {"cluster_id": "C", "pattern_id": "N:1:0", "stop_id": "S", "trip_id": "N:1", "realtime": True}
+    planned = {"service_day": 1641772800, "scheduled_arrival": 3600}
+    polls = [
+        {"call_timestamp": datetime(2022, 1, 10) + timedelta(seconds=at // 2), "arrival_delay": at % 170}
+        for at in [*range(4000), *[7] * 500]
+    ]
+    data_dir = write_tables(tmp_path, realtime_log=[{**passage, **planned, **poll} for poll in polls])
+    with settings(spark, {MAX_GROUP_ROWS: 20}):
+        assert most_rows_per_task(spark, "forecast_error_by_horizon", data_dir, 400) <= 400
+
+
 def test_the_timetable_is_validated_in_one_shuffle_however_many_stops_there_are(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
