@@ -11,7 +11,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from copy import copy
-from functools import partial
+from functools import lru_cache, partial
 
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterable[Edit]]
@@ -123,16 +123,11 @@ def spelled_digits(text: str, leading: int = 2, trailing: int = 2) -> Iterator[E
     it are written. A name or two elsewhere is ordinary language, and stays. So does an article, as in
     "un jour", after numerals that are a card's length already or, capitalised, after a phone number.
     """
-    runs: list[list[re.Match]] = []
-    for word in _DIGIT_WORD.finditer(_lower(text)):
-        if not runs or not _NUMBER_GAP.fullmatch(text, runs[-1][-1].end(), word.start()):
-            runs.append([])
-        runs[-1].append(word)
-    for run in runs:
-        if names := _meant_as_digits(text, run, leading, trailing):
-            for word, following in zip(names, [*(later.start() for later in names[1:]), names[-1].end()]):
-                joined = text[word.end() : following] in (" ", "-", ", ")
-                yield word.start(), following if joined else word.end(), _DIGITS[word[0]]
+    for run, certain in _digit_runs(text):
+        if certain:
+            yield from certain
+        elif names := _meant_as_digits(text, run, leading, trailing):
+            yield from _as_digits(text, names)
 
 
 def spoken_plus(text: str) -> Iterator[Edit]:
@@ -210,6 +205,23 @@ def readings(text: Normalised, transducers: Sequence[Transducer] = TRANSDUCERS)
     yield text
 
 
+@lru_cache(maxsize=1)
+def _digit_runs(text: str) -> list[tuple[list[re.Match], list[Edit]]]:
+    """Each run of digit names, with its edits if it is surely a number. The cautious forms share these."""
+    runs: list[list[re.Match]] = []
+    for word in _DIGIT_WORD.finditer(_lower(text)):
+        if not runs or not _NUMBER_GAP.fullmatch(text, runs[-1][-1].end(), word.start()):
+            runs.append([])
+        runs[-1].append(word)
+    return [(run, list(_as_digits(text, run)) if len(run) >= _MIN_SPELLED_RUN else []) for run in runs]
+
+
+def _as_digits(text: str, names: list[re.Match]) -> Iterator[Edit]:
+    for word, following in zip(names, [*(later.start() for later in names[1:]), names[-1].end()]):
+        joined = text[word.end() : following] in (" ", "-", ", ")
+        yield word.start(), following if joined else word.end(), _DIGITS[word[0]]
+
+
 def _meant_as_digits(text: str, run: list[re.Match], leading: int, trailing: int) -> list[re.Match]:
     start, end = run[0].start(), run[-1].end()
     before, after = _DIGIT_BEFORE.search(text, max(start - 4, 0), start), _DIGIT_AFTER.match(text, end)
