missed_connections: count changes where the vehicles are gathered

Symptom: missed_connections shuffled more than ten times the bytes that it read, and spilled.
Evidence: On a 60 MB log of 2.5 million rows it wrote and read 685 MB of shuffle; 582 MB came from one exchange, before which each passage became about 18 rows.
Fix: Shuffle vehicles by short stretches of a cluster's day and build there only the blocks that their planned times need; only crowded stretches are still shuffled by block.
Effect: at 1 GB of input CPU 977 -> 490 s, shuffle 9.83 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 294 MB; at 6 GB of input CPU 7632 -> 1755 s, shuffle 60.89 -> 9.24 GB, spill 72.29 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 1820 -> 523 MB; with hot keys, at 1 GB of input CPU 1658 -> 688 s, shuffle 14.15 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 474 -> 364 MB.

@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.values import or_zero
+from ridelake.operators.sequences import WHOLE
+from ridelake.operators.skew import MAX_GROUP_ROWS, row_limit, shuffle_partitions
+
 _PLACE = ["cluster_id", "service_day"]
-_VEHICLE = [*_PLACE, "line_id", "planned", "actual"]
+_STRETCH = [*_PLACE, "stretch"]
+_BLOCK = [*_STRETCH, "width", "block"]
+
+# A stretch's length in spans of waits. Longer ones copy fewer vehicles; shorter ones split a hub finer.
+_SPANS_PER_STRETCH = 3
 
 
 def missed_connections(passages: DataFrame, min_wait: int = 120, max_wait: int = 600) -> DataFrame:
@@ -15,49 +23,105 @@ def missed_connections(passages: DataFrame, min_wait: int = 120, max_wait: int =
     A change is planned if the other vehicle is due from ``min_wait`` to ``max_wait`` seconds later,
     and missed if it really came less than ``min_wait`` later.
 
-    Pairs are counted, not listed. The timetable is cut into blocks of 1, 2, 4 and more seconds. A
-    vehicle is entered in one block of each width, and an arrival asks the few blocks that make up
-    its span of waits how many of their vehicles came too early. The work is thus linear however busy
-    a cluster is, and no task holds more than a few minutes of it.
+    Pairs are counted, not listed. One shuffle gathers each short stretch of a cluster's day, whose
+    planned times are then cut into blocks of 1, 2, 4 and more, as far as its arrivals need. A vehicle
+    is entered in one block of each width, and an arrival asks the few blocks that make up its span of
+    waits how many of their vehicles came too early. The work is thus linear however busy a cluster is.
+    Only the blocks of a crowded stretch are shuffled again, so that no task holds them all.
+    """
+    widths = [1 << power for power in range((max_wait - min_wait + 1).bit_length())]
+    vehicles = _by_stretch(passages, min_wait, max_wait)
+    # A vehicle gives about two rows for each width.
+    crowded = F.col("stretch_rows") * 2 * len(widths) > row_limit(passages, MAX_GROUP_ROWS)
+    in_place, at_hubs = (
+        _by_block(_with_spans(vehicles.where(part), min_wait, max_wait), widths, min_wait)
+        for part in (~crowded, crowded)
+    )
+    return (
+        _count_changes(in_place)
+        .union(_count_changes(at_hubs.repartition(shuffle_partitions(passages), *_BLOCK)))
+        .groupBy("cluster_id", "line_id")
+        .agg(
+            F.sum("vehicles").alias("arrivals"),
+            F.expr("sum(if(missed > 0, vehicles, 0)) AS disrupted_arrivals"),
+            F.expr("sum(vehicles * connections) AS connections"),
+            F.expr("sum(vehicles * missed) AS missed"),
+        )
+        .withColumn("missed_share", F.col("missed") / F.col("connections"))
+    )
+
+
+def _by_stretch(passages: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
+    """Each vehicle in the stretch where it ``arrives``, and in any other with a possible change to it."""
+    seconds = _SPANS_PER_STRETCH * max(max_wait - min_wait + 1, 1)
+    own, *feeding = (F.floor((F.col("planned") - wait) / seconds) for wait in (0, min_wait, max_wait))
+    # Ordered like the windows that follow, so that they all share one sort.
+    whole_stretch = Window.partitionBy(*_STRETCH).orderBy("planned").rowsBetween(*WHOLE)
+    return (
+        passages.selectExpr(
+            *_PLACE, "line_id", "bigint(scheduled_arrival) AS planned", "planned + delay AS actual"
+        )
+        .withColumn("stretch", F.explode(F.array_distinct(F.array(own, *feeding))))
+        # The rows fan out after this shuffle, so Spark must not merge its partitions by their bytes.
+        .repartition(shuffle_partitions(passages), *_STRETCH)
+        .groupBy(*_STRETCH, "line_id", "planned", "actual")
+        .agg(F.count("*").alias("vehicles"))
+        .withColumn("arrives", F.col("stretch") == own)
+        .withColumn("stretch_rows", F.count("*").over(whole_stretch))
+    )
+
+
+def _with_spans(vehicles: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
+    """Give each distinct planned time of a stretch a ``position`` from 0, and each arrival its span.
+
+    The changes of an arrival lead to the positions from ``span_start`` to just before ``span_end``.
     """
-    widths = f"array({', '.join(str(1 << power) for power in range((max_wait - min_wait + 1).bit_length()))})"
-    first, end = f"ceil((planned + {min_wait}) / width)", f"floor((planned + {max_wait + 1}) / width)"
+    stretch = Window.partitionBy(*_STRETCH)
+    in_order = stretch.orderBy("planned")
+
+    def first_after(wait: int) -> Column:
+        last_due = F.max("position").over(in_order.rangeBetween(Window.unboundedPreceding, wait))
+        return F.when(F.col("arrives"), or_zero(last_due + 1))
+
+    return (
+        vehicles.withColumn("position", F.dense_rank().over(in_order) - 1)
+        .withColumns({"span_start": first_after(min_wait - 1), "span_end": first_after(max_wait)})
+        .withColumn("longest_span", F.max(F.col("span_end") - F.col("span_start")).over(stretch))
+    )
+
+
+def _by_block(vehicles: DataFrame, widths: list[int], min_wait: int) -> DataFrame:
+    """A row for each block that a vehicle is ``entered`` in, and for each that its arrival asks."""
+    first, end = "ceil(span_start / width)", "floor(span_end / width)"
     # A block is asked for only if the block of twice its width that holds it juts out of the span.
     roles = f"""stack(3,
-        floor(planned / width), actual, vehicles,
+        floor(position / width), actual, vehicles,
         if({first} < {end} AND {first} % 2 != 0, {first}, NULL), actual + {min_wait - 1}, 0L,
         if({first} < {end} AND {end} % 2 != 0, {end} - 1, NULL), actual + {min_wait - 1}, 0L
     ) AS (block, moment, entered)"""
+    return (
+        vehicles.withColumn("width", F.explode(F.lit(widths)))
+        .where("width <= longest_span")
+        .selectExpr("*", roles)
+        .dropna(subset="block")
+    )
+
+
+def _count_changes(blocks: DataFrame) -> DataFrame:
+    """The ``connections`` of each arrival that has any, and how many of them are ``missed``."""
 
     def of_other_lines(until: int) -> Column:
         every_line, own_line = (
-            Window.partitionBy(*_PLACE, "width", "block", *line).orderBy("moment")
-            for line in ([], ["line_id"])
+            Window.partitionBy(*_BLOCK, *line).orderBy("moment") for line in ([], ["line_id"])
         )
         frame = Window.unboundedPreceding, until
         entered = F.sum("entered")
         return entered.over(every_line.rangeBetween(*frame)) - entered.over(own_line.rangeBetween(*frame))
 
+    counts = {"connections": of_other_lines(Window.unboundedFollowing), "missed": of_other_lines(0)}
     return (
-        passages.selectExpr(
-            *_PLACE, "line_id", "bigint(scheduled_arrival) AS planned", "planned + delay AS actual"
-        )
-        .groupBy(*_VEHICLE)
-        .agg(F.count("*").alias("vehicles"))
-        .selectExpr("*", f"explode({widths}) AS width")
-        .selectExpr("*", roles)
-        .dropna(subset="block")
-        .repartition(*_PLACE, "width", "block")
-        .withColumns({"connections": of_other_lines(Window.unboundedFollowing), "missed": of_other_lines(0)})
+        blocks.withColumns(counts)
         .where("entered = 0 AND connections > 0")
-        .groupBy(*_VEHICLE, "vehicles")
-        .agg(*(F.sum(name).alias(name) for name in ("connections", "missed")))
-        .groupBy("cluster_id", "line_id")
-        .agg(
-            F.sum("vehicles").alias("arrivals"),
-            F.expr("sum(if(missed > 0, vehicles, 0)) AS disrupted_arrivals"),
-            F.expr("sum(vehicles * connections) AS connections"),
-            F.expr("sum(vehicles * missed) AS missed"),
-        )
-        .withColumn("missed_share", F.col("missed") / F.col("connections"))
+        .groupBy(*_STRETCH, "line_id", "position", "moment", "vehicles")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
