stream_forecast_revisions: pair the readings in one pass

Symptom: stream_forecast_revisions went over each batch four times, and later batches worked out their new readings again for every join.
Evidence: On a log of 2.5 million rows it made 4 scans of the cached batch (353 MB) in 11 stages, and its self-join shuffled each reading three times (272 MB).
Fix: Mark the new readings once, pair them in one window over short stretches of a passage, and look up the batch's days only when readings are stored.
Effect: at 1 GB of input CPU 724 -> 575 s, shuffle 5.08 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2829 -> 2162 s, shuffle 30.81 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 37.47 -> 19.75 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 770 -> 596 s, shuffle 4.98 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 2.96 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.dates import DAY_SECONDS, SECOND_MICROS, period_number
 from ridelake.models.passages import PASSAGE, PASSAGE_SCHEMA, live_readings
-from ridelake.operators.sequences import BEFORE
+from ridelake.operators.sequences import BEFORE, WHOLE
 from ridelake.sources.versioned import VersionedTable
 from ridelake.streaming.base import MaintainedTable, day_of, partitions_of
+from ridelake.workspace import Scratch
 
 SEVERE_SECONDS = 600
 REVISION_SECONDS = 120
 # Readings up to one and a half poll intervals apart are taken to follow each other.
 NEARBY_SECONDS = 45 * 60
 
+# Longer stretches copy fewer readings; shorter ones share a much-polled passage among more tasks.
+_SLOTS_PER_STRETCH = 4
+
 
 class DisruptionEpisodes(MaintainedTable):
     """Runs of severe delays on a line, without a long pause. A late reading may join two runs.
@@ -103,16 +107,23 @@ class ForecastRevisions(MaintainedTable):
         return batch.distinct()
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        days = partitions_of(changes, day_of("seen"))
-        known = self._seen.read({day + offset for day in days for offset in (-1, 0, 1)})
-        new = changes.join(known, changes.columns, "anti")
-        # The alerts go first: if the batch is replayed between the commits, its readings are still new.
-        self.table.commit(_revisions(new, known), day_of("later_seen"), version=batch_id)
-        self._seen.commit(new, day_of("seen"), version=batch_id)
+        stored = self._seen.partitions
+        days = partitions_of(changes, day_of("seen")) if stored else set()
+        near = stored & {day + offset for day in days for offset in (-1, 0, 1)}
+        if near:
+            with Scratch(self._spark) as scratch:
+                self._commit(scratch.pin(_with_neighbours(changes, self._seen.read(near))), batch_id)
+        else:
+            self._commit(changes.withColumn("is_new", F.lit(True)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _commit(self, readings: DataFrame, batch_id: int) -> None:
+        # The alerts go first: if the batch is replayed between the commits, its readings are still new.
+        self.table.commit(_revisions(readings), day_of("later_seen"), version=batch_id)
+        self._seen.commit(readings.where("is_new"), day_of("seen"), version=batch_id)
+
 
 def _slot(timestamp: str) -> Column:
     """Times in one slot are nearby, and nearby times are in the same slot or in adjacent ones."""
@@ -147,21 +158,44 @@ def _join_up(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _revisions(new: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs in which a new reading follows any reading, or comes before a known one."""
+def _stretch(slot: Column) -> Column:
+    return F.floor(slot / _SLOTS_PER_STRETCH)
+
 
-    def side(readings: DataFrame, role: str, slot: Column) -> DataFrame:
-        renamed = [F.col(name).alias(f"{role}_{name}") for name in ("seen", "delay")]
-        return readings.select(*PASSAGE, *renamed, slot.alias("slot"))
+def _stretches(first_slot: Column, last_slot: Column) -> Column:
+    """A row for each ``stretch`` that holds one of these slots."""
+    return F.explode(F.sequence(_stretch(first_slot), _stretch(last_slot))).alias("stretch")
+
+
+def _with_neighbours(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """A batch's readings and the known ones near them, each once and with whether it ``is_new``."""
+    slot = _slot("seen")
+    reached = batch.select(*PASSAGE, _stretches(slot - 1, slot + 1))
+    neighbours = known.withColumn("stretch", _stretch(slot)).join(reached, reached.columns, "semi")
+    return (
+        batch.withColumn("is_new", F.lit(True))
+        .unionByName(neighbours.drop("stretch").withColumn("is_new", F.lit(False)))
+        .groupBy(*batch.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
 
-    def pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        slot = _slot("seen")
-        reaching = side(earlier, "earlier", F.explode(F.array(slot, slot + 1)))
-        return reaching.join(side(later, "later", slot), [*PASSAGE, "slot"])
 
+def _revisions(readings: DataFrame) -> DataFrame:
+    """The pairs with a new reading, each found in the stretch of time that holds its later one."""
+    slot = F.col("slot")
+    earlier = F.expr("struct(seen AS earlier_seen, delay AS earlier_delay, is_new AS earlier_is_new)")
+    by_slot = Window.partitionBy(*PASSAGE, "stretch").orderBy(slot)
+    whole_stretch = by_slot.rowsBetween(*WHOLE)
+    widest_jump = F.max("delay").over(whole_stretch).cast("long") - F.min("delay").over(whole_stretch)
     return (
-        pairs(new.unionByName(known), new)
-        .unionByName(pairs(new, known))
+        readings.select("*", _slot("seen"))
+        .select("*", _stretches(slot, slot + 1))
+        .withColumn("widest_jump", widest_jump)
+        .where(F.col("widest_jump") >= REVISION_SECONDS)
+        .withColumn("candidates", F.collect_list(earlier).over(by_slot.rangeBetween(-1, 0)))
+        .where(F.col("stretch") == _stretch(slot))
+        .selectExpr(*PASSAGE, "inline(candidates)", "seen AS later_seen", "delay AS later_delay", "is_new")
+        .where("is_new OR earlier_is_new")
         .where(F.expr("earlier_seen < later_seen") & _follows_closely("earlier_seen", "later_seen"))
         .withColumn("revision", F.col("later_delay").cast("long") - F.col("earlier_delay"))
         .where(F.abs("revision") >= REVISION_SECONDS)
